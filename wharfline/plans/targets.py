@@ -1,0 +1,144 @@
+"""Writing one batch's deliveries to one target in a single job, leaving out the files that do not fit."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Iterable, Sequence
+from datetime import datetime
+from enum import StrEnum
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+from wharfline.functions.sql import derive
+from wharfline.functions.values import fits
+from wharfline.model import APPEND, CSV, LINEAGE_SCHEMA, OVERWRITE, TEXT, payload_of
+from wharfline.operators.schemas import TypeClash, convert, doubtful_part, evolve, map_leaves, readable_as
+from wharfline.runtime import union_all
+from wharfline.sources.deliveries import read_deliveries
+from wharfline.sources.scans import JOB_ERRORS, Delivery, blamed_path, error_summary, grouped
+from wharfline.sources.tables import Table
+
+logger = logging.getLogger(__name__)
+
+
+class Verdict(StrEnum):
+    """What became of a file."""
+
+    LOADED = "LOADED"
+    SUPERSEDED = "SUPERSEDED"  # A good file, but a later one of its batch overwrites the target.
+    RECOVERED = "RECOVERED"  # A stopped run had already written all its rows.
+    INCOMPLETE = "INCOMPLETE"  # The target has rows of it, but not as many as the file has records.
+    REJECTED = "REJECTED"  # The file is empty or unreadable, or its values do not fit.
+    DEFERRED = "DEFERRED"  # The target could not be written; the file waits for the next run.
+
+
+class TargetLoad:
+    """The deliveries of one batch for one table, in the order in which they apply."""
+
+    def __init__(self, table: Table, deliveries: Sequence[Delivery], widen_declared: bool) -> None:
+        self.verdicts: dict[int, tuple[Verdict, str | None]] = {}
+        self._table, self._accepted, self._widen_declared = table, list(deliveries), widen_declared
+        self._values_checked: set[tuple] = set()
+
+    def write(self, written_at: datetime) -> DataFrame | None:
+        """Write the good files and return the stored rows, if any. `verdicts` names the files left out.
+
+        A file that turns out to be unreadable is rejected and the job is tried again without it.
+        """
+        while self._accepted:
+            try:
+                return self._write_accepted(self._admit(), written_at)
+            except (OSError, *JOB_ERRORS) as error:
+                path, message = blamed_path(error), error_summary(error)
+                if culprits := [delivery for delivery in self._accepted if delivery.scan_path == path]:
+                    self._set_aside(Verdict.REJECTED, ((culprit.file_no, message) for culprit in culprits))
+                else:
+                    logger.warning("%s could not be written: %s", self._table.name, message)
+                    self._set_aside(Verdict.DEFERRED, ((delivery.file_no, message) for delivery in self._accepted))
+        return None
+
+    def _admit(self) -> StructType:
+        """Reject the APPEND files that do not fit the table, and return its columns once it has the others.
+
+        A rejected file must not shape the table, so the rest are judged again without it.
+        """
+        stored = payload_of(self._table.schema())
+        while True:
+            appends = [delivery for delivery in self._accepted if delivery.load_type == APPEND]
+            schema = evolve(stored, _schemas(appends), self._widen_declared)
+            if misfits := self._misfits(appends, schema):
+                self._set_aside(Verdict.REJECTED, misfits)
+            elif lossy := self._lossy_widenings(stored, schema):
+                stored = StructType([StructField(f.name, f.dataType) if f.name in lossy else f for f in stored])
+            else:
+                return schema
+
+    def _misfits(self, appends: Sequence[Delivery], schema: StructType) -> list[tuple[int, str]]:
+        """Compare types first, and read the values only of columns where the types leave doubt."""
+        misfits, in_doubt = [], {}
+        for layout, members in grouped(appends, lambda layout: layout).items():
+            try:
+                doubtful = doubtful_part(schema, layout.schema, layout.file_format == CSV and layout.infer_schema_flag)
+            except TypeClash as clash:
+                misfits += [(member.file_no, str(clash)) for member in members]
+                continue
+            if doubtful is not None and (layout, doubtful) not in self._values_checked:
+                in_doubt.setdefault(doubtful, []).extend(members)
+        if in_doubt:
+            misfits += union_all(self._misfit_values(members, part) for part, members in in_doubt.items()).collect()
+            self._values_checked |= {(member.layout, part) for part, members in in_doubt.items() for member in members}
+        return misfits
+
+    def _misfit_values(self, deliveries: Sequence[Delivery], doubtful: StructType) -> DataFrame:
+        """The `file_no` of each file with a value that its column cannot hold, and a message."""
+        as_text = read_deliveries(self._table.spark, deliveries, map_leaves(doubtful, lambda leaf: TEXT))
+        messages = [
+            F.when(
+                ~fits(F.col("record")[column.name], column.dataType),
+                f"Column '{column.name}' has a value that does not fit the target's {column.dataType.simpleString()}.",
+            )
+            for column in doubtful
+        ]
+        offending = as_text.select("file_no", F.coalesce(*messages).alias("message")).dropna()
+        return offending.groupBy("file_no").agg(F.min("message"))
+
+    def _lossy_widenings(self, stored: StructType, schema: StructType) -> set[str]:
+        """The columns that would have to be rewritten in a type that changes some stored value."""
+        changes = [(old, new) for old, new in zip(stored, schema) if not readable_as(old.dataType, new.dataType)]
+        if not changes:
+            return set()
+        altered = []
+        for old, new in changes:
+            value = F.col("record")[old.name]
+            there_and_back = convert(convert(value, old.dataType, new.dataType), new.dataType, old.dataType)
+            altered.append(F.bool_or(~there_and_back.eqNullSafe(value)))
+        found = self._table.read().select(F.struct("*").alias("record")).agg(*altered).first()
+        return {old.name for (old, _), is_lossy in zip(changes, found) if is_lossy}
+
+    def _write_accepted(self, schema: StructType, written_at: datetime) -> DataFrame | None:
+        """Only the last OVERWRITE file and the files after it can show in the table, so only they are written."""
+        deliveries = [delivery for delivery in self._accepted if not delivery.rows_present]
+        overwrites = [i for i, delivery in enumerate(deliveries) if delivery.load_type == OVERWRITE]
+        if not overwrites:
+            return self._table.append(self._rows(deliveries, schema, written_at)) if deliveries else None
+        superseded, lasting = deliveries[: overwrites[-1]], deliveries[overwrites[-1] :]
+        written = self._table.replace(self._rows(lasting, evolve(StructType(), _schemas(lasting)), written_at))
+        self._set_aside(Verdict.SUPERSEDED, ((delivery.file_no, None) for delivery in superseded))
+        return written
+
+    def _rows(self, deliveries: Sequence[Delivery], schema: StructType, written_at: datetime) -> DataFrame:
+        records = read_deliveries(self._table.spark, deliveries, schema)
+        # The cast changes no value; it carries over which columns are inferred.
+        stamped = derive(records, record=F.col("record").cast(schema), _ingestion_timestamp=F.lit(written_at))
+        return stamped.selectExpr("record.*", *LINEAGE_SCHEMA.names)
+
+    def _set_aside(self, verdict: Verdict, messages: Iterable[tuple[int, str | None]]) -> None:
+        self.verdicts |= {file_no: (verdict, message) for file_no, message in messages}
+        self._accepted = [delivery for delivery in self._accepted if delivery.file_no not in self.verdicts]
+
+
+def _schemas(deliveries: Iterable[Delivery]) -> list[StructType]:
+    """The payload columns of each layout, in order of first appearance."""
+    return [payload_of(layout.schema) for layout in dict.fromkeys(delivery.layout for delivery in deliveries)]

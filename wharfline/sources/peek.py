@@ -1,0 +1,82 @@
+"""Reading just enough of each file to know how to scan it: its magic bytes and its footer or first line."""
+
+from __future__ import annotations
+
+import codecs
+import re
+import shutil
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from wharfline.functions.sql import derive
+from wharfline.model import CSV, LONG, PARQUET, TEXT, columns
+from wharfline.runtime import parallelism, scratch_folder
+from wharfline.sources.parquet_files import is_parquet, read_footer
+from wharfline.sources.storage import STORAGE_ERRORS, connect, create_file, for_each_file, locate
+
+EMPTY_FILE = "The source file is empty."
+
+# Names that Spark's readers pass over or that Hadoop cannot open.
+_UNSCANNABLE_NAME = re.compile(r"^[_.]|:|\._COPYING_$")
+_FIRST_LINE = re.compile(rb"(?<![^\r\n])([^\r\n]*?[^\x00-\x20][^\r\n]*)([\r\n])?")
+_LONGEST_FIRST_LINE = 1 << 24
+
+
+def peek_at_files(files: DataFrame, root: str) -> DataFrame:
+    """Open the files on the executors, adding a `file_no` and the `scan_path` and what was seen, or a `peek_fault`.
+
+    A file whose feed has a `settings_fault` is not opened.
+    """
+    spark = files.sparkSession
+    numbered = derive(files.repartition(parallelism(spark)), file_no="monotonically_increasing_id()")
+    return for_each_file(
+        numbered,
+        partial(_peek, root, scratch_folder(spark, "renamed")),
+        ["file_no", "file_path", "file_format", "settings_fault"],
+        columns(scan_path=TEXT, first_line=TEXT, footer_records=LONG, footer_shape=TEXT, peek_fault=TEXT),
+    )
+
+
+def _peek(root: str, spare_folder: str, file_no: int, file_path: str, file_format: str, fault: str | None) -> dict:
+    if fault is not None:
+        return {"peek_fault": fault}
+    try:
+        uri = locate(root, file_path)
+        filesystem, path = connect(uri)
+        with filesystem.open_input_file(path) as file:
+            if file.size() == 0:
+                return {"peek_fault": EMPTY_FILE}
+            if is_parquet(file) != (file_format == PARQUET):
+                return {"peek_fault": f"The file is not in the feed's format, {file_format}."}
+            found = read_footer(file) if file_format == PARQUET else {}
+        if file_format == CSV:
+            with filesystem.open_input_stream(path) as stream:
+                found["first_line"] = _read_first_line(stream)
+        return found | {"scan_path": _scannable(uri, f"{spare_folder}/{file_no}")}
+    except STORAGE_ERRORS as error:
+        return {"peek_fault": f"The file cannot be read: {error}"}
+
+
+def _read_first_line(stream: pa.NativeFile) -> str:
+    head = b""
+    while len(head) <= _LONGEST_FIRST_LINE:
+        more = stream.read(max(len(head), 8192))
+        head += more
+        line = _FIRST_LINE.search(head.removeprefix(codecs.BOM_UTF8))
+        if not more or (line and line[2]):
+            return line[1].decode(errors="replace") if line else ""
+    raise ValueError(f"its first line does not end within {_LONGEST_FIRST_LINE} bytes")
+
+
+def _scannable(uri: str, spare_uri: str) -> str:
+    """The URI itself or, if Spark cannot scan a file of that name, that of a copy with the same extension."""
+    name = uri.rpartition("/")[2]
+    if not _UNSCANNABLE_NAME.search(name):
+        return uri
+    copy = spare_uri + re.search(r"(\.[A-Za-z0-9]+)?$", name)[0]
+    filesystem, path = connect(uri)
+    with filesystem.open_input_stream(path, compression=None) as original, create_file(copy) as stream:
+        shutil.copyfileobj(original, stream)
+    return copy
