@@ -17,7 +17,7 @@ from wharfline.functions.sql import aggregate, derive
 from wharfline.functions.values import INFERRED_TYPES, narrowest_type, value_kind
 from wharfline.model import TEXT, columns
 from wharfline.runtime import union_all
-from wharfline.sources.scans import SCANNED_URI, Delivery, Layout, grouped, reader, scan_paths, with_origin
+from wharfline.sources.scans import SCANNED_URI, Delivery, Layout, grouped, literally, scan_paths, with_origin
 
 # Files share a scan when their widths lie in the same band, so one very wide file slows no other.
 WIDTH_BAND = 32
@@ -87,5 +87,5 @@ def _scan(spark: SparkSession, paths: list[str], delimiter: str, header_flag: bo
     # Asked for fewer columns than it is told of, the parser does so itself instead of raising for each ragged line.
     names = [f"_c{position}" for position in range(width + 1)]
     schema = columns(**dict.fromkeys(names, TEXT))
-    records = reader(spark).csv(paths, schema, sep=delimiter, header=header_flag, mode="PERMISSIVE")
+    records = spark.read.csv(literally(paths), schema, sep=delimiter, header=header_flag, mode="PERMISSIVE")
     return records.selectExpr(SCANNED_URI, f"array({', '.join(names[:width])}) AS fields")

@@ -13,7 +13,7 @@ from wharfline.functions.sql import aggregate, derive
 from wharfline.functions.text import has_content
 from wharfline.operators.schemas import convert, doubtful_part, spelled_like, untyped_as_text
 from wharfline.runtime import union_all
-from wharfline.sources.scans import SCANNED_URI, Delivery, Layout, grouped, reader, scan_paths, with_origin
+from wharfline.sources.scans import SCANNED_URI, Delivery, Layout, grouped, literally, scan_paths, with_origin
 
 # The column type for each type of a variant: integers beyond 64 bits stay exact, mixed values become text.
 _COLUMN_TYPES = {
@@ -57,13 +57,13 @@ def read(spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType
 
 
 def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return reader(spark).text(paths).selectExpr(SCANNED_URI, "value AS line").where(has_content("line"))
+    return spark.read.text(literally(paths)).selectExpr(SCANNED_URI, "value AS line").where(has_content("line"))
 
 
 def _read_plain(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """The fast way, for files without corrupt records. The only lines to drop are blank ones."""
     # No payload column bears a lineage name, so the reader treats none of them specially.
-    records = reader(spark).json(paths, schema, mode="DROPMALFORMED", columnNameOfCorruptRecord="_run_id")
+    records = spark.read.json(literally(paths), schema, mode="DROPMALFORMED", columnNameOfCorruptRecord="_run_id")
     return records.selectExpr(SCANNED_URI, "struct(*) AS record")
 
 

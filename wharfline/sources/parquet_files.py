@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from wharfline.operators.schemas import convert
 from wharfline.runtime import union_all
-from wharfline.sources.scans import SCANNED_URI, Delivery, grouped, reader, scan_paths, with_origin
+from wharfline.sources.scans import SCANNED_URI, Delivery, grouped, literally, scan_paths, with_origin
 
 # The bytes with which every Parquet file starts and ends.
 _MAGIC = b"PAR1"
@@ -36,21 +36,21 @@ def read_footer(file: pa.NativeFile) -> dict:
 def describe(spark: SparkSession, scans: Sequence[Row]) -> DataFrame:
     """The `uri` by which Spark will report each file. No file is opened."""
     return union_all(
-        reader(spark).load(scan.paths, "binaryFile").selectExpr(SCANNED_URI, f"{scan.scan_no}L AS scan_no")
+        spark.read.load(literally(scan.paths), "binaryFile").selectExpr(SCANNED_URI, f"{scan.scan_no}L AS scan_no")
         for scan in scans
     )
 
 
 def schema_of(spark: SparkSession, scan_path: str) -> StructType:
     """The columns of one file, in the types that Spark gives them."""
-    return reader(spark).parquet(scan_path).schema
+    return spark.read.parquet(*literally([scan_path])).schema
 
 
 def read(spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
     """Each row as a `record` of the schema, whose types its values are known to fit, with its origin."""
     scans = []
     for stored, members in grouped(deliveries, lambda layout: layout.schema).items():
-        rows = reader(spark).schema(stored).parquet(*scan_paths(members))
+        rows = spark.read.schema(stored).parquet(*literally(scan_paths(members)))
         records = rows.selectExpr(SCANNED_URI, "struct(*) AS record")
         scans.append(with_origin(records, members).withColumn("record", convert(F.col("record"), stored, schema)))
     return union_all(scans)

@@ -11,7 +11,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
@@ -26,6 +26,7 @@ JOB_ERRORS = (Py4JJavaError, PySparkException)
 SCANNED_URI = "_metadata.file_path AS uri"
 DECODED_URI = "url_decode(replace(uri, '+', '%2B'))"
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
 _BLAME = re.compile(
     r"\[FAILED_READ_FILE[\w.]*\] Encountered error while reading file (?P<encoded>\S+)\.\s"
     r"|\[PATH_NOT_FOUND\] Path does not exist: (?P<plain>.+?)\. SQLSTATE"
@@ -67,9 +68,9 @@ class Delivery(NamedTuple):
     layout: Layout
 
 
-def reader(spark: SparkSession) -> DataFrameReader:
-    """A reader that takes its paths literally, since delivered names may hold `[`, `{` or `*`."""
-    return spark.read.option("__globPaths__", "false")
+def literally(paths: Iterable[str]) -> list[str]:
+    """The paths with their wildcards escaped: Spark's readers expand them, and a delivered name may hold any."""
+    return [_WILDCARD.sub(r"\\\g<0>", path) for path in paths]
 
 
 def grouped(deliveries: Iterable[Delivery], key: Callable[[Layout], Hashable]) -> dict[Hashable, list[Delivery]]:
