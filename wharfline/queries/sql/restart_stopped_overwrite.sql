@@ -1,0 +1,9 @@
+WITH seen AS (
+    SELECT unnest(['BEFORE', 'STOPPED']) AS phase, _source_file_path, product_id FROM bronze_products
+    UNION ALL
+    SELECT 'RESTARTED', _source_file_path, product_id FROM bronze_products WHERE NOT EXISTS (FROM product_lists)
+    UNION ALL
+    SELECT 'RESTARTED', file_path, try_cast(record ->> 'product_id' AS bigint)
+    FROM product_lists JOIN json_records USING (body) WHERE is_last
+)
+SELECT phase, _source_file_path, count(*) AS row_count, count(DISTINCT product_id) AS products FROM seen GROUP BY ALL
