@@ -1,7 +1,7 @@
-"""Splitting a delimited line whose delimiter and width differ from row to row.
+"""Splitting delimited lines whose delimiter and width differ from row to row.
 
-`from_csv` needs both as constants and cannot tell a missing field from an empty one, so header
-lines and the checks for ragged records are split here instead.
+`from_csv` needs both as constants and cannot tell a missing field from an empty one. The quoting
+rules here are the defaults of Spark's CSV reader.
 """
 
 from __future__ import annotations
@@ -14,14 +14,20 @@ _ESCAPED_CHARACTER = r'\\(["\\])'
 _NEXT_FIELD = rf'(?s)[,]((?:"{_INSIDE_QUOTES})?[^,]*)'
 
 
+def raw_fields(line: str, delimiter: str) -> str:
+    """All fields of a line as they are written."""
+    return _by_quoting(line, delimiter, _quoted_fields(line, delimiter))
+
+
+def unquoted(field: str) -> str:
+    """The text that a field stands for."""
+    unescaped = f"regexp_replace(regexp_extract({field}, r'{_QUOTED_FIELD}', 1), r'{_ESCAPED_CHARACTER}', '$1')"
+    return f"""if(startswith({field}, '"') AND {field} RLIKE r'{_QUOTED_FIELD}', {unescaped}, {field})"""
+
+
 def split_fields(line: str, delimiter: str) -> str:
     """All fields of a line, without their quotes. An empty field is empty text."""
-    fields = f"regexp_extract_all(concat({delimiter}, {line}), replace(r'{_NEXT_FIELD}', ',', {delimiter}), 1)"
-    unescaped = f"regexp_replace(regexp_extract(field, r'{_QUOTED_FIELD}', 1), r'{_ESCAPED_CHARACTER}', '$1')"
-    return rf"""
-        if(contains({line}, '"'),
-           transform({fields}, field -> if(field RLIKE r'{_QUOTED_FIELD}', {unescaped}, field)),
-           split({line}, concat('\\', {delimiter})))"""
+    return _by_quoting(line, delimiter, f"transform({_quoted_fields(line, delimiter)}, field -> {unquoted('field')})")
 
 
 def fit_to_width(fields: str, width: str) -> str:
@@ -32,3 +38,12 @@ def fit_to_width(fields: str, width: str) -> str:
 def column_names(first_line: str, delimiter: str, has_header: str) -> str:
     """A file's column names: its header fields as written, or `_c0`, `_c1`, ... without a header."""
     return f"transform({split_fields(first_line, delimiter)}, (name, i) -> if({has_header}, name, concat('_c', i)))"
+
+
+def _quoted_fields(line: str, delimiter: str) -> str:
+    return f"regexp_extract_all(concat({delimiter}, {line}), replace(r'{_NEXT_FIELD}', ',', {delimiter}), 1)"
+
+
+def _by_quoting(line: str, delimiter: str, if_quoted: str) -> str:
+    """Most lines have no quote and need no more than a plain split."""
+    return rf"""if(contains({line}, '"'), {if_quoted}, split({line}, concat('\\', {delimiter})))"""

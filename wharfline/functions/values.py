@@ -53,13 +53,16 @@ def value_kind(text: str) -> str:
              WHEN octet_length({text}) > 18 AND CAST({text} AS decimal(38,0)) NOT {_within(64)} THEN {_DECIMAL}
              WHEN CAST({text} AS bigint) {_within(32)} THEN {_INT}
              ELSE {_BIGINT} END"""
+    time_kind = f"if(octet_length({text}) = 10, {_DAY}, {_INSTANT})"
+    # Cheap looks at the text come first, so that most values meet one pattern or none.
     return f"""
         CASE WHEN {text} IS NULL OR {text} = '' THEN 0
-             WHEN {text} RLIKE r'{_INTEGER}' THEN {integer_kind}
+             WHEN {text} >= 'A' AND octet_length({text}) > {len("Infinity")} THEN {_TEXT}
+             WHEN substr({text}, 5, 1) = '-' AND {text} RLIKE r'{_TIMESTAMP}'
+             THEN if(try_cast({text} AS timestamp_ntz) IS NULL, {_TEXT}, {time_kind})
+             WHEN NOT contains({text}, '.') AND {text} RLIKE r'{_INTEGER}' THEN {integer_kind}
              WHEN {text} RLIKE r'{_NUMBER}' THEN {_DOUBLE}
              WHEN {text} RLIKE r'{_BOOLEAN}' THEN {_FLAG}
-             WHEN {text} RLIKE r'{_TIMESTAMP}' AND try_cast({text} AS timestamp_ntz) IS NOT NULL
-             THEN if(octet_length({text}) = 10, {_DAY}, {_INSTANT})
              ELSE {_TEXT} END"""
 
 

@@ -11,8 +11,10 @@ bring. An existing column never turns into text because of a bad file:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,20 @@ class TypeClash(ValueError):
     """A file has a column that the table's column of that name cannot store."""
 
 
+class Binding(NamedTuple):
+    """A column of a table, and the columns of files, differing in case or type, that fill it."""
+
+    name: str
+    alias: str
+    type: T.DataType
+    sources: Sequence[T.StructField]
+
+    @property
+    def spellings(self) -> list[str]:
+        """The names of the sources, each once."""
+        return list(dict.fromkeys(source.name for source in self.sources))
+
+
 def evolve(stored: T.StructType, incoming: Sequence[T.StructType], widen_declared: bool = False) -> T.StructType:
     """The table's schema once it has taken in the incoming schemas, in their order."""
     fields = []
@@ -177,18 +193,34 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*values).toDF(*schema.names).to(nullable(schema))
 
 
-def repeated_name(data_type: T.DataType) -> str | None:
-    """A field name that some struct within the type has twice, ignoring case."""
+def check_names(data_type: T.DataType) -> None:
+    """Raise TypeClash if some struct within the type has a field name twice, ignoring case."""
     if isinstance(data_type, T.ArrayType):
-        return repeated_name(data_type.elementType)
+        check_names(data_type.elementType)
     seen = set()
     for field in data_type if isinstance(data_type, T.StructType) else ():
         if field.name.lower() in seen:
-            return field.name
+            raise TypeClash(f"The file has several fields named '{field.name}' that differ at most in case.")
         seen.add(field.name.lower())
-        if (name := repeated_name(field.dataType)) is not None:
-            return name
-    return None
+        check_names(field.dataType)
+
+
+def value_alias(position: int) -> str:
+    """A name for the column at this position of a schema that is safe to use in SQL text."""
+    return f"value_{position}"
+
+
+def bind(schema: T.StructType, arriving: Sequence[T.StructField]) -> list[Binding]:
+    """The columns of the schema for which values arrive, each with the distinct arriving columns of its name."""
+    sources = defaultdict(list)
+    for source in dict.fromkeys(arriving):
+        if source.dataType != _VOID:
+            sources[source.name.lower()].append(source)
+    return [
+        Binding(field.name, value_alias(position), field.dataType, sources[field.name.lower()])
+        for position, field in enumerate(schema)
+        if field.name.lower() in sources
+    ]
 
 
 def _never(stored: T.DataType, wider: T.DataType) -> bool:

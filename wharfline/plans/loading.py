@@ -1,54 +1,101 @@
 """Taking a DataFrame of files through their targets and the audit table to their last folder.
 
-The steps of a batch always run in this order, so that whatever stops a run can be repaired from
-what is stored: rows first, then their audit rows, then the moves.
+The steps always run in this order, so that whatever stops a run can be repaired from what is
+stored: rows first, then their audit rows, then the moves. Each file ends with one `verdict`:
+
+    LOADED      its rows were written
+    SUPERSEDED  it is good, but a later file of the same run overwrites the target
+    RECOVERED   a stopped run had already written all its rows
+    INCOMPLETE  the target has rows of it, but not as many as it has records
+    REJECTED    it is empty or unreadable, or its values do not fit
+    DEFERRED    the target could not be written, so it waits for the next run
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 from functools import partial
-from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wharfline.functions.paths import moved_path
-from wharfline.functions.sql import aggregate, derive, timestamp
-from wharfline.model import AUDIT_SCHEMA, LINEAGE_SCHEMA, LOAD_KEY, LONG, MESSAGE_LENGTH, TEXT, Run, columns
-from wharfline.operators.ordering import with_row_number
-from wharfline.plans.targets import TargetLoad, Verdict
-from wharfline.runtime import in_parallel, materialize_counting, scratch_folder, small_frame, union_all
+from wharfline.functions.sql import aggregate, derive, literal, literals, timestamp
+from wharfline.model import AUDIT_SCHEMA, LINEAGE_SCHEMA, LOAD_KEY, MESSAGE_LENGTH, Run
+from wharfline.plans.admission import TargetPlan, admit
+from wharfline.runtime import (
+    JOB_ERRORS,
+    error_summary,
+    in_parallel,
+    materialize_counting,
+    small_frame,
+    union_all,
+)
 from wharfline.site import Site
-from wharfline.sources.deliveries import describe_files, gather_deliveries
+from wharfline.sources.deliveries import UNREADABLE
 from wharfline.sources.storage import move_files
 
 logger = logging.getLogger(__name__)
 
-_VERDICT_SCHEMA = columns(file_no=LONG, verdict=TEXT, error_message=TEXT)
+# The columns of a file that become the first four lineage columns of its rows.
+_ORIGIN = ("source_file", "source_path", "config_id", "run_id")
+
+_VERDICT = """
+    CASE WHEN fault IS NOT NULL THEN 'REJECTED'
+         WHEN rows_present > 0 THEN if(rows_present = records, 'RECOVERED', 'INCOMPLETE')
+         WHEN write_error IS NOT NULL THEN 'DEFERRED'
+         WHEN is_superseded THEN 'SUPERSEDED'
+         ELSE 'LOADED' END"""
+_SUCCEEDED = "verdict IN ('LOADED', 'SUPERSEDED', 'RECOVERED')"
+_MESSAGE = """
+    CASE verdict
+    WHEN 'INCOMPLETE' THEN format_string('The target has %d rows of this file, which has %d records.', rows_present, records)
+    WHEN 'DEFERRED' THEN write_error
+    ELSE fault END"""
+
+
+class _Write(NamedTuple):
+    """The rows that a target stored, or else why it stored none."""
+
+    rows: DataFrame | None = None
+    error: str | None = None
 
 
 def process_files(site: Site, files: DataFrame, run: Run, widen_declared: bool = False) -> DataFrame:
     """Load, audit and move the files. Returns the rows of `load_files` with the columns of `route_files`."""
-    finished = []
-    for outcomes in load_files(site, files, run, widen_declared):
-        write_audit(site, outcomes, run)
-        finished.append(route_files(site, outcomes, run))
-    return union_all(finished)
+    outcomes = load_files(site, files, run, widen_declared)
+    write_audit(site, outcomes, run)
+    return route_files(site, outcomes, run)
 
 
-def load_files(site: Site, files: DataFrame, run: Run, widen_declared: bool = False) -> Iterator[DataFrame]:
-    """Write the files to their targets by feed, then name, and yield the outcomes batch by batch.
+def load_files(site: Site, files: DataFrame, run: Run, widen_declared: bool = False) -> DataFrame:
+    """Write the files to their targets, as if one by one in order of feed and name, and return their outcomes.
 
-    `files` has the columns of `claim_files` and should be stored, as it is read more than once. It
-    may also give a `run_id` other than the run's, and the `rows_present` in the target already.
-    Each outcome adds a `verdict` and the counts, times, status and message for the audit table.
+    `files` has the columns of `claim_files`. It may also give a `run_id` other than the run's, and the
+    `rows_present` in the target already. An outcome adds the `verdict`, and the counts, times, status
+    and message for the audit table.
     """
-    defaults = {"run_id": F.lit(run.id), "rows_present": "0L"}
-    files = derive(files, **{name: value for name, value in defaults.items() if name not in files.columns})
-    for batch in _batches(files, site.files_per_batch):
-        yield _load_batch(site, batch, run, widen_declared)
+    started_at = run.clock()
+    files = _with_defaults(files, run_id=literal(run.id), rows_present="0L")
+    judged, stored = _write_targets(site, site.reader.describe(files), run, widen_declared)
+    recounted = judged.join(rows_per_load(site, stored), list(LOAD_KEY.values()), "left")
+    outcomes = derive(recounted, verdict=_VERDICT).selectExpr(
+        *files.columns,
+        "verdict",
+        "records AS records_read",
+        f"if(verdict = 'LOADED', coalesce(rows_stored, 0), if({_SUCCEEDED}, records, 0)) AS records_written",
+        f"if({_SUCCEEDED}, 'SUCCESS', 'FAILED') AS status",
+        f"left({_MESSAGE}, {MESSAGE_LENGTH}) AS error_message",
+        f"{timestamp(started_at)} AS start_timestamp",
+        f"{timestamp(run.clock())} AS end_timestamp",
+    )
+    outcomes, miscounted = materialize_counting(outcomes, "status = 'SUCCESS' AND records_read != records_written")
+    if miscounted:
+        logger.warning("For %d files of run %s the rows written differ from the records read.", miscounted, run.id)
+    return outcomes
 
 
 def write_audit(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
@@ -56,13 +103,13 @@ def write_audit(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
 
     The audit id is a name-based UUID of run, feed and path, so a retried task writes the same one.
     """
-    digest = F.md5(F.concat_ws("\n", F.lit(run.id), "config_id", "source_path"))
-    audit_id = F.regexp_replace(digest, r"(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-3$3-8$4-$5")
-    now = F.lit(run.clock())
-    stamps = {"run_id": F.lit(run.id), "start_timestamp": now, "end_timestamp": now, "processed_timestamp": now}
-    missing = {name: stamp for name, stamp in stamps.items() if name not in outcomes.columns}
-    rows = derive(outcomes, audit_id=audit_id, **missing).selectExpr(*AUDIT_SCHEMA.names)
-    return site.audit.append(rows.hint("rebalance"))
+    digest = rf"md5(concat_ws('\n', {literal(run.id)}, string(config_id), source_path))"
+    audit_id = f"regexp_replace({digest}, '(.{{8}})(.{{4}}).(...).(...)(.{{12}})', '$1-$2-3$3-8$4-$5')"
+    now = timestamp(run.clock())
+    rows = _with_defaults(
+        outcomes, audit_id=audit_id, run_id=literal(run.id), start_timestamp=now, end_timestamp=now, processed_timestamp=now
+    )
+    return site.audit.append(rows.selectExpr(*AUDIT_SCHEMA.names).hint("rebalance"))
 
 
 def route_files(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
@@ -78,58 +125,60 @@ def route_files(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
 def rows_per_load(site: Site, tables: Iterable[DataFrame]) -> DataFrame:
     """The `rows_stored` in these tables for each load, under the audit table's names for its key."""
     load = [f"{name} AS {audited_as}" for name, audited_as in LOAD_KEY.items()]
-    lineage = union_all(rows.selectExpr(*load) for rows in (small_frame(site.spark, [], LINEAGE_SCHEMA), *tables))
-    return aggregate(lineage, LOAD_KEY.values(), rows_stored="count(*)")
-
+    tables = list(tables) or [small_frame(site.spark, [], LINEAGE_SCHEMA)]
+    return aggregate(union_all(rows.selectExpr(*load) for rows in tables), LOAD_KEY.values(), rows_stored="count(*)")
 
-def _batches(files: DataFrame, limit: int) -> Iterator[DataFrame]:
-    """All the files, in loading order, at most `limit` at a time. No files make one empty batch."""
-    count = files.count()
-    if count <= limit:
-        yield files
-        return
-    folder = scratch_folder(files.sparkSession, "batches")
-    numbered = with_row_number(files, ["config_id", "source_file", "run_id"], "batch")
-    derive(numbered, batch=f"ceil(batch / {limit})").write.partitionBy("batch").parquet(folder)
-    for batch in range(1, ceil(count / limit) + 1):
-        yield files.sparkSession.read.schema(files.schema).parquet(f"{folder}/batch={batch}")
 
+def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:
+    present = rows.columns
+    return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in defaults.items() if name not in present])
 
-def _load_batch(site: Site, files: DataFrame, run: Run, widen_declared: bool) -> DataFrame:
-    started_at = run.clock()
-    described = describe_files(files, site.root)
-    by_target, faults = gather_deliveries(described)
-    loads = [TargetLoad(site.table(name), deliveries, widen_declared) for name, deliveries in by_target.items()]
-    written = in_parallel(site.spark, [partial(load.write, run.clock()) for load in loads])
-
-    verdicts = [(file_no, Verdict.REJECTED, message) for file_no, message in faults.items()]
-    verdicts += [(file_no, *verdict) for load in loads for file_no, verdict in load.verdicts.items()]
-    judged = described.join(small_frame(site.spark, verdicts, _VERDICT_SCHEMA), "file_no", "left")
-    recounted = judged.join(rows_per_load(site, filter(None, written)), list(LOAD_KEY.values()), "left")
-    outcomes = _outcomes(recounted, files.columns).selectExpr(
-        "*", f"{timestamp(started_at)} AS start_timestamp", f"{timestamp(run.clock())} AS end_timestamp"
-    )
-    outcomes, miscounted = materialize_counting(outcomes, "status = 'SUCCESS' AND records_read != records_written")
-    if miscounted:
-        logger.warning("For %d files of run %s the rows written differ from the records read.", miscounted, run.id)
-    return outcomes
 
+def _write_targets(
+    site: Site, described: DataFrame, run: Run, widen_declared: bool
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Write all targets side by side. Returns the files with any `write_error`, and the rows that were stored.
 
-def _outcomes(judged: DataFrame, file_columns: list[str]) -> DataFrame:
-    verdict = """
-        CASE WHEN verdict IS NOT NULL THEN verdict
-             WHEN fault IS NOT NULL THEN 'REJECTED'
-             WHEN rows_present = 0 THEN 'LOADED'
-             WHEN rows_present = records THEN 'RECOVERED'
-             ELSE 'INCOMPLETE' END"""
-    succeeded = "verdict IN ('LOADED', 'SUPERSEDED', 'RECOVERED')"
-    incomplete = "format_string('The target has %d rows of this file, which has %d records.', rows_present, records)"
-    message = f"coalesce(fault, error_message, if(verdict = 'INCOMPLETE', {incomplete}, NULL))"
-    return derive(judged, verdict=verdict).selectExpr(
-        *file_columns,
-        "verdict",
-        "records AS records_read",
-        f"if(verdict = 'LOADED', zeroifnull(rows_stored), if({succeeded}, records, 0)) AS records_written",
-        f"if({succeeded}, 'SUCCESS', 'FAILED') AS status",
-        f"left({message}, {MESSAGE_LENGTH}) AS error_message",
-    )
+    If a write fails, one pass finds all its files that have turned out unreadable since they were
+    described, and the target is tried again without them.
+    """
+    judged, plans = admit(site, described, widen_declared)
+    writes = in_parallel(site.spark, [partial(_write, site, judged, plan, run.clock()) for plan in plans])
+    stored = [write.rows for write in writes if write.error is None]
+    errors = {plan.table.name: write.error for plan, write in zip(plans, writes) if write.error is not None}
+    if not errors:
+        return derive(judged, write_error="string(NULL)"), stored
+
+    failed = f"target_table IN ({literals(errors)})"
+    damage = _find_damage(site, judged, [plan for plan in plans if plan.table.name in errors])
+    suspects, damaged = materialize_counting(judged.where(failed).join(damage, "file_no", "left"), "damage IS NOT NULL")
+    if not damaged:
+        by_target = f"map_from_arrays(array({literals(errors)}), array({literals(errors.values())}))"
+        return derive(judged, write_error=f"try_element_at({by_target}, target_table)"), stored
+    sound = derive(suspects, fault="coalesce(fault, damage)").select(*described.columns)
+    retried, stored_on_retry = _write_targets(site, sound, run, widen_declared)
+    return union_all([retried, judged.where(f"NOT {failed}")]), stored + stored_on_retry
+
+
+def _write(site: Site, judged: DataFrame, plan: TargetPlan, written_at: datetime) -> _Write:
+    supplies, schema = plan.to_write()
+    try:
+        records = site.reader.read(_due(judged, plan), supplies, schema, _ORIGIN)
+        stamp = f"if(read_error IS NULL, {timestamp(written_at)}, raise_error({UNREADABLE}))"
+        rows = records.selectExpr(*records.columns[len(_ORIGIN) + 1 :], *_ORIGIN, stamp)
+        rows = rows.toDF(*schema.names, *LINEAGE_SCHEMA.names).to(StructType([*schema, *LINEAGE_SCHEMA]))
+        return _Write(rows=plan.table.append(rows) if plan.last_overwrite is None else plan.table.replace(rows))
+    except (OSError, *JOB_ERRORS) as error:
+        logger.warning("%s could not be written: %s", plan.table.name, error_summary(error))
+        return _Write(error=error_summary(error))
+
+
+def _find_damage(site: Site, judged: DataFrame, plans: Sequence[TargetPlan]) -> DataFrame:
+    reads = [site.reader.read(_due(judged, plan), plan.to_write()[0], StructType(), ["file_no"]) for plan in plans]
+    return aggregate(union_all(reads).where("read_error IS NOT NULL"), ["file_no"], damage=f"min({UNREADABLE})")
+
+
+def _due(judged: DataFrame, plan: TargetPlan) -> DataFrame:
+    """The files whose rows a target is to get."""
+    unwritten = "fault IS NULL AND rows_present = 0 AND NOT is_superseded"
+    return judged.where(f"target_table = {literal(plan.table.name)} AND {unwritten}")

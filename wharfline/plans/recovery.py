@@ -46,8 +46,8 @@ def replay_quarantined(site: Site, run: Run, inventory: DataFrame | None = None)
     """Retry the newest quarantined copy of each file under today's settings; one row per feed and name.
 
     OVERWRITE feeds are left out, so that an old snapshot never replaces a newer one. Files that load
-    are archived and the others stay. `inventory` lists the moved files as `file_path` and `is_cold`,
-    for storage that has an offline tier; by default the folders are listed.
+    are archived and the others stay. `inventory` lists the moved files as `file_path`, `size_bytes` and
+    `is_cold`, for storage that has an offline tier; by default the folders are listed.
     """
     feeds = resolve_feeds(site.config.read()).where("is_active AND load_type = 'APPEND'")
     # The error folder takes the place of the landing folder, and a file that fails again has nowhere to go.
@@ -86,7 +86,7 @@ def restore_lost_loads(site: Site, run: Run, target_table: str, inventory: DataF
     settled = "CASE WHEN file_path IS NULL THEN 'NO_COPY' WHEN is_cold THEN 'COLD' END"
     candidates = materialize(derive(found, outcome=settled))
     tried = load_files(site, candidates.where("outcome IS NULL"), run)
-    return union_all([*tried, candidates.where("outcome IS NOT NULL")]).selectExpr(
+    return union_all([tried, candidates.where("outcome IS NOT NULL")]).selectExpr(
         *keys,
         "file_path AS archive_file",
         "coalesce(outcome, if(status = 'SUCCESS', 'RESTORED', 'FAILED')) AS outcome",
@@ -97,4 +97,4 @@ def restore_lost_loads(site: Site, run: Run, target_table: str, inventory: DataF
 def _copies(site: Site, folders: DataFrame, inventory: DataFrame | None) -> DataFrame:
     if inventory is None:
         inventory = derive(site.list_folders(folders).files, is_cold="false")
-    return moved_copies(inventory.select("file_path", "is_cold"))
+    return moved_copies(inventory.select("file_path", "size_bytes", "is_cold"))

@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.learning import error_groups, failure_risk, load_times, volumes
-from wharfline.queries.rehearsal import empty_site
+from wharfline.queries.rehearsal import scratch_site
 from wharfline.queries.snapshot import CUSTOMERS, ORDERS, Snapshot
 from wharfline.reports import archive, audit
 from wharfline.runtime import union_all
@@ -78,7 +78,7 @@ def archive_retention_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Store the paths of moved files that have outlived their retention, and total them by folder. Deletes nothing."""
     snapshot = Snapshot(spark, folder)
     files = archive.with_expiry(snapshot.config, snapshot.moved, snapshot.now)
-    empty_site(snapshot).control_table("expired_files").replace(files.where("expired").select("file_path"))
+    scratch_site(snapshot).control_table("expired_files").replace(files.where("expired").select("file_path"))
     return archive.retention_summary(files)
 
 

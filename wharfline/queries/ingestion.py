@@ -12,7 +12,7 @@ from wharfline.plans.discovery import claim_files, with_history
 from wharfline.plans.feeds import feeds_into, resolve_feeds
 from wharfline.plans.ingestion import Manifest, audit_skips, ingest, run_audit
 from wharfline.plans.registration import parse_uploads, register_feeds
-from wharfline.queries.rehearsal import rehearse
+from wharfline.queries.rehearsal import AUDIT, rehearse, scratch_site
 from wharfline.queries.snapshot import (
     BRONZE_TARGETS,
     CUSTOMER,
@@ -31,7 +31,7 @@ from wharfline.reports.feeds import target_status
 def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """The main job: run every active feed into its target, go on past failures, and return the audit rows."""
     snapshot = Snapshot(spark, folder)
-    site, run = rehearse(snapshot, BRONZE_TARGETS), snapshot.new_run()
+    site, run = rehearse(snapshot), snapshot.new_run()
     ingest(site, run)
     return run_audit(site, run)
 
@@ -43,9 +43,9 @@ def ingest_orders_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_customers_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append customer files with quoted and Unicode text, and return the rows that this run added."""
-    snapshot = Snapshot(spark, folder)
-    site, run = rehearse(snapshot, [CUSTOMERS]), snapshot.new_run()
-    ingest(site, run, feeds_into(CUSTOMERS, APPEND))
+    snapshot, feeds = Snapshot(spark, folder), feeds_into(CUSTOMERS, APPEND)
+    site, run = rehearse(snapshot, feeds), snapshot.new_run()
+    ingest(site, run, feeds)
     return _view(site.table(CUSTOMERS).read().where(f"_run_id = {literal(run.id)}"), CUSTOMER.toDDL())
 
 
@@ -98,9 +98,9 @@ def append_with_type_changes(spark: SparkSession, folder: str) -> DataFrame:
     file with text in a number column still fails. One row per pending file gives its outcome; the
     `widened_columns` of the table are the same in each.
     """
-    snapshot = Snapshot(spark, folder)
-    site = rehearse(snapshot, [ORDERS])
-    outcomes = ingest(site, snapshot.new_run(), feeds_into(ORDERS, APPEND), widen_declared=True)
+    snapshot, feeds = Snapshot(spark, folder), feeds_into(ORDERS, APPEND)
+    site = rehearse(snapshot, feeds)
+    outcomes = ingest(site, snapshot.new_run(), feeds, widen_declared=True)
     after = dict(site.table(ORDERS).read().dtypes)
     widened = [f"{name}: {old} -> {after[name]}" for name, old in snapshot[ORDERS].dtypes if old != after[name]]
     reported = ("config_id", "source_path", "status", "records_read", "records_written", "error_message")
@@ -110,7 +110,7 @@ def append_with_type_changes(spark: SparkSession, folder: str) -> DataFrame:
 def register_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the waiting config files and then run all feeds; returns what each active feed achieved."""
     snapshot = Snapshot(spark, folder)
-    site, run = rehearse(snapshot, BRONZE_TARGETS), snapshot.new_run()
+    site, run = rehearse(snapshot), snapshot.new_run()
     register_feeds(site, parse_uploads(snapshot["config_uploads"]))
     ingest(site, run)
     return aggregate(
@@ -127,10 +127,7 @@ def register_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def route_processed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Run all feeds and show where every landing file lies afterwards: ARCHIVED, QUARANTINED or STAYED."""
     snapshot = Snapshot(spark, folder)
-    site = rehearse(snapshot)
-    for target in BRONZE_TARGETS:
-        site.table(target).create(snapshot[target].schema)
-    moved = ingest(site, snapshot.new_run()).where("stored_path != file_path")
+    moved = ingest(rehearse(snapshot), snapshot.new_run()).where("stored_path != file_path")
     moved = moved.selectExpr("file_path", "if(status = 'SUCCESS', 'ARCHIVED', 'QUARANTINED') AS moved", "destination")
     claims = claim_files(resolve_feeds(snapshot.config), snapshot.listing).select("file_path", "config_id")
     files = snapshot.listing.files.join(claims, "file_path", "left").join(moved, "file_path", "left")
@@ -141,7 +138,7 @@ def route_processed_files(spark: SparkSession, folder: str) -> DataFrame:
 def verify_targets_after_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all feeds, then report whether each of their targets exists and how many rows it stores."""
     snapshot = Snapshot(spark, folder)
-    site = rehearse(snapshot, BRONZE_TARGETS)
+    site = rehearse(snapshot)
     listed = snapshot["catalog_tables"].selectExpr("concat_ws('.', table_catalog, table_schema, table_name)")
     listed = listed.intersect(resolve_feeds(snapshot.config).select("target_table"))
     existing = {*BRONZE_TARGETS, *(name for (name,) in listed.collect())}
@@ -161,7 +158,7 @@ def verify_targets_after_run(spark: SparkSession, folder: str) -> DataFrame:
 def rerun_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """Run all feeds twice and return the second run's audit rows, which show that nothing loads again."""
     snapshot = Snapshot(spark, folder)
-    site, second = rehearse(snapshot, BRONZE_TARGETS), snapshot.new_run()
+    site, second = rehearse(snapshot), snapshot.new_run()
     ingest(site, snapshot.new_run())
     ingest(site, second)
     return run_audit(site, second).select("config_id", "source_file", "source_path", "status", "records_written")
@@ -170,7 +167,7 @@ def rerun_ingestion(spark: SparkSession, folder: str) -> DataFrame:
 def audit_skips_and_feed_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Audit what a run decides without opening a file: faulty and idle feeds, and files already loaded."""
     snapshot = Snapshot(spark, folder)
-    site, feeds = rehearse(snapshot, landing=False), resolve_feeds(snapshot.config)
+    site, feeds = scratch_site(snapshot, AUDIT), resolve_feeds(snapshot.config)
     claimed = with_history(claim_files(feeds, snapshot.listing), site.audit.read())
     audited = audit_skips(site, Manifest(feeds, snapshot.listing, claimed), snapshot.new_run())
     return audited.select("config_id", "source_file", "source_path", "status", "error_message")
@@ -178,8 +175,9 @@ def audit_skips_and_feed_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def _load_target(snapshot: Snapshot, target: str, load_type: str, only: str = "true") -> DataFrame:
     """Run the feeds of one target and read it back; without any file to load, a new target has no rows."""
-    site = rehearse(snapshot, [target] if target in BRONZE_TARGETS else [])
-    ingest(site, snapshot.new_run(), f"{feeds_into(target, load_type)} AND {only}")
+    feeds = f"{feeds_into(target, load_type)} AND {only}"
+    site = rehearse(snapshot, feeds)
+    ingest(site, snapshot.new_run(), feeds)
     site.table(target).create(LINEAGE_SCHEMA)
     return site.table(target).read()
 

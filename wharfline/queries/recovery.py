@@ -10,7 +10,7 @@ from wharfline.operators.schemas import conform
 from wharfline.plans import recovery
 from wharfline.plans.feeds import feeds_into
 from wharfline.plans.ingestion import ingest
-from wharfline.queries.rehearsal import Rehearsal, rehearse
+from wharfline.queries.rehearsal import Rehearsal, rehearse, rehearse_moved
 from wharfline.queries.snapshot import BRONZE_TARGETS, ORDERS, PRODUCTS, SCHEMAS, Snapshot
 from wharfline.runtime import union_all
 from wharfline.sources.tables import Table
@@ -21,9 +21,9 @@ def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
 
     One row per loadable pending file says whether it was LOADED, RECOVERED or, being half written, FAILED.
     """
-    snapshot = Snapshot(spark, folder)
-    site, file = rehearse(snapshot, [ORDERS]), ["config_id", "source_path"]
-    outcomes = ingest(site, snapshot.new_run(), feeds_into(ORDERS, APPEND), resume=True)
+    snapshot, feeds = Snapshot(spark, folder), feeds_into(ORDERS, APPEND)
+    site, file = rehearse(snapshot, feeds), ["config_id", "source_path"]
+    outcomes = ingest(site, snapshot.new_run(), feeds, resume=True)
     stored = aggregate(site.table(ORDERS).read().withColumnsRenamed(LOAD_KEY), file, row_count="count(*)")
     loadable = outcomes.where("verdict != 'REJECTED'").join(stored, file, "left")
     return loadable.selectExpr(
@@ -44,8 +44,8 @@ def finish_stalled_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def restart_stopped_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """A drill: break the product overwrite in mid-write, then run again; shows what readers saw in each phase."""
-    snapshot = Snapshot(spark, folder)
-    site, feeds = rehearse(snapshot, [PRODUCTS]), feeds_into(PRODUCTS, OVERWRITE)
+    snapshot, feeds = Snapshot(spark, folder), feeds_into(PRODUCTS, OVERWRITE)
+    site = rehearse(snapshot, feeds)
     phases = {"BEFORE": site.table(PRODUCTS).read()}
     ingest(_BreakingSite(spark, site.warehouse, site.root, snapshot=snapshot), snapshot.new_run(), feeds)
     phases["STOPPED"] = site.table(PRODUCTS).read()
@@ -59,21 +59,20 @@ def restart_stopped_overwrite(spark: SparkSession, folder: str) -> DataFrame:
 def reload_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the files that arrived again after their last successful load, and return their outcomes."""
     snapshot = Snapshot(spark, folder)
-    outcomes = recovery.reload_redelivered(rehearse(snapshot, BRONZE_TARGETS), snapshot.new_run())
+    outcomes = recovery.reload_redelivered(rehearse(snapshot), snapshot.new_run())
     return outcomes.select("config_id", "source_path", "earlier_loads", "status", "records_written")
 
 
 def replay_quarantined_files(spark: SparkSession, folder: str) -> DataFrame:
     """Retry the quarantined files under today's settings, loading those that failed for a passing reason."""
     snapshot = Snapshot(spark, folder)
-    site = rehearse(snapshot, BRONZE_TARGETS, landing=False, moved=True)
-    return recovery.replay_quarantined(site, snapshot.new_run(), snapshot.moved)
+    return recovery.replay_quarantined(rehearse_moved(snapshot), snapshot.new_run(), snapshot.moved)
 
 
 def restore_lost_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Reload from the archive the order loads whose rows are gone; shows the rows and quantity regained."""
     snapshot = Snapshot(spark, folder)
-    site, load = rehearse(snapshot, [ORDERS], landing=False, moved=True), list(LOAD_KEY.values())
+    site, load = rehearse_moved(snapshot), list(LOAD_KEY.values())
     outcomes = recovery.restore_lost_loads(site, snapshot.new_run(), ORDERS, snapshot.moved)
     orders = site.table(ORDERS).read().withColumnsRenamed(LOAD_KEY)
     return outcomes.join(aggregate(orders, load, quantity_restored="sum(quantity)"), load, "left").fillna(0)

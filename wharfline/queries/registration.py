@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.plans import registration
-from wharfline.queries.rehearsal import empty_site
+from wharfline.queries.rehearsal import CONFIG, scratch_site
 from wharfline.queries.snapshot import Snapshot
 from wharfline.reports import feeds
 
@@ -13,7 +13,7 @@ from wharfline.reports import feeds
 def setup_control_tables(spark: SparkSession, folder: str) -> DataFrame:
     """First-time setup: create the control tables, load the newest valid config file, and return the config."""
     snapshot = Snapshot(spark, folder)
-    site = empty_site(snapshot)
+    site = scratch_site(snapshot)
     registration.register_feeds(site, _upload_rows(snapshot), at=snapshot.now, newest_only=True)
     return site.config.read()
 
@@ -21,8 +21,7 @@ def setup_control_tables(spark: SparkSession, folder: str) -> DataFrame:
 def register_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert every valid config file into the config table in upload order, and return the stored table."""
     snapshot = Snapshot(spark, folder)
-    site = empty_site(snapshot)
-    site.config.replace(snapshot.config)
+    site = scratch_site(snapshot, CONFIG)
     registration.register_feeds(site, _upload_rows(snapshot))
     return site.config.read()
 

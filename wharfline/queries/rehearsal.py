@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from wharfline.queries.snapshot import Snapshot
-from wharfline.runtime import in_parallel, parallelism, scratch_folder, union_all
+from wharfline.plans.discovery import named_files
+from wharfline.plans.feeds import resolve_feeds
+from wharfline.queries.snapshot import BRONZE_TARGETS, Snapshot
+from wharfline.runtime import parallelism, scratch_folder, union_all
 from wharfline.site import Listing, Site
 from wharfline.sources.storage import create_file, locate, make_folder
 
+CONFIG, AUDIT = "control.feed_config", "control.load_audit"
+ALL_TABLES = (CONFIG, AUDIT, *BRONZE_TARGETS)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Rehearsal(Site):
@@ -31,23 +35,30 @@ class Rehearsal(Site):
         return copies._replace(files=copies.files.drop("modified_at").join(times, "file_path", "left"))
 
 
-def empty_site(snapshot: Snapshot) -> Rehearsal:
-    """A site without files or tables."""
+def scratch_site(snapshot: Snapshot, *tables: str) -> Rehearsal:
+    """A site without files, in which these tables start out with the snapshot's rows."""
     folder = scratch_folder(snapshot.spark, "rehearsal")
-    return Rehearsal(snapshot.spark, f"{folder}/warehouse", f"{folder}/files", snapshot=snapshot)
-
-
-def rehearse(snapshot: Snapshot, targets: Sequence[str] = (), landing: bool = True, moved: bool = False) -> Rehearsal:
-    """A site with copies of the control tables and of these targets, and the landing or moved files."""
-    site, steps = empty_site(snapshot), []
-    if landing:
-        folders = snapshot["landing_folders"].selectExpr("concat(folder_path, '/') AS file_path")
-        steps.append(partial(_lay_out, union_all([snapshot["landing_files"], folders]), site.root))
-    if moved:
-        steps.append(partial(_lay_out, snapshot.moved.where("NOT is_cold"), site.root))
-    for table in (site.config, site.audit, *map(site.table, targets)):
-        steps.append(partial(table.replace, snapshot[table.name]))
-    in_parallel(snapshot.spark, steps)
+    site = Rehearsal(snapshot.spark, f"{folder}/warehouse", f"{folder}/files", snapshot=snapshot)
+    for name in tables:
+        site.table(name).borrow(snapshot.path(name), snapshot.schema(name))
+    return site
+
+
+def rehearse(snapshot: Snapshot, only: str | None = None) -> Rehearsal:
+    """A site with all the snapshot's tables and its landing folders, or `only` those of the feeds that will run."""
+    site = scratch_site(snapshot, *ALL_TABLES)
+    folders = snapshot["landing_folders"].selectExpr("concat(folder_path, '/') AS file_path")
+    entries = union_all([snapshot["landing_files"], folders])
+    if only is not None:
+        entries = named_files(entries).join(resolve_feeds(snapshot.config).where(only), "folder", "left_semi")
+    _lay_out(entries, site.root)
+    return site
+
+
+def rehearse_moved(snapshot: Snapshot) -> Rehearsal:
+    """A site with all the snapshot's tables and those archived and quarantined files that are not cold."""
+    site = scratch_site(snapshot, *ALL_TABLES)
+    _lay_out(snapshot.moved.where("NOT is_cold"), site.root)
     return site
 
 

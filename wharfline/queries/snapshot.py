@@ -87,11 +87,18 @@ class Snapshot:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table by its own name or, for a bronze table, by its dotted target name."""
-        name = name.rpartition(".")[2]
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+            self._tables[name] = self.spark.read.schema(self.schema(name)).parquet(self.path(name))
         return self._tables[name]
 
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{name.rpartition('.')[2]}.parquet"
+
+    def schema(self, name: str) -> StructType:
+        """The columns of a table."""
+        return SCHEMAS[name.rpartition(".")[2]]
+
     @property
     def config(self) -> DataFrame:
         """The config table."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wharfline.model import LOAD_KEY
 from wharfline.plans.loading import rows_per_load
-from wharfline.queries.rehearsal import empty_site, rehearse
+from wharfline.queries.rehearsal import CONFIG, rehearse, scratch_site
 from wharfline.queries.snapshot import BRONZE_TARGETS, ORDERS, Snapshot
 from wharfline.runtime import scratch_folder
 from wharfline.streaming import monitors
@@ -20,7 +20,7 @@ from wharfline.streaming.sinks import LiveTable
 def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the files of APPEND feeds as they land; returns their audit rows and the rows stored for each."""
     snapshot = Snapshot(spark, folder)
-    site, checkpoint = rehearse(snapshot, BRONZE_TARGETS), scratch_folder(spark, "stream")
+    site, checkpoint = rehearse(snapshot), scratch_folder(spark, "stream")
     arrivals = Replay(snapshot.listing.files)
     listing = snapshot.listing._replace(files=arrivals.stream)
     drain_with_restart(ingest_arrivals(site, listing, checkpoint, lambda: snapshot.now), arrivals)
@@ -37,8 +37,7 @@ def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_register_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the config table current from config files that arrive out of order, and return it."""
     snapshot = Snapshot(spark, folder)
-    site, uploads = empty_site(snapshot), Replay(snapshot["config_uploads"])
-    site.config.replace(snapshot.config)
+    site, uploads = scratch_site(snapshot, CONFIG), Replay(snapshot["config_uploads"])
     drain_with_restart(register_uploads(site, uploads.stream, scratch_folder(spark, "stream")), uploads)
     return site.config.read()
 
@@ -46,7 +45,7 @@ def stream_register_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Follow the order table as a stream into a table of each order's current state, and return that."""
     snapshot, values = Snapshot(spark, folder), ["order_ts", "order_status", "amount"]
-    site, orders = empty_site(snapshot), Replay(snapshot[ORDERS].select("order_id", *values, "_ingestion_timestamp"))
+    site, orders = scratch_site(snapshot), Replay(snapshot[ORDERS].select("order_id", *values, "_ingestion_timestamp"))
     table = monitors.current_state(site, "lake.retail.current_orders", orders.stream, "order_id", values)
     return _run_to_end(spark, table, orders)
 
@@ -55,13 +54,13 @@ def stream_audit_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of outcomes and records per target from the audit stream, and return them."""
     snapshot = Snapshot(spark, folder)
     audit = Replay(snapshot.audit)
-    return _run_to_end(spark, monitors.hourly_counts(empty_site(snapshot), "control.audit_hourly", audit.stream), audit)
+    return _run_to_end(spark, monitors.hourly_counts(scratch_site(snapshot), "control.audit_hourly", audit.stream), audit)
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Track each feed's state from the audit stream, with an alert after three failures without a success."""
     snapshot, name = Snapshot(spark, folder), "control.feed_health"
-    site, audit = empty_site(snapshot), Replay(snapshot.audit)
+    site, audit = scratch_site(snapshot), Replay(snapshot.audit)
     drain_with_restart(monitors.feed_health(site, name, audit.stream, scratch_folder(spark, "stream")), audit)
     return site.table(name).read()
 
@@ -71,7 +70,7 @@ def stream_confirm_archiving(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     audit, moved = Replay(snapshot.audit), Replay(snapshot.moved.select("file_path", "modified_at"))
     table = monitors.archive_confirmations(
-        empty_site(snapshot), "control.archive_confirmations", audit.stream, moved.stream, snapshot.config
+        scratch_site(snapshot), "control.archive_confirmations", audit.stream, moved.stream, snapshot.config
     )
     return _run_to_end(spark, table, audit, moved)
 

@@ -13,7 +13,7 @@ from wharfline.plans import maintenance
 from wharfline.plans.feeds import feeds_into
 from wharfline.plans.ingestion import take_stock
 from wharfline.plans.loading import load_files
-from wharfline.queries.rehearsal import empty_site, rehearse
+from wharfline.queries.rehearsal import rehearse, scratch_site
 from wharfline.queries.snapshot import CUSTOMER, CUSTOMERS, ORDER, ORDERS, PRODUCTS, Snapshot
 from wharfline.reports import sketches, targets
 from wharfline.reports.audit import successes
@@ -64,8 +64,8 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     The files are first loaded into an empty staging table with the bronze columns, which keeps out
     those that do not fit.
     """
-    snapshot = Snapshot(spark, folder)
-    site, bronze = rehearse(snapshot), snapshot[CUSTOMERS]
+    snapshot, feeds = Snapshot(spark, folder), feeds_into(CUSTOMERS, APPEND)
+    site, bronze = rehearse(snapshot, feeds), snapshot[CUSTOMERS]
     staging, current = site.table(CUSTOMERS), site.table("lake.retail.current_customers")
 
     def cleaned(rows: DataFrame, *lineage: str) -> DataFrame:
@@ -78,9 +78,9 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
         current.replace(derive(latest, updated_timestamp="_ingestion_timestamp").drop("_ingestion_timestamp"))
 
     def stage_files() -> None:
-        staging.create(bronze.schema)
-        pending = take_stock(site, feeds_into(CUSTOMERS, APPEND)).claimed.where("is_pending")
-        list(load_files(site, pending, snapshot.new_run()))
+        staging.create(bronze.schema, reset=True)
+        pending = take_stock(site, feeds).claimed.where("is_pending")
+        load_files(site, pending, snapshot.new_run())
 
     in_parallel(spark, [store_current, stage_files])
     changes = first_by_key(cleaned(staging.read()), ["customer_id"], ["changed_at"])
@@ -90,7 +90,7 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
 def validate_order_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Check every order load for missing values and unknown statuses; one bad row rejects its whole load."""
     snapshot = Snapshot(spark, folder)
-    site, orders = empty_site(snapshot), standardise(snapshot[ORDERS], ["order_status"])
+    site, orders = scratch_site(snapshot), standardise(snapshot[ORDERS], ["order_status"])
     tables = site.table("lake.retail.validated_orders"), site.table("lake.retail.offending_orders")
     return maintenance.validate_loads(orders, _ORDER_RULES, *tables).withColumnRenamed("unknown_values", "bad_status")
 
@@ -165,7 +165,7 @@ def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the orders and customers that each load day brought and that the table held by then."""
     snapshot, keys = Snapshot(spark, folder), ["orders", "customers"]
     orders = snapshot[ORDERS].withColumnsRenamed({"order_id": "orders", "customer_id": "customers"})
-    stored = empty_site(snapshot).table("lake.retail.order_sketches").append(sketches.daily_sketches(orders, keys))
+    stored = scratch_site(snapshot).table("lake.retail.order_sketches").append(sketches.daily_sketches(orders, keys))
     return sketches.distinct_counts(stored, keys)
 
 
@@ -183,6 +183,4 @@ def sample_rows_for_review(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _copy_of_orders(snapshot: Snapshot) -> Table:
-    table = empty_site(snapshot).table(ORDERS)
-    table.replace(snapshot[ORDERS])
-    return table
+    return scratch_site(snapshot, ORDERS).table(ORDERS)

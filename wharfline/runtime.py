@@ -11,12 +11,17 @@ from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# What a Spark action raises when its job fails.
+JOB_ERRORS = (Py4JJavaError, PySparkException)
+
 # Results depend on these: days are UTC, and a repeated JSON key keeps its last value.
 _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -32,10 +37,6 @@ def configure(spark: SparkSession) -> SparkSession:
     tuning = {
         # Split the hot partitions of a join even where that costs a later stage its partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Deliveries are often tiny; by default every 32 of them would become a task and a data file.
-        "spark.sql.files.openCostInBytes": "64k",
-        # Look up a long list of paths with one task per core, not one per path.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark)),
         # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
@@ -74,11 +75,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_observing(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like `materialize`, and compute the named SQL aggregates on the way."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]))
+    return stored, observation.get
+
+
 def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and count on the way the rows that meet a SQL condition."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, F.expr(f"count_if({condition}) AS found")))
-    return stored, observation.get["found"]
+    stored, observed = materialize_observing(rows, found=f"count_if({condition})")
+    return stored, observed["found"]
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -98,6 +105,12 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) ->
         return [future.result() for future in futures]
 
 
+def error_summary(error: Exception) -> str:
+    """The messages of an error and of its causes, without stack frames."""
+    lines = [line for line in str(error).splitlines() if line.strip() and not line.startswith("\t")]
+    return "\n".join(dict.fromkeys(lines))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame over a bounded list of tuples that Spark can read without a Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.runtime import configure
 from wharfline.sources import storage
+from wharfline.sources.deliveries import Reader
 from wharfline.sources.tables import Table
 
 
@@ -27,7 +28,7 @@ class Site:
         warehouse: The folder that holds the control tables and the targets.
         root: Put in front of every path from the config table; empty if those paths are complete.
         control_schema: The schema of the control tables.
-        files_per_batch: The most files that are planned, written and audited together.
+        bytes_per_task: How much of the delivered files one task reads at most, on average.
         in_catalog: Whether written tables also appear in Spark's session catalog.
     """
 
@@ -35,7 +36,7 @@ class Site:
     warehouse: str
     root: str = ""
     control_schema: str = "control"
-    files_per_batch: int = 20_000
+    bytes_per_task: int = 256 << 20
     in_catalog: bool = True
 
     def __post_init__(self) -> None:
@@ -64,6 +65,11 @@ class Site:
         """The rules broken by the config files that were rejected."""
         return self.control_table("config_rejections")
 
+    @property
+    def reader(self) -> Reader:
+        """The reader of the delivered files."""
+        return Reader(self.root, self.bytes_per_task)
+
     def list_folders(self, folders: DataFrame) -> Listing:
         """List every `folder` as it is now."""
         entries = storage.list_folders(folders, self.root)

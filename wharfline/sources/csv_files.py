@@ -1,91 +1,71 @@
-"""Delimited files, read by Spark's CSV reader with many differing headers in one scan.
+"""Delimited files, of any mix of delimiters and headers in one pass.
 
-A multi-file CSV read binds fields by position, so two files with swapped headers would silently
-swap values. Here every file is scanned as positional text, and names are bound per file afterwards.
+Spark's CSV reader binds the fields of all its files by position, so two files with swapped headers
+would silently swap values. Here each file's own first line names its fields and sets its width.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType
 
-from wharfline.functions.sql import aggregate, derive
+from wharfline.functions.delimited import column_names, raw_fields, split_fields, unquoted
+from wharfline.functions.sql import aggregate, literal
 from wharfline.functions.values import INFERRED_TYPES, narrowest_type, value_kind
-from wharfline.model import TEXT, columns
-from wharfline.runtime import union_all
-from wharfline.sources.scans import SCANNED_URI, Delivery, Layout, grouped, literally, scan_paths, with_origin
-
-# Files share a scan when their widths lie in the same band, so one very wide file slows no other.
-WIDTH_BAND = 32
-
-# A file's columns as a JSON list of [name, type], from its `column_names` and the `kinds` found in them.
-SHAPE = f"""
-    to_json(transform(column_names,
-                      (name, i) -> array(name, if(infer_schema_flag, {narrowest_type("get(kinds, i)")}, 'string'))))"""
-
-
-def describe(spark: SparkSession, scans: Sequence[Row]) -> DataFrame:
-    """Count each file's `records` and find the `kinds` of value at each position, in one pass."""
-    records = union_all(
-        _scan(spark, scan.paths, scan.delimiter, scan.header_flag, scan.width if scan.infer_schema_flag else 1)
-        .selectExpr(f"{scan.scan_no}L AS scan_no", "xxhash64(uri) AS file", "uri", "fields")
-        for scan in scans
-    )
-    # Cells are grouped by a short hash of their file; only the first cell of a record carries the long URI.
-    per_column = aggregate(
-        records.selectExpr("*", "posexplode_outer(fields) AS (position, text)"),
-        ["scan_no", "file", "position", "if(position = 0, uri, NULL) AS uri"],
-        records="count(*)",
+from wharfline.operators.schemas import Binding
+from wharfline.sources.text_files import read_lines
+
+_SETTINGS = ("delimiter", "header_flag", "infer_schema_flag")
+
+# As in Spark's reader, an empty or repeated name gets its position.
+_UNIQUE_NAME = """
+    CASE WHEN name = '' THEN concat('_c', i)
+         WHEN size(filter(names, other -> lower(other) = lower(name))) > 1 THEN concat(name, i)
+         ELSE name END"""
+
+
+def describe(pieces: DataFrame, root: str) -> DataFrame:
+    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit."""
+    file = ["file_no", *_SETTINGS]
+    fields = f"if(infer_schema_flag, {raw_fields('line', 'delimiter')}, NULL)"
+    cells = read_lines(pieces, root, file, "header_flag").selectExpr("*", f"posexplode_outer({fields}) AS (i, field)")
+    by_position = aggregate(
+        cells.selectExpr("*", f"{unquoted('field')} AS text"),
+        [*file, "first_line", "read_error", "i"],
+        records="count(line)",
         kinds=f"bit_or({value_kind('text')})",
     )
-    in_order = "sort_array(collect_list(struct(position, kinds))).kinds"
-    return aggregate(per_column, ["scan_no", "file"], uri="max(uri)", records="max(records)", kinds=in_order)
-
-
-def schema_of(named_types: Sequence[Sequence[str]]) -> StructType:
-    """The schema for a shape. As in Spark's reader, empty and repeated names get their position."""
-    lowered = [name.lower() for name, _ in named_types]
-    fields, taken = [], set()
-    for position, (name, type_name) in enumerate(named_types):
-        if not name or lowered.count(name.lower()) > 1:
-            name = f"{name or '_c'}{position}"
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        fields.append(StructField(name, INFERRED_TYPES[type_name]))
-    return StructType(fields)
-
-
-def read(spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
-    """Each record as a `record` of the schema, whose types its values are known to fit, with its origin."""
-
-    @cache
-    def positions(layout: Layout) -> list[int | None]:
-        in_file = {name.lower(): position for position, name in enumerate(layout.schema.names)}
-        return [in_file.get(name.lower()) for name in schema.names]
-
-    def same_scan(layout: Layout) -> tuple:
-        return layout.delimiter, layout.header_flag, len(layout.schema) // WIDTH_BAND
-
-    scans = []
-    for (delimiter, header_flag, _), members in grouped(deliveries, same_scan).items():
-        width = max(len(member.layout.schema) for member in members)
-        scans.append(with_origin(_scan(spark, scan_paths(members), delimiter, header_flag, width), members, positions))
-    texts = [
-        f"get(fields, positions[{i}])" if isinstance(column.dataType, AtomicType) else "NULL"
-        for i, column in enumerate(schema)
+    by_file = aggregate(
+        by_position,
+        file,
+        records="max(records)",
+        read_error="min(read_error)",
+        names=column_names("max(first_line)", "delimiter", "header_flag"),
+        kinds="sort_array(collect_list(struct(i, kinds)) FILTER (WHERE i IS NOT NULL)).kinds",
+    )
+    column_type = f"if(infer_schema_flag, {narrowest_type('coalesce(get(kinds, i), 0)')}, 'string')"
+    columns = f"transform(names, (name, i) -> struct({_UNIQUE_NAME} AS name, {column_type} AS type))"
+    return by_file.selectExpr("file_no", "records", "read_error", f"{columns} AS columns")
+
+
+def parse_type(text: str) -> DataType:
+    """The type that `describe` gave a column."""
+    return INFERRED_TYPES[text]
+
+
+def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
+    """One row per record, with the bound columns. Short records are filled with nulls and long ones cut."""
+    positions = {}
+    for binding in bindings:
+        by_spelling = [f"array_position(columns.name, {literal(name)})" for name in binding.spellings]
+        positions[f"{binding.alias}_at"] = f"int(greatest({', '.join(by_spelling)}, 0)) - 1"
+    placed = pieces.selectExpr("*", *[f"{position} AS {name}" for name, position in positions.items()])
+    lines = read_lines(placed, root, [*carried, "delimiter", *positions], "header_flag").where("first_line IS NULL")
+    values = [
+        f"CAST(if(get(fields, {at}) != '', get(fields, {at}), NULL) AS {binding.type.simpleString()}) AS {binding.alias}"
+        for binding, at in zip(bindings, positions)
     ]
-    return derive(union_all(scans), record=F.expr(f"struct({', '.join(texts)})").cast(schema)).drop("fields")
-
-
-def _scan(spark: SparkSession, paths: list[str], delimiter: str, header_flag: bool, width: int) -> DataFrame:
-    """The first `width` fields of each record. Short records are filled with nulls and long ones cut."""
-    # Asked for fewer columns than it is told of, the parser does so itself instead of raising for each ragged line.
-    names = [f"_c{position}" for position in range(width + 1)]
-    schema = columns(**dict.fromkeys(names, TEXT))
-    records = spark.read.csv(literally(paths), schema, sep=delimiter, header=header_flag, mode="PERMISSIVE")
-    return records.selectExpr(SCANNED_URI, f"array({', '.join(names[:width])}) AS fields")
+    records = lines.selectExpr("*", f"{split_fields('line', 'delimiter')} AS fields")
+    return records.selectExpr(*carried, "read_error", *values)

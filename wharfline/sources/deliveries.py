@@ -1,117 +1,93 @@
-"""Describing and reading a batch of delivered files of any format.
+"""Describing and reading a DataFrame of delivered files, whatever their formats.
 
-Each file is judged on its own, but no file gets a Spark job of its own: one pass describes all the
-files of a batch, and one pass per target reads the good ones. Spark plans a scan from a list of
-paths, so paths and schemas are collected, a bounded batch at a time. Records never are.
+Each file is judged on its own, yet none gets a Spark job of its own: one pass describes all files,
+and one pass per target reads the good ones. The number of jobs does not grow with the files.
 """
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, StructField, StructType
 
-from wharfline.functions.delimited import column_names
-from wharfline.functions.sql import aggregate, derive
-from wharfline.model import CSV, JSON, LONG, PARQUET, TEXT, columns
-from wharfline.operators.schemas import repeated_name
-from wharfline.runtime import materialize, small_frame, union_all
+from wharfline.model import CSV, FORMATS, JSON, PARQUET
+from wharfline.operators.schemas import bind, value_alias
+from wharfline.runtime import materialize, materialize_observing, union_all
 from wharfline.sources import csv_files, json_files, parquet_files
-from wharfline.sources.peek import EMPTY_FILE, peek_at_files
-from wharfline.sources.scans import DECODED_URI, JOB_ERRORS, Delivery, Layout, blamed_path, error_summary, grouped
+from wharfline.sources.pieces import WEIGHT, cut_into_pieces
 
-NO_JSON_OBJECT = "No line of the file is a JSON object."
+UNREADABLE = "concat('The file cannot be read: ', read_error)"
 
 _FORMATS = {CSV: csv_files, JSON: json_files, PARQUET: parquet_files}
-_SETTINGS = ("file_format", "delimiter", "header_flag", "infer_schema_flag")
-_FINDINGS = ("file_no", "scan_path", "uri", "records", "shape", "fault")
-_SCANNED_SCHEMA = columns(
-    scan_no=LONG, uri=TEXT, records=LONG, corrupt_records=LONG, kinds=ArrayType(IntegerType()), json_shape=TEXT
+_FAULT = f"""
+    CASE WHEN settings_fault IS NOT NULL THEN settings_fault
+         WHEN read_error IS NOT NULL THEN {UNREADABLE}
+         WHEN coalesce(records, 0) = 0 THEN 'The source file is empty.'
+         WHEN size(array_distinct(transform(columns, found -> lower(found.name)))) < size(columns)
+         THEN 'The file has several columns whose names differ at most in case.' END"""
+_NOTHING_FOUND = (
+    "0L AS records",
+    "CAST(NULL AS array<struct<name: string, type: string>>) AS columns",
+    "settings_fault AS fault",
 )
-# The same for all files that one scan can describe.
-_SCAN_NO = f"""
-    xxhash64(file_format,
-             if(file_format = 'CSV', struct({", ".join(_SETTINGS)}, size(column_names) DIV {csv_files.WIDTH_BAND}), NULL))"""
-
-
-def describe_files(files: DataFrame, root: str) -> DataFrame:
-    """Judge each `file_path` by its feed's reader settings, and store the result.
-
-    Adds a `file_no`, the number of `records`, the `shape` of its columns and, for a file that is
-    empty or unreadable or whose feed has a `settings_fault`, the `fault`.
-    """
-    peeked = derive(peek_at_files(files, root), column_names=column_names("first_line", "delimiter", "header_flag"))
-    peeked = materialize(derive(peeked, scan_no=_SCAN_NO))
-
-    settings = {name: f"first({name})" for name in _SETTINGS}
-    scannable = peeked.where("peek_fault IS NULL").coalesce(1)
-    scans = aggregate(scannable, ["scan_no"], **settings, width="max(size(column_names))", paths="collect_set(scan_path)")
-    scans = scans.collect()
-    unreadable: dict[str, str] = {}
-    while True:
-        try:
-            return materialize(_with_findings(peeked, scans, unreadable).selectExpr(*files.columns, *_FINDINGS))
-        except JOB_ERRORS as error:
-            path = blamed_path(error)
-            holding_it = [scan for scan in scans if path in scan.paths]
-            if not holding_it:
-                raise
-            unreadable[path] = error_summary(error)
-            for scan in holding_it:
-                scan.paths.remove(path)
-
-
-def gather_deliveries(described: DataFrame) -> tuple[dict[str, list[Delivery]], dict[int, str]]:
-    """The faultless files of a described batch by target, and by `file_no` those whose columns are unusable."""
-    files = f"collect_list(struct({', '.join(Delivery._fields[:-1])}))"
-    groups = aggregate(described.where("fault IS NULL").coalesce(1), ["target_table", "shape", *_SETTINGS], files=files)
-    by_target, faults = defaultdict(list), {}
-    for group in groups.collect():
-        try:
-            layout = Layout(*[group[name] for name in _SETTINGS], _schema_of(described.sparkSession, group))
-        except (ValueError, *JOB_ERRORS) as error:
-            faults |= {file.file_no: error_summary(error) for file in group.files}
-        else:
-            by_target[group.target_table] += [Delivery(*file, layout) for file in group.files]
-    return {target: sorted(deliveries) for target, deliveries in by_target.items()}, faults
-
-
-def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
-    """Every record of the files as a `record` of the schema, with its `file_no` and lineage. Nothing is shuffled."""
-    by_format = grouped(deliveries, lambda layout: layout.file_format)
-    return union_all(_FORMATS[name].read(spark, members, schema) for name, members in by_format.items())
-
-
-def _with_findings(peeked: DataFrame, scans: Sequence[Row], unreadable: dict[str, str]) -> DataFrame:
-    spark = peeked.sparkSession
-    scanned = [small_frame(spark, [], _SCANNED_SCHEMA)]
-    for name, file_format in _FORMATS.items():
-        if own_scans := [scan for scan in scans if scan.file_format == name and scan.paths]:
-            scanned.append(file_format.describe(spark, own_scans))
-    findings = peeked.join(derive(union_all(scanned), scan_path=DECODED_URI), ["scan_no", "scan_path"], "left")
-    scan_faults = small_frame(spark, unreadable.items(), columns(scan_path=TEXT, scan_fault=TEXT))
-
-    records = "coalesce(footer_records, records, 0)"
-    fault = f"""
-        coalesce(peek_fault, scan_fault,
-                 CASE {records} WHEN 0 THEN '{EMPTY_FILE}' WHEN corrupt_records THEN '{NO_JSON_OBJECT}' END)"""
-    return derive(
-        findings.join(scan_faults, "scan_path", "left"),
-        fault=fault,
-        records=f"if({fault} IS NULL, {records}, 0)",
-        shape=f"coalesce(footer_shape, json_shape, {csv_files.SHAPE})",
-    )
-
-
-def _schema_of(spark: SparkSession, group: Row) -> StructType:
-    if group.file_format == CSV:
-        return csv_files.schema_of(json.loads(group.shape))
-    if group.file_format == PARQUET:
-        return parquet_files.schema_of(spark, group.files[0].scan_path)
-    schema = StructType.fromDDL(group.shape)
-    if (name := repeated_name(schema)) is not None:
-        raise ValueError(f"The file has several fields named '{name}' that differ only in case.")
-    return schema
+
+
+class Supply(NamedTuple):
+    """What some files of one format bring: their total weight, and each distinct column among them."""
+
+    weight: int
+    columns: Sequence[StructField]
+
+
+def parse_type(file_format: str, text: str) -> DataType:
+    """The type of one of the `columns` of a described file."""
+    return _FORMATS[file_format].parse_type(text)
+
+
+@dataclass(frozen=True)
+class Reader:
+    """Reads files below a storage root. They come with `file_path`, `size_bytes` and their feed's settings."""
+
+    root: str
+    bytes_per_task: int
+
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Add a `file_no`, the `records` and `columns` of each file, and store the result.
+
+        A file that is empty or unreadable, or whose feed has a `settings_fault`, has a `fault`.
+        """
+        to_open = {name: f"settings_fault IS NULL AND file_format = '{name}'" for name in FORMATS}
+        numbered, weights = materialize_observing(
+            files.selectExpr("*", "monotonically_increasing_id() AS file_no"),
+            **{name: f"sum(if({condition}, {WEIGHT}, 0))" for name, condition in to_open.items()},
+        )
+        findings = [
+            _FORMATS[name].describe(cut_into_pieces(numbered.where(to_open[name]), weight, self.bytes_per_task), self.root)
+            for name, weight in weights.items()
+            if weight
+        ]
+        if not findings:
+            return numbered.selectExpr("*", *_NOTHING_FOUND)
+        described = numbered.join(union_all(findings), "file_no", "left").selectExpr(
+            *numbered.columns, "if(read_error IS NULL, coalesce(records, 0), 0) AS records", "columns", f"{_FAULT} AS fault"
+        )
+        return materialize(described)
+
+    def read(
+        self, described: DataFrame, supplies: Mapping[str, Supply], schema: StructType, carried: Sequence[str]
+    ) -> DataFrame:
+        """Every record of the described files, unshuffled: the `carried` columns, any `read_error`, then the values.
+
+        The values have the types of the schema, which they must be known to fit. They are named by
+        `value_alias`, since a delivered name may be anything.
+        """
+        parts = []
+        for name, supply in supplies.items():
+            pieces = cut_into_pieces(described.where(f"file_format = '{name}'"), supply.weight, self.bytes_per_task)
+            parts.append(_FORMATS[name].read(pieces, self.root, carried, bind(schema, supply.columns)))
+        records = union_all(parts)
+        aliases, found = map(value_alias, range(len(schema))), set(records.columns)
+        return records.selectExpr(*carried, "read_error", *[a if a in found else f"NULL AS {a}" for a in aliases])

@@ -1,19 +1,18 @@
-"""JSON Lines files, with a schema inferred for each file from one scan over all of them."""
+"""JSON Lines files, with a schema inferred for each file from one pass over all of them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
-from wharfline.functions.json_lines import CORRUPT_RECORD, json_records
-from wharfline.functions.sql import aggregate, derive
-from wharfline.functions.text import has_content
-from wharfline.operators.schemas import convert, doubtful_part, spelled_like, untyped_as_text
-from wharfline.runtime import union_all
-from wharfline.sources.scans import SCANNED_URI, Delivery, Layout, grouped, literally, scan_paths, with_origin
+from wharfline.functions.json_lines import json_records
+from wharfline.functions.sql import aggregate
+from wharfline.model import TEXT
+from wharfline.operators.schemas import Binding, bind, spelled_like
+from wharfline.sources.text_files import read_lines
 
 # The column type for each type of a variant: integers beyond 64 bits stay exact, mixed values become text.
 _COLUMN_TYPES = {
@@ -23,50 +22,67 @@ _COLUMN_TYPES = {
     r"DECIMAL\(\d+,\d+\)": "DOUBLE",
 }
 
-
-def describe(spark: SparkSession, scans: Sequence[Row]) -> DataFrame:
-    """Count each file's `records` and `corrupt_records`, and give its `json_shape` as a DDL type."""
+# Cuts `STRUCT<a: INT, b: STRUCT<c: INT, d: INT>>` into its fields, at the commas outside brackets and quotes.
+_TOKENS = r"regexp_extract_all(substr(shape, 8), r'`[^`]*`|, |[<>,]|[^`<>,]+', 0)"
+_TOP_LEVEL_FIELDS = f"""
+    aggregate({_TOKENS},
+              struct(0 AS depth, '' AS field, CAST(array() AS array<string>) AS fields),
+              (seen, token) -> if(seen.depth = 0 AND token IN (', ', '>'),
+                  struct(0 AS depth, '' AS field, array_append(seen.fields, seen.field) AS fields),
+                  struct(seen.depth + int(token = '<') - int(token = '>') AS depth,
+                         seen.field || token AS field, seen.fields AS fields)),
+              seen -> array_remove(seen.fields, ''))"""
+_FIELD = r"r'(?s)^(?:`((?:[^`]|``)*+)`|([^:]*)): (.*)'"
+_COLUMNS = f"""
+    transform({_TOP_LEVEL_FIELDS},
+              field -> struct(replace(regexp_replace(field, {_FIELD}, '$1$2'), '``', '`') AS name,
+                              regexp_extract(field, {_FIELD}, 3) AS type))"""
+
+
+def describe(pieces: DataFrame, root: str) -> DataFrame:
+    """Each file's `records` and `columns`. A file whose records are all corrupt is unreadable."""
     shape = "schema_of_variant_agg(record)"
     for variant_type, column_type in _COLUMN_TYPES.items():
         shape = f"regexp_replace({shape}, r'(?<=^|: |<){variant_type}(?=[<,>])', '{column_type}')"
     # A field with both 2 and 2.0 also merges into a long decimal, although no integer in it is long.
     long_decimal = "if(bool_or(line RLIKE '[0-9]{19}'), 'NUMERIC(38,0)', 'DOUBLE')"
-    lines = union_all(_lines(spark, scan.paths).selectExpr("*", f"{scan.scan_no}L AS scan_no") for scan in scans)
-    return aggregate(
-        json_records(lines),
-        ["scan_no", "uri"],
+    by_file = aggregate(
+        _records(pieces, root, ["file_no"]),
+        ["file_no"],
         records="count(*)",
-        corrupt_records="count_if(is_corrupt)",
-        json_shape=f"replace({shape}, 'NUMERIC(38,0)', {long_decimal})",
+        read_error="coalesce(min(read_error), if(bool_and(is_corrupt), 'no line of it is a JSON object', NULL))",
+        shape=f"replace({shape}, 'NUMERIC(38,0)', {long_decimal})",
     )
+    return by_file.selectExpr("* EXCEPT (shape)", f"{_COLUMNS} AS columns")
 
 
-def read(spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
-    """Each record as a `record` of the schema, whose types its values are known to fit, with its origin."""
-    typed = untyped_as_text(schema)
-
-    def same_scan(layout: Layout) -> tuple[StructType, bool]:
-        plain = CORRUPT_RECORD not in layout.schema.names and doubtful_part(typed, layout.schema, False) is None
-        return spelled_like(typed, layout.schema), plain
-
-    scans = []
-    for (spelled, plain), members in grouped(deliveries, same_scan).items():
-        records = (_read_plain if plain else _read_leniently)(spark, scan_paths(members), spelled)
-        scans.append(derive(with_origin(records, members), record=convert(F.col("record"), spelled, schema)))
-    return union_all(scans)
+def parse_type(text: str) -> DataType:
+    """The type that `describe` gave a column."""
+    return StructType.fromDDL(f"value {text}")[0].dataType
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.text(literally(paths)).selectExpr(SCANNED_URI, "value AS line").where(has_content("line"))
+def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
+    """One row per record, with the bound columns."""
+    named = StructType([StructField(binding.name, binding.type) for binding in bindings])
+    aliased = StructType([StructField(binding.alias, binding.type) for binding in bindings])
+    arriving = [StructType([source]) for binding in bindings for source in binding.sources]
+    records = _records(pieces, root, carried).withColumn("record", _cast(F.col("record"), named, arriving).cast(aliased))
+    return records.selectExpr(*carried, "read_error", "record.*")
 
 
-def _read_plain(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """The fast way, for files without corrupt records. The only lines to drop are blank ones."""
-    # No payload column bears a lineage name, so the reader treats none of them specially.
-    records = spark.read.json(literally(paths), schema, mode="DROPMALFORMED", columnNameOfCorruptRecord="_run_id")
-    return records.selectExpr(SCANNED_URI, "struct(*) AS record")
+def _records(pieces: DataFrame, root: str, carried: Sequence[str]) -> DataFrame:
+    return json_records(read_lines(pieces, root, carried).where("first_line IS NULL"))
 
 
-def _read_leniently(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """The way that keeps corrupt lines and converts text, such as quoted numbers and timestamps."""
-    return json_records(_lines(spark, paths)).select("uri", F.col("record").cast(schema))
+def _cast(variant: Column, target: DataType, arriving: Sequence[DataType]) -> Column:
+    """Cast a variant. Spark matches keys by case, so an object that arrives spelled otherwise is taken apart."""
+    if all(spelled_like(target, model).simpleString() == target.simpleString() for model in arriving):
+        return variant.cast(target)
+    if isinstance(target, ArrayType):
+        elements = [model.elementType for model in arriving if isinstance(model, ArrayType)]
+        return F.transform(variant.cast(ArrayType(VariantType())), lambda item: _cast(item, target.elementType, elements))
+    members, found = variant.cast(MapType(TEXT, VariantType())), {}
+    for binding in bind(target, [field for model in arriving if isinstance(model, StructType) for field in model]):
+        member = F.coalesce(*[members[name] for name in binding.spellings])
+        found[binding.name] = _cast(member, binding.type, [source.dataType for source in binding.sources])
+    return F.when(members.isNotNull(), F.struct(*[found.get(name, F.lit(None)) for name in target.names]).cast(target))

@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.errors import PySparkTypeError
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
-from wharfline.operators.schemas import convert
-from wharfline.runtime import union_all
-from wharfline.sources.scans import SCANNED_URI, Delivery, grouped, literally, scan_paths, with_origin
+from wharfline.model import LONG, TEXT, columns
+from wharfline.operators.schemas import Binding, convert
+from wharfline.sources.pieces import read_pieces
+from wharfline.sources.storage import locate, open_file
 
 # The bytes with which every Parquet file starts and ends.
 _MAGIC = b"PAR1"
+# The types that Spark gives to unsigned integers, by their number of bits.
+_UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
+_FOOTER = columns(records=LONG, columns=T.ArrayType(columns(name=TEXT, type=TEXT)))
+_ROWS_PER_BATCH = 4096
 
 
 def is_parquet(file: pa.NativeFile) -> bool:
@@ -25,32 +33,84 @@ def is_parquet(file: pa.NativeFile) -> bool:
     return file.size() > 2 * length and file.read_at(length, 0) == _MAGIC == file.read_at(length, file.size() - length)
 
 
-def read_footer(file: pa.NativeFile) -> dict:
-    """The file's `footer_records`, and a `footer_shape` that is equal for files with equal columns."""
-    footer = pq.read_metadata(file)
-    digest = hashlib.sha256(footer.schema.to_arrow_schema().remove_metadata().serialize())
-    digest.update(" ".join(column.physical_type for column in footer.schema).encode())
-    return {"footer_records": footer.num_rows, "footer_shape": digest.hexdigest()}
+def describe(pieces: DataFrame, root: str) -> DataFrame:
+    """Each file's `records` and `columns`, as its footer states them."""
+    return read_pieces(pieces.where("piece_start = 0"), partial(_read_footer, root), ["file_path"], ["file_no"], _FOOTER)
 
 
-def describe(spark: SparkSession, scans: Sequence[Row]) -> DataFrame:
-    """The `uri` by which Spark will report each file. No file is opened."""
-    return union_all(
-        spark.read.load(literally(scan.paths), "binaryFile").selectExpr(SCANNED_URI, f"{scan.scan_no}L AS scan_no")
-        for scan in scans
-    )
+def parse_type(text: str) -> T.DataType:
+    """The type that `describe` gave a column."""
+    return T.StructField.fromJson({"name": "value", "type": json.loads(text)}).dataType
 
 
-def schema_of(spark: SparkSession, scan_path: str) -> StructType:
-    """The columns of one file, in the types that Spark gives them."""
-    return spark.read.parquet(*literally([scan_path])).schema
+def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
+    """One row per stored row, with the bound columns. Files of any mix of schemas share the pass."""
+    sources = [source for binding in bindings for source in binding.sources]
+    stored_as = {source: f"stored_{position}" for position, source in enumerate(sources)}
+    outputs = columns(**{name: source.dataType for source, name in stored_as.items()})
+    reader = partial(_read_rows, root, sources)
+    rows = read_pieces(pieces, reader, ["file_path", "piece_start", "piece_end"], carried, outputs)
+    values = []
+    for binding in bindings:
+        converted = [convert(F.col(stored_as[source]), source.dataType, binding.type) for source in binding.sources]
+        values.append(F.coalesce(*converted).alias(binding.alias))
+    return rows.select(*carried, "read_error", *values)
 
 
-def read(spark: SparkSession, deliveries: Sequence[Delivery], schema: StructType) -> DataFrame:
-    """Each row as a `record` of the schema, whose types its values are known to fit, with its origin."""
-    scans = []
-    for stored, members in grouped(deliveries, lambda layout: layout.schema).items():
-        rows = spark.read.schema(stored).parquet(*literally(scan_paths(members)))
-        records = rows.selectExpr(SCANNED_URI, "struct(*) AS record")
-        scans.append(with_origin(records, members).withColumn("record", convert(F.col("record"), stored, schema)))
-    return union_all(scans)
+def _read_footer(root: str, file_path: str) -> Iterator[pa.RecordBatch]:
+    with open_file(locate(root, file_path)) as file:
+        parquet = _open(file)
+        found = [{"name": field.name, "type": field.dataType.json()} for field in _schema_of(parquet)]
+        footer = {"records": parquet.metadata.num_rows, "columns": found}
+        yield pa.RecordBatch.from_struct_array(pa.array([footer], to_arrow_type(_FOOTER)))
+
+
+def _read_rows(
+    root: str, sources: Sequence[T.StructField], file_path: str, start: int, end: int | None
+) -> Iterator[pa.RecordBatch]:
+    """The row groups that start within a piece, with one column per source; those of other files are null."""
+    with open_file(locate(root, file_path)) as file:
+        parquet = _open(file)
+        offsets = [parquet.metadata.row_group(i).column(0).data_page_offset for i in range(parquet.num_row_groups)]
+        groups = [i for i, offset in enumerate(offsets) if start <= offset and (end is None or offset < end)]
+        positions = {field: position for position, field in enumerate(_schema_of(parquet))}
+        wanted = [(positions.get(source), to_arrow_type(source.dataType)) for source in sources]
+        for batch in parquet.iter_batches(_ROWS_PER_BATCH, groups, use_threads=False):
+            part = batch.select([])
+            for position, arrow_type in wanted:
+                values = pa.nulls(len(batch), arrow_type) if position is None else batch.column(position)
+                part = part.append_column("", values.cast(arrow_type, safe=False))
+            yield part
+
+
+def _open(file: pa.NativeFile) -> pq.ParquetFile:
+    if not is_parquet(file):
+        raise ValueError("it is not Parquet")
+    return pq.ParquetFile(file, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+
+
+def _schema_of(parquet: pq.ParquetFile) -> T.StructType:
+    """The columns in the types that Spark gives them. INT96 timestamps are instants, though they name no zone."""
+    instants = tuple(f"{column.path}." for column in parquet.schema if column.physical_type == "INT96")
+    fields = []
+    for field in parquet.schema_arrow:
+        is_instant = any(path.startswith(f"{field.name}.") for path in instants)
+        fields.append(T.StructField(field.name, _spark_type(field.type, is_instant)))
+    return T.StructType(fields)
+
+
+def _spark_type(stored: pa.DataType, is_instant: bool) -> T.DataType:
+    if pa.types.is_struct(stored):
+        return T.StructType([T.StructField(field.name, _spark_type(field.type, is_instant)) for field in stored])
+    if pa.types.is_map(stored):
+        return T.MapType(_spark_type(stored.key_type, is_instant), _spark_type(stored.item_type, is_instant))
+    if pa.types.is_nested(stored):
+        return T.ArrayType(_spark_type(stored.value_type, is_instant))
+    if pa.types.is_unsigned_integer(stored):
+        return _UNSIGNED[stored.bit_width]
+    if pa.types.is_time(stored):
+        raise ValueError(f"Spark has no type for {stored}")
+    try:
+        return from_arrow_type(stored, prefer_timestamp_ntz=not is_instant)
+    except PySparkTypeError as error:
+        raise ValueError(f"Spark has no type for {stored}") from error

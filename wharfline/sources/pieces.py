@@ -1,0 +1,90 @@
+"""Dealing the files of a DataFrame out to tasks, in pieces of even size.
+
+`spark.read` wants all paths in one list, and fails a whole scan for one bad file. A loader has
+millions of paths and has to answer for each, so here the paths stay rows: the tasks fetch the bytes,
+and a file that cannot be read becomes a row too.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from wharfline.functions.sql import literals
+from wharfline.model import TEXT, columns
+from wharfline.runtime import parallelism
+from wharfline.sources.storage import STORAGE_ERRORS
+
+# File name extensions of compressed text, which can only be read from its start, and their codecs.
+CODECS = {"gz": "gzip", "bz2": "bz2", "lz4": "lz4", "zst": "zstd"}
+
+# The work of reading a file, in bytes: opening it takes about as long as parsing 4 KiB.
+WEIGHT = "(greatest(size_bytes, 0) + 4096)"
+
+_LEAST_BYTES_PER_TASK = 1 << 20
+_PIECES_PER_TASK = 4
+_BYTES_PER_BATCH = 1 << 20
+
+
+def cut_into_pieces(files: DataFrame, weight: int, bytes_per_task: int) -> DataFrame:
+    """One row per byte range of each file, from `piece_start` to `piece_end`; the last range is open.
+
+    `weight` is the files' total `WEIGHT`. It decides the number of tasks, so that a huge file is shared
+    by many of them and thousands of tiny files share one.
+    """
+    fair_share = max(weight / parallelism(files.sparkSession), _LEAST_BYTES_PER_TASK)
+    share = ceil(min(fair_share, bytes_per_task))
+    step = ceil(share / _PIECES_PER_TASK)
+    last = f"if(substring_index(file_path, '.', -1) IN ({literals(CODECS)}), 0, greatest(size_bytes - 1, 0))"
+    pieces = files.selectExpr("*", f"explode(sequence(0L, {last}, {step}L)) AS piece_start")
+    pieces = pieces.selectExpr("*", f"if(piece_start + {step} <= {last}, piece_start + {step}, NULL) AS piece_end")
+    return pieces.repartition(max(ceil(weight / share), 1))
+
+
+def read_pieces(
+    pieces: DataFrame,
+    read: Callable[..., Iterator[pa.RecordBatch]],
+    inputs: Sequence[str],
+    carried: Sequence[str],
+    outputs: StructType,
+) -> DataFrame:
+    """The `outputs` that `read` yields for the `inputs` of each piece, beside its `carried` columns.
+
+    A piece that cannot be read ends with a row that has only a `read_error`.
+    """
+    added = StructType([*outputs, *columns(read_error=TEXT)])
+    arrow_schema = to_arrow_schema(added)
+
+    def parts_of(arguments: Sequence) -> Iterator[pa.RecordBatch]:
+        try:
+            for part in read(*arguments):
+                yield pa.record_batch([*part.columns, pa.nulls(len(part), pa.string())], schema=arrow_schema)
+        except STORAGE_ERRORS as error:
+            yield pa.RecordBatch.from_pylist([{"read_error": str(error)}], arrow_schema)
+
+    def joined(batch: pa.RecordBatch, owners: list[int], parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        repeated = batch.select(carried).take(np.repeat(owners, [len(part) for part in parts]))
+        return pa.record_batch(repeated.columns + pa.concat_batches(parts).columns, [*carried, *added.names])
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, parts, size = [], [], 0
+            for owner, arguments in enumerate(zip(*[batch[name].to_pylist() for name in inputs])):
+                for part in parts_of(arguments):
+                    owners.append(owner)
+                    parts.append(part)
+                    size += part.get_total_buffer_size()
+                    if size >= _BYTES_PER_BATCH:
+                        yield joined(batch, owners, parts)
+                        owners, parts, size = [], [], 0
+            if parts:
+                yield joined(batch, owners, parts)
+
+    needed = pieces.selectExpr(*dict.fromkeys([*carried, *inputs]))
+    return needed.mapInArrow(apply, StructType([*needed.schema[: len(carried)], *added]))

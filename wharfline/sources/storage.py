@@ -85,6 +85,12 @@ def make_folder(uri: str) -> None:
     filesystem.create_dir(path)
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    filesystem, path = connect(uri)
+    return filesystem.open_input_file(path)
+
+
 def create_file(uri: str) -> pa.NativeFile:
     """Open a file for writing, creating its folder. Bytes are stored as given, whatever the extension."""
     filesystem, path = connect(uri)

@@ -37,6 +37,7 @@ class _Definition(NamedTuple):
     number: int
     location: str
     schema: StructType
+    borrowed: str | None
 
 
 class Table:
@@ -62,7 +63,7 @@ class Table:
         current = self._definition()
         if current is None:
             raise LookupError(f"The table {self.name} does not exist.")
-        return self._scan(f"{self.folder}/{current.location}", current.schema)
+        return self._scan(current.schema, f"{self.folder}/{current.location}", *filter(None, [current.borrowed]))
 
     def read_partition(self, name: str, value: object) -> DataFrame:
         """The rows that `replace` laid out under one partition value; no other file is opened."""
@@ -72,9 +73,16 @@ class Table:
         """Create the table empty if it is absent. With `reset`, an existing one starts over."""
         current = self._definition()
         if current is None or reset:
-            location = _fresh_name()
-            storage.make_folder(f"{self.folder}/{location}")
-            self._publish(current, location, schema)
+            self._publish(current, self._empty_location(), schema)
+
+    def borrow(self, path: str, schema: StructType) -> None:
+        """Start over with the rows of Parquet files that lie elsewhere, as a copy that costs nothing.
+
+        Those files are only ever read: appends and overwrites go to the table's own folder.
+        """
+        if self.in_catalog:
+            raise ValueError("A table in Spark's catalog has a single location, so it cannot borrow files.")
+        self._publish(self._definition(), self._empty_location(), schema, path)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows that have all of the table's columns, and perhaps more or wider ones; read them back.
@@ -92,7 +100,7 @@ class Table:
             current = self._definition()
         # The wider schema comes first: it reads the old files, whereas the old one may not read the new.
         if current.schema.simpleString() != rows.schema.simpleString():
-            self._publish(current, current.location, rows.schema)
+            self._publish(current, current.location, rows.schema, current.borrowed)
         written = self._write(rows, current.location, {})
         if self.in_catalog:
             self.register()
@@ -148,12 +156,19 @@ class Table:
             return None
         stored = json.loads(storage.read_text(f"{folder}/{names[-1]}"))
         number = int(names[-1].removesuffix(".json"))
-        return _Definition(number, stored["location"], StructType.fromJson(stored["schema"]))
+        return _Definition(number, stored["location"], StructType.fromJson(stored["schema"]), stored["borrowed"])
+
+    def _empty_location(self) -> str:
+        location = _fresh_name()
+        storage.make_folder(f"{self.folder}/{location}")
+        return location
 
-    def _publish(self, previous: _Definition | None, location: str, schema: StructType) -> None:
+    def _publish(
+        self, previous: _Definition | None, location: str, schema: StructType, borrowed: str | None = None
+    ) -> None:
         """Make a definition current. This fails if another writer has published since `previous` was read."""
         number = previous.number + 1 if previous else 1
-        stored = {"location": location, "schema": nullable(schema).jsonValue()}
+        stored = {"location": location, "schema": nullable(schema).jsonValue(), "borrowed": borrowed}
         storage.publish_text(f"{self.folder}/{_DEFINITIONS}/{number:08d}.json", json.dumps(stored))
         if self.in_catalog:
             self.register()
@@ -165,10 +180,10 @@ class Table:
             rows = rows.drop(*untyped)
         writer = rows.withColumns(dict(partitions)).write.partitionBy(*partitions) if partitions else rows.write
         writer.parquet(folder)
-        return self._scan(folder, schema)
+        return self._scan(schema, folder)
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(untyped_as_text(schema)).parquet(folder, recursiveFileLookup=True)
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(untyped_as_text(schema)).parquet(*folders, recursiveFileLookup=True)
 
 
 def _fresh_name() -> str:

@@ -1,0 +1,74 @@
+"""The lines of text files. Tasks only fetch blocks of text; splitting and parsing them is left to Spark."""
+
+from __future__ import annotations
+
+import io
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from wharfline.functions.text import LINE_PADDING, has_content
+from wharfline.model import TEXT, columns
+from wharfline.sources.parquet_files import is_parquet
+from wharfline.sources.pieces import CODECS, read_pieces
+from wharfline.sources.storage import locate, open_file
+
+_BLOCK = columns(first_line=TEXT, content=TEXT)
+_ARROW_BLOCK = to_arrow_schema(_BLOCK)
+_CHARACTERS_PER_BLOCK = 1 << 18
+_BYTES_PER_PROBE = 1 << 13
+_LINE_END, _CONTENT = re.compile(rb"[\r\n]"), re.compile(f"[^{LINE_PADDING}]")
+
+
+def read_lines(pieces: DataFrame, root: str, carried: Sequence[str], has_header: str = "false") -> DataFrame:
+    """Each non-blank `line` of the pieces, except a header, beside the `carried` columns.
+
+    Two kinds of row have no `line`: one per file with its `first_line`, and those with a `read_error`.
+    """
+    inputs = ["file_path", "piece_start", "piece_end", "has_header"]
+    pieces = pieces.selectExpr("*", f"{has_header} AS has_header")
+    blocks = read_pieces(pieces, partial(_read_blocks, root), inputs, carried, _BLOCK)
+    lines = blocks.selectExpr("* EXCEPT (content)", r"explode_outer(split(content, '\n')) AS line")
+    return lines.where(f"line IS NULL OR {has_content('line')}")
+
+
+def _read_blocks(root: str, file_path: str, start: int, end: int | None, has_header: bool) -> Iterator[pa.RecordBatch]:
+    """Both borders of a piece move on to the next line end, so every line lies in exactly one piece."""
+    with open_file(locate(root, file_path)) as file:
+        if is_parquet(file):
+            raise ValueError("it is Parquet, not text")
+        start = _next_line_end(file, start) if start else 0
+        end = file.size() if end is None else _next_line_end(file, end)
+        text = _text_between(file, start, end, CODECS.get(file_path.rpartition(".")[2]))
+        only_blanks_before = start == 0 or _next_content(_text_between(file, 0, start)) is None
+        if only_blanks_before and (first_line := _next_content(text)) is not None:
+            yield _block(first_line=first_line)
+            if not has_header:
+                yield _block(content=first_line)
+        while content := text.read(_CHARACTERS_PER_BLOCK):
+            yield _block(content=content + text.readline())
+
+
+def _block(**values: str) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([values], _ARROW_BLOCK)
+
+
+def _next_line_end(file: pa.NativeFile, position: int) -> int:
+    for offset in range(position, file.size(), _BYTES_PER_PROBE):
+        if line_end := _LINE_END.search(file.read_at(_BYTES_PER_PROBE, offset)):
+            return offset + line_end.start()
+    return file.size()
+
+
+def _text_between(file: pa.NativeFile, start: int, end: int, codec: str | None = None) -> io.TextIOWrapper:
+    """A byte range as text without a byte order mark, in which every line ends in a line feed."""
+    stream = file.get_stream(start, end - start)
+    return io.TextIOWrapper(pa.CompressedInputStream(stream, codec) if codec else stream, "utf-8-sig", "replace")
+
+
+def _next_content(text: io.TextIOWrapper) -> str | None:
+    return next((line.removesuffix("\n") for line in text if _CONTENT.search(line)), None)

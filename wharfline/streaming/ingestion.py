@@ -35,7 +35,7 @@ def ingest_arrivals(
             storage.publish_text(note, Run().id)
         run = Run(storage.read_text(note), clock)
 
-        listing = Listing(arrivals.folders, files.select("file_path"))
+        listing = Listing(arrivals.folders, files.select("file_path", "size_bytes"))
         claimed = claim_files(resolve_feeds(site.config.read()), listing).where("load_type = 'APPEND'")
         if is_replay:
             claimed = claimed.join(run_audit(site, run), ["config_id", "source_path"], "left_anti")
