@@ -17,8 +17,8 @@ def code_word(text: str) -> str:
 
 
 def has_content(line: str) -> str:
-    """Whether a line of a file holds more than white space."""
-    return f"({line} RLIKE r'[^{LINE_PADDING}]')"
+    """Whether a line of a file holds more than white space; mostly its first character tells."""
+    return f"({line} >= '!' OR {line} RLIKE r'[^{LINE_PADDING}]')"
 
 
 def micros_between(start: str, end: str) -> str:

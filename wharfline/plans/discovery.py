@@ -84,10 +84,15 @@ def claim_files(feeds: DataFrame, listing: Listing) -> DataFrame:
     return first_match(feeds.where("is_active"), reachable_files(listing)).selectExpr("*", "file_path AS source_path")
 
 
-def with_history(files: DataFrame, audit: DataFrame) -> DataFrame:
-    """Add `loaded_at`, when the feed last loaded this `source_path`, and `is_pending` if it never did."""
-    keys = ["config_id", "source_path"]
-    loads = aggregate(audit.where("status = 'SUCCESS'"), keys, loaded_at="max(end_timestamp)")
+def with_history(files: DataFrame, audit: DataFrame, listing: Listing) -> DataFrame:
+    """Add `loaded_at`, when the feed last loaded this `source_path`, and `is_pending` if it never did.
+
+    The history is first cut down to the listed paths. While the listing is small enough for Spark to
+    broadcast, as on any ordinary day, years of audit rows are then scanned but never shuffled.
+    """
+    keys, listed = ["config_id", "source_path"], listing.files.selectExpr("file_path AS source_path")
+    successes = audit.where("status = 'SUCCESS'").join(listed, "source_path", "left_semi")
+    loads = aggregate(successes, keys, loaded_at="max(end_timestamp)")
     return files.join(loads, keys, "left").selectExpr("*", "loaded_at IS NULL AS is_pending")
 
 

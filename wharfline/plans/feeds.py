@@ -11,6 +11,9 @@ from wharfline.functions.sql import literal, literals
 from wharfline.functions.text import code_word, stripped
 from wharfline.model import DELIMITERS, FORMATS, LOAD_TYPES
 
+# The condition that every feed meets.
+ALL_FEEDS = "true"
+
 # Why a feed's files cannot be loaded as configured, most basic first: a code, its condition and a message.
 _SETTINGS_PROBLEMS = (
     (

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from wharfline.functions.sql import aggregate, derive, literal
 from wharfline.model import Run
+from wharfline.plans.admission import admit
 from wharfline.plans.discovery import claim_files, idle_feeds, loaded_files, with_history
-from wharfline.plans.feeds import resolve_feeds
+from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
 from wharfline.plans.loading import process_files, write_audit
 from wharfline.runtime import in_parallel, materialize, union_all
 from wharfline.site import Listing, Site
+from wharfline.sources import storage
+
+logger = logging.getLogger(__name__)
+
+# What the site's run marker says while targets may hold rows that the audit table lacks, and otherwise.
+_UNSETTLED, _SETTLED = "UNSETTLED", "SETTLED"
 
 
 class Manifest(NamedTuple):
@@ -22,8 +30,13 @@ class Manifest(NamedTuple):
     listing: Listing
     claimed: DataFrame
 
+    @property
+    def pending(self) -> DataFrame:
+        """The claimed files that their feed has never loaded."""
+        return self.claimed.where("is_pending")
+
 
-def ingest(site: Site, run: Run, only: str = "true", widen_declared: bool = False, resume: bool = False) -> DataFrame:
+def ingest(site: Site, run: Run, only: str = ALL_FEEDS, widen_declared: bool = False, resume: bool = False) -> DataFrame:
     """Load every pending file, audit every outcome, and return one row per pending file.
 
     A bad feed or file stops nothing else.
@@ -31,17 +44,36 @@ def ingest(site: Site, run: Run, only: str = "true", widen_declared: bool = Fals
     Args:
         only: A SQL condition on the resolved feeds that picks the ones to run.
         widen_declared: Let declared columns widen, where no stored value changes, instead of failing files.
-        resume: First look in the targets for rows that a stopped run wrote but did not audit.
+        resume: First look in the targets for rows that were written but not audited. That costs a scan of
+            their lineage, so unless asked for it happens only after a run of this site has been stopped.
     """
+    was_stopped = storage.exists(site.run_marker) and storage.read_text(site.run_marker) != _SETTLED
+    if was_stopped:
+        logger.warning("An earlier run did not finish, so run %s first looks for the rows that it wrote.", run.id)
     manifest = take_stock(site, only)
-    pending = manifest.claimed.where("is_pending")
-    if resume:
-        pending = with_rows_present(site, pending, run)
+    pending = with_rows_present(site, manifest.pending, run) if resume or was_stopped else manifest.pending
+
+    storage.write_text(site.run_marker, _UNSETTLED)
     steps = [lambda: process_files(site, pending, run, widen_declared), lambda: audit_skips(site, manifest, run)]
-    return in_parallel(site.spark, steps)[0]
+    outcomes, _ = in_parallel(site.spark, steps)
+    if only == ALL_FEEDS or not was_stopped:
+        storage.write_text(site.run_marker, _SETTLED)
+    return outcomes
+
+
+def dry_run(site: Site, only: str = ALL_FEEDS, widen_declared: bool = False) -> DataFrame:
+    """Read and judge the pending files as `ingest` would, but write, audit and move nothing.
+
+    Each file's `action` is LOAD, SUPERSEDE if a later file overwrites its target, or REJECT with a `reason`.
+    """
+    judged, _ = admit(site, site.reader.describe(take_stock(site, only).pending), widen_declared)
+    action = "CASE WHEN fault IS NOT NULL THEN 'REJECT' WHEN is_superseded THEN 'SUPERSEDE' ELSE 'LOAD' END"
+    return judged.selectExpr(
+        "config_id", "source_path", "target_table", "records", f"{action} AS action", "fault AS reason"
+    )
 
 
-def take_stock(site: Site, only: str = "true") -> Manifest:
+def take_stock(site: Site, only: str = ALL_FEEDS) -> Manifest:
     """List the landing folders and store which files the chosen feeds claim.
 
     Feeds that are not chosen still keep their claims, so running a few feeds never takes a file that
@@ -49,7 +81,7 @@ def take_stock(site: Site, only: str = "true") -> Manifest:
     """
     feeds = resolve_feeds(site.config.read()).where("is_active")
     listing = site.list_folders(feeds.where(only))
-    claimed = with_history(claim_files(feeds, listing).where(only), site.audit.read())
+    claimed = with_history(claim_files(feeds, listing).where(only), site.audit.read(), listing)
     return Manifest(feeds.where(only), listing, materialize(claimed))
 
 
@@ -64,7 +96,7 @@ def with_rows_present(site: Site, files: DataFrame, run: Run, own_rows_only: boo
     With `own_rows_only`, just the rows written under this run's id count.
     """
     appended = files.where("load_type = 'APPEND'").select("target_table").distinct()
-    tables = [table for (name,) in appended.collect() if (table := site.table(name)).exists()]
+    tables = [table for (name,) in appended.collect() if (table := site.table(name)).has_lineage()]
     if not tables:
         return files
     lineage = union_all(
@@ -88,7 +120,7 @@ def with_rows_present(site: Site, files: DataFrame, run: Run, own_rows_only: boo
         rows_present="zeroifnull(found)",
         run_id=f"coalesce(latest._run_id, {literal(run.id)})",
     )
-    return materialize(found.drop("found", "latest"))
+    return found.drop("found", "latest")
 
 
 def run_audit(site: Site, run: Run) -> DataFrame:

@@ -23,14 +23,13 @@ _FILE_KEY = ["_config_id", "_source_file_path"]
 _ROWS_KEPT_TOGETHER = 100
 
 
-def latest_run(table: Table) -> str | None:
-    """The run that wrote the table's newest row; None for an empty table."""
-    return table.read().selectExpr("max(struct(_ingestion_timestamp, _run_id))._run_id").first()[0]
-
-
-def roll_back(table: Table, run_id: str) -> DataFrame:
-    """Store the table without one run's rows; per feed, what was removed and what is left."""
-    before, undone = table.read(), f"_run_id <=> {literal(run_id)}"
+def roll_back(table: Table, run_id: str | None = None) -> DataFrame:
+    """Store the table without the rows of a run, by default that of its newest row; per feed, what went and is left."""
+    before = table.read()
+    if run_id is None:
+        runs = aggregate(before, ["_run_id"], written_at="max(_ingestion_timestamp)")
+        run_id = runs.selectExpr("coalesce(max(struct(written_at, _run_id))._run_id, '')").first()[0]
+    undone = f"_run_id <=> {literal(run_id)}"
     after = table.replace(before.where(f"NOT {undone}"))
     removed = aggregate(
         before,
@@ -82,6 +81,12 @@ def compact(table: Table, rows_per_file: int = 1_000_000) -> DataFrame:
     return table.replace(spread, {LOAD_DAY: day}, check_counts)
 
 
+def files_by_day(stored: DataFrame, **totals: str) -> DataFrame:
+    """Per load day of rows read straight from a table: their number, any further `totals`, and their `data_files`."""
+    day = f"date(_ingestion_timestamp) AS {LOAD_DAY}"
+    return aggregate(stored, [day], row_count="count(*)", **totals, data_files="count(DISTINCT _metadata.file_name)")
+
+
 def validate_loads(rows: DataFrame, rules: Rules, validated: Table, offending: Table) -> DataFrame:
     """Apply the rules load by load, where one bad row rejects its whole load; returns each load's counts.
 

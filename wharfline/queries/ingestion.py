@@ -9,21 +9,11 @@ from wharfline.functions.sql import aggregate, literal, literals
 from wharfline.model import APPEND, LINEAGE_SCHEMA, OVERWRITE
 from wharfline.operators.schemas import conform
 from wharfline.plans.discovery import claim_files, with_history
-from wharfline.plans.feeds import feeds_into, resolve_feeds
-from wharfline.plans.ingestion import Manifest, audit_skips, ingest, run_audit
+from wharfline.plans.feeds import ALL_FEEDS, feeds_into, resolve_feeds
+from wharfline.plans.ingestion import Manifest, audit_skips, dry_run, ingest, run_audit
 from wharfline.plans.registration import parse_uploads, register_feeds
-from wharfline.queries.rehearsal import AUDIT, rehearse, scratch_site
-from wharfline.queries.snapshot import (
-    BRONZE_TARGETS,
-    CUSTOMER,
-    CUSTOMERS,
-    ORDER,
-    ORDERS,
-    PRODUCT,
-    PRODUCTS,
-    SHIPMENT,
-    Snapshot,
-)
+from wharfline.queries.rehearsal import AUDIT, create_listed_targets, rehearse, scratch_site
+from wharfline.queries.snapshot import CUSTOMER, CUSTOMERS, ORDER, ORDERS, PRODUCT, PRODUCTS, SHIPMENT, Snapshot
 from wharfline.reports.audit import IS_FILE_ROW, successes
 from wharfline.reports.feeds import target_status
 
@@ -36,6 +26,11 @@ def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return run_audit(site, run)
 
 
+def dry_run_ingestion(spark: SparkSession, folder: str) -> DataFrame:
+    """What a run would do with each pending file, and why; the files are read, but nothing changes."""
+    return dry_run(rehearse(Snapshot(spark, folder)))
+
+
 def ingest_orders_append(spark: SparkSession, folder: str) -> DataFrame:
     """Append order files with drifting headers, and return the whole table with its new coupon column."""
     return _view(_load_target(Snapshot(spark, folder), ORDERS, APPEND), f"{ORDER.toDDL()}, coupon_code string")
@@ -56,6 +51,12 @@ def ingest_products_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return _view(table, product, flatten="box")
 
 
+def ingest_rates_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the exchange rates from the CSV files of rival feeds, of which the last to run wins, and return them."""
+    table = _load_target(Snapshot(spark, folder), "lake.finance.fx_rates", OVERWRITE)
+    return _view(table, "currency string, rate double, valid_on date")
+
+
 def ingest_events_json(spark: SparkSession, folder: str) -> DataFrame:
     """Append device events whose nested fields grow over time, keeping broken lines, and return the table."""
     table = _load_target(Snapshot(spark, folder), "lake.telemetry.device_events", APPEND, "file_format = 'JSON'")
@@ -139,11 +140,7 @@ def verify_targets_after_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run all feeds, then report whether each of their targets exists and how many rows it stores."""
     snapshot = Snapshot(spark, folder)
     site = rehearse(snapshot)
-    listed = snapshot["catalog_tables"].selectExpr("concat_ws('.', table_catalog, table_schema, table_name)")
-    listed = listed.intersect(resolve_feeds(snapshot.config).select("target_table"))
-    existing = {*BRONZE_TARGETS, *(name for (name,) in listed.collect())}
-    for name in existing:
-        site.table(name).create(LINEAGE_SCHEMA)
+    existing = create_listed_targets(site)
     loaded = aggregate(successes(ingest(site, snapshot.new_run())), ["target_table"], files="count(*)")
     targets = target_status(site).join(loaded, "target_table", "left")
     return targets.selectExpr(
@@ -168,12 +165,12 @@ def audit_skips_and_feed_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Audit what a run decides without opening a file: faulty and idle feeds, and files already loaded."""
     snapshot = Snapshot(spark, folder)
     site, feeds = scratch_site(snapshot, AUDIT), resolve_feeds(snapshot.config)
-    claimed = with_history(claim_files(feeds, snapshot.listing), site.audit.read())
+    claimed = with_history(claim_files(feeds, snapshot.listing), site.audit.read(), snapshot.listing)
     audited = audit_skips(site, Manifest(feeds, snapshot.listing, claimed), snapshot.new_run())
     return audited.select("config_id", "source_file", "source_path", "status", "error_message")
 
 
-def _load_target(snapshot: Snapshot, target: str, load_type: str, only: str = "true") -> DataFrame:
+def _load_target(snapshot: Snapshot, target: str, load_type: str, only: str = ALL_FEEDS) -> DataFrame:
     """Run the feeds of one target and read it back; without any file to load, a new target has no rows."""
     feeds = f"{feeds_into(target, load_type)} AND {only}"
     site = rehearse(snapshot, feeds)

@@ -1,19 +1,16 @@
-"""Recovery jobs and drills on a rehearsal of the snapshot."""
+"""Recovery jobs on a rehearsal of the snapshot."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.functions.sql import aggregate, derive, literal
-from wharfline.model import APPEND, LOAD_KEY, OVERWRITE
-from wharfline.operators.schemas import conform
+from wharfline.functions.sql import aggregate
+from wharfline.model import APPEND, LOAD_KEY
 from wharfline.plans import recovery
 from wharfline.plans.feeds import feeds_into
 from wharfline.plans.ingestion import ingest
-from wharfline.queries.rehearsal import Rehearsal, rehearse, rehearse_moved
-from wharfline.queries.snapshot import BRONZE_TARGETS, ORDERS, PRODUCTS, SCHEMAS, Snapshot
-from wharfline.runtime import union_all
-from wharfline.sources.tables import Table
+from wharfline.queries.rehearsal import rehearse, rehearse_moved
+from wharfline.queries.snapshot import ORDERS, Snapshot
 
 
 def resume_interrupted_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,20 +39,6 @@ def finish_stalled_moves(spark: SparkSession, folder: str) -> DataFrame:
     return moves.selectExpr("file_path", "config_id", "loaded_at", "action", final_path)
 
 
-def restart_stopped_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """A drill: break the product overwrite in mid-write, then run again; shows what readers saw in each phase."""
-    snapshot, feeds = Snapshot(spark, folder), feeds_into(PRODUCTS, OVERWRITE)
-    site = rehearse(snapshot, feeds)
-    phases = {"BEFORE": site.table(PRODUCTS).read()}
-    ingest(_BreakingSite(spark, site.warehouse, site.root, snapshot=snapshot), snapshot.new_run(), feeds)
-    phases["STOPPED"] = site.table(PRODUCTS).read()
-    ingest(site, snapshot.new_run(), feeds)
-    phases["RESTARTED"] = site.table(PRODUCTS).read()
-    schema = SCHEMAS["bronze_products"]
-    seen = union_all(derive(conform(rows, schema), phase=literal(phase)) for phase, rows in phases.items())
-    return aggregate(seen, ["phase", "_source_file_path"], row_count="count(*)", products="count(DISTINCT product_id)")
-
-
 def reload_redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the files that arrived again after their last successful load, and return their outcomes."""
     snapshot = Snapshot(spark, folder)
@@ -76,16 +59,3 @@ def restore_lost_loads(spark: SparkSession, folder: str) -> DataFrame:
     outcomes = recovery.restore_lost_loads(site, snapshot.new_run(), ORDERS, snapshot.moved)
     orders = site.table(ORDERS).read().withColumnsRenamed(LOAD_KEY)
     return outcomes.join(aggregate(orders, load, quantity_restored="sum(quantity)"), load, "left").fillna(0)
-
-
-class _BreakingTable(Table):
-    """A table whose overwrite starts to write the new rows and then fails in its last task."""
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        stop = "string(raise_error('The drill stops this write.')) AS _run_id"
-        return super().replace(union_all([rows, self.spark.range(0, 1, numPartitions=1).selectExpr(stop)]))
-
-
-class _BreakingSite(Rehearsal):
-    def table(self, name: str) -> Table:
-        return _BreakingTable(self.spark, self.warehouse, name) if name == PRODUCTS else super().table(name)

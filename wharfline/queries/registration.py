@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.plans import registration
-from wharfline.queries.rehearsal import CONFIG, scratch_site
+from wharfline.queries.rehearsal import ALL_TABLES, CONFIG, create_listed_targets, scratch_site
 from wharfline.queries.snapshot import Snapshot
 from wharfline.reports import feeds
 
@@ -43,6 +43,16 @@ def config_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.change_history(snapshot.config, accepted)
 
 
+def list_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """All feeds as stored, inactive ones included, by id."""
+    return feeds.list_feeds(Snapshot(spark, folder).config)
+
+
+def active_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The feeds that a run takes, in the order in which they apply."""
+    return feeds.list_feeds(Snapshot(spark, folder).config, active_only=True)
+
+
 def check_feed_settings(spark: SparkSession, folder: str) -> DataFrame:
     """All feeds with their resolved delimiter and the first setting that would stop them from loading."""
     snapshot = Snapshot(spark, folder)
@@ -61,5 +71,12 @@ def list_namespace_tables(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.namespace_tables(snapshot.config, snapshot["catalog_tables"])
 
 
+def target_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Before any run: whether the target of each active feed exists, and how many rows it stores."""
+    site = scratch_site(Snapshot(spark, folder), *ALL_TABLES)
+    create_listed_targets(site)
+    return feeds.target_status(site)
+
+
 def _upload_rows(snapshot: Snapshot) -> DataFrame:
     return registration.parse_uploads(snapshot["config_uploads"])

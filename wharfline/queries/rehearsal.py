@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wharfline.model import LINEAGE_SCHEMA
 from wharfline.plans.discovery import named_files
 from wharfline.plans.feeds import resolve_feeds
 from wharfline.queries.snapshot import BRONZE_TARGETS, Snapshot
@@ -62,6 +63,16 @@ def rehearse_moved(snapshot: Snapshot) -> Rehearsal:
     return site
 
 
+def create_listed_targets(site: Rehearsal) -> set[str]:
+    """Create, without rows, the other targets that the snapshot's catalog lists. Returns all that now exist."""
+    listed = site.snapshot["catalog_tables"].selectExpr("concat_ws('.', table_catalog, table_schema, table_name)")
+    targets = listed.intersect(resolve_feeds(site.snapshot.config).select("target_table"))
+    existing = {*BRONZE_TARGETS, *(name for (name,) in targets.collect())}
+    for name in existing:
+        site.table(name).create(LINEAGE_SCHEMA)
+    return existing
+
+
 def _lay_out(files: DataFrame, root: str) -> None:
     """Write each file below the root. A path that ends in a slash is a folder."""
 

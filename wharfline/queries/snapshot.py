@@ -127,7 +127,7 @@ class Snapshot:
         listing = self.listing
         claimed = claim_files(resolve_feeds(self.config), listing._replace(files=listing.files.select("file_path")))
         if pending_only:
-            claimed = with_history(claimed, self.audit).where("is_pending")
+            claimed = with_history(claimed, self.audit, listing).where("is_pending")
         return self["landing_files"].join(claimed.where("settings_problem IS NULL"), "file_path")
 
     def new_run(self) -> Run:

@@ -1,20 +1,33 @@
 """What each ready-made query returns, stated once more in DuckDB SQL over the snapshot's tables.
 
 The statements share no code with the Spark jobs, and the tests hold the two against each other.
-Random run and audit ids are left out of them.
+Random run and audit ids, and the wording of most error messages, are left out of them.
 """
 
 from __future__ import annotations
 
 from importlib.resources import files
 
-_SHARED_TERMS = ("feeds_and_files", "file_records", "config_uploads")
+# The statements in which `feed_config` is the config after all uploads, and `earlier_config` the one before.
+_AFTER_REGISTRATION = ("register_then_ingest",)
 
 
 def statement(name: str) -> str:
-    """The SQL for the query of this name, preceded by the terms that all statements may use."""
-    terms = ",\n".join(_read(f"terms/{term}") for term in _SHARED_TERMS)
-    return f"WITH\n{terms}\nSELECT * FROM (\n{_read(name)}\n)"
+    """The SQL for the query of this name."""
+    if name not in _AFTER_REGISTRATION:
+        return with_terms(_read(name))
+    updated = f"WITH feed_config AS (FROM registered) FROM ({_with(_read(name), 'feeds_and_files', 'file_records')})"
+    return _with(f"WITH earlier_config AS (FROM feed_config) FROM ({updated})", "config_uploads")
+
+
+def with_terms(sql: str) -> str:
+    """The SQL preceded by the terms that all statements may use."""
+    return _with(sql, "feeds_and_files", "file_records", "config_uploads")
+
+
+def _with(sql: str, *terms: str) -> str:
+    definitions = ",\n".join(_read(f"terms/{term}") for term in terms)
+    return f"WITH\n{definitions}\nSELECT * FROM (\n{sql}\n)"
 
 
 def _read(name: str) -> str:

@@ -29,8 +29,7 @@ _SAMPLE_ROWS_PER_FEED = 20
 
 def rollback_last_run(spark: SparkSession, folder: str) -> DataFrame:
     """Undo the most recent run on the order table; per feed, the files and rows removed and the rows left."""
-    table = _copy_of_orders(Snapshot(spark, folder))
-    return maintenance.roll_back(table, maintenance.latest_run(table))
+    return maintenance.roll_back(_copy_of_orders(Snapshot(spark, folder)))
 
 
 def purge_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,14 +39,11 @@ def purge_repeated_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_target_table(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the order table as few large files by load day, and describe each day as stored."""
-    return aggregate(
+    return maintenance.files_by_day(
         maintenance.compact(_copy_of_orders(Snapshot(spark, folder))),
-        ["date(_ingestion_timestamp) AS load_day"],
-        row_count="count(*)",
         source_files="count(DISTINCT _source_file_path)",
         orders="count(DISTINCT order_id)",
         quantity="zeroifnull(sum(quantity))",
-        data_files="count(DISTINCT _metadata.file_name)",
     )
 
 

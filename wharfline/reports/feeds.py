@@ -14,6 +14,11 @@ from wharfline.runtime import small_frame, union_all
 from wharfline.site import Listing, Site
 
 
+def list_feeds(config: DataFrame, active_only: bool = False) -> DataFrame:
+    """The feeds as stored, in the order in which they run. A feed whose flag is null is not active."""
+    return (config.where("active_flag") if active_only else config).orderBy("config_id")
+
+
 def check_feed_settings(config: DataFrame, listing: Listing) -> DataFrame:
     """Every feed with its resolved delimiter and the first setting that would stop it from loading."""
     no_destination = "if(archive_folder IS NULL OR error_folder IS NULL, 'NO_DESTINATION', NULL)"

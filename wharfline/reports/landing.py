@@ -18,7 +18,7 @@ from wharfline.site import Listing
 def discover_files(config: DataFrame, listing: Listing, audit: DataFrame) -> DataFrame:
     """A dry run: each file that an active feed matches, whether that feed claims it and has loaded it."""
     matches = match_files(resolve_feeds(config).where("is_active"), listing)
-    return with_history(matches.withColumnRenamed("file_path", "source_path"), audit).selectExpr(
+    return with_history(matches.withColumnRenamed("file_path", "source_path"), audit, listing).selectExpr(
         "config_id",
         "source_path",
         "source_file",
@@ -56,7 +56,7 @@ def landing_backlog(
     """For each active feed, how many files and bytes wait and since when, and how many loaded files linger."""
     feeds = resolve_feeds(config).where("is_active")
     waiting = aggregate(
-        with_history(claim_files(feeds, listing), audit),
+        with_history(claim_files(feeds, listing), audit, listing),
         ["config_id"],
         pending_files="count_if(is_pending)",
         pending_bytes="sum(size_bytes) FILTER (WHERE is_pending)",
@@ -69,7 +69,7 @@ def landing_backlog(
 
 def plan_catch_up_runs(config: DataFrame, listing: Listing, audit: DataFrame, bytes_per_run: int) -> DataFrame:
     """Deal each feed's pending files, in delivery order, to successive runs that keep within a byte budget."""
-    pending = with_history(claim_files(resolve_feeds(config), listing), audit).where("is_pending")
+    pending = with_history(claim_files(resolve_feeds(config), listing), audit, listing).where("is_pending")
     files = pending.select("file_path", "config_id", "modified_at", "size_bytes")
     packed = pack_in_order(files, "config_id", ["modified_at", "file_path"], "size_bytes", bytes_per_run)
     return packed.selectExpr("file_path", "config_id", "bin_no AS run_no", "bin_fill AS bytes_so_far")

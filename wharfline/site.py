@@ -7,10 +7,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.runtime import configure
+from wharfline.model import TEXT, columns
+from wharfline.runtime import configure, small_frame
 from wharfline.sources import storage
 from wharfline.sources.deliveries import Reader
-from wharfline.sources.tables import Table
+from wharfline.sources.tables import Table, table_names
 
 
 class Listing(NamedTuple):
@@ -65,6 +66,16 @@ class Site:
         """The rules broken by the config files that were rejected."""
         return self.control_table("config_rejections")
 
+    @property
+    def run_marker(self) -> str:
+        """The URI of a small file that tells whether the last run finished."""
+        return f"{self.audit.folder}.run"
+
+    def catalog(self) -> DataFrame:
+        """One row per table of the warehouse: its `table_catalog`, if it has one, `table_schema` and `table_name`."""
+        names = [[None, *name.rsplit(".", 2)][-3:] for name in table_names(storage.locate("", self.warehouse))]
+        return small_frame(self.spark, names, columns(table_catalog=TEXT, table_schema=TEXT, table_name=TEXT))
+
     @property
     def reader(self) -> Reader:
         """The reader of the delivered files."""

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wharfline.model import LONG, TEXT, TIME, columns
-from wharfline.runtime import materialize, materialize_counting, parallelism
+from wharfline.runtime import materialize_counting, measured, parallelism
 
 logger = logging.getLogger(__name__)
 
@@ -105,12 +105,17 @@ def read_text(uri: str) -> str:
         return stream.read().decode()
 
 
+def write_text(uri: str, text: str) -> None:
+    """Write a small UTF-8 file, whether or not it exists."""
+    with create_file(uri) as stream:
+        stream.write(text.encode())
+
+
 def publish_text(uri: str, text: str) -> None:
     """Write a small new file under a hidden name first, so that no reader sees half of it."""
     folder, name = posixpath.split(uri)
     draft = f"{folder}/.{name}.draft"
-    with create_file(draft) as stream:
-        stream.write(text.encode())
+    write_text(draft, text)
     if exists(uri):
         raise FileExistsError(f"Another writer has already published {uri}.")
     _rename(draft, uri)
@@ -146,7 +151,7 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
 
     named = folders.where("folder IS NOT NULL").select("folder")
     spread = named.repartition(parallelism(folders.sparkSession), "folder").distinct()
-    return materialize(spread.mapInArrow(list_batches, LISTING_SCHEMA))
+    return measured(spread.mapInArrow(list_batches, LISTING_SCHEMA))
 
 
 def move_files(files: DataFrame, root: str) -> DataFrame:

@@ -17,13 +17,14 @@ import logging
 import re
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
+from wharfline.model import LINEAGE_SCHEMA
 from wharfline.operators.schemas import conform, nullable, readable_as, untyped_as_text
 from wharfline.sources import storage
 
@@ -58,6 +59,10 @@ class Table:
         current = self._definition()
         return current.schema if current else StructType()
 
+    def has_lineage(self) -> bool:
+        """Whether the table exists and has the lineage columns."""
+        return set(LINEAGE_SCHEMA.names) <= set(self.schema().names)
+
     def read(self) -> DataFrame:
         """The rows stored now. Later writes neither show in this DataFrame nor break it."""
         current = self._definition()
@@ -186,5 +191,16 @@ class Table:
         return self.spark.read.schema(untyped_as_text(schema)).parquet(*folders, recursiveFileLookup=True)
 
 
+def table_names(warehouse: str) -> list[str]:
+    """The dotted names of all tables in a warehouse folder."""
+    return [
+        unquote(f"{namespace.removesuffix('.db')}.{table}")
+        for namespace in storage.names_in(warehouse)
+        if namespace.endswith(".db")
+        for table in storage.names_in(f"{warehouse}/{namespace}")
+        if storage.exists(f"{warehouse}/{namespace}/{table}/{_DEFINITIONS}")
+    ]
+
+
 def _fresh_name() -> str:
     return uuid4().hex[:16]

@@ -39,7 +39,7 @@ def ingest_arrivals(
         claimed = claim_files(resolve_feeds(site.config.read()), listing).where("load_type = 'APPEND'")
         if is_replay:
             claimed = claimed.join(run_audit(site, run), ["config_id", "source_path"], "left_anti")
-        claimed = materialize(with_history(claimed, site.audit.read()))
+        claimed = materialize(with_history(claimed, site.audit.read(), listing))
         pending = claimed.where("is_pending")
         if is_replay:
             pending = with_rows_present(site, pending, run, own_rows_only=True)
