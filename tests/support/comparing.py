@@ -1,12 +1,29 @@
-"""Holding Spark's results against DuckDB's, as unordered collections of rows."""
+"""Holding Spark's results against expected rows and against DuckDB's results."""
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from wharfline.functions.sql import derive
+from wharfline.model import TEXT, columns
+from wharfline.runtime import small_frame
+
+
+def evaluate(spark: SparkSession, expression: str | Column, texts: Iterable[str | None]) -> list:
+    """The value of an expression over the column `text` for each of these texts."""
+    rows = small_frame(spark, [(text,) for text in texts], columns(text=TEXT))
+    return [row.value for row in derive(rows, value=expression).collect()]
+
+
+def sorted_rows(rows: DataFrame) -> list[tuple]:
+    """All rows as tuples, in ascending order with nulls first."""
+    return [tuple(row) for row in rows.coalesce(1).sortWithinPartitions(*range(1, len(rows.columns) + 1)).collect()]
 
 
 def open_tables(folder: str | Path) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 # Inside quotes a backslash escapes the next character, and an open quote ends with its line.
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.?)*+'
-_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})"?\z'
+_QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})(?:"\s*)?\z'
 _ESCAPED_CHARACTER = r'\\(["\\])'
 # A field with the delimiter before it; the comma stands for whichever delimiter applies.
 _NEXT_FIELD = rf'(?s)[,]((?:"{_INSIDE_QUOTES})?[^,]*)'

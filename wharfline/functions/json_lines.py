@@ -9,10 +9,10 @@ from wharfline.functions.sql import literal
 
 CORRUPT_RECORD = "_corrupt_record"
 
-# The parser ignores whatever follows a value, so a marker after the line proves that nothing did.
-_FRAMED = """try_parse_json(concat('[', line, ',"end"]'))"""
+# The parser ignores whatever follows a value, so the line's hash, put after it, proves that nothing did.
+_FRAMED = "try_parse_json(concat('[', line, ',', string(xxhash64(line)), ']'))"
 _OBJECTS = r"""
-    CASE WHEN try_variant_get(framed, '$[1]', 'string') IS DISTINCT FROM 'end' THEN NULL
+    CASE WHEN try_variant_get(framed, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(line) THEN NULL
          WHEN startswith(line, '{') OR line RLIKE r'^\s+\{' THEN array(variant_get(framed, '$[0]'))
          WHEN forall(try_variant_get(framed, '$[0]', 'array<variant>'), item -> schema_of_variant(item) LIKE 'OBJECT%')
          THEN variant_get(framed, '$[0]', 'array<variant>') END"""

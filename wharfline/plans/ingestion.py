@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from wharfline.functions.sql import aggregate, derive, literal
-from wharfline.model import Run
+from wharfline.model import MESSAGE_LENGTH, Run
 from wharfline.plans.admission import admit
 from wharfline.plans.discovery import claim_files, idle_feeds, loaded_files, with_history
 from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
@@ -68,9 +68,8 @@ def dry_run(site: Site, only: str = ALL_FEEDS, widen_declared: bool = False) ->
     """
     judged, _ = admit(site, site.reader.describe(take_stock(site, only).pending), widen_declared)
     action = "CASE WHEN fault IS NOT NULL THEN 'REJECT' WHEN is_superseded THEN 'SUPERSEDE' ELSE 'LOAD' END"
-    return judged.selectExpr(
-        "config_id", "source_path", "target_table", "records", f"{action} AS action", "fault AS reason"
-    )
+    reason = f"left(fault, {MESSAGE_LENGTH}) AS reason"
+    return judged.selectExpr("config_id", "source_path", "target_table", "records", f"{action} AS action", reason)
 
 
 def take_stock(site: Site, only: str = ALL_FEEDS) -> Manifest:

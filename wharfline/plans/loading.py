@@ -67,7 +67,8 @@ class _Write(NamedTuple):
 def process_files(site: Site, files: DataFrame, run: Run, widen_declared: bool = False) -> DataFrame:
     """Load, audit and move the files. Returns the rows of `load_files` with the columns of `route_files`."""
     outcomes = load_files(site, files, run, widen_declared)
-    write_audit(site, outcomes, run)
+    # A recovered file is audited under the run that wrote its rows, but a failure under the run that found it.
+    write_audit(site, derive(outcomes, run_id=f"if(status = 'SUCCESS', run_id, {literal(run.id)})"), run)
     return route_files(site, outcomes, run)
 
 

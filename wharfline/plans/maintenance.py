@@ -14,7 +14,7 @@ from wharfline.functions.sql import aggregate, derive, literal, timestamp
 from wharfline.model import LOAD_KEY, LONG, columns
 from wharfline.operators.keys import look_up, upsert
 from wharfline.operators.validation import Rules
-from wharfline.runtime import in_parallel, materialize, measured, small_frame
+from wharfline.runtime import in_parallel, materialize, measured, parallelism, small_frame
 from wharfline.sources.tables import Table
 
 LOAD_DAY = "load_day"
@@ -52,7 +52,7 @@ def purge_repeated_loads(table: Table) -> DataFrame:
     return kept.selectExpr("* EXCEPT (rows_before)", "rows_before - rows_kept AS rows_removed")
 
 
-def compact(table: Table, rows_per_file: int = 1_000_000) -> DataFrame:
+def compact(table: Table, rows_per_file: int = 4_000_000) -> DataFrame:
     """Rewrite the table as few large files in one folder per load day, and read it back.
 
     A day is split over as many files as its rows need, so a huge day is written by many tasks.
@@ -72,10 +72,11 @@ def compact(table: Table, rows_per_file: int = 1_000_000) -> DataFrame:
     files_by_day = small_frame(table.spark, sizes, columns(_day=DateType(), _files=LONG))
     # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
     place = f"xxhash64(_metadata.file_name, _metadata.row_index DIV {_ROWS_KEPT_TOGETHER})"
+    tasks = max(parallelism(table.spark), ceil(sum(expected.values()) / rows_per_file))
     spread = (
         derive(before, _place=place)
         .join(F.broadcast(files_by_day), day.eqNullSafe(F.col("_day")))
-        .repartition(day, F.pmod("_place", "_files"))
+        .repartition(tasks, day, F.pmod("_place", "_files"))
         .drop("_place", "_day", "_files")
     )
     return table.replace(spread, {LOAD_DAY: day}, check_counts)

@@ -22,7 +22,7 @@ lines AS (
 csv_lines AS (
     SELECT *, list_transform(
         regexp_extract_all(delimiter || line, replace('[,]((?:"(?:[^"\\]|\\.?)*)?[^,]*)', ',', delimiter), 1),
-        lambda field: nullif(if(regexp_full_match(field, '"([^"\\]|\\.?)*"?'),
+        lambda field: nullif(if(regexp_full_match(field, '"([^"\\]|\\.?)*("\s*)?'),
             regexp_replace(regexp_extract(field, '"((?:[^"\\]|\\.?)*)', 1), '\\(["\\])', '\1', 'g'), field), '')
     ) AS fields
     FROM lines WHERE format = 'CSV'

@@ -26,6 +26,7 @@ from pyspark.sql.types import NullType, StructType
 
 from wharfline.model import LINEAGE_SCHEMA
 from wharfline.operators.schemas import conform, nullable, readable_as, untyped_as_text
+from wharfline.runtime import JOB_ERRORS
 from wharfline.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -104,9 +105,15 @@ class Table:
             self.replace(conform(self.read(), rows.schema))
             current = self._definition()
         # The wider schema comes first: it reads the old files, whereas the old one may not read the new.
-        if current.schema.simpleString() != rows.schema.simpleString():
+        grows, folder = current.schema.simpleString() != rows.schema.simpleString(), self._new_write(current.location)
+        if grows:
             self._publish(current, current.location, rows.schema, current.borrowed)
-        written = self._write(rows, current.location, {})
+        try:
+            written = self._write(rows, folder, {})
+        except JOB_ERRORS:
+            if grows and not any(name.endswith(".parquet") for name in storage.names_in(folder)):
+                self._publish(self._definition(), current.location, current.schema, current.borrowed)
+            raise
         if self.in_catalog:
             self.register()
         return written
@@ -123,7 +130,7 @@ class Table:
         `partitions` lays the files out in folders by these expressions, which do not become columns.
         """
         current, location = self._definition(), _fresh_name()
-        written = self._write(rows, location, partitions or {})
+        written = self._write(rows, self._new_write(location), partitions or {})
         if check is not None:
             check(written)
         self._publish(current, location, rows.schema)
@@ -178,8 +185,11 @@ class Table:
         if self.in_catalog:
             self.register()
 
-    def _write(self, rows: DataFrame, location: str, partitions: Mapping[str, Column]) -> DataFrame:
-        folder, schema = f"{self.folder}/{location}/{_fresh_name()}", rows.schema
+    def _new_write(self, location: str) -> str:
+        return f"{self.folder}/{location}/{_fresh_name()}"
+
+    def _write(self, rows: DataFrame, folder: str, partitions: Mapping[str, Column]) -> DataFrame:
+        schema = rows.schema
         # Void columns stay out of the files, so that the first value to arrive can still give them any type.
         if untyped := [column.name for column in schema if isinstance(column.dataType, NullType)]:
             rows = rows.drop(*untyped)

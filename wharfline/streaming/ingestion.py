@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from wharfline.functions.sql import aggregate
 from wharfline.model import Run, utc_now
 from wharfline.plans.discovery import claim_files, loaded_files, with_history
 from wharfline.plans.feeds import resolve_feeds
@@ -35,7 +36,7 @@ def ingest_arrivals(
             storage.publish_text(note, Run().id)
         run = Run(storage.read_text(note), clock)
 
-        listing = Listing(arrivals.folders, files.select("file_path", "size_bytes"))
+        listing = Listing(arrivals.folders, aggregate(files, ["file_path"], size_bytes="max(size_bytes)"))
         claimed = claim_files(resolve_feeds(site.config.read()), listing).where("load_type = 'APPEND'")
         if is_replay:
             claimed = claimed.join(run_audit(site, run), ["config_id", "source_path"], "left_anti")
