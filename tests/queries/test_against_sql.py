@@ -7,7 +7,6 @@ from importlib.resources import files
 import pytest
 
 from tests.support.comparing import assert_same_rows, open_tables
-from tests.support.odd_snapshot import write_odd_snapshot
 from tests.support.sessions import plan_of
 from wharfline.queries import audit, ingestion, landing, recovery, registration, sql, streams, targets
 
@@ -15,13 +14,6 @@ _MODULES = (registration, ingestion, recovery, landing, targets, audit, streams)
 _STATED = sorted(file.name.removesuffix(".sql") for file in files(sql).iterdir() if file.name.endswith(".sql"))
 
 
-@pytest.fixture(scope="module")
-def snapshot_folder(data_folder, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd-snapshot")
-    write_odd_snapshot(data_folder / "sf0.001", folder)
-    return folder
-
-
 @pytest.mark.parametrize("name", _STATED)
 def test_query_agrees_with_its_statement(spark, snapshot_folder, name):
     (query,) = [

@@ -6,15 +6,15 @@ from tests.support.comparing import open_tables, sorted_rows
 from wharfline.queries import ingestion, sql
 
 
-def test_files_load_unless_a_value_fits_no_safe_wider_type(spark, data_folder):
-    folder = data_folder / "sf0.01"
+def test_files_load_unless_a_value_fits_no_safe_wider_type(spark, snapshot_folder):
     expected = sql.with_terms(r"""
         SELECT file_path, if(readable AND records > 0 AND body NOT IN (
             SELECT body FROM misfits WHERE NOT (column_type = 'int' AND text SIMILAR TO '-?\d+(\.\d+)?')
         ), 'SUCCESS', 'FAILED')
         FROM deliveries WHERE pending AND target = 'lake.retail.bronze_orders' AND mode = 'APPEND' ORDER BY ALL""")
 
-    outcomes = ingestion.append_with_type_changes(spark, str(folder))
+    outcomes = ingestion.append_with_type_changes(spark, str(snapshot_folder))
 
-    assert sorted_rows(outcomes.select("source_path", "status")) == open_tables(folder).sql(expected).fetchall()
+    statuses = sorted_rows(outcomes.select("source_path", "status"))
+    assert statuses == open_tables(snapshot_folder).sql(expected).fetchall()
     assert sorted_rows(outcomes.select("widened_columns").distinct()) == [("quantity: int -> double",)]

@@ -99,6 +99,7 @@ _WAITING = [
     ("/in/orders/notes only.csv", 'note\nnote\n""\nÜbergröße 😀\n'),
     ("/in/orders/no such day.csv", "order_id,order_ts,never_added\n6,2025-02-30,x\n"),
     ("/in/orders/too large.csv", "order_id,quantity\n7,2147483648\n"),
+    ("/in/orders/fraction.csv", "order_id,quantity\n7,2.5\n"),
     ("/in/orders/limits.csv", "order_id,quantity,amount\n-9223372036854775808,-2147483648,7\n+8,007,-.5\n"),
     ("/in/orders/null.csv", None),
     ("/in/orders/blank.csv", " \n\t\r\n"),
