@@ -88,7 +88,7 @@ def test_a_sample_ignores_row_order_and_takes_small_groups_whole(spark):
 
     assert sorted_rows(sample) == sorted_rows(sketches.sample_per_group(rows.repartition(3), "is_small", 5))
     assert sorted_rows(sample.where("is_small")) == [(number, True, 7) for number in (1, 2, 3)]
-    assert "Partial" in next(line for line in plan_of(sample).splitlines()[::-1] if "WindowGroupLimit" in line)
+    assert "BroadcastHashJoin" in next(line for line in plan_of(sample).splitlines() if "LeftSemi" in line)
 
 
 def test_the_review_sample_holds_rows_of_each_feed(spark, data_folder):

@@ -15,7 +15,7 @@ _EXAMPLES = Path(__file__).parents[1] / "examples"
 
 @pytest.fixture(scope="module")
 def command(spark, tmp_path_factory):
-    """Runs a job on the example site, which has been set up and loaded once, and returns its stored result."""
+    """Runs a job on the example site, loaded once and with a new file waiting, and returns its stored result."""
     folder = tmp_path_factory.mktemp("cli")
     shutil.copytree(_EXAMPLES / "site", folder / "site")
 
@@ -26,6 +26,7 @@ def command(spark, tmp_path_factory):
 
     run("setup", "--config", str(_EXAMPLES / "feeds.csv"))
     run("ingest", "--run-id", "first")
+    (folder / "site/landing/sales/sales-thursday.txt").write_text("receipt;item\n1004\n")
     return run
 
 
@@ -43,13 +44,13 @@ def test_the_example_loads_and_can_be_queried(spark, command):
 
 @pytest.mark.parametrize("name", cli.REPORTS)
 def test_every_report_runs_on_a_real_site(command, name):
-    nothing_to_report = ("conflicts", "files", "unclaimed", "outages", "missing", "anomalies", "moves")
-    assert command("report", name).isEmpty() == (name in nothing_to_report)
+    empty = ("conflicts", "unclaimed", "json-schemas", "header-drift", "outages", "missing", "anomalies", "moves")
+    assert command("report", name).isEmpty() == (name in empty)
 
 
-@pytest.mark.parametrize("job", ["dry-run", "reload", "finish-moves"])
-def test_jobs_without_work_return_no_rows(command, job):
-    assert command(job).isEmpty()
+@pytest.mark.parametrize(("job", "files"), [("dry-run", 1), ("reload", 0), ("finish-moves", 0)])
+def test_a_new_file_concerns_only_the_dry_run(command, job, files):
+    assert command(job).count() == files
 
 
 def test_a_table_can_be_rolled_back_restored_and_tidied(command):

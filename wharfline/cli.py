@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wharfline.model import Run, utc_now
 from wharfline.plans import ingestion, maintenance, recovery, registration
 from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
-from wharfline.reports import archive, audit, feeds, landing, targets
+from wharfline.reports import archive, audit, contents, feeds, landing, targets
 from wharfline.site import Listing, Site
+from wharfline.sources.bodies import read_chunks
 
 # An unattended job serves no web page, unless --conf asks for it.
 _DEFAULT_SETTINGS = ["spark.ui.enabled=false"]
@@ -26,6 +27,11 @@ REPORTS: dict[str, Callable[[Site], DataFrame]] = {
     "files": lambda site: landing.discover_files(site.config.read(), _landing(site), site.audit.read()),
     "backlog": lambda site: landing.landing_backlog(site.config.read(), _landing(site), site.audit.read(), utc_now()),
     "unclaimed": lambda site: landing.unclaimed_files(site.config.read(), _landing(site), utc_now()),
+    "records": lambda site: contents.count_records(_chunks(site)),
+    "malformed": lambda site: contents.malformed_lines(_chunks(site)),
+    "csv-schemas": lambda site: contents.csv_schemas(_chunks(site)),
+    "json-schemas": lambda site: contents.json_schemas(_chunks(site)),
+    "header-drift": lambda site: contents.header_drift(_chunks(site)),
     "last-run": lambda site: audit.run_report(site.audit.read()),
     "runs": lambda site: audit.run_summary(site.audit.read()),
     "volumes": lambda site: audit.load_volume_rollup(site.audit.read()),
@@ -141,6 +147,10 @@ def _landing(site: Site) -> Listing:
     return site.list_folders(resolve_feeds(site.config.read()))
 
 
+def _chunks(site: Site) -> DataFrame:
+    return read_chunks(ingestion.take_stock(site).claimed.where("settings_problem IS NULL"), site.root)
+
+
 def _moved(site: Site) -> DataFrame:
     folders = resolve_feeds(site.config.read()).selectExpr("explode(array(archive_folder, error_folder)) AS folder")
     return site.list_folders(folders).files

@@ -1,4 +1,7 @@
-"""Reading JSON Lines without a schema, as Spark variants."""
+"""Reading JSON Lines without a schema, as Spark variants.
+
+A variant keeps the value of a number but not its spelling: `1.50` becomes 1.5, and `-0.0` becomes 0.
+"""
 
 from __future__ import annotations
 
@@ -18,19 +21,33 @@ _OBJECTS = r"""
          THEN variant_get(framed, '$[0]', 'array<variant>') END"""
 
 
+def with_objects(lines: DataFrame, is_json: str = "true") -> DataFrame:
+    """Add the `objects` of each `line` that meets a condition, as variants.
+
+    A line holds an object or an array of objects. Any other line is corrupt, and its `objects` are null.
+    """
+    parsed = lines.selectExpr("*", f"if({is_json}, {_FRAMED}, NULL) AS framed")
+    return parsed.selectExpr("* EXCEPT (framed)", f"{_OBJECTS} AS objects")
+
+
 def json_records(lines: DataFrame) -> DataFrame:
-    """One row per record of each non-blank `line`, adding the variant `record` and `is_corrupt`.
+    """One row per record of each `line`, adding the variant `record` and `is_corrupt`.
 
-    A line holds an object or an array of objects. Any other line is one corrupt record, whose only
-    field keeps the line.
+    A corrupt line is one record, whose only field keeps the line.
     """
-    parsed = lines.selectExpr("*", f"{_FRAMED} AS framed").selectExpr("* EXCEPT (framed)", f"{_OBJECTS} AS objects")
-    corrupt = f"array(to_variant_object(struct(line AS {CORRUPT_RECORD})))"
-    return parsed.selectExpr(
-        "* EXCEPT (objects)", "objects IS NULL AS is_corrupt", f"explode(coalesce(objects, {corrupt})) AS record"
+    records = f"coalesce(objects, array(to_variant_object(struct(line AS {CORRUPT_RECORD}))))"
+    return with_objects(lines).selectExpr(
+        "* EXCEPT (objects)", "objects IS NULL AS is_corrupt", f"explode({records}) AS record"
     )
 
 
+def sound_records(lines: DataFrame) -> DataFrame:
+    """One row per `record` of each `line` that is not corrupt."""
+    # A plain explode would make Spark add a filter on `objects`, which parses every line several times more.
+    records = with_objects(lines).selectExpr("* EXCEPT (objects)", "explode_outer(objects) AS record")
+    return records.where("record IS NOT NULL")
+
+
 def typed_field(record: str, name: str, data_type: DataType) -> str:
     """A top-level scalar of a record; null if it is absent or written as another JSON type."""
     if isinstance(data_type, IntegralType):

@@ -40,27 +40,27 @@ def plan_catch_up_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_file_records(spark: SparkSession, folder: str) -> DataFrame:
     """The number of records in every claimed file, singling out the empty and the unreadable ones."""
-    return contents.count_records(Snapshot(spark, folder).claimed_bodies())
+    return contents.count_records(Snapshot(spark, folder).chunks())
 
 
 def parse_csv_records(spark: SparkSession, folder: str) -> DataFrame:
     """All delimited files, whatever their delimiter and header, as one raw table of text fields."""
-    return contents.csv_records(Snapshot(spark, folder).claimed_bodies())
+    return contents.csv_records(Snapshot(spark, folder).chunks())
 
 
 def infer_csv_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The column types of each delimited file, inferred from all of its values."""
-    return contents.csv_schemas(Snapshot(spark, folder).claimed_bodies())
+    return contents.csv_schemas(Snapshot(spark, folder).chunks())
 
 
 def infer_json_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """The nested fields of each JSON file, with their inferred types."""
-    return contents.json_schemas(Snapshot(spark, folder).claimed_bodies())
+    return contents.json_schemas(Snapshot(spark, folder).chunks())
 
 
 def malformed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The ragged CSV lines and broken JSON lines, with their line numbers."""
-    return contents.malformed_lines(Snapshot(spark, folder).claimed_bodies())
+    return contents.malformed_lines(Snapshot(spark, folder).chunks())
 
 
 def find_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +75,7 @@ def preview_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries whose CSV header differs from that of their feed's previous delivery."""
-    return contents.header_drift(Snapshot(spark, folder).claimed_bodies())
+    return contents.header_drift(Snapshot(spark, folder).chunks())
 
 
 def identical_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,13 +87,13 @@ def identical_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The products inserted, updated and deleted between successive full lists, which overwriting hides."""
     snapshot = Snapshot(spark, folder)
-    files = snapshot.claimed_bodies(pending_only=True).where(feeds_into(PRODUCTS, OVERWRITE))
+    chunks = snapshot.chunks(feeds_into(PRODUCTS, OVERWRITE), pending_only=True)
     stored = snapshot[PRODUCTS].select("product_id", "title", "category", "price", "in_stock")
-    return contents.snapshot_changes(files, stored, "product_id").selectExpr(
+    return contents.snapshot_changes(chunks, stored, "product_id").selectExpr(
         "file_path", "product_id", "change_type", "old.price AS old_price", "new.price AS new_price"
     )
 
 
 def _pending_appends(snapshot: Snapshot) -> tuple[DataFrame, dict[str, StructType]]:
-    files = snapshot.claimed_bodies(pending_only=True).where("load_type = 'APPEND'")
-    return files, {target: snapshot[target].schema for target in BRONZE_TARGETS}
+    chunks = snapshot.chunks("load_type = 'APPEND'", pending_only=True)
+    return chunks, {target: snapshot.schema(target) for target in BRONZE_TARGETS}

@@ -10,9 +10,10 @@ from pyspark.sql.types import ArrayType, DateType, DecimalType, DoubleType, Inte
 
 from wharfline.model import AUDIT_SCHEMA, CONFIG_SCHEMA, FLAG, LINEAGE_SCHEMA, LONG, TEXT, TIME, Run, columns
 from wharfline.plans.discovery import claim_files, with_history
-from wharfline.plans.feeds import resolve_feeds
-from wharfline.runtime import configure
+from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
+from wharfline.runtime import configure, measured, observed
 from wharfline.site import Listing
+from wharfline.sources.bodies import cut_into_chunks, deal_out
 
 TAKEN_AT = datetime(2025, 3, 6, tzinfo=UTC)
 
@@ -122,13 +123,22 @@ class Snapshot:
         """The files in archive and error folders; one that `is_cold` is kept without its body."""
         return self["moved_files"].selectExpr("*", "content IS NULL AND parquet_rows IS NULL AS is_cold")
 
-    def claimed_bodies(self, pending_only: bool = False) -> DataFrame:
-        """The files that usable feeds claim, with their feeds' settings and their bodies."""
+    def chunks(self, only: str = ALL_FEEDS, pending_only: bool = False) -> DataFrame:
+        """The chunks of the files that usable feeds claim, with the settings of those feeds.
+
+        The claims are stored first, so that Spark can see when they are few enough to be sent to the bodies.
+        """
         listing = self.listing
-        claimed = claim_files(resolve_feeds(self.config), listing._replace(files=listing.files.select("file_path")))
+        claimed = claim_files(resolve_feeds(self.config), listing).where(f"settings_problem IS NULL AND ({only})")
         if pending_only:
             claimed = with_history(claimed, self.audit, listing).where("is_pending")
-        return self["landing_files"].join(claimed.where("settings_problem IS NULL"), "file_path")
+        claimed, sizes = observed(claimed, total="coalesce(sum(size_bytes), 0)")
+        bodies = self["landing_files"].selectExpr(
+            "file_path",
+            "array_size(parquet_rows.shipment_no) AS parquet_records",
+            "if(parquet_records IS NULL, content, NULL) AS content",
+        )
+        return deal_out(cut_into_chunks(bodies.join(measured(claimed), "file_path")), sizes.get["total"])
 
     def new_run(self) -> Run:
         """A run with a new id whose clock stands at the snapshot's time."""

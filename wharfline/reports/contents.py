@@ -1,7 +1,7 @@
 """Looking inside waiting files before they are loaded.
 
-These reports take claimed files together with their bodies: the text in `content`, or the rows of a
-Parquet file in `parquet_rows`. Every feed must be usable, that is, without a `settings_problem`.
+Most of these reports take the chunks of claimed files (see `wharfline.sources.bodies`) and read them
+once. Every feed must be usable, that is, without a `settings_problem`.
 """
 
 from __future__ import annotations
@@ -12,48 +12,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
-from wharfline.functions.delimited import column_names, fit_to_width, split_fields
-from wharfline.functions.json_lines import json_records, typed_field
+from wharfline.functions.delimited import column_names, fit_to_width, raw_fields, split_fields, unquoted
+from wharfline.functions.json_lines import CORRUPT_RECORD, sound_records, typed_field, with_objects
 from wharfline.functions.sql import aggregate, derive, literals, quoted
 from wharfline.functions.text import has_content
 from wharfline.functions.values import fits, narrowest_type, value_kind
-from wharfline.model import CSV, JSON, LINEAGE_SCHEMA, TEXT, columns, payload_of
+from wharfline.model import LINEAGE_SCHEMA, TEXT, columns, payload_of
 from wharfline.operators.keys import first_by_key, look_up
 from wharfline.operators.ordering import with_neighbours
 from wharfline.runtime import materialize, materialize_counting, small_frame, union_all
-from wharfline.sources.bodies import FIRST_LINE, content_lines
+from wharfline.sources.bodies import lines_of
 
 # How many levels of JSON nesting one pass opens.
-_LEVELS_PER_PASS = 4
-# The fields of a delimited line: all that it has, and exactly as many as its file has columns.
-_ALL_FIELDS = split_fields("line", "delimiter")
-_FIELDS = fit_to_width(_ALL_FIELDS, "size(column_names)")
+_LEVELS_PER_PASS = 3
+_IS_CSV, _IS_JSON = "file_format = 'CSV'", "file_format = 'JSON'"
 
 
-def count_records(files: DataFrame) -> DataFrame:
+def count_records(chunks: DataFrame) -> DataFrame:
     """Each file's number of `records` and its `state`: OK, EMPTY or UNREADABLE."""
-    keys = ["file_path", "config_id", "file_format"]
-    in_format = "(file_format = 'PARQUET') = (parquet_rows IS NOT NULL) AS in_format"
-    tallies = [
-        files.selectExpr(*keys, in_format, "array_size(parquet_rows) AS tally"),
-        _csv_lines(files).selectExpr(*keys, "1 AS tally"),
-        _json_records(files).selectExpr(*keys, "1 AS tally", "is_corrupt"),
-    ]
-    readable, records = "(bool_and(in_format) AND bool_and(is_corrupt) IS NOT TRUE)", "zeroifnull(sum(tally))"
-    state = f"CASE WHEN NOT {readable} THEN 'UNREADABLE' WHEN {records} = 0 THEN 'EMPTY' ELSE 'OK' END"
-    return aggregate(union_all(tallies), keys, records=f"if({readable}, {records}, NULL)", state=state)
+    in_line = f"""
+        CASE WHEN line IS NULL THEN coalesce(parquet_records, 0)
+             WHEN {_IS_CSV} THEN int(NOT (is_first AND header_flag))
+             ELSE coalesce(array_size(objects), 1) END"""
+    counts = aggregate(
+        with_objects(lines_of(chunks, keep_empty=True), _IS_JSON),
+        ["file_path", "config_id", "file_format", "parquet_records IS NOT NULL AS is_parquet"],
+        records=f"sum({in_line})",
+        corrupt=f"count_if({_IS_JSON} AND line IS NOT NULL AND objects IS NULL)",
+    )
+    state = """
+        CASE WHEN is_parquet != (file_format = 'PARQUET') THEN 'UNREADABLE'
+             WHEN records = 0 THEN 'EMPTY'
+             WHEN records = corrupt THEN 'UNREADABLE'
+             ELSE 'OK' END"""
+    return derive(counts, records=f"if({state} = 'UNREADABLE', NULL, records)", state=state).drop("is_parquet", "corrupt")
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(chunks: DataFrame) -> DataFrame:
     """Every record of the delimited files as text `field_values`, as many as its file has `column_names`."""
-    values = f"transform({_FIELDS}, text -> if(text = '', NULL, text)) AS field_values"
-    return _csv_lines(files).selectExpr("config_id", "file_path", "column_names", values)
+    records = derive(_record_lines(chunks.where(_IS_CSV)), fields=split_fields("line", "delimiter"))
+    values = "transform(column_names, (name, i) -> if(get(fields, i) != '', get(fields, i), NULL)) AS field_values"
+    return records.selectExpr("config_id", "file_path", "column_names", values)
 
 
-def csv_schemas(files: DataFrame) -> DataFrame:
+def csv_schemas(chunks: DataFrame) -> DataFrame:
     """The type and null count of each column of each delimited file, judged from all of its values."""
     per_column = aggregate(
-        _csv_cells(files),
+        _csv_cells(chunks),
         ["file_path", "position + 1 AS column_no", "column_name"],
         kinds=f"bit_or({value_kind('text')}) FILTER (WHERE infer_schema_flag AND text != '')",
         null_count="count_if(text = '')",
@@ -62,45 +67,46 @@ def csv_schemas(files: DataFrame) -> DataFrame:
     return per_column.selectExpr("file_path", "column_no", "column_name", column_type, "null_count")
 
 
-def json_schemas(files: DataFrame) -> DataFrame:
+def json_schemas(chunks: DataFrame) -> DataFrame:
     """Each path that leads to scalars in each JSON file, with their type and number.
 
     One pass opens several levels of nesting. Whatever is still nested then goes through another.
     """
-    still_nested = "unopened NOT IN ('{}', '[]')"
-    nodes = _json_records(files).where("NOT is_corrupt").selectExpr("file_path", "'' AS path", "record AS node", "1 AS n")
-    passes, unfinished = [], True
-    while unfinished:
+    is_nested = "kind IN ('OBJECT', 'ARRAY')"
+    kind = "if(shape IN ('OBJECT<>', 'ARRAY<VOID>'), 'VOID', substring_index(substring_index(shape, '<', 1), '(', 1))"
+    nodes, passes = _json_records(chunks).selectExpr("file_path", "'' AS path", "record AS node"), []
+    while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _open_one_level(nodes)
-        typed = derive(nodes, kind="regexp_extract(schema_of_variant(node), '^[A-Z]+', 0)")
-        keys = ["file_path", "path", "kind", "if(kind IN ('OBJECT', 'ARRAY'), to_json(node), NULL) AS unopened"]
-        counted, unfinished = materialize_counting(aggregate(typed, keys, n="sum(n)"), still_nested)
+        nodes = nodes.selectExpr("*", "schema_of_variant(node) AS shape", f"{kind} AS kind").drop("shape")
+        counted, unfinished = materialize_counting(nodes.groupBy("file_path", "path", "kind").count(), is_nested)
         passes.append(counted)
-        nodes = counted.where(still_nested).selectExpr("file_path", "path", "parse_json(unopened) AS node", "n")
+        if not unfinished:
+            break
+        nodes = materialize(nodes.where(is_nested))
     field_type = """
         CASE WHEN bool_and(kind = 'BIGINT') THEN 'bigint'
              WHEN bool_and(kind IN ('BIGINT', 'DECIMAL', 'DOUBLE')) THEN 'double'
              WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean'
              ELSE 'string' END"""
-    scalars = derive(union_all(passes).where("unopened IS NULL AND kind != 'VOID'"), field_path="substr(path, 2)")
-    return aggregate(scalars, ["file_path", "field_path"], field_type=field_type, value_count="sum(n)")
+    scalars = derive(union_all(passes).where(f"NOT {is_nested} AND kind != 'VOID'"), field_path="substr(path, 2)")
+    return aggregate(scalars, ["file_path", "field_path"], field_type=field_type, value_count="sum(count)")
 
 
-def malformed_lines(files: DataFrame) -> DataFrame:
+def malformed_lines(chunks: DataFrame) -> DataFrame:
     """The ragged CSV lines and broken JSON lines, which lenient reading loads without a word."""
-    ragged = derive(_csv_lines(files), surplus=f"size({_ALL_FIELDS}) - size(column_names)").where("surplus != 0")
-    problems = {
-        "if(surplus < 0, 'TOO_FEW_FIELDS', 'TOO_MANY_FIELDS')": ragged,
-        "'CORRUPT_JSON'": _json_records(files).where("is_corrupt"),
-    }
-    return union_all(
-        lines.selectExpr("file_path", "line_no", "config_id", f"{problem} AS problem", "line")
-        for problem, lines in problems.items()
+    surplus = f"size({raw_fields('line', 'delimiter')}) - size(column_names)"
+    problem = f"""
+        CASE WHEN {_IS_CSV} THEN array('TOO_FEW_FIELDS', NULL, 'TOO_MANY_FIELDS')[int(sign({surplus})) + 1]
+             WHEN objects IS NULL THEN 'CORRUPT_JSON' END"""
+    # Behind a generator, the filter cannot be pushed down into a second parsing of every line.
+    judged = with_objects(_record_lines(chunks), _IS_JSON).selectExpr(
+        "file_path", "line_no", "config_id", f"explode_outer(array({problem})) AS problem", "line"
     )
+    return judged.where("problem IS NOT NULL")
 
 
-def type_conflicts(files: DataFrame, targets: Mapping[str, StructType]) -> DataFrame:
+def type_conflicts(chunks: DataFrame, targets: Mapping[str, StructType]) -> DataFrame:
     """The columns of delimited files with values that their target's column cannot hold, and an example."""
     types = {column.dataType.simpleString(): column.dataType for schema in targets.values() for column in schema}
     text, column_type = F.col("text"), F.col("column_type")
@@ -109,31 +115,36 @@ def type_conflicts(files: DataFrame, targets: Mapping[str, StructType]) -> DataF
         for name, data_type in types.items()
         if isinstance(data_type, AtomicType)
     ]
-    cells = derive(_csv_cells(files.where(f"target_table IN ({literals(targets)})")), column_name="lower(column_name)")
-    typed = cells.join(F.broadcast(_target_columns(files.sparkSession, targets)), ["target_table", "column_name"])
+    cells = derive(_csv_cells(chunks.where(F.col("target_table").isin(*targets))), column_name="lower(column_name)")
+    typed = cells.join(F.broadcast(_target_columns(chunks.sparkSession, targets)), ["target_table", "column_name"])
     return aggregate(
-        typed.where("text != ''").where(~F.coalesce(*fit_by_type, F.lit(False))),
+        typed.where("text != ''").where(~F.coalesce(*fit_by_type, column_type == "void")),
         ["file_path", "column_name", "config_id", "column_type"],
         misfits="count(*)",
         example="min(text)",
     )
 
 
-def schema_changes(files: DataFrame, targets: Mapping[str, StructType]) -> DataFrame:
+def schema_changes(chunks: DataFrame, targets: Mapping[str, StructType]) -> DataFrame:
     """For each target and column: whether it is new, and how many of the text files have and lack it."""
     file, column = ["target_table", "file_path"], ["target_table", "column_name"]
-    headers = _csv_lines(files).selectExpr(*file, "column_names", "false AS is_corrupt")
-    keys = _json_records(files).selectExpr(*file, "map_keys(CAST(record AS map<string, variant>))", "is_corrupt")
-    shapes = materialize(headers.union(keys).distinct())
+    names = f"""
+        CASE WHEN {_IS_CSV} THEN column_names
+             WHEN objects IS NULL THEN array('{CORRUPT_RECORD}')
+             ELSE array_distinct(flatten(transform(objects, o -> map_keys(CAST(o AS map<string, variant>))))) END"""
+    shapes = with_objects(_record_lines(chunks), _IS_JSON).selectExpr(
+        *file, f"{names} AS column_names", f"{_IS_CSV} OR array_size(objects) > 0 AS has_sound_record"
+    )
+    shapes = materialize(shapes.distinct())
 
-    readable = shapes.where("NOT is_corrupt").select(*file).distinct()
+    readable = shapes.where("has_sound_record").select(*file).distinct()
     mentions = (
         shapes.join(readable, file, "left_semi")
         .selectExpr(*file, "explode(transform(column_names, name -> lower(name))) AS column_name")
         .where(f"column_name NOT IN ({literals(LINEAGE_SCHEMA.names)})")
     )
     in_files = aggregate(mentions, column, files="count(DISTINCT file_path)", first_file="min(file_path)")
-    every_column = in_files.join(_target_columns(files.sparkSession, targets), column, "full_outer")
+    every_column = in_files.join(_target_columns(chunks.sparkSession, targets), column, "full_outer")
     totals = aggregate(readable, ["target_table"], all_files="count(*)")
     return look_up(every_column, totals, ["target_table"], "inner").selectExpr(
         *column,
@@ -144,11 +155,11 @@ def schema_changes(files: DataFrame, targets: Mapping[str, StructType]) -> DataF
     )
 
 
-def header_drift(files: DataFrame) -> DataFrame:
+def header_drift(chunks: DataFrame) -> DataFrame:
     """The deliveries whose header differs from their feed's previous one: names added, dropped or reordered."""
-    order, header = ["modified_at", "file_path"], split_fields("first_line", "delimiter")
-    headed = derive(_texts(files, CSV).where("header_flag"), first_line=f"lower({FIRST_LINE})")
-    headers = headed.where("first_line IS NOT NULL").selectExpr("config_id", *order, f"{header} AS header")
+    order, header = ["modified_at", "file_path"], split_fields("lower(first_line)", "delimiter")
+    headed = chunks.where(f"{_IS_CSV} AND header_flag AND lines_before = 0 AND first_line IS NOT NULL")
+    headers = headed.selectExpr("config_id", *order, f"{header} AS header")
     drifted = with_neighbours(headers, ["config_id"], order).where("header != previous.header")
     return drifted.selectExpr(
         "file_path",
@@ -177,7 +188,7 @@ def identical_deliveries(landing: DataFrame, moved: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_changes(files: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def snapshot_changes(chunks: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """What each full JSON snapshot changes against the one before it, starting from the `stored` rows.
 
     Only the columns of `stored` are compared. One row per file and changed key, with its `change_type`
@@ -185,7 +196,7 @@ def snapshot_changes(files: DataFrame, stored: DataFrame, key: str) -> DataFrame
     """
     fields = {column.name: typed_field("record", column.name, column.dataType) for column in stored.schema}
     file = ["config_id", "source_file", "file_path"]
-    records = materialize(derive(_json_records(files).where("NOT is_corrupt"), **fields).select(*file, *fields))
+    records = materialize(derive(_json_records(chunks), **fields).select(*file, *fields))
     # The stored rows stand in the chain of snapshots under the empty path.
     steps = with_neighbours(records.select(*file).distinct(), [], file)
     steps = steps.selectExpr("file_path AS replaced_by", "coalesce(previous.file_path, '') AS file_path")
@@ -199,24 +210,22 @@ def snapshot_changes(files: DataFrame, stored: DataFrame, key: str) -> DataFrame
     return derive(changed, change_type=change_type)
 
 
-def _texts(files: DataFrame, file_format: str) -> DataFrame:
-    return files.where(f"file_format = '{file_format}' AND parquet_rows IS NULL")
-
-
-def _csv_lines(files: DataFrame) -> DataFrame:
-    """The lines that hold records, with their file's `column_names`."""
-    named = derive(_texts(files, CSV), column_names=column_names(FIRST_LINE, "delimiter", "header_flag"))
-    return content_lines(named).where("NOT (is_first AND header_flag)")
+def _record_lines(chunks: DataFrame) -> DataFrame:
+    """The lines of text files that hold records; those of a delimited file come with its `column_names`."""
+    names = f"if({_IS_CSV}, {column_names('first_line', 'delimiter', 'header_flag')}, NULL)"
+    named = derive(chunks.where(f"{_IS_CSV} OR {_IS_JSON}"), column_names=names)
+    return lines_of(named).where(f"NOT ({_IS_CSV} AND is_first AND header_flag)")
 
 
-def _csv_cells(files: DataFrame) -> DataFrame:
-    """One row per field of each record: its `position`, `column_name` and `text`."""
-    cells = derive(_csv_lines(files), fields=_FIELDS).selectExpr("*", "posexplode_outer(fields) AS (position, text)")
-    return derive(cells, column_name="get(column_names, position)")
+def _csv_cells(chunks: DataFrame) -> DataFrame:
+    """One row per column of each record: its `position`, `column_name` and `text`."""
+    fields = fit_to_width(raw_fields("line", "delimiter"), "size(column_names)")
+    cells = _record_lines(chunks.where(_IS_CSV)).selectExpr("*", f"posexplode_outer({fields}) AS (position, field)")
+    return derive(cells, column_name="get(column_names, position)", text=unquoted("field"))
 
 
-def _json_records(files: DataFrame) -> DataFrame:
-    return json_records(content_lines(_texts(files, JSON)))
+def _json_records(chunks: DataFrame) -> DataFrame:
+    return sound_records(lines_of(chunks.where(_IS_JSON)))
 
 
 def _target_columns(spark: SparkSession, targets: Mapping[str, StructType]) -> DataFrame:
@@ -233,4 +242,4 @@ def _open_one_level(nodes: DataFrame) -> DataFrame:
     """Replace each object or list by its members. Scalars and empty ones stay as they are."""
     members = nodes.lateralJoin(nodes.sparkSession.tvf.variant_explode_outer(F.col("node").outer()))
     step = "CASE WHEN key IS NOT NULL THEN concat('.', key) WHEN pos IS NOT NULL THEN '[]' ELSE '' END"
-    return members.selectExpr("file_path", f"concat(path, {step}) AS path", "coalesce(value, node) AS node", "n")
+    return members.selectExpr("file_path", f"concat(path, {step}) AS path", "coalesce(value, node) AS node")

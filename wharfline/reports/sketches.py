@@ -8,6 +8,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 
 from wharfline.functions.sql import aggregate, derive, literal, quoted
+from wharfline.operators.keys import first_by_key
+from wharfline.runtime import measured
 
 # 2^14 registers give a standard error below one percent.
 _HLL_BITS = 14
@@ -56,17 +58,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> DataF
 def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
     """A uniform sample of `size` rows from each group, numbered by `sample_no`, that row order cannot change.
 
-    Every row draws a lot from a hash of its values, and the lowest lots win. Spark cuts each task's
-    rows to the lowest `size` per group before it shuffles them for the ranking.
+    Every row draws a lot from a hash of its values, and the lowest lots win. Only the hashes are
+    shuffled, to count identical rows; Spark then cuts each task's lots to the lowest `size` per group
+    before it ranks them, and a second scan fetches the winners.
 
     Of n identical rows only the `size` luckiest can win, so only their lots are drawn. Lots are
     exponential, which makes the gaps between the sorted ones exponential too, with rates n, n - 1, ...
     """
     values = list(map(quoted, rows.columns))
-    seed = f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
-    distinct_rows = derive(aggregate(rows, values, _copies="count(*)"), _seed=seed)
-    candidates = derive(distinct_rows, _copy=f"explode(sequence(0, least(_copies, {size}) - 1))")
+    parts = ", ".join(f"{value}, {value} IS NULL" for value in values)
+    seeded, identity = derive(rows, _group=f"xxhash64({quoted(group)})", _seed=f"xxhash64({parts})"), ["_group", "_seed"]
+    copies = aggregate(seeded, identity, n="count(*)")
     uniform = "((xxhash64(_seed, k) >>> 11) + 1) / pow(2, 53)"
-    lots = derive(candidates, _lot=f"aggregate(sequence(0, _copy), 0D, (lot, k) -> lot - ln({uniform}) / (_copies - k))")
-    ranked = derive(lots, sample_no=f"row_number() OVER (PARTITION BY {quoted(group)} ORDER BY _lot, _seed)")
-    return ranked.where(f"sample_no <= {size}").selectExpr("sample_no", *values)
+    lots = derive(
+        derive(copies, copy_no=f"explode(sequence(0, least(n, {size}) - 1))"),
+        lot=f"aggregate(sequence(0, copy_no), 0D, (so_far, k) -> so_far - ln({uniform}) / (n - k))",
+    )
+    ranked = lots.selectExpr(*identity, "row_number() OVER (PARTITION BY _group ORDER BY lot, _seed) AS sample_no")
+    winners = measured(ranked.where(f"sample_no <= {size}"))
+    drawn = first_by_key(seeded.join(winners, identity, "left_semi"), identity)
+    return drawn.join(winners, identity).selectExpr("sample_no", *values)

@@ -72,8 +72,8 @@ def linked_files(rows: DataFrame, key: str) -> DataFrame:
 
     Each file is linked only to the least file of each of its keys, so a key in n files makes n links.
     """
-    mentions = rows.selectExpr(f"{quoted(key)} AS key", "_source_file_path AS node").where("key IS NOT NULL").distinct()
-    shared = aggregate(mentions, ["key"], least_file="min(node)", files="count(*)").where("files > 1")
+    mentions = rows.selectExpr(f"{quoted(key)} AS key", "_source_file_path AS node").where("key IS NOT NULL")
+    shared = aggregate(mentions, ["key"], least_file="min(node)", is_shared="min(node) < max(node)").where("is_shared")
     roots = least_connected(look_up(mentions, shared, ["key"], "inner").select("node", "least_file"))
     files = rows.selectExpr("_source_file_path AS node").distinct().join(roots, "node", "left")
     files = files.selectExpr("node AS _source_file_path", "coalesce(root, node) AS group_path")

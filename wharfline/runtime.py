@@ -75,17 +75,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_observing(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Like `materialize`, and compute the named SQL aggregates on the way."""
+def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The rows, and the named SQL aggregates that the first action on them will compute on its way."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]))
-    return stored, observation.get
+    return rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]), observation
 
 
 def materialize_counting(rows: DataFrame, condition: str) -> tuple[DataFrame, int]:
     """Like `materialize`, and count on the way the rows that meet a SQL condition."""
-    stored, observed = materialize_observing(rows, found=f"count_if({condition})")
-    return stored, observed["found"]
+    rows, counts = observed(rows, found=f"count_if({condition})")
+    return materialize(rows), counts.get["found"]
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -1,38 +1,98 @@
-"""Lines of files whose whole text is a `content` column, as in an inventory or an upload queue."""
+"""The bodies of files as chunks of numbered lines, for the reports that look inside them.
+
+A file has one or more chunks, so a very large one can be parsed by many tasks. Besides the file's own
+columns a chunk has:
+
+    content          whole lines of the file; null if it has no text
+    lines_before     how many lines come before them, which is 0 in exactly one chunk
+    first_line       the file's first non-blank line, if it has one
+    first_line_no    the number of that line
+    parquet_records  the number of rows if the file is Parquet, else null
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wharfline.functions.sql import derive
 from wharfline.functions.text import LINE_PADDING, has_content
+from wharfline.model import LONG, TEXT, columns
 from wharfline.runtime import parallelism
+from wharfline.sources.parquet_files import is_parquet
+from wharfline.sources.pieces import read_pieces
+from wharfline.sources.storage import locate, open_file
+from wharfline.sources.text_files import is_blank, text_between
+
+_LINES_PER_CHUNK, _BYTES_PER_CHUNK = 2000, 1 << 18
+# No text is longer than Spark's longest string, so with this much text per core none can hold up the rest.
+_PLENTY_OF_BYTES_PER_CORE = 1 << 31
+_CHUNK = columns(content=TEXT, lines_before=LONG, first_line=TEXT, first_line_no=LONG, parquet_records=LONG)
+
+
+def cut_into_chunks(files: DataFrame) -> DataFrame:
+    """The chunks of files whose whole text is the column `content`, as in an inventory or an upload queue."""
+    texts = derive(files, content="if(startswith(content, '\N{BYTE ORDER MARK}'), substr(content, 2), content)")
+    some_lines = rf"r'(?:[^\r\n]*+(?:\r\n?+|\n|\z)){{1,{_LINES_PER_CHUNK}}}+'"
+    is_small = f"(octet_length(content) > {_BYTES_PER_CHUNK}) IS NOT TRUE"
+    headed = texts.selectExpr(
+        "* EXCEPT (content)",
+        rf"regexp_substr(content, r'(?<![^\r\n])[^\r\n]*?[^{LINE_PADDING}][^\r\n]*') AS first_line",
+        rf"1L + regexp_count(regexp_extract(content, r'^[{LINE_PADDING}]*', 0), r'\r\n?|\n') AS first_line_no",
+        f"if({is_small}, array(content), regexp_extract_all(content, {some_lines}, 0)) AS chunks",
+    )
+    chunks = headed.selectExpr("* EXCEPT (chunks)", "posexplode_outer(chunks) AS (chunk_no, content)")
+    return chunks.selectExpr("* EXCEPT (chunk_no)", f"chunk_no * {_LINES_PER_CHUNK}L AS lines_before")
+
 
-_LINES_PER_CHUNK = 1000
-_WITHOUT_BYTE_ORDER_MARK = r"if(startswith(content, '﻿'), substr(content, 2), content)"
+def read_chunks(files: DataFrame, root: str) -> DataFrame:
+    """The chunks of each `file_path` below a storage root. A file that cannot be read fails the job."""
+    spread = files.repartition(parallelism(files.sparkSession))
+    chunks = read_pieces(spread, partial(_read_chunks, root), ["file_path"], files.columns, _CHUNK)
+    checked = chunks.where("read_error IS NULL OR raise_error(concat(file_path, ' cannot be read: ', read_error))")
+    return deal_out(checked.drop("read_error"))
 
-# The first non-blank line of `content`; null if it has none.
-FIRST_LINE = rf"regexp_substr({_WITHOUT_BYTE_ORDER_MARK}, r'(?<![^\r\n])[^\r\n]*?[^{LINE_PADDING}][^\r\n]*')"
 
+def deal_out(chunks: DataFrame, total_bytes: int = 0) -> DataFrame:
+    """Spread chunks evenly over the tasks, unless their files' total size shows that they need no shuffle."""
+    spark = chunks.sparkSession
+    if total_bytes >= _PLENTY_OF_BYTES_PER_CORE * parallelism(spark):
+        return chunks
+    return chunks.repartition(max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
-def content_lines(files: DataFrame) -> DataFrame:
+
+def lines_of(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace `content` by its non-blank lines: `line`, `line_no` among all lines, and `is_first`.
 
-    The lines are dealt out in chunks, so that a very large file is parsed by many tasks.
+    With `keep_empty`, a file without any such line stays, with a null `line`.
     """
-    texts = derive(files, content=rf"replace(replace({_WITHOUT_BYTE_ORDER_MARK}, '\r\n', '\n'), '\r', '\n')")
-    split = texts.selectExpr(
-        "* EXCEPT (content)",
-        r"split(content, '\n') AS lines",
-        rf"size(split(regexp_extract(content, r'^[{LINE_PADDING}]*', 0), '\n')) AS first_no",
-    )
-    chunks = f"transform(sequence(1, size(lines), {_LINES_PER_CHUNK}), i -> slice(lines, i, {_LINES_PER_CHUNK}))"
-    chunked = split.selectExpr("* EXCEPT (lines)", f"posexplode_outer({chunks}) AS (chunk_no, chunk)")
-
-    spark = files.sparkSession
-    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    lines = chunked.repartition(tasks).selectExpr("* EXCEPT (chunk)", "posexplode_outer(chunk) AS (in_chunk, line)")
-    line_no = f"bigint(chunk_no) * {_LINES_PER_CHUNK} + in_chunk + 1"
-    return lines.where(has_content("line")).selectExpr(
-        "* EXCEPT (first_no, chunk_no, in_chunk)", f"{line_no} AS line_no", f"{line_no} = first_no AS is_first"
+    text = r"""
+        CASE WHEN first_line IS NULL THEN NULL
+             WHEN contains(content, '\r') THEN replace(replace(content, '\r\n', '\n'), '\r', '\n')
+             ELSE content END"""
+    lines = chunks.selectExpr("* EXCEPT (content)", rf"posexplode_outer(split({text}, '\n')) AS (i, line)")
+    return lines.where(f"coalesce({has_content('line')}, {keep_empty})").selectExpr(
+        "* EXCEPT (i)", "lines_before + i + 1 AS line_no", "line_no = first_line_no AS is_first"
     )
+
+
+def _read_chunks(root: str, file_path: str) -> Iterator[pa.RecordBatch]:
+    schema, chunk = to_arrow_schema(_CHUNK), {"lines_before": 0}
+    with open_file(locate(root, file_path)) as file:
+        if is_parquet(file):
+            chunk["parquet_records"] = pq.read_metadata(file).num_rows
+        else:
+            text = text_between(file, 0, file.size(), file_path)
+            while lines := text.readlines(_BYTES_PER_CHUNK):
+                numbered = enumerate(lines, chunk["lines_before"] + 1)
+                if "first_line" not in chunk and (first := next((n for n in numbered if not is_blank(n[1])), None)):
+                    chunk |= {"first_line_no": first[0], "first_line": first[1].removesuffix("\n")}
+                yield pa.RecordBatch.from_pylist([chunk | {"content": "".join(lines)}], schema)
+                chunk["lines_before"] += len(lines)
+    if chunk["lines_before"] == 0:
+        yield pa.RecordBatch.from_pylist([chunk], schema)

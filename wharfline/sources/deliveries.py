@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from wharfline.model import CSV, FORMATS, JSON, PARQUET
 from wharfline.operators.schemas import bind, value_alias
-from wharfline.runtime import materialize, materialize_observing, union_all
+from wharfline.runtime import materialize, observed, union_all
 from wharfline.sources import csv_files, json_files, parquet_files
 from wharfline.sources.pieces import WEIGHT, cut_into_pieces
 
@@ -60,21 +60,20 @@ class Reader:
         A file that is empty or unreadable, or whose feed has a `settings_fault`, has a `fault`.
         """
         to_open = {name: f"settings_fault IS NULL AND file_format = '{name}'" for name in FORMATS}
-        numbered, weights = materialize_observing(
+        numbered, weights = observed(
             files.selectExpr("*", "monotonically_increasing_id() AS file_no"),
             **{name: f"sum(if({condition}, {WEIGHT}, 0))" for name, condition in to_open.items()},
         )
-        findings = [
-            _FORMATS[name].describe(cut_into_pieces(numbered.where(to_open[name]), weight, self.bytes_per_task), self.root)
-            for name, weight in weights.items()
-            if weight
-        ]
+        numbered, findings = materialize(numbered), []
+        for name, weight in weights.get.items():
+            if weight:
+                pieces = cut_into_pieces(numbered.where(to_open[name]), weight, self.bytes_per_task)
+                findings.append(_FORMATS[name].describe(pieces, self.root))
         if not findings:
             return numbered.selectExpr("*", *_NOTHING_FOUND)
-        described = numbered.join(union_all(findings), "file_no", "left").selectExpr(
-            *numbered.columns, "if(read_error IS NULL, coalesce(records, 0), 0) AS records", "columns", f"{_FAULT} AS fault"
-        )
-        return materialize(described)
+        records = "if(read_error IS NULL, coalesce(records, 0), 0) AS records"
+        described = numbered.join(union_all(findings), "file_no", "left")
+        return materialize(described.selectExpr(*numbered.columns, records, "columns", f"{_FAULT} AS fault"))
 
     def read(
         self, described: DataFrame, supplies: Mapping[str, Supply], schema: StructType, carried: Sequence[str]

@@ -36,6 +36,19 @@ def read_lines(pieces: DataFrame, root: str, carried: Sequence[str], has_header:
     return lines.where(f"line IS NULL OR {has_content('line')}")
 
 
+def text_between(file: pa.NativeFile, start: int, end: int, file_path: str) -> io.TextIOWrapper:
+    """A byte range as text: unpacked if the path names a codec, without a byte order mark, with line feeds."""
+    stream = file.get_stream(start, end - start)
+    if codec := CODECS.get(file_path.rpartition(".")[2]):
+        stream = pa.CompressedInputStream(stream, codec)
+    return io.TextIOWrapper(stream, "utf-8-sig", "replace")
+
+
+def is_blank(line: str) -> bool:
+    """Whether a line holds only white space."""
+    return _CONTENT.search(line) is None
+
+
 def _read_blocks(root: str, file_path: str, start: int, end: int | None, has_header: bool) -> Iterator[pa.RecordBatch]:
     """Both borders of a piece move on to the next line end, so every line lies in exactly one piece."""
     with open_file(locate(root, file_path)) as file:
@@ -43,8 +56,8 @@ def _read_blocks(root: str, file_path: str, start: int, end: int | None, has_hea
             raise ValueError("it is Parquet, not text")
         start = _next_line_end(file, start) if start else 0
         end = file.size() if end is None else _next_line_end(file, end)
-        text = _text_between(file, start, end, CODECS.get(file_path.rpartition(".")[2]))
-        only_blanks_before = start == 0 or _next_content(_text_between(file, 0, start)) is None
+        text = text_between(file, start, end, file_path)
+        only_blanks_before = start == 0 or _next_content(text_between(file, 0, start, file_path)) is None
         if only_blanks_before and (first_line := _next_content(text)) is not None:
             yield _block(first_line=first_line)
             if not has_header:
@@ -64,11 +77,5 @@ def _next_line_end(file: pa.NativeFile, position: int) -> int:
     return file.size()
 
 
-def _text_between(file: pa.NativeFile, start: int, end: int, codec: str | None = None) -> io.TextIOWrapper:
-    """A byte range as text without a byte order mark, in which every line ends in a line feed."""
-    stream = file.get_stream(start, end - start)
-    return io.TextIOWrapper(pa.CompressedInputStream(stream, codec) if codec else stream, "utf-8-sig", "replace")
-
-
 def _next_content(text: io.TextIOWrapper) -> str | None:
-    return next((line.removesuffix("\n") for line in text if _CONTENT.search(line)), None)
+    return next((line.removesuffix("\n") for line in text if not is_blank(line)), None)

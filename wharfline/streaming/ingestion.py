@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wharfline.functions.sql import aggregate
+from wharfline.functions.sql import aggregate, derive
 from wharfline.model import Run, utc_now
 from wharfline.plans.discovery import claim_files, loaded_files, with_history
 from wharfline.plans.feeds import resolve_feeds
 from wharfline.plans.ingestion import run_audit, with_rows_present
-from wharfline.plans.loading import process_files, write_audit
+from wharfline.plans.loading import process_files, route_files, write_audit
 from wharfline.runtime import in_parallel, materialize
 from wharfline.site import Listing, Site
 from wharfline.sources import storage
@@ -38,9 +38,9 @@ def ingest_arrivals(
 
         listing = Listing(arrivals.folders, aggregate(files, ["file_path"], size_bytes="max(size_bytes)"))
         claimed = claim_files(resolve_feeds(site.config.read()), listing).where("load_type = 'APPEND'")
-        if is_replay:
-            claimed = claimed.join(run_audit(site, run), ["config_id", "source_path"], "left_anti")
         claimed = materialize(with_history(claimed, site.audit.read(), listing))
+        if is_replay:
+            claimed = _without_audited(site, claimed, run)
         pending = claimed.where("is_pending")
         if is_replay:
             pending = with_rows_present(site, pending, run, own_rows_only=True)
@@ -54,3 +54,12 @@ def runs_of(checkpoint: str) -> list[str]:
     """The ids of the runs that the stream with this checkpoint has begun."""
     folder = f"{checkpoint}/runs"
     return [storage.read_text(f"{folder}/{name}") for name in storage.names_in(folder) if name.isdigit()]
+
+
+def _without_audited(site: Site, claimed: DataFrame, run: Run) -> DataFrame:
+    """The files that a stopped run did not audit. Those that it loaded but left behind are archived now."""
+    keys, audited = ["config_id", "source_path"], run_audit(site, run)
+    loaded = claimed.join(audited.where("status = 'SUCCESS'"), keys, "left_semi")
+    left_behind = loaded.join(site.list_folders(loaded).files, "file_path", "left_semi")
+    route_files(site, derive(left_behind, status="'SUCCESS'", verdict="'LOADED'"), run)
+    return claimed.join(audited, keys, "left_anti")
