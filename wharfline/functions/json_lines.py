@@ -1,7 +1,4 @@
-"""Reading JSON Lines without a schema, as Spark variants.
-
-A variant keeps the value of a number but not its spelling: `1.50` becomes 1.5, and `-0.0` becomes 0.
-"""
+"""Reading JSON Lines without a schema, as Spark variants."""
 
 from __future__ import annotations
 
@@ -15,7 +12,7 @@ CORRUPT_RECORD = "_corrupt_record"
 # The parser ignores whatever follows a value, so the line's hash, put after it, proves that nothing did.
 _FRAMED = "try_parse_json(concat('[', line, ',', string(xxhash64(line)), ']'))"
 _OBJECTS = r"""
-    CASE WHEN try_variant_get(framed, '$[1]', 'bigint') IS DISTINCT FROM xxhash64(line) THEN NULL
+    CASE WHEN to_json(variant_get(framed, '$[1]')) IS DISTINCT FROM string(xxhash64(line)) THEN NULL
          WHEN startswith(line, '{') OR line RLIKE r'^\s+\{' THEN array(variant_get(framed, '$[0]'))
          WHEN forall(try_variant_get(framed, '$[0]', 'array<variant>'), item -> schema_of_variant(item) LIKE 'OBJECT%')
          THEN variant_get(framed, '$[0]', 'array<variant>') END"""

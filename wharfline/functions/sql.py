@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,11 @@ def literals(texts: Iterable[str]) -> str:
     return ", ".join(map(literal, texts))
 
 
+def lookup(table: Mapping[str, str], key: str) -> str:
+    """The text that a small table gives for the expression `key`; null if it has no such entry."""
+    return f"try_element_at(map_from_arrays(array({literals(table)}), array({literals(table.values())})), {key})"
+
+
 def timestamp(time: datetime) -> str:
     """A time as a SQL timestamp. One without a zone is UTC."""
     return f"TIMESTAMP '{time.isoformat()}'"

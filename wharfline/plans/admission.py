@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wharfline.functions.sql import aggregate, derive, literal, literals
+from wharfline.functions.sql import aggregate, derive, literal, literals, lookup
 from wharfline.functions.values import fits
 from wharfline.model import APPEND, LINEAGE_SCHEMA, OVERWRITE, TEXT, payload_of
 from wharfline.operators import schemas
@@ -154,8 +154,7 @@ def _compare_types(plans: Iterable[TargetPlan]) -> tuple[dict[str, str], dict[st
 
 
 def _reject_columns(files: DataFrame, clashes: Mapping[str, str]) -> DataFrame:
-    messages = f"map_from_arrays(array({literals(clashes)}), array({literals(clashes.values())}))"
-    clash = f"array_min(transform(columns, found -> try_element_at({messages}, {_COLUMN_ID})))"
+    clash = f"array_min(transform(columns, found -> {lookup(clashes, _COLUMN_ID)}))"
     return derive(files, fault=f"coalesce(fault, {clash})")
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import chain
-
 from pyspark.sql import DataFrame
 
 from wharfline.functions.paths import folder_setting
-from wharfline.functions.sql import literal, literals
+from wharfline.functions.sql import literal, literals, lookup
 from wharfline.functions.text import code_word, stripped
 from wharfline.model import DELIMITERS, FORMATS, LOAD_TYPES
 
@@ -41,8 +39,7 @@ _SETTINGS_PROBLEMS = (
 
 def resolve_delimiter(name: str) -> str:
     """An expression for the character that a delimiter setting names or is; null if it is not supported."""
-    named = f"try_element_at(map({literals(chain(*DELIMITERS.items()))}), {code_word(name)})"
-    return f"if({name} IN ({literals(DELIMITERS.values())}), {name}, {named})"
+    return f"if({name} IN ({literals(DELIMITERS.values())}), {name}, {lookup(DELIMITERS, code_word(name))})"
 
 
 def resolve_feeds(config: DataFrame) -> DataFrame:

@@ -23,17 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from wharfline.functions.paths import moved_path
-from wharfline.functions.sql import aggregate, derive, literal, literals, timestamp
+from wharfline.functions.sql import aggregate, derive, literal, literals, lookup, timestamp
 from wharfline.model import AUDIT_SCHEMA, LINEAGE_SCHEMA, LOAD_KEY, MESSAGE_LENGTH, Run
 from wharfline.plans.admission import TargetPlan, admit
-from wharfline.runtime import (
-    JOB_ERRORS,
-    error_summary,
-    in_parallel,
-    materialize_counting,
-    small_frame,
-    union_all,
-)
+from wharfline.runtime import JOB_ERRORS, error_summary, in_parallel, materialize_counting, small_frame, union_all
 from wharfline.site import Site
 from wharfline.sources.deliveries import UNREADABLE
 from wharfline.sources.storage import move_files
@@ -154,8 +147,7 @@ def _write_targets(
     damage = _find_damage(site, judged, [plan for plan in plans if plan.table.name in errors])
     suspects, damaged = materialize_counting(judged.where(failed).join(damage, "file_no", "left"), "damage IS NOT NULL")
     if not damaged:
-        by_target = f"map_from_arrays(array({literals(errors)}), array({literals(errors.values())}))"
-        return derive(judged, write_error=f"try_element_at({by_target}, target_table)"), stored
+        return derive(judged, write_error=lookup(errors, "target_table")), stored
     sound = derive(suspects, fault="coalesce(fault, damage)").select(*described.columns)
     retried, stored_on_retry = _write_targets(site, sound, run, widen_declared)
     return union_all([retried, judged.where(f"NOT {failed}")]), stored + stored_on_retry

@@ -11,12 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
-from wharfline.functions.delimited import column_names, raw_fields, split_fields, unquoted
-from wharfline.functions.sql import aggregate, literal
-from wharfline.functions.values import INFERRED_TYPES, narrowest_type, value_kind
+from wharfline.functions.delimited import ANY_FIELD, column_names, line_pattern, raw_fields, split_fields, unquoted
+from wharfline.functions.sql import aggregate, derive, literal, lookup
+from wharfline.functions.text import has_content
+from wharfline.functions.values import INFERRED_TYPES, SURE_SPELLINGS, narrowest_type, value_kind
 from wharfline.operators.schemas import Binding
-from wharfline.sources.text_files import read_lines
+from wharfline.sources.text_files import each_line, read_blocks
 
+_LEADING_LINES, _LINES_WORTH_A_PATTERN = 8, 100
 _SETTINGS = ("delimiter", "header_flag", "infer_schema_flag")
 
 # As in Spark's reader, an empty or repeated name gets its position.
@@ -27,10 +29,16 @@ _UNIQUE_NAME = """
 
 
 def describe(pieces: DataFrame, root: str) -> DataFrame:
-    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit."""
+    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit.
+
+    Judging value by value is slow. So the types seen in the leading lines of a block become one
+    pattern, and a later line is taken apart only if it does not match, as only then can it widen a type.
+    """
     file = ["file_no", *_SETTINGS]
-    fields = f"if(infer_schema_flag, {raw_fields('line', 'delimiter')}, NULL)"
-    cells = read_lines(pieces, root, file, "header_flag").selectExpr("*", f"posexplode_outer({fields}) AS (i, field)")
+    lines = each_line(derive(read_blocks(pieces, root, file, "header_flag"), familiar=_pattern_of_leading_lines()))
+    is_familiar = f"place >= {_LEADING_LINES} AND regexp_instr(line, familiar) = 1"
+    fields = f"if(NOT infer_schema_flag OR {is_familiar}, NULL, {raw_fields('line', 'delimiter')})"
+    cells = lines.selectExpr("*", f"posexplode_outer({fields}) AS (i, field)")
     by_position = aggregate(
         cells.selectExpr("*", f"{unquoted('field')} AS text"),
         [*file, "first_line", "read_error", "i"],
@@ -40,7 +48,7 @@ def describe(pieces: DataFrame, root: str) -> DataFrame:
     by_file = aggregate(
         by_position,
         file,
-        records="max(records)",
+        records="sum(records) FILTER (WHERE coalesce(i, 0) = 0)",
         read_error="min(read_error)",
         names=column_names("max(first_line)", "delimiter", "header_flag"),
         kinds="sort_array(collect_list(struct(i, kinds)) FILTER (WHERE i IS NOT NULL)).kinds",
@@ -62,10 +70,21 @@ def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequenc
         by_spelling = [f"array_position(columns.name, {literal(name)})" for name in binding.spellings]
         positions[f"{binding.alias}_at"] = f"int(greatest({', '.join(by_spelling)}, 0)) - 1"
     placed = pieces.selectExpr("*", *[f"{position} AS {name}" for name, position in positions.items()])
-    lines = read_lines(placed, root, [*carried, "delimiter", *positions], "header_flag").where("first_line IS NULL")
+    lines = each_line(read_blocks(placed, root, [*carried, "delimiter", *positions], "header_flag"))
+    records = lines.where("first_line IS NULL").selectExpr("*", f"{split_fields('line', 'delimiter')} AS fields")
     values = [
-        f"CAST(if(get(fields, {at}) != '', get(fields, {at}), NULL) AS {binding.type.simpleString()}) AS {binding.alias}"
+        f"CAST(nullif(get(fields, {at}), '') AS {binding.type.simpleString()}) AS {binding.alias}"
         for binding, at in zip(bindings, positions)
     ]
-    records = lines.selectExpr("*", f"{split_fields('line', 'delimiter')} AS fields")
     return records.selectExpr(*carried, "read_error", *values)
+
+
+def _pattern_of_leading_lines() -> str:
+    """A pattern for the lines that fit the types of a block's leading lines; null where it would not pay."""
+    leading = f"filter(slice(lines, 1, {_LEADING_LINES}), line -> {has_content('line')})"
+    widen = f"(kinds, text) -> coalesce(kinds, 0) | ({value_kind('text')})"
+    fields = split_fields("line", "delimiter")
+    seen = f"aggregate({leading}, CAST(array() AS array<int>), (known, line) -> zip_with(known, {fields}, {widen}))"
+    spelling = f"coalesce({lookup(SURE_SPELLINGS, narrowest_type('kinds'))}, {literal(ANY_FIELD)})"
+    pattern = line_pattern(f"transform({seen}, kinds -> {spelling})", "delimiter")
+    return f"if(infer_schema_flag AND size(lines) >= {_LINES_WORTH_A_PATTERN}, {pattern}, NULL)"

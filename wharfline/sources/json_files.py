@@ -6,13 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
+from pyspark.sql import types as T
 
-from wharfline.functions.json_lines import json_records
-from wharfline.functions.sql import aggregate
+from wharfline.functions.json_lines import CORRUPT_RECORD, json_records, with_objects
+from wharfline.functions.sql import aggregate, derive
 from wharfline.model import TEXT
-from wharfline.operators.schemas import Binding, bind, spelled_like
-from wharfline.sources.text_files import read_lines
+from wharfline.operators.schemas import Binding, bind, value_alias
+from wharfline.sources.text_files import each_line, read_blocks
 
 # The column type for each type of a variant: integers beyond 64 bits stay exact, mixed values become text.
 _COLUMN_TYPES = {
@@ -47,7 +47,7 @@ def describe(pieces: DataFrame, root: str) -> DataFrame:
     # A field with both 2 and 2.0 also merges into a long decimal, although no integer in it is long.
     long_decimal = "if(bool_or(line RLIKE '[0-9]{19}'), 'NUMERIC(38,0)', 'DOUBLE')"
     by_file = aggregate(
-        _records(pieces, root, ["file_no"]),
+        json_records(_lines(pieces, root, ["file_no"])),
         ["file_no"],
         records="count(*)",
         read_error="coalesce(min(read_error), if(bool_and(is_corrupt), 'no line of it is a JSON object', NULL))",
@@ -56,33 +56,67 @@ def describe(pieces: DataFrame, root: str) -> DataFrame:
     return by_file.selectExpr("* EXCEPT (shape)", f"{_COLUMNS} AS columns")
 
 
-def parse_type(text: str) -> DataType:
+def parse_type(text: str) -> T.DataType:
     """The type that `describe` gave a column."""
-    return StructType.fromDDL(f"value {text}")[0].dataType
+    return T.StructType.fromDDL(f"value {text}")[0].dataType
 
 
 def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
-    """One row per record, with the bound columns."""
-    named = StructType([StructField(binding.name, binding.type) for binding in bindings])
-    aliased = StructType([StructField(binding.alias, binding.type) for binding in bindings])
-    arriving = [StructType([source]) for binding in bindings for source in binding.sources]
-    records = _records(pieces, root, carried).withColumn("record", _cast(F.col("record"), named, arriving).cast(aliased))
-    return records.selectExpr(*carried, "read_error", "record.*")
-
-
-def _records(pieces: DataFrame, root: str, carried: Sequence[str]) -> DataFrame:
-    return json_records(read_lines(pieces, root, carried).where("first_line IS NULL"))
-
-
-def _cast(variant: Column, target: DataType, arriving: Sequence[DataType]) -> Column:
-    """Cast a variant. Spark matches keys by case, so an object that arrives spelled otherwise is taken apart."""
-    if all(spelled_like(target, model).simpleString() == target.simpleString() for model in arriving):
-        return variant.cast(target)
-    if isinstance(target, ArrayType):
-        elements = [model.elementType for model in arriving if isinstance(model, ArrayType)]
-        return F.transform(variant.cast(ArrayType(VariantType())), lambda item: _cast(item, target.elementType, elements))
-    members, found = variant.cast(MapType(TEXT, VariantType())), {}
-    for binding in bind(target, [field for model in arriving if isinstance(model, StructType) for field in model]):
-        member = F.coalesce(*[members[name] for name in binding.spellings])
-        found[binding.name] = _cast(member, binding.type, [source.dataType for source in binding.sources])
-    return F.when(members.isNotNull(), F.struct(*[found.get(name, F.lit(None)) for name in target.names]).cast(target))
+    """One row per record, with the bound columns. Lines are checked again only in files that had a corrupt one."""
+    pieces = derive(pieces, has_corrupt=f"array_contains(columns.name, '{CORRUPT_RECORD}')")
+    lines = with_objects(_lines(pieces, root, [*carried, "has_corrupt"]), "has_corrupt")
+    text = f"if(line IS NULL OR has_corrupt AND objects IS NULL, to_json(struct(line AS {CORRUPT_RECORD})), line)"
+
+    wanted = T.StructType([T.StructField(binding.name, binding.type) for binding in bindings])
+    parsed = _parsed_type(wanted, [T.StructType(binding.sources) for binding in bindings])
+    records = derive(lines, record=F.explode(F.from_json(F.expr(text), T.ArrayType(parsed))))
+    aliased = T.StructType([T.StructField(binding.alias, binding.type) for binding in bindings])
+    typed = derive(records, record=_merge_spellings(F.col("record"), parsed, wanted).cast(aliased))
+    return typed.selectExpr(*carried, "read_error", "record.*")
+
+
+def _lines(pieces: DataFrame, root: str, carried: Sequence[str]) -> DataFrame:
+    return each_line(read_blocks(pieces, root, carried)).where("first_line IS NULL")
+
+
+def _parsed_type(wanted: T.DataType, arriving: Sequence[T.DataType]) -> T.DataType:
+    """What to ask of the JSON parser, which matches keys by case and converts nothing.
+
+    A field is there once per spelling, and a value that is written as another JSON type is read as text.
+    """
+    arriving = [written for written in arriving if written != T.NullType()]
+    if isinstance(wanted, T.StructType):
+        bound = {binding.name: binding for binding in bind(wanted, [field for struct in arriving for field in struct])}
+        fields = []
+        for field in wanted:
+            binding = bound.get(field.name, Binding(field.name, "", field.dataType, [field]))
+            parsed = _parsed_type(field.dataType, [source.dataType for source in binding.sources])
+            fields += [T.StructField(name, parsed) for name in binding.spellings]
+        return T.StructType(fields)
+    if isinstance(wanted, T.ArrayType):
+        return T.ArrayType(_parsed_type(wanted.elementType, [array.elementType for array in arriving]))
+    if isinstance(wanted, T.NumericType):
+        readable = T.IntegralType if isinstance(wanted, T.IntegralType) else T.NumericType
+        return wanted if all(isinstance(written, readable) for written in arriving) else TEXT
+    return wanted if all(written == wanted for written in arriving) else TEXT
+
+
+def _merge_spellings(value: Column, parsed: T.DataType, wanted: T.DataType) -> Column:
+    """A parsed value in the wanted type; of a field's spellings, the one that a record uses counts."""
+    if _leaves(parsed) == _leaves(wanted):
+        return value.cast(wanted)
+    if isinstance(wanted, T.ArrayType):
+        return F.transform(value, lambda element: _merge_spellings(element, parsed.elementType, wanted.elementType))
+    numbered = value.cast(T.StructType([T.StructField(value_alias(i), f.dataType) for i, f in enumerate(parsed)]))
+    fields = []
+    for field in wanted:
+        places = [i for i, name in enumerate(parsed.names) if name.lower() == field.name.lower()]
+        either = F.coalesce(*[numbered[value_alias(i)] for i in places])
+        fields.append(_merge_spellings(either, parsed[places[0]].dataType, field.dataType))
+    return F.when(value.isNotNull(), F.struct(*fields).cast(wanted))
+
+
+def _leaves(data_type: T.DataType) -> int:
+    if isinstance(data_type, T.StructType):
+        return sum(_leaves(field.dataType) for field in data_type)
+    return _leaves(data_type.elementType) if isinstance(data_type, T.ArrayType) else 1

@@ -24,15 +24,20 @@ _BYTES_PER_PROBE = 1 << 13
 _LINE_END, _CONTENT = re.compile(rb"[\r\n]"), re.compile(f"[^{LINE_PADDING}]")
 
 
-def read_lines(pieces: DataFrame, root: str, carried: Sequence[str], has_header: str = "false") -> DataFrame:
-    """Each non-blank `line` of the pieces, except a header, beside the `carried` columns.
+def read_blocks(pieces: DataFrame, root: str, carried: Sequence[str], has_header: str = "false") -> DataFrame:
+    """The `lines` of the pieces, except a header, a few thousand to a row and beside the `carried` columns.
 
-    Two kinds of row have no `line`: one per file with its `first_line`, and those with a `read_error`.
+    Two kinds of row have no `lines`: one per file with its `first_line`, and those with a `read_error`.
     """
     inputs = ["file_path", "piece_start", "piece_end", "has_header"]
     pieces = pieces.selectExpr("*", f"{has_header} AS has_header")
     blocks = read_pieces(pieces, partial(_read_blocks, root), inputs, carried, _BLOCK)
-    lines = blocks.selectExpr("* EXCEPT (content)", r"explode_outer(split(content, '\n')) AS line")
+    return blocks.selectExpr("* EXCEPT (content)", r"split(content, '\n') AS lines")
+
+
+def each_line(blocks: DataFrame) -> DataFrame:
+    """One row per non-blank `line` of the blocks, with its `place` in its block. Rows without lines stay."""
+    lines = blocks.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (place, line)")
     return lines.where(f"line IS NULL OR {has_content('line')}")
 
 
