@@ -36,9 +36,10 @@ def test_appends_add_and_widen_columns_without_rewriting(spark, table):
     assert set(old_files) < set(table.read().inputFiles())
 
 
-def test_an_append_must_have_all_columns(spark, table):
-    with pytest.raises(ValueError, match="lack these columns"):
-        table.append(spark.sql("SELECT 1 AS other"))
+@pytest.mark.parametrize(("column", "complaint"), [("1 AS other", "lack"), ("true AS id", "would narrow")])
+def test_an_append_must_hold_all_stored_columns(spark, table, column, complaint):
+    with pytest.raises(ValueError, match=f"{complaint} these columns of lake.shop.items: id"):
+        table.append(spark.sql(f"SELECT {column}"))
 
 
 def test_a_table_can_be_replaced_by_rows_read_from_it(table):

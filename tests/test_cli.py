@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.support.comparing import sorted_rows
+from tests.support.dock import feed
 from wharfline import cli
 
 _EXAMPLES = Path(__file__).parents[1] / "examples"
@@ -30,7 +31,7 @@ def command(spark, tmp_path_factory):
     return run
 
 
-def test_the_example_loads_and_can_be_queried(spark, command):
+def test_the_example_loads_and_can_be_queried(command):
     assert sorted_rows(command("report", "last-run").select("run_id", "source_file", "status")) == [
         ("first", "prices-march.jsonl", "SUCCESS"),
         ("first", "sales-monday.txt", "SUCCESS"),
@@ -38,7 +39,7 @@ def test_the_example_loads_and_can_be_queried(spark, command):
         ("first", "sales-wednesday.txt", "FAILED"),
     ]
     assert sorted_rows(command("report", "targets")) == [("lake.shop.prices", True, 2), ("lake.shop.sales", True, 3)]
-    takings = spark.sql("SELECT sum(quantity * price) FROM lake__shop.sales JOIN lake__shop.prices USING (item)")
+    takings = command("sql", "SELECT sum(quantity * price) FROM lake__shop.sales JOIN lake__shop.prices USING (item)")
     assert sorted_rows(takings) == [(31,)]
 
 
@@ -67,6 +68,16 @@ def test_a_rejected_config_file_fails_the_setup(command, tmp_path, capsys):
     assert "MERGE" in capsys.readouterr().out
 
 
+def test_watching_loads_each_new_file_once(dock, tmp_path, capsys):
+    dock.register(feed(1))
+    arguments = ["--warehouse", dock.site.warehouse, "--root", dock.site.root, "watch", "/in", str(tmp_path / "progress")]
+    for number, name in enumerate(["first 100%+é.csv", "second.csv"]):
+        dock.deliver(f"/in/items/{name}", f"id\n{number}\n")
+        cli.main(arguments)
+        assert name in capsys.readouterr().out
+    assert (dock.rows("items", "id"), dock.files("/in")) == ([(0,), (1,)], [])
+
+
 def test_a_site_that_was_never_set_up_says_so(spark, tmp_path):
     with pytest.raises(SystemExit, match="control.feed_config does not exist"):
         cli.main(["--warehouse", str(tmp_path), "ingest"])

@@ -14,6 +14,7 @@ from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
 from wharfline.reports import archive, audit, contents, feeds, landing, targets
 from wharfline.site import Listing, Site
 from wharfline.sources.bodies import read_chunks
+from wharfline.streaming.ingestion import ingest_arrivals, stream_audit, watch_folder
 
 # An unattended job serves no web page, unless --conf asks for it.
 _DEFAULT_SETTINGS = ["spark.ui.enabled=false"]
@@ -83,6 +84,14 @@ def _dry_run(site: Site, options: argparse.Namespace) -> DataFrame:
     return ingestion.dry_run(site, options.only, options.widen)
 
 
+def _watch(site: Site, options: argparse.Namespace) -> DataFrame:
+    """Load the files of APPEND feeds that have appeared below a folder since the checkpoint."""
+    writer = ingest_arrivals(site, watch_folder(site, options.folder), options.checkpoint)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+    return stream_audit(site, options.checkpoint)
+
+
 def _reload(site: Site, options: argparse.Namespace) -> DataFrame:
     """Load the files that arrived again under a name that was loaded before."""
     outcomes = recovery.reload_redelivered(site, Run())
@@ -129,6 +138,12 @@ def _show(site: Site, options: argparse.Namespace) -> DataFrame:
     return site.table(options.table).read()
 
 
+def _sql(site: Site, options: argparse.Namespace) -> DataFrame:
+    """Run a query in which catalog.schema.table is called catalog__schema.table."""
+    site.register_tables()
+    return site.spark.sql(options.query)
+
+
 def _report(site: Site, options: argparse.Namespace) -> DataFrame:
     """Report on the feeds, their folders or the audit trail."""
     return REPORTS[options.name](site)
@@ -173,6 +188,10 @@ def _parser() -> argparse.ArgumentParser:
         "--resume": {"action": "store_true", "help": "first look in the targets for rows without an audit row"},
         "--run-id": {"help": "the id of the run"},
         "table": {"help": "the table, as catalog.schema.table"},
+        "--every": {"help": "keep watching at this interval, such as '1 minute'"},
+        "folder": {"help": "a folder that holds landing folders"},
+        "checkpoint": {"help": "the folder in which the stream keeps its progress"},
+        "query": {"help": "a Spark SQL query"},
         "name": {"choices": REPORTS},
     }
     commands = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
@@ -180,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         ("setup", _set_up, "--config", "--reset"),
         ("ingest", _ingest, "--config", "--only", "--widen", "--resume", "--run-id"),
         ("dry-run", _dry_run, "--only", "--widen"),
+        ("watch", _watch, "folder", "checkpoint", "--every"),
         ("reload", _reload),
         ("replay", _replay),
         ("finish-moves", _finish_moves),
@@ -189,6 +209,7 @@ def _parser() -> argparse.ArgumentParser:
         ("compact", _compact, "table"),
         ("reconcile", _reconcile, "table"),
         ("show", _show, "table"),
+        ("sql", _sql, "query"),
         ("report", _report, "name"),
     ):
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)

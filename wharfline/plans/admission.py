@@ -24,7 +24,7 @@ from wharfline.runtime import materialize_counting, union_all
 from wharfline.site import Site
 from wharfline.sources.deliveries import Supply, parse_type
 from wharfline.sources.pieces import WEIGHT
-from wharfline.sources.tables import Table
+from wharfline.sources.tables import TABLE_ERRORS, Table
 
 # Files apply to their target in this order.
 _TURN = "struct(config_id, source_file, file_no)"
@@ -48,11 +48,15 @@ class _Arrival(NamedTuple):
 
 @dataclass
 class TargetPlan:
-    """How one target takes its good files. `schema` is its payload once the APPEND files among them are in."""
+    """How one target takes its good files.
+
+    `schema` is its payload once the APPEND files among them are in, unless an `error` kept that from being found.
+    """
 
     table: Table
     arrivals: list[_Arrival] = field(default_factory=list)
     schema: StructType = field(default_factory=StructType)
+    error: Exception | None = None
 
     @property
     def last_overwrite(self) -> tuple | None:
@@ -111,7 +115,10 @@ def _plan_targets(site: Site, files: DataFrame, widen_declared: bool) -> list[Ta
             arrival = _Arrival(*[row[name] for name in _Arrival._fields[:-1]], column)
             plans.setdefault(row.target_table, TargetPlan(site.table(row.target_table))).arrivals.append(arrival)
     for plan in plans.values():
-        plan.schema = _evolved_schema(plan.table, _as_schemas(plan.appends()), widen_declared)
+        try:
+            plan.schema = _evolved_schema(plan.table, _as_schemas(plan.appends()), widen_declared)
+        except TABLE_ERRORS as error:
+            plan.error = error
     return list(plans.values())
 
 

@@ -26,10 +26,11 @@ from wharfline.functions.paths import moved_path
 from wharfline.functions.sql import aggregate, derive, literal, literals, lookup, timestamp
 from wharfline.model import AUDIT_SCHEMA, LINEAGE_SCHEMA, LOAD_KEY, MESSAGE_LENGTH, Run
 from wharfline.plans.admission import TargetPlan, admit
-from wharfline.runtime import JOB_ERRORS, error_summary, in_parallel, materialize_counting, small_frame, union_all
+from wharfline.runtime import error_summary, in_parallel, materialize_counting, small_frame, union_all
 from wharfline.site import Site
 from wharfline.sources.deliveries import UNREADABLE
 from wharfline.sources.storage import move_files
+from wharfline.sources.tables import TABLE_ERRORS
 
 logger = logging.getLogger(__name__)
 
@@ -156,12 +157,14 @@ def _write_targets(
 def _write(site: Site, judged: DataFrame, plan: TargetPlan, written_at: datetime) -> _Write:
     supplies, schema = plan.to_write()
     try:
+        if plan.error is not None:
+            raise plan.error
         records = site.reader.read(_due(judged, plan), supplies, schema, _ORIGIN)
         stamp = f"if(read_error IS NULL, {timestamp(written_at)}, raise_error({UNREADABLE}))"
         rows = records.selectExpr(*records.columns[len(_ORIGIN) + 1 :], *_ORIGIN, stamp)
         rows = rows.toDF(*schema.names, *LINEAGE_SCHEMA.names).to(StructType([*schema, *LINEAGE_SCHEMA]))
         return _Write(rows=plan.table.append(rows) if plan.last_overwrite is None else plan.table.replace(rows))
-    except (OSError, *JOB_ERRORS) as error:
+    except TABLE_ERRORS as error:
         logger.warning("%s could not be written: %s", plan.table.name, error_summary(error))
         return _Write(error=error_summary(error))
 

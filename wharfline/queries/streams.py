@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wharfline.model import LOAD_KEY
 from wharfline.plans.loading import rows_per_load
 from wharfline.queries.rehearsal import CONFIG, rehearse, scratch_site
-from wharfline.queries.snapshot import BRONZE_TARGETS, ORDERS, Snapshot
+from wharfline.queries.snapshot import ORDERS, Snapshot
 from wharfline.runtime import scratch_folder
 from wharfline.streaming import monitors
-from wharfline.streaming.ingestion import ingest_arrivals, runs_of
+from wharfline.streaming.ingestion import ingest_arrivals, stream_audit
 from wharfline.streaming.registration import register_uploads
 from wharfline.streaming.replay import Replay, drain_with_restart
 from wharfline.streaming.sinks import LiveTable
@@ -25,10 +24,9 @@ def stream_ingest_files(spark: SparkSession, folder: str) -> DataFrame:
     listing = snapshot.listing._replace(files=arrivals.stream)
     drain_with_restart(ingest_arrivals(site, listing, checkpoint, lambda: snapshot.now), arrivals)
 
-    of_stream = F.col("run_id").isin(runs_of(checkpoint))
-    audited = site.audit.read().where(of_stream)
+    audited = stream_audit(site, checkpoint)
     tables = [site.table(name) for (name,) in audited.select("target_table").distinct().collect()]
-    stored = rows_per_load(site, [table.read() for table in tables if table.exists()]).where(of_stream)
+    stored = rows_per_load(site, [table.read() for table in tables if table.exists()])
     counted = audited.join(stored, list(LOAD_KEY.values()), "left")
     reported = ("source_path", "config_id", "target_table", "status", "records_written")
     return counted.selectExpr(*reported, "zeroifnull(rows_stored) AS rows_in_target")

@@ -105,9 +105,9 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) ->
 
 
 def error_summary(error: Exception) -> str:
-    """The messages of an error and of its causes, without stack frames."""
-    lines = [line for line in str(error).splitlines() if line.strip() and not line.startswith("\t")]
-    return "\n".join(dict.fromkeys(lines))
+    """The message of an error or, if it has causes, theirs; without stack frames."""
+    causes = str(error).split("\nCaused by: ", 1)[-1]
+    return "\n".join(dict.fromkeys(line for line in causes.splitlines() if line.strip() and not line.startswith("\t")))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -76,6 +76,11 @@ class Site:
         names = [[None, *name.rsplit(".", 2)][-3:] for name in table_names(storage.locate("", self.warehouse))]
         return small_frame(self.spark, names, columns(table_catalog=TEXT, table_schema=TEXT, table_name=TEXT))
 
+    def register_tables(self) -> None:
+        """Show all tables to Spark SQL. A session whose catalog lives in memory starts without them."""
+        for name in table_names(storage.locate("", self.warehouse)):
+            self.table(name).register()
+
     @property
     def reader(self) -> Reader:
         """The reader of the delivered files."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType
 
 from wharfline.functions.delimited import ANY_FIELD, column_names, line_pattern, raw_fields, split_fields, unquoted
-from wharfline.functions.sql import aggregate, derive, literal, lookup
+from wharfline.functions.sql import aggregate, derive, literal, literals, lookup
 from wharfline.functions.text import has_content
 from wharfline.functions.values import INFERRED_TYPES, SURE_SPELLINGS, narrowest_type, value_kind
 from wharfline.operators.schemas import Binding
@@ -65,17 +65,15 @@ def parse_type(text: str) -> DataType:
 
 def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
     """One row per record, with the bound columns. Short records are filled with nulls and long ones cut."""
-    positions = {}
-    for binding in bindings:
-        by_spelling = [f"array_position(columns.name, {literal(name)})" for name in binding.spellings]
-        positions[f"{binding.alias}_at"] = f"int(greatest({', '.join(by_spelling)}, 0)) - 1"
-    placed = pieces.selectExpr("*", *[f"{position} AS {name}" for name, position in positions.items()])
-    lines = each_line(read_blocks(placed, root, [*carried, "delimiter", *positions], "header_flag"))
-    records = lines.where("first_line IS NULL").selectExpr("*", f"{split_fields('line', 'delimiter')} AS fields")
-    values = [
-        f"CAST(nullif(get(fields, {at}), '') AS {binding.type.simpleString()}) AS {binding.alias}"
-        for binding, at in zip(bindings, positions)
-    ]
+    spellings = ", ".join(f"array({literals(binding.spellings)})" for binding in bindings) or "array('')"
+    position = "int(array_max(transform(spelled, name -> array_position(columns.name, name)))) - 1"
+    placed = derive(pieces, positions=f"transform(array({spellings}), spelled -> {position})")
+    lines = each_line(read_blocks(placed, root, [*carried, "delimiter", "positions"], "header_flag"))
+    records = derive(lines.where("first_line IS NULL"), fields=split_fields("line", "delimiter"))
+    values = []
+    for i, binding in enumerate(bindings):
+        text = f"get(fields, get(positions, {i}))"
+        values.append(f"CAST(if({text} != '', {text}, NULL) AS {binding.type.simpleString()}) AS {binding.alias}")
     return records.selectExpr(*carried, "read_error", *values)
 
 

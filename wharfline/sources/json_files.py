@@ -8,52 +8,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharfline.functions.json_lines import CORRUPT_RECORD, json_records, with_objects
+from wharfline.functions.json_lines import CORRUPT_RECORD, columns_of, json_records, nested_deeper_than, with_objects
 from wharfline.functions.sql import aggregate, derive
 from wharfline.model import TEXT
 from wharfline.operators.schemas import Binding, bind, value_alias
 from wharfline.sources.text_files import each_line, read_blocks
 
-# The column type for each type of a variant: integers beyond 64 bits stay exact, mixed values become text.
-_COLUMN_TYPES = {
-    "OBJECT": "STRUCT",
-    "VARIANT": "STRING",
-    r"DECIMAL\((?:19|[23]\d),0\)": "NUMERIC(38,0)",
-    r"DECIMAL\(\d+,\d+\)": "DOUBLE",
-}
-
-# Cuts `STRUCT<a: INT, b: STRUCT<c: INT, d: INT>>` into its fields, at the commas outside brackets and quotes.
-_TOKENS = r"regexp_extract_all(substr(shape, 8), r'`[^`]*`|, |[<>,]|[^`<>,]+', 0)"
-_TOP_LEVEL_FIELDS = f"""
-    aggregate({_TOKENS},
-              struct(0 AS depth, '' AS field, CAST(array() AS array<string>) AS fields),
-              (seen, token) -> if(seen.depth = 0 AND token IN (', ', '>'),
-                  struct(0 AS depth, '' AS field, array_append(seen.fields, seen.field) AS fields),
-                  struct(seen.depth + int(token = '<') - int(token = '>') AS depth,
-                         seen.field || token AS field, seen.fields AS fields)),
-              seen -> array_remove(seen.fields, ''))"""
-_FIELD = r"r'(?s)^(?:`((?:[^`]|``)*+)`|([^:]*)): (.*)'"
-_COLUMNS = f"""
-    transform({_TOP_LEVEL_FIELDS},
-              field -> struct(replace(regexp_replace(field, {_FIELD}, '$1$2'), '``', '`') AS name,
-                              regexp_extract(field, {_FIELD}, 3) AS type))"""
+# Nested types are handled recursively all through Spark, so one bottomless line could stop a whole run.
+_DEEPEST_NESTING = 100
 
 
 def describe(pieces: DataFrame, root: str) -> DataFrame:
     """Each file's `records` and `columns`. A file whose records are all corrupt is unreadable."""
-    shape = "schema_of_variant_agg(record)"
-    for variant_type, column_type in _COLUMN_TYPES.items():
-        shape = f"regexp_replace({shape}, r'(?<=^|: |<){variant_type}(?=[<,>])', '{column_type}')"
-    # A field with both 2 and 2.0 also merges into a long decimal, although no integer in it is long.
-    long_decimal = "if(bool_or(line RLIKE '[0-9]{19}'), 'NUMERIC(38,0)', 'DOUBLE')"
+    lines = derive(_lines(pieces, root, ["file_no"]), too_deep=nested_deeper_than("line", _DEEPEST_NESTING))
+    unreadable = f"""
+        CASE WHEN bool_or(too_deep) THEN 'it is nested more than {_DEEPEST_NESTING} levels deep'
+             WHEN bool_and(is_corrupt) THEN 'no line of it is a JSON object' END"""
     by_file = aggregate(
-        json_records(_lines(pieces, root, ["file_no"])),
+        json_records(derive(lines, line="if(too_deep, NULL, line)")),
         ["file_no"],
         records="count(*)",
-        read_error="coalesce(min(read_error), if(bool_and(is_corrupt), 'no line of it is a JSON object', NULL))",
-        shape=f"replace({shape}, 'NUMERIC(38,0)', {long_decimal})",
+        read_error=f"coalesce(min(read_error), {unreadable})",
+        shape="schema_of_variant_agg(record)",
+        has_long_number="bool_or(line RLIKE '[0-9]{19}')",
     )
-    return by_file.selectExpr("* EXCEPT (shape)", f"{_COLUMNS} AS columns")
+    return by_file.selectExpr("file_no", "records", "read_error", f"{columns_of('shape', 'has_long_number')} AS columns")
 
 
 def parse_type(text: str) -> T.DataType:

@@ -16,6 +16,7 @@ import json
 import logging
 import re
 from collections.abc import Callable, Mapping
+from threading import Lock
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -24,15 +25,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
+from wharfline.functions.sql import literal
 from wharfline.model import LINEAGE_SCHEMA
-from wharfline.operators.schemas import conform, nullable, readable_as, untyped_as_text
+from wharfline.operators.schemas import conform, doubtful_part, nullable, readable_as, untyped_as_text
 from wharfline.runtime import JOB_ERRORS
 from wharfline.sources import storage
 
 logger = logging.getLogger(__name__)
 
+# What reading or writing a table raises when its storage or its Spark job fails.
+TABLE_ERRORS = (*storage.STORAGE_ERRORS, *JOB_ERRORS)
+
 _DEFINITIONS = "definitions"
-_CATALOG_COMMENT = "Loaded by wharfline"
+_CATALOG_COMMENT = "Loaded by wharfline, version"
+# The steps of a run append to the audit table side by side.
+_catalog_lock = Lock()
 
 
 class _Definition(NamedTuple):
@@ -100,6 +107,8 @@ class Table:
             return self.replace(rows)
         if absent := {name.lower() for name in current.schema.names} - {name.lower() for name in rows.columns}:
             raise ValueError(f"The rows lack these columns of {self.name}: {', '.join(sorted(absent))}.")
+        if narrower := doubtful_part(rows.schema, current.schema, exact=False):
+            raise ValueError(f"The rows would narrow these columns of {self.name}: {', '.join(narrower.names)}.")
         if not readable_as(current.schema, rows.schema):
             logger.warning("Rewriting %s to widen its columns.", self.name)
             self.replace(conform(self.read(), rows.schema))
@@ -150,15 +159,20 @@ class Table:
         namespace, _, table = self.name.removeprefix("spark_catalog.").rpartition(".")
         database, table = (re.sub(r"\W", "__", part, flags=re.ASCII) or "_" for part in (namespace, table))
         name, catalog, current = f"`{database}`.`{table}`", self.spark.catalog, self._definition()
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {{folder}}", folder=self._namespace_folder)
-        if catalog.tableExists(name):
-            entry = catalog.getTable(name)
-            if entry.tableType != "EXTERNAL" or entry.description != _CATALOG_COMMENT:
-                logger.warning("%s is not registered, because the name %s is taken.", self.name, name)
-                return None
-            self.spark.sql(f"DROP TABLE {name}")
         location, schema = f"{self.folder}/{current.location}", untyped_as_text(current.schema)
-        catalog.createTable(name, location, "parquet", schema, _CATALOG_COMMENT, recursiveFileLookup="true")
+        comment = f"{_CATALOG_COMMENT} {current.location}/{current.number}"
+        with _catalog_lock:
+            if catalog.tableExists(name):
+                entry = catalog.getTable(name)
+                if entry.description == comment:
+                    catalog.refreshTable(name)
+                    return name
+                if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_CATALOG_COMMENT):
+                    logger.warning("%s is not registered, because the name %s is taken.", self.name, name)
+                    return None
+                self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {literal(self._namespace_folder)}")
+            catalog.createTable(name, location, "parquet", schema, comment, recursiveFileLookup="true")
         return name
 
     def _definition(self) -> _Definition | None:

@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from wharfline.functions.sql import aggregate, derive
-from wharfline.model import Run, utc_now
+from wharfline.functions.sql import aggregate, derive, literal
+from wharfline.model import AUDIT_SCHEMA, Run, utc_now
 from wharfline.plans.discovery import claim_files, loaded_files, with_history
 from wharfline.plans.feeds import resolve_feeds
 from wharfline.plans.ingestion import run_audit, with_rows_present
@@ -19,6 +19,18 @@ from wharfline.site import Listing, Site
 from wharfline.sources import storage
 
 
+def watch_folder(site: Site, folder: str) -> Listing:
+    """The files that appear in or below a folder, as a stream for `ingest_arrivals`. None is opened.
+
+    Spark's file source passes over empty and hidden files and reused names; the batch jobs take those.
+    """
+    uri, columns = storage.locate(site.root, folder), "path string, modificationTime timestamp, length long, content binary"
+    seen = site.spark.readStream.load(uri, "binaryFile", columns, recursiveFileLookup=True, ignoreMissingFiles=True)
+    file_path = f"concat({literal(folder.rstrip('/'))}, substr(path, {len(uri) + 1})) AS file_path"
+    folders = resolve_feeds(site.config.read()).select("folder")
+    return Listing(folders, seen.selectExpr(file_path, "length AS size_bytes"))
+
+
 def ingest_arrivals(
     site: Site, arrivals: Listing, checkpoint: str, clock: Callable[[], datetime] = utc_now
 ) -> DataStreamWriter:
@@ -50,10 +62,11 @@ def ingest_arrivals(
     return arrivals.files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
 
 
-def runs_of(checkpoint: str) -> list[str]:
-    """The ids of the runs that the stream with this checkpoint has begun."""
-    folder = f"{checkpoint}/runs"
-    return [storage.read_text(f"{folder}/{name}") for name in storage.names_in(folder) if name.isdigit()]
+def stream_audit(site: Site, checkpoint: str) -> DataFrame:
+    """The audit rows that the stream with this checkpoint has written."""
+    storage.make_folder(f"{checkpoint}/runs")
+    runs = site.spark.read.text(f"{checkpoint}/runs").toDF("run_id")
+    return site.audit.read().join(runs, "run_id", "left_semi").select(AUDIT_SCHEMA.names)
 
 
 def _without_audited(site: Site, claimed: DataFrame, run: Run) -> DataFrame:
