@@ -63,7 +63,8 @@ def test_a_column_gets_the_narrowest_type_that_all_its_values_fit(spark):
         "true|FALSE": "boolean",
         "2024-02-29": "date",
         "2024-02-29|2024-02-29 23:59:59": "timestamp",
-        **dict.fromkeys(["2025-02-29", "2025-01-01 24:00:00", "1|true", "1|2025-01-01", " 1", "1d", "٣", "-"], "string"),
+        **dict.fromkeys(["2025-02-29", "2025-01-01 24:00:00", "1|true", "1|2025-01-01"], "string"),
+        **dict.fromkeys([" 1", "1d", "٣", "-"], "string"),
     }
     kinds = f"aggregate(split(text, '[|]'), 0, (kinds, value) -> kinds | ({value_kind('value')}))"
     assert dict(zip(columns, evaluate(spark, narrowest_type(kinds), columns))) == columns

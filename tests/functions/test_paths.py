@@ -16,7 +16,8 @@ def test_patterns_match_as_pythons_shell_patterns_do(spark):
     starts = ["", "a", "abcd", "abcd_efgh", "x" * 40]
     tokens = ["a", "b", "*", "?", "[a-c]", "[!a]", "[]a]", "[c-a]", "[a-]", "[^a]", "[", "]", ".", "\\", "{", "é", "$"]
     patterns = {chance.choice(starts) + "".join(chance.choices(tokens, k=chance.randint(1, 4))) for _ in range(600)}
-    names = {chance.choice(starts) + "".join(chance.choices("aAbc-^[].\\{É$\n", k=chance.randint(1, 3))) for _ in range(600)}
+    letters = "aAbc-^[].\\{É$\n"
+    names = {chance.choice(starts) + "".join(chance.choices(letters, k=chance.randint(1, 3))) for _ in range(600)}
 
     pairs = match_patterns(
         spark.createDataFrame([("/f", pattern) for pattern in patterns], "folder string, pattern string"),

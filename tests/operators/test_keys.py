@@ -11,7 +11,8 @@ from wharfline.operators.validation import Rules, standardise
 def test_the_latest_row_wins_then_the_least_and_nulls_always_lose(spark):
     rows = spark.sql("""
         SELECT k, timestamp_seconds(t) AS at, v FROM VALUES
-            (1, 5, 'z'), (1, 4, 'a'), (1, NULL, 'a'), (2, 5, NULL), (2, 5, 'b'), (2, 5, 'B'), (NULL, NULL, NULL) AS r(k, t, v)""")
+            (1, 5, 'z'), (1, 4, 'a'), (1, NULL, 'a'), (2, 5, NULL), (2, 5, 'b'), (2, 5, 'B'), (NULL, NULL, NULL)
+            AS r(k, t, v)""")
     kept = first_by_key(rows, ["k"], ["at"], versions="count(*)")
     assert sorted_rows(kept.drop("at")) == [(None, None, 1), (1, "z", 3), (2, "B", 3)]
     assert "partial_min" in plan_of(kept) and "Window" not in plan_of(kept)
@@ -31,7 +32,8 @@ def test_a_lookup_splits_a_hot_key_when_nothing_can_be_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "40",
     }
-    rows = spark.range(60_000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id), 1) AS k", "md5(string(id)) AS v")
+    key = "nullif(if(id % 3 = 0, 0, id), 1) AS k"
+    rows = spark.range(60_000, numPartitions=8).selectExpr(key, "md5(string(id)) AS v")
     with settings(spark, as_on_large_data):
         joined = look_up(rows, rows.groupBy("k").count(), ["k"])
         counts = {row.k: row["count"] for row in joined.collect()}

@@ -33,7 +33,8 @@ def test_a_new_column_holds_what_all_files_bring_in_either_order(first, second,
 
 
 def test_new_fields_go_last_at_every_depth_and_names_keep_their_case():
-    evolved = evolve(schema("Id int, box struct<W: int>"), [schema("note string, BOX struct<h: int, w: double>, ID date")])
+    incoming = schema("note string, BOX struct<h: int, w: double>, ID date")
+    evolved = evolve(schema("Id int, box struct<W: int>"), [incoming])
     assert evolved.simpleString() == "struct<Id:int,box:struct<W:int,h:int>,note:string>"
 
 
@@ -45,7 +46,8 @@ def test_doubt_is_limited_to_the_fields_that_may_not_fit():
 
 
 def test_spark_reads_every_widening_that_is_said_to_need_no_rewrite(spark, tmp_path):
-    names = ["tinyint", "smallint", "int", "bigint", "float", "double", "decimal(5,1)", "decimal(12,2)", "decimal(38,0)"]
+    names = ["tinyint", "smallint", "int", "bigint", "float", "double"]
+    names += ["decimal(5,1)", "decimal(12,2)", "decimal(38,0)"]
     pairs = [(old, new) for old in names for new in names if readable_as(schema(f"x {old}"), schema(f"x {new}"))]
     written = spark.range(1).selectExpr(*[f"CAST(-127 AS {old}) AS c{i}" for i, (old, _) in enumerate(pairs)])
     written.write.parquet(str(tmp_path / "narrow"))

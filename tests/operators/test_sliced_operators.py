@@ -25,7 +25,8 @@ def many_slices(spark):
 def make_items(count: int, sizes: list[int]) -> list[tuple[int, int, int]]:
     """Sorted (key, position, size) rows, of which one key has more than half."""
     chance = random.Random(count)
-    return sorted((chance.choice([5, chance.randint(0, 9)]), position, chance.choice(sizes)) for position in range(count))
+    keys = [chance.choice([5, chance.randint(0, 9)]) for _ in range(count)]
+    return sorted((key, position, chance.choice(sizes)) for position, key in enumerate(keys))
 
 
 def shuffled_frame(spark, items):

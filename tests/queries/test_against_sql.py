@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from importlib.resources import files
 
 import pytest
@@ -10,16 +11,18 @@ from tests.support.comparing import assert_same_rows, open_tables
 from tests.support.sessions import plan_of
 from wharfline.queries import audit, ingestion, landing, recovery, registration, sql, streams, targets
 
-_MODULES = (registration, ingestion, recovery, landing, targets, audit, streams)
+_QUERIES = {
+    name: function
+    for module in (registration, ingestion, recovery, landing, targets, audit, streams)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+}
 _STATED = sorted(file.name.removesuffix(".sql") for file in files(sql).iterdir() if file.name.endswith(".sql"))
 
 
 @pytest.mark.parametrize("name", _STATED)
 def test_query_agrees_with_its_statement(spark, snapshot_folder, name):
-    (query,) = [
-        function for module in _MODULES if getattr(function := vars(module).get(name), "__module__", "") == module.__name__
-    ]
-    result = query(spark, str(snapshot_folder))
+    result = _QUERIES[name](spark, str(snapshot_folder))
     expected = open_tables(snapshot_folder).sql(sql.statement(name)).to_arrow_table()
 
     assert expected.num_rows > 0

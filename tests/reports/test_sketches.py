@@ -29,7 +29,8 @@ def test_distinct_counts_are_close_and_can_be_built_up_in_parts(spark):
 
 def test_distinct_orders_and_customers_of_the_snapshot(spark, data_folder):
     exact = open_tables(data_folder / "sf0.01").sql("""
-        SELECT DISTINCT day, count(*) OVER daily, count(DISTINCT order_id) OVER daily, count(DISTINCT customer_id) OVER daily,
+        SELECT DISTINCT day, count(*) OVER daily,
+            count(DISTINCT order_id) OVER daily, count(DISTINCT customer_id) OVER daily,
             count(DISTINCT order_id) OVER so_far, count(DISTINCT customer_id) OVER so_far
         FROM (SELECT *, _ingestion_timestamp::date AS day FROM bronze_orders)
         WINDOW daily AS (PARTITION BY day), so_far AS (ORDER BY day) ORDER BY day""")
@@ -40,7 +41,9 @@ def test_distinct_orders_and_customers_of_the_snapshot(spark, data_folder):
 
 
 def test_hot_keys_are_found_among_very_many_rare_ones(spark):
-    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -1 WHEN id % 150 = 2 THEN -2 WHEN id % 333 = 5 THEN -3 ELSE id END"
+    key = """
+        CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -1
+             WHEN id % 150 = 2 THEN -2 WHEN id % 333 = 5 THEN -3 ELSE id END"""
     rows = spark.range(300_000).selectExpr(f"{key} AS key", "bigint(NULL) AS never")
 
     found = sorted_rows(sketches.hot_keys(rows, ["key", "never"]))
@@ -54,7 +57,7 @@ def test_hot_keys_of_the_snapshot(spark, data_folder):
     found = sorted_rows(targets.approx_hot_keys(spark, str(data_folder / "sf0.01")))
     for name in ("customer_id", "product_id", "_config_id"):
         counts = Counter(orders[name].drop_null().to_pylist())
-        estimates = {key: estimate for column, key, total, estimate in found if (column, total) == (name, counts.total())}
+        estimates = {key: rows for column, key, total, rows in found if (column, total) == (name, counts.total())}
         assert {key for key, count in counts.items() if count >= counts.total() / 100} <= estimates.keys()
         assert all(abs(estimates[key] - counts[key]) <= counts.total() / 200 <= counts[key] for key in estimates)
 
@@ -69,7 +72,8 @@ def test_load_time_percentiles_have_about_the_right_rank(spark, data_folder):
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             slack = 0.002 * loads + 1
             assert estimate in seconds
-            assert bisect_left(seconds, estimate) + 1 - slack <= quantile * loads <= bisect_right(seconds, estimate) + slack
+            first_rank, last_rank = bisect_left(seconds, estimate) + 1, bisect_right(seconds, estimate)
+            assert first_rank - slack <= quantile * loads <= last_rank + slack
 
 
 def test_a_sample_is_uniform_even_over_identical_rows(spark):

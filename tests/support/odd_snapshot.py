@@ -93,7 +93,10 @@ _FOLDERS = [
 ]
 
 _WAITING = [
-    ("/in/orders/_hidden [1] 100%+'.csv", "\ufeff\n \nNOTE,Order_ID\r\n\" a, \\\"b\\\"\",1\r\n\r\n\"open,2\r\nx,3,surplus"),
+    (
+        "/in/orders/_hidden [1] 100%+'.csv",
+        "\ufeff\n \nNOTE,Order_ID\r\n\" a, \\\"b\\\"\",1\r\n\r\n\"open,2\r\nx,3,surplus",
+    ),
     ("/in/orders/.carriage:returns.csv", "order_id,order_ts,_RUN_ID\r4,2025-03-01,mine\r\t\r,2025-03-01 10:11:12\r"),
     ("/in/orders/header twice.csv", "order_id,coupon_code\n5,A\norder_id,coupon_code\n"),
     ("/in/orders/notes only.csv", 'note\nnote\n""\nÜbergröße 😀\n'),
@@ -108,9 +111,15 @@ _WAITING = [
     ("/in/orders/unaudited.csv", "order_id\n9\n9\n"),
     ("/in/orders/half.csv", "order_id\n10\n11\n"),
     ("/in/orders/below/deep.csv", "order_id\n12\n"),
-    ("/in/customers/c1.csv", 'Customer_ID;country;opted_in;signup_date;city\n1; de ;TRUE;2024-02-29;"a;b"\n1;at\n;fr\n'),
+    (
+        "/in/customers/c1.csv",
+        'Customer_ID;country;opted_in;signup_date;city\n1; de ;TRUE;2024-02-29;"a;b"\n1;at\n;fr\n',
+    ),
     ("/in/customers/c2.csv", "customer_id;opted_in\n2;yes\n"),
-    ("/in/events/e1.json", '[]\n[{"event_id":1,"samples":[]},{"samples":[null,{"value":2}]}]\n{}\n 7\n{"kind":"a"} x\n[1]'),
+    (
+        "/in/events/e1.json",
+        '[]\n[{"event_id":1,"samples":[]},{"samples":[null,{"value":2}]}]\n{}\n 7\n{"kind":"a"} x\n[1]',
+    ),
     ("/in/events/e2.json", '\ufeff{"device":{"serial":null},"kind":"Ü\\n","a b, c":{"d":[[1.5]]}}\r{"device":null}'),
     ("/in/events/only corrupt.json", '{\n  "event_id": 1\n}\n'),
     ("/in/events/no record.json", "[]\n"),

@@ -24,7 +24,8 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    spark = SparkSession.getActiveSession() or SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    builder = SparkSession.builder.master("local[*]").config(map=settings)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return configure(spark)
 

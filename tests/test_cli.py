@@ -22,7 +22,7 @@ def command(spark, tmp_path_factory):
 
     def run(*arguments: str):
         output = str(tmp_path_factory.mktemp("output") / "result")
-        cli.main(["--warehouse", str(folder / "tables"), "--root", str(folder / "site"), "--output", output, *arguments])
+        cli.main([f"--warehouse={folder}/tables", f"--root={folder}/site", f"--output={output}", *arguments])
         return spark.read.parquet(output)
 
     run("setup", "--config", str(_EXAMPLES / "feeds.csv"))
@@ -70,7 +70,7 @@ def test_a_rejected_config_file_fails_the_setup(command, tmp_path, capsys):
 
 def test_watching_loads_each_new_file_once(dock, tmp_path, capsys):
     dock.register(feed(1))
-    arguments = ["--warehouse", dock.site.warehouse, "--root", dock.site.root, "watch", "/in", str(tmp_path / "progress")]
+    arguments = ["--warehouse", dock.site.warehouse, "--root", dock.site.root, "watch", "/in", f"{tmp_path}/progress"]
     for number, name in enumerate(["first 100%+é.csv", "second.csv"]):
         dock.deliver(f"/in/items/{name}", f"id\n{number}\n")
         cli.main(arguments)

@@ -43,7 +43,9 @@ REPORTS: dict[str, Callable[[Site], DataFrame]] = {
     "missing": lambda site: audit.missing_deliveries(site.audit.read()),
     "anomalies": lambda site: audit.volume_anomalies(site.audit.read()),
     "moves": lambda site: archive.reconcile_moved_files(site.config.read(), site.audit.read(), _moved(site)),
-    "retention": lambda site: archive.retention_summary(archive.with_expiry(site.config.read(), _moved(site), utc_now())),
+    "retention": lambda site: archive.retention_summary(
+        archive.with_expiry(site.config.read(), _moved(site), utc_now())
+    ),
 }
 
 

@@ -67,7 +67,8 @@ def _outline(slice_no: int, keys: np.ndarray, sizes: np.ndarray, capacity: int)
     bins = ((keys == keys[-1]) & ~is_last_bin).astype(np.int64)
     while not is_last_bin[opener].all():
         bins, opener = bins + bins[opener], opener[opener]
-    carried_over = min(np.searchsorted(before, capacity, side="right") - 1, np.searchsorted(keys, keys[0], side="right"))
+    of_first_key = np.searchsorted(keys, keys[0], side="right")
+    carried_over = min(np.searchsorted(before, capacity, side="right") - 1, of_first_key)
     choices = slice(carried_over + 1)
     row = (slice_no, keys[0], keys[-1], before[choices], bins[choices] + 1, before[-1] - before[opener[choices]])
     return pd.DataFrame([row], columns=_OUTLINE.names)

@@ -74,6 +74,15 @@ class TargetPlan:
         """The arrivals that have to fit the stored table."""
         return [arrival for arrival in self.arrivals if arrival.load_type == APPEND]
 
+    def doubtful_part(self, arrival: _Arrival) -> StructType | None:
+        """The part of the schema that may not hold all of an arrival's values. Raises TypeClash if it cannot."""
+        if arrival.column is None:
+            return None
+        schemas.check_names(arrival.column.dataType)
+        if arrival.load_type == OVERWRITE:
+            return None
+        return schemas.doubtful_part(self.schema, StructType([arrival.column]), arrival.is_exact)
+
 
 def admit(site: Site, described: DataFrame, widen_declared: bool) -> tuple[DataFrame, list[TargetPlan]]:
     """Give a `fault` to each file that its target cannot hold, add `is_superseded`, and plan each target's write.
@@ -150,10 +159,8 @@ def _compare_types(plans: Iterable[TargetPlan]) -> tuple[dict[str, str], dict[st
     clashes, doubts = {}, {}
     for plan in plans:
         for arrival in plan.arrivals:
-            incoming = StructType([arrival.column] if arrival.column else [])
             try:
-                schemas.check_names(incoming)
-                if arrival.load_type == APPEND and (part := schemas.doubtful_part(plan.schema, incoming, arrival.is_exact)):
+                if part := plan.doubtful_part(arrival):
                     doubts[arrival.id] = part
             except schemas.TypeClash as clash:
                 clashes[arrival.id] = str(clash)

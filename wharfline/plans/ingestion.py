@@ -36,7 +36,9 @@ class Manifest(NamedTuple):
         return self.claimed.where("is_pending")
 
 
-def ingest(site: Site, run: Run, only: str = ALL_FEEDS, widen_declared: bool = False, resume: bool = False) -> DataFrame:
+def ingest(
+    site: Site, run: Run, only: str = ALL_FEEDS, widen_declared: bool = False, resume: bool = False
+) -> DataFrame:
     """Load every pending file, audit every outcome, and return one row per pending file.
 
     A bad feed or file stops nothing else.

@@ -46,7 +46,8 @@ _VERDICT = """
 _SUCCEEDED = "verdict IN ('LOADED', 'SUPERSEDED', 'RECOVERED')"
 _MESSAGE = """
     CASE verdict
-    WHEN 'INCOMPLETE' THEN format_string('The target has %d rows of this file, which has %d records.', rows_present, records)
+    WHEN 'INCOMPLETE'
+    THEN format_string('The target has %d rows of this file, which has %d records.', rows_present, records)
     WHEN 'DEFERRED' THEN write_error
     ELSE fault END"""
 
@@ -100,10 +101,8 @@ def write_audit(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
     """
     digest = rf"md5(concat_ws('\n', {literal(run.id)}, string(config_id), source_path))"
     audit_id = f"regexp_replace({digest}, '(.{{8}})(.{{4}}).(...).(...)(.{{12}})', '$1-$2-3$3-8$4-$5')"
-    now = timestamp(run.clock())
-    rows = _with_defaults(
-        outcomes, audit_id=audit_id, run_id=literal(run.id), start_timestamp=now, end_timestamp=now, processed_timestamp=now
-    )
+    times = dict.fromkeys(["start_timestamp", "end_timestamp", "processed_timestamp"], timestamp(run.clock()))
+    rows = _with_defaults(outcomes, audit_id=audit_id, run_id=literal(run.id), **times)
     return site.audit.append(rows.selectExpr(*AUDIT_SCHEMA.names).hint("rebalance"))
 
 

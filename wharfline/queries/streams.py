@@ -51,8 +51,8 @@ def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
 def stream_audit_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Keep hourly counts of outcomes and records per target from the audit stream, and return them."""
     snapshot = Snapshot(spark, folder)
-    audit = Replay(snapshot.audit)
-    return _run_to_end(spark, monitors.hourly_counts(scratch_site(snapshot), "control.audit_hourly", audit.stream), audit)
+    site, audit = scratch_site(snapshot), Replay(snapshot.audit)
+    return _run_to_end(spark, monitors.hourly_counts(site, "control.audit_hourly", audit.stream), audit)
 
 
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:

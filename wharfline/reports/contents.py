@@ -45,7 +45,8 @@ def count_records(chunks: DataFrame) -> DataFrame:
              WHEN records = 0 THEN 'EMPTY'
              WHEN records = corrupt THEN 'UNREADABLE'
              ELSE 'OK' END"""
-    return derive(counts, records=f"if({state} = 'UNREADABLE', NULL, records)", state=state).drop("is_parquet", "corrupt")
+    judged = derive(counts, records=f"if({state} = 'UNREADABLE', NULL, records)", state=state)
+    return judged.drop("is_parquet", "corrupt")
 
 
 def csv_records(chunks: DataFrame) -> DataFrame:
@@ -184,7 +185,10 @@ def identical_deliveries(landing: DataFrame, moved: DataFrame) -> DataFrame:
     groups = aggregate(digests, ["digest"], original="min(arrival)", copies="count(*)").where("copies > 1")
     repeats = look_up(digests.where("arrival.is_waiting"), groups, ["digest"], "inner").where("arrival != original")
     return repeats.selectExpr(
-        "arrival.file_path", "original.file_path AS original_path", "NOT original.is_waiting AS original_moved", "copies"
+        "arrival.file_path",
+        "original.file_path AS original_path",
+        "NOT original.is_waiting AS original_moved",
+        "copies",
     )
 
 

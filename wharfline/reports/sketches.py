@@ -67,7 +67,8 @@ def sample_per_group(rows: DataFrame, group: str, size: int) -> DataFrame:
     """
     values = list(map(quoted, rows.columns))
     parts = ", ".join(f"{value}, {value} IS NULL" for value in values)
-    seeded, identity = derive(rows, _group=f"xxhash64({quoted(group)})", _seed=f"xxhash64({parts})"), ["_group", "_seed"]
+    identity = ["_group", "_seed"]
+    seeded = derive(rows, _group=f"xxhash64({quoted(group)})", _seed=f"xxhash64({parts})")
     copies = aggregate(seeded, identity, n="count(*)")
     uniform = "((xxhash64(_seed, k) >>> 11) + 1) / pow(2, 53)"
     lots = derive(

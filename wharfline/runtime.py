@@ -27,6 +27,18 @@ _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# These apply unless the session already has a value.
+_TUNING = {
+    # Split the hot partitions of a join even where that costs a later stage its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams drop no row as late, so their state grows; keep it on disk and store only its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
@@ -34,13 +46,7 @@ Result = TypeVar("Result")
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the loader. Tuning that the session already carries is left alone."""
-    tuning = {
-        # Split the hot partitions of a join even where that costs a later stage its partitioning.
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    }
-    unset = {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}
+    unset = {key: value for key, value in _TUNING.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | _REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     # Tasks carry the few Python helpers they call, so executors need not have this package.

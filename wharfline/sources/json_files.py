@@ -32,7 +32,7 @@ def describe(pieces: DataFrame, root: str) -> DataFrame:
         shape="schema_of_variant_agg(record)",
         has_long_number="bool_or(line RLIKE '[0-9]{19}')",
     )
-    return by_file.selectExpr("file_no", "records", "read_error", f"{columns_of('shape', 'has_long_number')} AS columns")
+    return derive(by_file, columns=columns_of("shape", "has_long_number")).drop("shape", "has_long_number")
 
 
 def parse_type(text: str) -> T.DataType:

@@ -35,7 +35,8 @@ def is_parquet(file: pa.NativeFile) -> bool:
 
 def describe(pieces: DataFrame, root: str) -> DataFrame:
     """Each file's `records` and `columns`, as its footer states them."""
-    return read_pieces(pieces.where("piece_start = 0"), partial(_read_footer, root), ["file_path"], ["file_no"], _FOOTER)
+    files = pieces.where("piece_start = 0")
+    return read_pieces(files, partial(_read_footer, root), ["file_path"], ["file_no"], _FOOTER)
 
 
 def parse_type(text: str) -> T.DataType:

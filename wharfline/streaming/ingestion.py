@@ -24,7 +24,8 @@ def watch_folder(site: Site, folder: str) -> Listing:
 
     Spark's file source passes over empty and hidden files and reused names; the batch jobs take those.
     """
-    uri, columns = storage.locate(site.root, folder), "path string, modificationTime timestamp, length long, content binary"
+    uri = storage.locate(site.root, folder)
+    columns = "path string, modificationTime timestamp, length long, content binary"
     seen = site.spark.readStream.load(uri, "binaryFile", columns, recursiveFileLookup=True, ignoreMissingFiles=True)
     file_path = f"concat({literal(folder.rstrip('/'))}, substr(path, {len(uri) + 1})) AS file_path"
     folders = resolve_feeds(site.config.read()).select("folder")

@@ -1,6 +1,6 @@
 """Tables that follow the audit trail and the targets as streams.
 
-No row is ever dropped as late, so these streams set no watermark. On a cluster, keep their state in
+No row is ever dropped as late, so these streams set no watermark. By default their state lies in
 the RocksDB state store, which is not limited by executor memory.
 """
 
