@@ -10,19 +10,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.runtime import configure
+from wharfline.runtime import START_UP_SETTINGS, configure
 
 
 def local_session(scratch: Path) -> SparkSession:
     """The running session or a new one, which keeps all its files in the scratch folder."""
-    settings = {
+    settings = START_UP_SETTINGS | {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.master("local[*]").config(map=settings)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()

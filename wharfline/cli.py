@@ -12,13 +12,11 @@ from wharfline.model import Run, utc_now
 from wharfline.plans import ingestion, maintenance, recovery, registration
 from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
 from wharfline.reports import archive, audit, contents, feeds, landing, targets
+from wharfline.runtime import START_UP_SETTINGS
 from wharfline.site import Listing, Site
 from wharfline.sources.bodies import read_chunks
 from wharfline.streaming.ingestion import ingest_arrivals, stream_audit, watch_folder
 
-# An unattended job serves no web page, unless --conf asks for it.
-_DEFAULT_SETTINGS = ["spark.ui.enabled=false"]
-
 REPORTS: dict[str, Callable[[Site], DataFrame]] = {
     "feeds": lambda site: feeds.list_feeds(site.config.read()),
     "settings": lambda site: feeds.check_feed_settings(site.config.read(), _landing(site)),
@@ -53,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, show the first rows of its result and, if asked to, store all of them."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    settings = dict(setting.split("=", 1) for setting in options.conf)
+    settings = START_UP_SETTINGS | dict(setting.split("=", 1) for setting in options.conf)
     spark = SparkSession.builder.appName("wharfline").config(map=settings).getOrCreate()
     try:
         result = options.job(Site(spark, options.warehouse, options.root, options.control_schema), options)
@@ -178,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="the folder of the control tables and the targets")
     parser.add_argument("--root", default="", help="put in front of every path from the config table")
     parser.add_argument("--control-schema", default="control", help="the schema of the control tables")
-    parser.add_argument("--conf", action="append", default=_DEFAULT_SETTINGS, help="a Spark setting as KEY=VALUE")
+    parser.add_argument("--conf", action="append", default=[], help="a Spark setting as KEY=VALUE")
     parser.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     parser.add_argument("--output", help="a new folder in which to store the whole result as Parquet")
 

@@ -22,6 +22,15 @@ from pyspark.sql.types import StructType
 # What a Spark action raises when its job fails.
 JOB_ERRORS = (Py4JJavaError, PySparkException)
 
+# Worth giving to a session that is started for the loader; a running one cannot take them any more.
+START_UP_SETTINGS = {
+    # A run generates several hundred classes, and each micro-batch of a stream needs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # An unattended job serves no web page.
+    "spark.ui.enabled": "false",
+}
+
 # Results depend on these: days are UTC, and a repeated JSON key keeps its last value.
 _REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

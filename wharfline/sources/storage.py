@@ -79,6 +79,12 @@ def names_in(uri: str) -> list[str]:
     return sorted(entry.base_name for entry in filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True)))
 
 
+def bytes_below(uri: str) -> int:
+    """The total size of the files in a folder and its subfolders."""
+    filesystem, path = connect(uri)
+    return sum(entry.size or 0 for entry in filesystem.get_file_info(fs.FileSelector(path, recursive=True)))
+
+
 def make_folder(uri: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, path = connect(uri)

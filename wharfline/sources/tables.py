@@ -71,6 +71,11 @@ class Table:
         """Whether the table exists and has the lineage columns."""
         return set(LINEAGE_SCHEMA.names) <= set(self.schema().names)
 
+    def stored_bytes(self) -> int:
+        """The size of the files that the table has written and still uses."""
+        current = self._definition()
+        return storage.bytes_below(f"{self.folder}/{current.location}") if current else 0
+
     def read(self) -> DataFrame:
         """The rows stored now. Later writes neither show in this DataFrame nor break it."""
         current = self._definition()

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from wharfline.site import Site
+from wharfline.sources.tables import Table
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -15,42 +17,57 @@ def drain(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@dataclass(frozen=True)
 class LiveTable:
     """A stored table with one row per key, kept up to date by a stream of `changes` in its columns.
 
-    Parquet files cannot be updated, and rewriting a large table for every micro-batch would soon
-    fall behind. So a micro-batch only appends to a side table, which `settle` folds in when the stream
-    pauses. `fold` reduces any mix of rows and changes to one row per key. It must ignore order and
-    repeats, which is what makes late rows, replays and interrupted settling harmless.
+    Parquet files cannot be updated, and rewriting a large table for every micro-batch would soon fall
+    behind. So changes are appended to a side table and folded in once they have outgrown the
+    table, which keeps the total rewriting proportional to the size of the stream.
+
+    Attributes:
+        fold: Reduces any mix of rows and changes to one row per key. It must ignore order and repeats,
+            which is what makes late rows, replays and interrupted settling harmless.
+        settle_at: The size of the side table, as a multiple of the table's, at which it is folded in.
     """
 
-    def __init__(
-        self,
-        site: Site,
-        name: str,
-        changes: DataFrame,
-        fold: Callable[[DataFrame], DataFrame],
-        output_mode: str = "append",
-    ) -> None:
-        self._writer, self._fold = changes.writeStream.outputMode(output_mode), fold
-        self._settled, self._unsettled = site.table(name), site.table(f"{name}_changes")
-        self._settled.create(changes.schema)
-        self._unsettled.create(changes.schema)
+    site: Site
+    name: str
+    changes: DataFrame
+    fold: Callable[[DataFrame], DataFrame]
+    output_mode: str = "append"
+    settle_at: float = 1.5
+
+    def __post_init__(self) -> None:
+        self._settled.create(self.changes.schema)
+        self._unsettled.create(self.changes.schema)
 
     def writer(self, checkpoint: str) -> DataStreamWriter:
-        """The stream, ready to start. The cost of a micro-batch does not depend on the table's size."""
+        """The stream, ready to start."""
 
         def record(batch: DataFrame, batch_id: int) -> None:
             self._unsettled.append(batch)
+            if self._unsettled.stored_bytes() >= self.settle_at * self._settled.stored_bytes():
+                self.settle()
 
-        return self._writer.option("checkpointLocation", checkpoint).foreachBatch(record)
+        writer = self.changes.writeStream.outputMode(self.output_mode)
+        return writer.option("checkpointLocation", checkpoint).foreachBatch(record)
 
     def current(self) -> DataFrame:
         """The latest row of each key, including the changes not yet settled."""
-        return self._fold(self._unsettled.read().unionByName(self._settled.read()))
+        return self.fold(self._unsettled.read().unionByName(self._settled.read()))
 
     def settle(self) -> DataFrame:
-        """Fold the changes into the stored table and read it back. The stream must not be running."""
-        settled = self._settled.replace(self.current())
-        self._unsettled.create(settled.schema, reset=True)
-        return settled
+        """Fold all changes into the stored table and read it back. No micro-batch may be under way."""
+        if self._unsettled.stored_bytes():
+            self._settled.replace(self.current())
+            self._unsettled.create(self.changes.schema, reset=True)
+        return self._settled.read()
+
+    @property
+    def _settled(self) -> Table:
+        return self.site.table(self.name)
+
+    @property
+    def _unsettled(self) -> Table:
+        return self.site.table(f"{self.name}_changes")
