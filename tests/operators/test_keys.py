@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from tests.support.comparing import sorted_rows
 from tests.support.sessions import plan_of, settings
-from wharfline.operators.keys import first_by_key, look_up, upsert
+from wharfline.operators.keys import first_by_key, join_stream, look_up, upsert
 from wharfline.operators.validation import Rules, standardise
 
 
@@ -41,6 +43,15 @@ def test_a_lookup_splits_a_hot_key_when_nothing_can_be_broadcast(spark):
     assert (counts[0], counts[2], counts[None]) == (20_000, 1, None)
 
 
+def test_a_static_table_too_large_to_broadcast_is_joined_with_salt(spark):
+    rows, table = spark.range(3000).selectExpr("least(id, 5) AS k", "id"), spark.range(1, 9).selectExpr("id AS k")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        broadcast, salted = join_stream(rows, table, "k"), join_stream(rows, table, "k", broadcast_up_to=10)
+        assert sorted_rows(broadcast) == sorted_rows(salted) == sorted_rows(rows)[1:]
+        assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(salted)
+        assert max(Counter(salted.selectExpr("spark_partition_id()").collect()).values()) < 1000
+
+
 def test_rules_report_each_missing_and_unknown_value(spark):
     rows = spark.sql(r"FROM VALUES (1, '', ' new '), (2, NULL, '\tnew'), (3, 'x', NULL) AS r(n, name, state)")
     rules = Rules(required=["name"], allowed={"state": ["NEW"]})

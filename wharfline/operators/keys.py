@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wharfline.functions.sql import aggregate, quoted
 
+BROADCAST_BYTES = 64 << 20
+_SALTS = 32
+
 
 def first_by_key(rows: DataFrame, keys: Sequence[str], latest: Sequence[str] = (), **totals: str) -> DataFrame:
     """One whole row per key, whatever the order of the input.
@@ -53,3 +56,17 @@ def look_up(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str =
     totals = totals.withColumnsRenamed(renamed).where(" AND ".join(f"{key} IS NOT NULL" for key in renamed.values()))
     same_key = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
     return rows.join(totals, F.expr(same_key), how).drop(*renamed.values())
+
+
+def join_stream(stream: DataFrame, table: DataFrame, key: str, broadcast_up_to: int = BROADCAST_BYTES) -> DataFrame:
+    """Join a stream, of which one key may hold a large share, to a static table with one row per key.
+
+    Adaptive execution does not run in stateful streams. So the table is measured here and broadcast
+    if it is small; otherwise every key is salted, which spreads its stream rows over several tasks.
+    """
+    (table_bytes,) = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
+    if table_bytes <= broadcast_up_to:
+        return stream.join(F.broadcast(table), key)
+    salted = stream.selectExpr("*", f"pmod(xxhash64(*), {_SALTS}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0L, {_SALTS - 1}L)) AS _salt")
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")

@@ -91,7 +91,7 @@ def with_history(files: DataFrame, audit: DataFrame, listing: Listing) -> DataFr
     broadcast, as on any ordinary day, years of audit rows are then scanned but never shuffled.
     """
     keys, listed = ["config_id", "source_path"], listing.files.selectExpr("file_path AS source_path")
-    successes = audit.where("status = 'SUCCESS'").join(listed, "source_path", "left_semi")
+    successes = look_up(audit.where("status = 'SUCCESS'"), listed, ["source_path"], "left_semi")
     loads = aggregate(successes, keys, loaded_at="max(end_timestamp)")
     return files.join(loads, keys, "left").selectExpr("*", "loaded_at IS NULL AS is_pending")
 

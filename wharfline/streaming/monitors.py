@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wharfline.functions.paths import move_time, original_name, parent_folder
 from wharfline.functions.sql import aggregate, derive, quoted
 from wharfline.functions.text import seconds_between
-from wharfline.operators.keys import first_by_key, look_up
+from wharfline.operators.keys import first_by_key, join_stream, look_up
 from wharfline.plans.feeds import resolve_feeds
 from wharfline.reports.audit import IS_FILE_ROW, successes
 from wharfline.runtime import union_all
@@ -84,7 +84,7 @@ def archive_confirmations(
         f"floor({seconds_between('modified_at', move_time('file_path'))}) AS wait_seconds",
     )
     pairs = (
-        derive(loads.join(folders, "config_id"), slot=slots)
+        derive(join_stream(loads.select(*load, "source_file", "end_timestamp"), folders, "config_id"), slot=slots)
         .join(derive(moves, slot=f"moved_at DIV {slot}"), ["folder", "source_file", "slot"])
         .where(f"moved_at BETWEEN {start} AND {end}")
         .select(*load, "archive_file", "wait_seconds")
