@@ -38,6 +38,10 @@ def test_new_fields_go_last_at_every_depth_and_names_keep_their_case():
     assert evolved.simpleString() == "struct<Id:int,box:struct<W:int,h:int>,note:string>"
 
 
+def test_an_object_without_fields_neither_adds_nor_drops_a_column():
+    assert evolve(schema("old void"), [schema("old struct<>, new struct<>")]).simpleString() == "struct<old:void>"
+
+
 def test_doubt_is_limited_to_the_fields_that_may_not_fit():
     stored, incoming = schema("a double, b struct<c: int, d: string>"), schema("a int, b struct<c: bigint, d: date>")
     assert doubtful_part(stored, incoming, exact=False).simpleString() == "struct<b:struct<c:int>>"

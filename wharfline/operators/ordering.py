@@ -8,12 +8,14 @@ the borders.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.sql import aggregate, derive, quoted
-from wharfline.runtime import materialize
+from wharfline.operators.schemas import nullable
+from wharfline.runtime import materialize, small_frame
 
 SLICE = "_slice"
 
@@ -27,13 +29,13 @@ def slice_in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the sum of the expression `amount` over all rows up to and including each row."""
+    """Add the sum of the integer expression `amount` over all rows up to and including each row."""
     sliced, ordering = slice_in_order(rows, order), ", ".join(map(quoted, order))
-    one_per_slice = aggregate(sliced, [SLICE], _total=f"sum({amount})").selectExpr(
-        SLICE, f"sum(_total) OVER (ORDER BY {SLICE}) - _total AS _carried"
-    )
-    total = f"_carried + sum({amount}) OVER (PARTITION BY {SLICE} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
-    return derive(sliced.join(F.broadcast(one_per_slice), SLICE), **{name: total}).drop(SLICE, "_carried")
+    one_per_slice = dict(aggregate(sliced, [SLICE], total=f"coalesce(sum({amount}), 0)").collect())
+    totals = [one_per_slice.get(number, 0) for number in range(max(one_per_slice, default=0))]
+    carried = f"array({', '.join(f'{total}L' for total in accumulate(totals, initial=0))})[{SLICE}]"
+    within_slice = f"sum({amount}) OVER (PARTITION BY {SLICE} ORDER BY {ordering} ROWS UNBOUNDED PRECEDING)"
+    return derive(sliced, **{name: f"{carried} + {within_slice}"}).drop(SLICE)
 
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -45,11 +47,12 @@ def with_neighbours(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Add the whole `previous` and `next` row of the same key, or null. `order` must be unique per key."""
     ordering = ", ".join(map(quoted, [*keys, *order]))
     sliced = derive(slice_in_order(rows, [*keys, *order]), _row=f"struct({', '.join(map(quoted, rows.columns))})")
-    one_per_slice = aggregate(
-        sliced, [SLICE], _first=f"min_by(_row, struct({ordering}))", _last=f"max_by(_row, struct({ordering}))"
-    ).selectExpr(
-        SLICE, f"lag(_last) OVER (ORDER BY {SLICE}) AS _before", f"lead(_first) OVER (ORDER BY {SLICE}) AS _after"
+    borders = aggregate(
+        sliced, [SLICE], _before=f"max_by(_row, struct({ordering}))", _after=f"min_by(_row, struct({ordering}))"
     )
+    numbers, lasts, firsts = borders.toArrow().sort_by(SLICE).to_pydict().values()
+    across_borders = zip(numbers, [None, *lasts], [*firsts[1:], None])
+    one_per_slice = small_frame(rows.sparkSession, across_borders, nullable(borders.schema))
     within_slice = f"OVER (PARTITION BY {SLICE} ORDER BY {ordering})"
     adjacent = sliced.join(F.broadcast(one_per_slice), SLICE).selectExpr(
         "_row.*",

@@ -62,6 +62,8 @@ def evolve(stored: T.StructType, incoming: Sequence[T.StructType], widen_declare
             widening, metadata = (readable_as if widen_declared else _never), field.metadata
         if (data_type := _merged(field.dataType, arrivals, widening)) is not None:
             fields.append(T.StructField(field.name, data_type, metadata=metadata))
+        elif field.name in stored.names:
+            fields.append(field)
     return T.StructType(fields)
 
 

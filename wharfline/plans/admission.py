@@ -26,6 +26,10 @@ from wharfline.sources.deliveries import Supply, parse_type
 from wharfline.sources.pieces import WEIGHT
 from wharfline.sources.tables import TABLE_ERRORS, Table
 
+# No table has this many columns, but a feed that takes data for its header brings new ones with every
+# file. The files of such a target wait, audited as failed, until the feed is repaired.
+MOST_ARRIVALS = 20_000
+
 # Files apply to their target in this order.
 _TURN = "struct(config_id, source_file, file_no)"
 # Files with the same values here are judged alike. An exact type is the narrowest that the values fit.
@@ -107,8 +111,25 @@ def admit(site: Site, described: DataFrame, widen_declared: bool) -> tuple[DataF
 
 
 def _plan_targets(site: Site, files: DataFrame, widen_declared: bool) -> list[TargetPlan]:
+    plans = []
+    for name, arrivals in _arrivals_by_target(files).items():
+        plan = TargetPlan(site.table(name), arrivals)
+        try:
+            if len(arrivals) > MOST_ARRIVALS:
+                plan.arrivals = [arrival for arrival in arrivals if arrival.column is None]
+                raise ValueError(f"The target's files bring over {MOST_ARRIVALS} different columns; check their feeds.")
+            plan.schema = _evolved_schema(plan.table, _as_schemas(plan.appends()), widen_declared)
+        except TABLE_ERRORS as error:
+            plan.error = error
+        plans.append(plan)
+    return plans
+
+
+def _arrivals_by_target(files: DataFrame) -> dict[str, list[_Arrival]]:
+    """In the order of the last OVERWRITE file's columns, and then as the APPEND files first bring them."""
+    payload = f"filter(columns, found -> lower(found.name) NOT IN ({literals(LINEAGE_SCHEMA.names)}))"
     mentions = files.selectExpr(
-        *_GROUP, f"{WEIGHT} AS weight", f"{_TURN} AS turn", "posexplode(concat(array(NULL), columns)) AS (i, found)"
+        *_GROUP, f"{WEIGHT} AS weight", f"{_TURN} AS turn", f"posexplode(concat(array(NULL), {payload})) AS (i, found)"
     )
     arrivals = aggregate(
         mentions,
@@ -116,19 +137,17 @@ def _plan_targets(site: Site, files: DataFrame, widen_declared: bool) -> list[Ta
         weight="sum(weight)",
         last_turn="max(turn)",
         place="if(load_type = 'APPEND', min(struct(turn, i)), max(struct(turn, i)))",
-    )
-    plans = {}
-    for row in sorted(derive(arrivals, id=_COLUMN_ID).collect(), key=lambda row: (row.load_type == APPEND, row.place)):
-        if row.found is None or row.found.name.lower() not in LINEAGE_SCHEMA.names:
-            column = row.found and _column(row.file_format, *row.found)
-            arrival = _Arrival(*[row[name] for name in _Arrival._fields[:-1]], column)
-            plans.setdefault(row.target_table, TargetPlan(site.table(row.target_table))).arrivals.append(arrival)
-    for plan in plans.values():
-        try:
-            plan.schema = _evolved_schema(plan.table, _as_schemas(plan.appends()), widen_declared)
-        except TABLE_ERRORS as error:
-            plan.error = error
-    return list(plans.values())
+    ).selectExpr("*", f"{_COLUMN_ID} AS id")
+    if len(rows := arrivals.take(MOST_ARRIVALS + 1)) > MOST_ARRIVALS:
+        ranked = derive(arrivals, rank="row_number() OVER (PARTITION BY target_table ORDER BY found NULLS FIRST)")
+        rows = ranked.where(f"rank <= {MOST_ARRIVALS + 1}").collect()
+
+    by_target = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row.load_type == APPEND, row.place)):
+        column = row.found and _column(row.file_format, row.found.name, row.found.type)
+        arrival = _Arrival(row.id, row.load_type, row.file_format, row.is_exact, row.weight, row.last_turn, column)
+        by_target[row.target_table].append(arrival)
+    return by_target
 
 
 @lru_cache(maxsize=4096)
