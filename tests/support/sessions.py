@@ -14,7 +14,7 @@ from wharfline.runtime import START_UP_SETTINGS, configure
 
 
 def local_session(scratch: Path) -> SparkSession:
-    """The running session or a new one, which keeps all its files in the scratch folder."""
+    """The running session or a new one, which keeps its files in the scratch folder and retries a task once."""
     settings = START_UP_SETTINGS | {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -23,7 +23,7 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
-    builder = SparkSession.builder.master("local[*]").config(map=settings)
+    builder = SparkSession.builder.master("local[*,2]").config(map=settings)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return configure(spark)

@@ -30,7 +30,7 @@ def least_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> D
         if _only_stars(links):
             return links
         links, count = materialize_counting(_small_star(_large_star(links)), "true")
-    return materialize(links.coalesce(1).mapInPandas(_contract, links.schema))
+    return materialize(links.coalesce(1).mapInPandas(_finish_in_memory, links.schema))
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -57,7 +57,8 @@ def _only_stars(links: DataFrame) -> bool:
     return aggregate(ends, ["node"], unfinished="bool_or(is_leaf) AND count(*) > 1").where("unfinished").isEmpty()
 
 
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _finish_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Hook the greater root of each link onto the lesser and flatten the trees, until all links agree."""
     ends = [batch.to_numpy().ravel() for batch in batches]
     if not ends:
         return

@@ -80,6 +80,7 @@ def _items_that_fit(reach: np.ndarray, capacity: int, open_bin: int, open_fill:
 
 
 def _chain(capacity: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From the outlines in order, the number and fill of the bin that is open where each slice starts."""
     key, open_bin, open_fill = None, 0, 0
     for batch in batches:
         starts = []
@@ -100,6 +101,7 @@ def _chain(capacity: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 def _pack(
     keys: np.ndarray, sizes: np.ndarray, capacity: int, open_bin: int, open_fill: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The bin number and the fill so far for each item of a slice."""
     before, ends = _bin_ends(keys, sizes, capacity)
     of_first_key = keys == keys[0]
     first = _items_that_fit(before[: of_first_key.sum() + 1], capacity, open_bin, open_fill)

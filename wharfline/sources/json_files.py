@@ -20,7 +20,11 @@ _DEEPEST_NESTING = 100
 
 def describe(pieces: DataFrame, root: str) -> DataFrame:
     """Each file's `records` and `columns`. A file whose records are all corrupt is unreadable."""
-    lines = derive(_lines(pieces, root, ["file_no"]), too_deep=nested_deeper_than("line", _DEEPEST_NESTING))
+    lines = derive(
+        _lines(pieces, root, ["file_no"]),
+        too_deep=nested_deeper_than("line", _DEEPEST_NESTING),
+        has_long_number="line RLIKE '[0-9]{19}'",
+    )
     unreadable = f"""
         CASE WHEN bool_or(too_deep) THEN 'it is nested more than {_DEEPEST_NESTING} levels deep'
              WHEN bool_and(is_corrupt) THEN 'no line of it is a JSON object' END"""
@@ -30,7 +34,7 @@ def describe(pieces: DataFrame, root: str) -> DataFrame:
         records="count(*)",
         read_error=f"coalesce(min(read_error), {unreadable})",
         shape="schema_of_variant_agg(record)",
-        has_long_number="bool_or(line RLIKE '[0-9]{19}')",
+        has_long_number="bool_or(has_long_number)",
     )
     return derive(by_file, columns=columns_of("shape", "has_long_number")).drop("shape", "has_long_number")
 
