@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from itertools import pairwise
 
-import pytest
-
 from tests.support.comparing import sorted_rows
 from wharfline.model import TEXT, columns
 from wharfline.operators.components import least_connected
@@ -30,11 +28,10 @@ def make_links() -> list[tuple[str, str]]:
     return [*chain, *hub, *clusters, ("Z", "😀"), ("😀", "Z"), ("alone", "alone")]
 
 
-@pytest.mark.parametrize("links_per_task", [50, 1000])
-def test_every_node_finds_the_least_of_its_component(spark, links_per_task):
+def test_every_node_finds_the_least_of_its_component(spark):
     links = make_links()
     frame = small_frame(spark, links, columns(one=TEXT, other=TEXT))
-    assert sorted_rows(least_connected(frame, links_per_task)) == searched(links)
+    assert sorted_rows(least_connected(frame)) == searched(links)
 
 
 def test_no_links_give_no_rows(spark):

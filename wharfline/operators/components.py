@@ -1,36 +1,28 @@
 """Connected components of a graph given as a DataFrame of links.
 
-Large graphs shrink by alternating large-star and small-star steps (Kiveris et al., "Connected
+The graph shrinks by alternating large-star and small-star steps (Kiveris et al., "Connected
 Components in MapReduce and Beyond", 2014), which take few passes even over very long chains.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from wharfline.functions.sql import aggregate
 from wharfline.operators.keys import look_up
-from wharfline.runtime import materialize, materialize_counting
-
-LINKS_PER_TASK = 500_000
+from wharfline.runtime import measured
 
 
-def least_connected(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def least_connected(links: DataFrame) -> DataFrame:
     """Map each `node` of a two-column DataFrame of links to `root`, the least node of its component.
 
-    Roots and unlinked nodes have no row. Once a count shows that at most `links_per_task` links are
-    left, one task finishes them.
+    Roots and unlinked nodes have no row. The links are stored after every pass, so a lost executor
+    costs at most that pass.
     """
-    links, count = materialize_counting(_downward(links), "true")
-    while count > links_per_task:
-        if _only_stars(links):
-            return links
-        links, count = materialize_counting(_small_star(_large_star(links)), "true")
-    return materialize(links.coalesce(1).mapInPandas(_finish_in_memory, links.schema))
+    links = measured(_downward(links))
+    while not _only_stars(links):
+        links = measured(_small_star(_large_star(links)))
+    return links
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -55,18 +47,3 @@ def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a link downward has no other link."""
     ends = links.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
     return aggregate(ends, ["node"], unfinished="bool_or(is_leaf) AND count(*) > 1").where("unfinished").isEmpty()
-
-
-def _finish_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook the greater root of each link onto the lesser and flatten the trees, until all links agree."""
-    ends = [batch.to_numpy().ravel() for batch in batches]
-    if not ends:
-        return
-    numbers, nodes = pd.factorize(np.concatenate(ends), sort=True)
-    left, right = numbers[0::2], numbers[1::2]
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "root": nodes[root]})[root != np.arange(len(nodes))]
