@@ -58,11 +58,15 @@ def configure(spark: SparkSession) -> SparkSession:
     unset = {key: value for key, value in _TUNING.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | _REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
-    # Tasks carry the few Python helpers they call, so executors need not have this package.
-    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+    ship_helpers()
     return spark
 
 
+def ship_helpers() -> None:
+    """Let tasks carry the Python helpers that they call, so that executors need not have this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+
 def parallelism(spark: SparkSession) -> int:
     """The number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
