@@ -8,7 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharfline.llm import exact_dedup, packing, simhash, substring_dedup, token_store
+from wharfline.llm import (
+    chat,
+    decontamination,
+    exact_dedup,
+    licences,
+    packing,
+    personal_data,
+    quality,
+    simhash,
+    substring_dedup,
+    token_store,
+)
+from wharfline.llm.span_labelers import BASE_PATTERNS
 from wharfline.llm.tokenizing import tokenizer_path
 from wharfline.runtime import scratch_folder
 
@@ -37,6 +49,26 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be junk or toxic, and whether it stays."""
+    return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def declared_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document declares."""
+    return licences.scan_licences(read_table(spark, folder, "documents"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations with the built-in template, and read their turns and loss masks back."""
+    return chat.audit_instructions(chat.format_conversations(turns, chat.instruction_format()))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store in scratch space, and fetch each back through its index."""
     documents, store_folder = read_table(spark, folder, "documents"), scratch_folder(spark, "tokens")
@@ -51,6 +83,18 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base spans, counted by kind and digested, and all its spans as `kind:start:end`."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    return found.selectExpr(
+        "doc_id",
+        *[f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_PATTERNS],
+        f"sha2({listed('filter(spans, span -> span.base)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
     pieces = packing.cut_documents(read_table(spark, folder, "documents"), tokenizer_path(TOKENIZER), end_id=0)
