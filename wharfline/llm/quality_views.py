@@ -26,8 +26,10 @@ DESCRIPTION_SCHEMA = "doc_id bigint, has_words boolean, " + ", ".join(
 
 _MEASURES = 8
 _MOST_TOKENS = 384
-# A token is used only if its association with the defect has a G-statistic that chance hardly reaches.
-_LEAST_EVIDENCE = 20.0
+# A token is used only if its association with the defect has a G-statistic that chance rarely reaches.
+_LEAST_EVIDENCE = 12.0
+# A word also counts by its first letters, so that rare forms share the evidence of their stem.
+_STEM_LETTERS = 4
 _RIDGE = 0.05
 _CAPITALS, _DIGITS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!#$%&*+/<=>@[\\]^_`{|}~"
 
@@ -93,8 +95,7 @@ def describe(piece: pa.RecordBatch) -> pa.RecordBatch:
 def _content_view(texts: pa.Array) -> View:
     words = plain_words(texts)
     numbered, rows, count = words.values.dictionary_encode(), owners(words.borders), np.diff(words.borders)
-    hashes = np.fromiter(map(xxh32_intdigest, numbered.dictionary.cast(pa.binary()).to_pylist()), np.int64)
-    in_order = rows << 32 | hashes[numbered.indices.to_numpy()]
+    in_order = rows << 32 | numbered.indices.to_numpy()
     different, times = np.unique(in_order, return_counts=True)
     data, borders = flat_bytes(texts)
 
@@ -113,7 +114,10 @@ def _content_view(texts: pa.Array) -> View:
         np.log1p(per_word(rows, pc.utf8_length(words.values).to_numpy())),
         *map(share_of, (_CAPITALS, _DIGITS, _SYMBOLS)),
     ]
-    return View(np.column_stack(measures), different.astype(np.uint32), different >> 32)
+    forms = [_hashes(numbered.dictionary), _hashes(pc.utf8_slice_codeunits(numbered.dictionary, 0, _STEM_LETTERS))]
+    tokens = np.sort(different >> 32 << 32 | np.stack(forms)[:, different & 0xFFFFFFFF], axis=None)
+    tokens = tokens[run_heads(tokens)]
+    return View(np.column_stack(measures), tokens.astype(np.uint32), tokens >> 32)
 
 
 def _page_view(piece: pa.RecordBatch) -> View:
@@ -125,8 +129,11 @@ def _page_view(piece: pa.RecordBatch) -> View:
         sizes = [size, size if declared is None else max(declared, 0) + 1, len(lines), max(map(len, lines)) + 1, packed]
         measures.append([*np.log(np.array(sizes, float)), packed, size**-0.5, len(set(lines)) / len(lines)])
         tags += [f"source {source!r}", f"lang {lang!r}", f"both {source!r} {lang!r}"]
-    tokens = np.fromiter((xxh32_intdigest(tag.encode()) for tag in tags), np.uint32)
-    return View(np.array(measures), tokens, np.repeat(np.arange(len(pages)), 3))
+    return View(np.array(measures), _hashes(pa.array(tags)), np.repeat(np.arange(len(pages)), 3))
+
+
+def _hashes(texts: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxh32_intdigest, texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint32)
 
 
 def _telling_tokens(view: View, defective: np.ndarray) -> np.ndarray:
