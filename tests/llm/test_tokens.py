@@ -52,7 +52,7 @@ def test_remembering_words_changes_no_id(name, texts):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 500)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_WORDS", 50)
     for seed in range(5):
         assert encoded([prose(300, seed)], WORD_TOKENIZER) == [ids_of_text(prose(300, seed))]
 

@@ -19,7 +19,7 @@ from wharfline.functions.sql import aggregate
 from wharfline.llm.arrays import binary_array, ranges
 from wharfline.llm.corpus import one_per_id, texts_of
 from wharfline.llm.tasks import map_pieces, per_bucket
-from wharfline.llm.tokenizing import PIECE_BYTES, share_encoder
+from wharfline.llm.tokenizing import share_encoder
 from wharfline.runtime import measured
 
 CAPACITY = 2048
@@ -99,7 +99,7 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capaci
         )
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_pieces(texts_of(one_per_id(documents)), cut, schema, size=PIECE_BYTES)
+    return map_pieces(texts_of(one_per_id(documents)), cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:

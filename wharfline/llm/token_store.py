@@ -32,7 +32,7 @@ from wharfline.llm.arrays import binary_array, borders_of, hash_into, run_heads,
 from wharfline.llm.corpus import one_per_id, pick, texts_of
 from wharfline.llm.perfect_hash import PILOT, find_pilots, slots_of
 from wharfline.llm.tasks import Batches, Shared, bucket_count, map_tasks, per_bucket, pieces
-from wharfline.llm.tokenizing import PIECE_BYTES, TOKEN_ID, Encoder, share_encoder
+from wharfline.llm.tokenizing import TOKEN_ID, Encoder, share_encoder
 from wharfline.runtime import measured
 from wharfline.sources import storage
 
@@ -213,7 +213,7 @@ def _published(uri: str) -> Iterator[pa.NativeFile]:
 
 
 def _write_shard(folder: str, encoder: Shared[Encoder], id_type: str, batches: Batches) -> Iterator[pa.RecordBatch]:
-    rest = pieces(batches, size=PIECE_BYTES)
+    rest = pieces(batches)
     if (first := next(rest, None)) is None:
         return
     shard, written = TaskContext.get().partitionId(), 0

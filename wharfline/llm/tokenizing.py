@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from itertools import chain
+import re
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -12,87 +13,92 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wharfline.llm.arrays import borders_of, ranges
+from wharfline.llm.arrays import flat_values
 from wharfline.llm.tasks import Shared
 from wharfline.llm.words import split_at_spaces
 
 TOKEN_ID = np.dtype("<u4")
-# Remembered words are looked up once per piece, so larger pieces than usual pay off.
-PIECE_BYTES = 8 << 20
 
-_REMEMBERED_BYTES = 24 << 20
-_TEXTS_PER_CALL = 4096
-# Steps of a tokenizer file that treat every stretch between spaces alike, whatever stands beside it.
-_WORD_BY_WORD_NORMALIZERS = [
+# About 150 MB, since only short words are remembered.
+_REMEMBERED_WORDS = 1 << 20
+_LONGEST_REMEMBERED = 40
+
+# The steps of a tokenizer file that lower-cases, drops white space and never looks across it.
+_WORD_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
 ]
-_WORD_BY_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {"type": "BertPreTokenizer"},
+_WORD_SPLITTERS = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
+# Those steps change Latin-1 letters one by one, and cut a word of them only before its closing punctuation.
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_PLAIN_WORD = re.compile(f"({_LETTER}*)([!-&(-/:;?]*)")
 
 
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, followed by `end_id`.
 
-    Most words of a corpus recur. If the tokenizer drops white space and never looks across it, each
-    word is encoded once and remembered, up to a fixed amount of memory.
+    Any tokenizer will do. One that works word by word is several times faster, as most words recur.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._word_by_word = _works_word_by_word(json.loads(definition))
+        self._ids_of_word = _WordIds(self._tokenizer) if _works_word_by_word(json.loads(definition)) else None
         self._end_id = end_id
         self.greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
-        self._words, self._ids, self._borders = pa.array([], pa.string()), np.empty(0, TOKEN_ID), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders of the texts among them."""
-        ids, borders = self._from_memory(texts) if self._word_by_word else self._afresh(texts)
+        if self._ids_of_word is None:
+            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            ids, borders = flat_values(pa.array([_packed(each.ids) for each in encodings], pa.binary()), TOKEN_ID)
+        else:
+            words = split_at_spaces(texts)
+            numbered = words.values.dictionary_encode()
+            different = pa.array(map(self._ids_of_word.__getitem__, numbered.dictionary.to_numpy(False)), pa.binary())
+            ids, word_borders = flat_values(different.take(numbered.indices), TOKEN_ID)
+            borders = word_borders[words.borders]
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
 
-    def _afresh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, TOKEN_ID)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).to_pylist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(lists), TOKEN_ID))
-            counts += map(len, lists)
-        return np.concatenate(ids), borders_of(counts)
-
-    def _from_memory(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        self._forget_newest()
-        words, known = split_at_spaces(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        new_ids, new_borders = self._afresh(numbered.dictionary[known:])
-        self._words, self._ids, self._borders = (
-            numbered.dictionary,
-            np.concatenate([self._ids, new_ids]),
-            np.concatenate([self._borders, new_borders[1:] + len(self._ids)]),
-        )
-        numbers = numbered.indices.to_numpy()[known:]
-        starts = self._borders[numbers]
-        counts = self._borders[numbers + 1] - starts
-        return self._ids[ranges(starts, counts)], borders_of(counts)[words.borders]
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of any word, encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self._tokenizer = tokenizer
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
+            for letter in re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+        }
+
+    def __missing__(self, word: str) -> bytes:
+        if (plain := _PLAIN_WORD.fullmatch(word)) is None:
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif plain[1] and (letters := plain[1].lower()) != word:
+            return self[letters] + self[plain[2]]
+        else:
+            ids = _packed([token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))])
+        if len(word) <= _LONGEST_REMEMBERED:
+            if len(self) >= _REMEMBERED_WORDS:
+                self._forget_newest()
+            self[word] = ids
+        return ids
 
     def _forget_newest(self) -> None:
-        """Make room. The words that were met first are mostly the frequent ones, so those stay."""
-        while self._words.nbytes > _REMEMBERED_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words, self._borders = self._words[:kept], self._borders[: kept + 1]
-            self._ids = self._ids[: self._borders[-1]]
+        """The words that were met first are mostly the frequent ones, so those stay."""
+        for _ in range(len(self) // 4):
+            self.popitem()
 
 
 def tokenizer_path(name: str) -> str:
@@ -101,19 +107,18 @@ def tokenizer_path(name: str) -> str:
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Shared[Encoder]:
-    """Send a tokenizer to the executors, which need not have its file. Each worker keeps it between tasks."""
+    """Send a tokenizer to the executors, which need not have its file."""
     return Shared(spark, Encoder(Path(tokenizer_file).read_text("utf-8"), end_id))
 
 
-def _works_word_by_word(definition: dict) -> bool:
-    def steps(part: str, listed_as: str) -> list[dict]:
-        return definition[part].get(listed_as, [definition[part]]) if definition.get(part) else []
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
 
-    splitters = steps("pre_tokenizer", "pretokenizers")
+def _works_word_by_word(definition: dict) -> bool:
+    added = [token["content"] for token in definition.get("added_tokens", [])]
     return (
-        all(step in _WORD_BY_WORD_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and bool(splitters)
-        and splitters[0] in _WORD_BY_WORD_SPLITTERS
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition.get("added_tokens", []))
+        definition.get("normalizer") == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+        and definition.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and all(token.split() == [token] and not _PLAIN_WORD.fullmatch(token) for token in added)
     )
