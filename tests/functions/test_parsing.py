@@ -10,7 +10,7 @@ from pyspark.sql.types import DataType
 
 from tests.support.comparing import evaluate, sorted_rows
 from wharfline.functions.delimited import raw_fields, split_fields, unquoted
-from wharfline.functions.json_lines import json_records
+from wharfline.functions.json_lines import with_shape
 from wharfline.functions.values import fits, narrowest_type, value_kind
 from wharfline.model import DELIMITERS
 from wharfline.plans.feeds import resolve_delimiter
@@ -42,11 +42,11 @@ def test_delimiters_resolve_by_name_or_as_themselves(spark):
 
 
 def test_a_json_line_is_an_object_a_list_of_objects_or_corrupt(spark):
-    sound = {' {"a": 1} ': 1, "[{}, {}]": 2, '{"a": 1, "a": 2}': 1}
+    sound = {' {"a": 1} ': 1, "[{}, {}]": 2, "[]": 0, '{"a": 1, "a": 2}': 1}
     corrupt = ["7", "null", '"end"', "[1]", "[{}, null]", "[[{}]]", "{} {}", "{}, {}", '{}, "end"', "{}]", '{"a": ']
-    lines = spark.createDataFrame([(line,) for line in [*sound, *corrupt, "[]"]], "line string")
+    lines = spark.createDataFrame([(line,) for line in [*sound, *corrupt]], "line string")
 
-    counts = sorted_rows(json_records(lines).groupBy("line", "is_corrupt").count())
+    counts = sorted_rows(with_shape(lines).selectExpr("line", "shape IS NULL", "records"))
 
     assert counts == sorted([(line, False, n) for line, n in sound.items()] + [(line, True, 1) for line in corrupt])
 
@@ -76,6 +76,7 @@ def test_a_column_gets_the_narrowest_type_that_all_its_values_fit(spark):
         ("int", ["7", "-007", None], ["2.5", "2.0", "2147483648", ""]),
         ("double", ["7", "-.5"], ["1f", "0x10", "1,5"]),
         ("decimal(4,2)", ["12.5", "1.250"], ["1.255", "123"]),
+        ("decimal(38,10)", ["9" * 28, "0.0000000001000", "1e-10"], ["9" * 29, "1.00000000001", "1e-11"]),
         ("boolean", ["True", "false"], ["yes", "1"]),
         ("date", ["2024-02-29"], ["2025", "2025-02-29", "2025-01-01 00:00:00"]),
         ("timestamp", ["2025-01-01", "2025-01-01 10:00:00"], ["12:30:00", "2025-01-01 25:00:00"]),

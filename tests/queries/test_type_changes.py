@@ -2,19 +2,35 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.support.comparing import open_tables, sorted_rows
 from wharfline.queries import ingestion, sql
 
 
-def test_files_load_unless_a_value_fits_no_safe_wider_type(spark, snapshot_folder):
+@pytest.mark.parametrize(
+    ("query", "more_files", "widened"),
+    [
+        (ingestion.append_with_type_changes, "false", ["quantity: int"]),
+        (ingestion.append_retyped_orders, "true", ["order_id: bigint", "quantity: int"]),
+    ],
+)
+def test_files_load_unless_a_value_fits_no_safe_wider_type(spark, snapshot_folder, query, more_files, widened):
+    tables = open_tables(snapshot_folder)
+    tables.execute(f"""
+        CREATE TABLE all_files AS FROM landing_files
+        UNION ALL BY NAME FROM retyped_files ANTI JOIN landing_files USING (file_path) WHERE {more_files};
+        CREATE OR REPLACE VIEW landing_files AS FROM all_files""")
     expected = sql.with_terms(r"""
         SELECT file_path, if(readable AND records > 0 AND body NOT IN (
-            SELECT body FROM misfits WHERE NOT (column_type = 'int' AND text SIMILAR TO '-?\d+(\.\d+)?')
+            SELECT body FROM misfits
+            WHERE NOT (column_type IN ('int', 'bigint') AND text SIMILAR TO '[+-]?0*\d{0,28}(\.\d{0,10}0*)?')
         ), 'SUCCESS', 'FAILED')
         FROM deliveries WHERE pending AND target = 'lake.retail.bronze_orders' AND mode = 'APPEND' ORDER BY ALL""")
 
-    outcomes = ingestion.append_with_type_changes(spark, str(snapshot_folder))
+    outcomes = query(spark, str(snapshot_folder))
 
     statuses = sorted_rows(outcomes.select("source_path", "status"))
-    assert statuses == open_tables(snapshot_folder).sql(expected).fetchall()
-    assert sorted_rows(outcomes.select("widened_columns").distinct()) == [("quantity: int -> double",)]
+    assert statuses == tables.sql(expected).fetchall()
+    changes = ", ".join(f"{column} -> decimal(38,10)" for column in widened)
+    assert sorted_rows(outcomes.select("widened_columns").distinct()) == [(changes,)]

@@ -36,12 +36,14 @@ def chunks(request, spark, dock):
         delimiter="','",
         header_flag="true",
         infer_schema_flag="true",
+        settings_fault="string(NULL)",
+        size_bytes="bigint(octet_length(content))",
     )
     if request.param == "column":
         return cut_into_chunks(files)
     for path, content in (_TEXTS | {"/parquet.csv": pa.table({"n": [1, 2]})}).items():
         dock.deliver(path, content)
-    return read_chunks(files.drop("content", "parquet_records"), str(dock.root))
+    return read_chunks(files.drop("content", "parquet_records"), dock.site.locate)
 
 
 def test_records_are_counted_over_all_chunks(chunks):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.support.comparing import sorted_rows
+from tests.support.sessions import settings
+from wharfline import Site
 from wharfline.model import TEXT, columns
 from wharfline.runtime import small_frame
 from wharfline.sources import storage
@@ -30,6 +32,14 @@ def test_paths_that_lead_astray_are_refused(root, path):
         storage.locate(root, path)
 
 
+def test_paths_without_a_scheme_lie_in_the_default_file_system(spark):
+    with settings(spark, {"fs.defaultFS": "hdfs://name:8020"}):
+        site = Site(spark, "/lake")
+        assert site.table("shop.items").folder == "hdfs://name:8020/lake/shop.db/items"
+        assert site.locate("/in/a") == site.locate("hdfs:///in/a") == "hdfs://name:8020/in/a"
+        assert (site.locate("file:/in/a"), site.locate("s3a://bucket/a")) == ("file:/in/a", "s3a://bucket/a")
+
+
 def test_a_listing_shows_empty_and_hidden_files_but_no_subfolders(spark, dock):
     for path in ("/a/empty", "/a/_hidden", "/a/below/deep", "/file"):
         dock.deliver(path, "" if "empty" in path else "xy")
@@ -40,6 +50,16 @@ def test_a_listing_shows_empty_and_hidden_files_but_no_subfolders(spark, dock):
 
     assert sorted_rows(listing.folders) == [("/a",), ("/bare",)]
     assert sorted_rows(listing.files.drop("modified_at")) == [("/a/_hidden", 2), ("/a/empty", 0)]
+    causes = sorted_rows(listing.failures.where("listing_error != ''").drop("listing_error"))
+    assert causes == [("/../outside", "OTHER"), ("/file", "NOT_FOUND"), ("/missing", "NOT_FOUND")]
+
+
+def test_a_listing_tells_denied_access_from_a_missing_folder(spark):
+    def refuse(path: str) -> str:
+        raise PermissionError("The credentials have expired.")
+
+    listing = storage.list_folders(spark.sql("SELECT '/a' AS folder"), refuse)
+    assert sorted_rows(listing.select("cause", "listing_error")) == [("ACCESS_DENIED", "The credentials have expired.")]
 
 
 def test_moves_replace_nothing_and_can_be_repeated(spark, dock):
@@ -49,7 +69,7 @@ def test_moves_replace_nothing_and_can_be_repeated(spark, dock):
     moves = [("/a/x", "/to/x"), ("/b/x", "/to/x"), ("/a/y", "/new/y"), ("/a/z", None), ("/a/gone", "/to/gone")]
     files = small_frame(spark, moves, columns(file_path=TEXT, destination=TEXT))
 
-    first, again = (sorted_rows(storage.move_files(files, str(dock.root))) for _ in range(2))
+    first, again = (sorted_rows(storage.move_files(files, dock.site.locate)) for _ in range(2))
 
     assert first == again
     assert [path for path, *_, error in first if error] == ["/a/gone"]

@@ -104,6 +104,7 @@ _WAITING = [
     ("/in/orders/too large.csv", "order_id,quantity\n7,2147483648\n"),
     ("/in/orders/fraction.csv", "order_id,quantity\n7,2.5\n"),
     ("/in/orders/limits.csv", "order_id,quantity,amount\n-9223372036854775808,-2147483648,7\n+8,007,-.5\n"),
+    ("/in/orders/digit coupons.csv", "order_id,coupon_code\n8,007\n8,0100\n"),
     ("/in/orders/null.csv", None),
     ("/in/orders/blank.csv", " \n\t\r\n"),
     ("/in/orders/really parquet.csv", [{"shipment_no": "S1"}]),
@@ -121,6 +122,11 @@ _WAITING = [
         '[]\n[{"event_id":1,"samples":[]},{"samples":[null,{"value":2}]}]\n{}\n 7\n{"kind":"a"} x\n[1]',
     ),
     ("/in/events/e2.json", '\ufeff{"device":{"serial":null},"kind":"Ü\\n","a b, c":{"d":[[1.5]]}}\r{"device":null}'),
+    (
+        "/in/events/mistyped.json",
+        '{"event_id":"8","kind":7,"device":{"serial":12,"battery":"85","firmware":"f"},"samples":"none"}\n'
+        '{"event_id":9,"kind":{"a":1},"device":[1],"samples":[{"name":1,"unit":"u","value":"2"},3,{"value":4}]}',
+    ),
     ("/in/events/only corrupt.json", '{\n  "event_id": 1\n}\n'),
     ("/in/events/no record.json", "[]\n"),
     ("/in/meters/narrow.txt", "\n007\t\n008\t1.50\tcut\n007\t\n"),
@@ -129,8 +135,13 @@ _WAITING = [
     ("/in/ships/no rows.parquet", []),
     ("/in/ships/text.parquet", "PAR1 is only how this text starts"),
     ("/in/stock/s1.csv", "SKU|pallet_code|damaged|counted_on\n000042|123456789012345678901||\n43|7|False|\n"),
+    ("/in/stock/s2.csv", "sku|pallet_code|remark\n44|123456789012345678901|1.50\n45|1.5|007\n"),
     ("/in/products/p1.json", '{"product_id":1,"price":2}\n{"product_id":1,"price":1.5}\n{"title":"no id"}\n'),
-    ("/in/products/p2.json", '{"product_id":1,"price":1.5,"tags":[]}\nbroken\n{"product_id":2,"in_stock":true}\n'),
+    (
+        "/in/products/p2.json",
+        '{"product_id":1,"price":1.5,"tags":[]}\nbroken\n{"product_id":2,"in_stock":true}\n'
+        '{"product_id":3,"title":5,"price":"9.5","in_stock":"true","tags":["a",1],"box":{"height_mm":"1","width_mm":2}}',
+    ),
     ("/in/products/p3.json", ""),
     ("/in/mixed/a1.csv", "x\n1\n"),
     ("/in/mixed/b1.csv", "y\n1\n2\n"),

@@ -1,6 +1,7 @@
 """Wharfline loads file feeds into Parquet tables on Apache Spark, driven by a control table."""
 
 from wharfline.model import Run
+from wharfline.plans.admission import TypeRules
 from wharfline.plans.ingestion import dry_run, ingest, run_audit
 from wharfline.plans.registration import create_control_tables, read_config_files, register_feeds
 from wharfline.site import Site
@@ -8,6 +9,7 @@ from wharfline.site import Site
 __all__ = [
     "Run",
     "Site",
+    "TypeRules",
     "create_control_tables",
     "dry_run",
     "ingest",

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.model import Run, utc_now
 from wharfline.plans import ingestion, maintenance, recovery, registration
+from wharfline.plans.admission import TypeRules
 from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
 from wharfline.reports import archive, audit, contents, feeds, landing, targets
 from wharfline.runtime import START_UP_SETTINGS
@@ -20,6 +21,7 @@ from wharfline.streaming.ingestion import ingest_arrivals, stream_audit, watch_f
 REPORTS: dict[str, Callable[[Site], DataFrame]] = {
     "feeds": lambda site: feeds.list_feeds(site.config.read()),
     "settings": lambda site: feeds.check_feed_settings(site.config.read(), _landing(site)),
+    "unlistable": lambda site: feeds.unlistable_folders(site.config.read(), _landing(site)),
     "conflicts": lambda site: feeds.feed_conflicts(site.config.read(), _landing(site)),
     "tables": lambda site: feeds.namespace_tables(site.config.read(), site.catalog()),
     "targets": feeds.target_status,
@@ -75,13 +77,13 @@ def _ingest(site: Site, options: argparse.Namespace) -> DataFrame:
     if options.config:
         _register(site, options)
     run = Run(options.run_id) if options.run_id else Run()
-    ingestion.ingest(site, run, options.only, options.widen, options.resume)
+    ingestion.ingest(site, run, options.only, _type_rules(options), options.resume)
     return audit.run_report(site.audit.read(), run.id)
 
 
 def _dry_run(site: Site, options: argparse.Namespace) -> DataFrame:
     """Show what ingest would do with each pending file, changing nothing."""
-    return ingestion.dry_run(site, options.only, options.widen)
+    return ingestion.dry_run(site, options.only, _type_rules(options))
 
 
 def _watch(site: Site, options: argparse.Namespace) -> DataFrame:
@@ -158,12 +160,16 @@ def _register(site: Site, options: argparse.Namespace) -> bool:
     return False
 
 
+def _type_rules(options: argparse.Namespace) -> TypeRules:
+    return TypeRules(options.widen, options.same_kind, options.text)
+
+
 def _landing(site: Site) -> Listing:
     return site.list_folders(resolve_feeds(site.config.read()))
 
 
 def _chunks(site: Site) -> DataFrame:
-    return read_chunks(ingestion.take_stock(site).claimed.where("settings_problem IS NULL"), site.root)
+    return read_chunks(ingestion.take_stock(site).claimed.where("settings_problem IS NULL"), site.locate)
 
 
 def _moved(site: Site) -> DataFrame:
@@ -185,6 +191,8 @@ def _parser() -> argparse.ArgumentParser:
         "--reset": {"action": "store_true", "help": "start the config and audit tables over"},
         "--only": {"default": ALL_FEEDS, "help": "a SQL condition that picks feeds, such as 'config_id = 7'"},
         "--widen": {"action": "store_true", "help": "widen declared columns where no stored value changes"},
+        "--same-kind": {"action": "store_true", "help": "fail Parquet files with another kind of type than declared"},
+        "--text": {"action": "append", "default": [], "help": "a CSV column that stays as it is written"},
         "--resume": {"action": "store_true", "help": "first look in the targets for rows without an audit row"},
         "--run-id": {"help": "the id of the run"},
         "table": {"help": "the table, as catalog.schema.table"},
@@ -197,8 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", required=True, metavar="JOB")
     for name, job, *argument_names in (
         ("setup", _set_up, "--config", "--reset"),
-        ("ingest", _ingest, "--config", "--only", "--widen", "--resume", "--run-id"),
-        ("dry-run", _dry_run, "--only", "--widen"),
+        ("ingest", _ingest, "--config", "--only", "--widen", "--same-kind", "--text", "--resume", "--run-id"),
+        ("dry-run", _dry_run, "--only", "--widen", "--same-kind", "--text"),
         ("watch", _watch, "folder", "checkpoint", "--every"),
         ("reload", _reload),
         ("replay", _replay),

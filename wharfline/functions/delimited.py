@@ -1,4 +1,4 @@
-"""Splitting delimited lines whose delimiter and width differ from row to row.
+"""Splitting delimited lines whose delimiter and width differ from row to row, as headers and reports need.
 
 `from_csv` needs both as constants and cannot tell a missing field from an empty one. The quoting
 rules here are the defaults of Spark's CSV reader.
@@ -10,8 +10,8 @@ from __future__ import annotations
 _INSIDE_QUOTES = r'(?:[^"\\]++|\\.?)*+'
 _QUOTED_FIELD = rf'(?s)^"({_INSIDE_QUOTES})(?:"\s*)?\z'
 _ESCAPED_CHARACTER = r'\\(["\\])'
-# In patterns for fields and lines, % stands for whichever delimiter applies.
-ANY_FIELD = rf'(?:"{_INSIDE_QUOTES})?+[^%]*+'
+# Here % stands for whichever delimiter applies.
+_ANY_FIELD = rf'(?:"{_INSIDE_QUOTES})?+[^%]*+'
 
 
 def raw_fields(line: str, delimiter: str) -> str:
@@ -30,11 +30,6 @@ def split_fields(line: str, delimiter: str) -> str:
     return _by_quoting(line, delimiter, f"transform({_quoted_fields(line, delimiter)}, field -> {unquoted('field')})")
 
 
-def line_pattern(field_patterns: str, delimiter: str) -> str:
-    """A regular expression for the lines whose fields are empty or match an array of patterns, one each."""
-    return rf"replace(concat('(?s)^(?:', array_join({field_patterns}, ')?+[%](?:'), r')?+\z'), '%', {delimiter})"
-
-
 def fit_to_width(fields: str, width: str) -> str:
     """Exactly `width` fields: surplus ones are dropped and missing ones are empty."""
     return f"slice(concat({fields}, array_repeat('', {width})), 1, {width})"
@@ -46,7 +41,7 @@ def column_names(first_line: str, delimiter: str, has_header: str) -> str:
 
 
 def _quoted_fields(line: str, delimiter: str) -> str:
-    return f"regexp_extract_all(concat({delimiter}, {line}), replace(r'(?s)[%]({ANY_FIELD})', '%', {delimiter}), 1)"
+    return f"regexp_extract_all(concat({delimiter}, {line}), replace(r'(?s)[%]({_ANY_FIELD})', '%', {delimiter}), 1)"
 
 
 def _by_quoting(line: str, delimiter: str, if_quoted: str) -> str:

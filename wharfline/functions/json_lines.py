@@ -27,15 +27,11 @@ def with_objects(lines: DataFrame, is_json: str = "true") -> DataFrame:
     return parsed.selectExpr("* EXCEPT (framed)", f"{_OBJECTS} AS objects")
 
 
-def json_records(lines: DataFrame) -> DataFrame:
-    """One row per record of each `line`, adding the variant `record` and `is_corrupt`.
-
-    A corrupt line is one record, whose only field keeps the line.
-    """
-    records = f"coalesce(objects, array(to_variant_object(struct(line AS {CORRUPT_RECORD}))))"
-    return with_objects(lines).selectExpr(
-        "* EXCEPT (objects)", "objects IS NULL AS is_corrupt", f"explode({records}) AS record"
-    )
+def with_shape(lines: DataFrame) -> DataFrame:
+    """Add the number of `records` of each `line`, and its `shape` as Spark prints it. A corrupt line has none."""
+    parsed = lines.selectExpr("*", f"{_FRAMED} AS framed").selectExpr("*", f"array_size({_OBJECTS}) AS objects")
+    shape = "if(objects IS NULL, NULL, schema_of_variant(variant_get(framed, '$[0]'))) AS shape"
+    return parsed.selectExpr("* EXCEPT (framed, objects)", "coalesce(objects, 1) AS records", shape)
 
 
 def sound_records(lines: DataFrame) -> DataFrame:
@@ -45,54 +41,16 @@ def sound_records(lines: DataFrame) -> DataFrame:
     return records.where("record IS NOT NULL")
 
 
+def written_as(data_type: DataType) -> str:
+    """A pattern for the shapes of the JSON scalars that count as values of a type."""
+    if isinstance(data_type, NumericType):
+        return "^BIGINT" if isinstance(data_type, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
+    return "^BOOLEAN" if isinstance(data_type, BooleanType) else "^(STRING|DATE|TIMESTAMP)"
+
+
 def typed_field(record: str, name: str, data_type: DataType) -> str:
     """A top-level scalar of a record; null if it is absent or written as another JSON type."""
-    if isinstance(data_type, IntegralType):
-        written_as = "BIGINT"
-    elif isinstance(data_type, NumericType):
-        written_as = "BIGINT|DECIMAL|DOUBLE"
-    else:
-        written_as = "BOOLEAN" if isinstance(data_type, BooleanType) else "STRING"
     path = literal(f'$["{name}"]')
     return f"""
-        if(schema_of_variant(try_variant_get({record}, {path})) RLIKE '^({written_as})',
+        if(schema_of_variant(try_variant_get({record}, {path})) RLIKE '{written_as(data_type)}',
            try_variant_get({record}, {path}, '{data_type.simpleString()}'), NULL)"""
-
-
-def nested_deeper_than(line: str, levels: int) -> str:
-    """Whether the brackets of a line go deeper than this. Only a line with that many of them is looked into."""
-    openers = f"octet_length({line}) - octet_length(replace(replace({line}, '[', ''), '{{', ''))"
-    strings_and_brackets = rf"""regexp_extract_all({line}, r'"(?:[^"\\]++|\\.)*+"|[\[\]{{}}]', 0)"""
-    step = f"if(depth > {levels}, depth, depth + int(token IN ('[', '{{')) - int(token IN (']', '}}')))"
-    depth = f"aggregate({strings_and_brackets}, 0, (depth, token) -> {step})"
-    return f"if(octet_length({line}) > {2 * levels} AND {openers} > {levels}, {depth} > {levels}, false)"
-
-
-def columns_of(shape: str, has_long_number: str) -> str:
-    """The `name` and DDL `type` of each field in the schema of an object, such as `OBJECT<a: ARRAY<BIGINT>>`.
-
-    Mixed values become text and fractions doubles, while integers beyond 64 bits stay exact. A field
-    with both 2 and 2.0 has the same schema as those, so `has_long_number` must tell if there are any.
-    """
-    column_types = {
-        "OBJECT": "'STRUCT'",
-        "VARIANT": "'STRING'",
-        r"DECIMAL\((?:19|[23]\d),0\)": f"if({has_long_number}, 'NUMERIC(38,0)', 'DOUBLE')",
-        r"DECIMAL\(\d+,\d+\)": "'DOUBLE'",
-    }
-    renamed = "token"
-    for variant_type, column_type in column_types.items():
-        renamed = rf"regexp_replace({renamed}, r'{variant_type}\z', {column_type})"
-    # A token is a quoted name, a bracket, a comma, or text that ends in a type. Fields end outside all brackets.
-    tokens = rf"regexp_extract_all(substr({shape}, {len('OBJECT<') + 1}), r'`[^`]*`|, |[<>]|(?:[^`<>,]|,\d)++', 0)"
-    fields = f"""
-        aggregate(transform({tokens}, token -> {renamed}),
-                  struct(0 AS depth, '' AS field, CAST(array() AS array<string>) AS fields),
-                  (seen, token) -> if(seen.depth = 0 AND token IN (', ', '>'),
-                      struct(0 AS depth, '' AS field, array_append(seen.fields, seen.field) AS fields),
-                      struct(seen.depth + int(token = '<') - int(token = '>') AS depth,
-                             seen.field || token AS field, seen.fields AS fields)),
-                  seen -> array_remove(seen.fields, ''))"""
-    name_and_type = r"r'(?s)^(?:`((?:[^`]|``)*+)`|([^:]*)): (.*)'"
-    name = f"replace(regexp_replace(field, {name_and_type}, '$1$2'), '``', '`')"
-    return f"transform({fields}, field -> struct({name} AS name, regexp_extract(field, {name_and_type}, 3) AS type))"

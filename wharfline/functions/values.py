@@ -19,14 +19,17 @@ _BOOLEAN = r"^(?i:true|false)\z"
 _DATE = r"^\d{4}-\d\d-\d\d\z"
 _TIMESTAMP = r"^\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)?)?\z"
 
+# A double holds every integer up to this one.
+EXACT_IN_A_DOUBLE = 2**53
+
 # One bit per kind of value. A column's kinds are OR-ed together, so partial results merge freely.
-_INT, _BIGINT, _DECIMAL, _DOUBLE, _FLAG, _DAY, _INSTANT, _TEXT = (1 << bit for bit in range(8))
+_INT, _BIGINT, _LONG_BIGINT, _DECIMAL, _DOUBLE, _FLAG, _DAY, _INSTANT, _TEXT = (1 << bit for bit in range(9))
 _KINDS_HELD_BY = {
     "void": 0,
     "int": _INT,
-    "bigint": _INT | _BIGINT,
-    "decimal": _INT | _BIGINT | _DECIMAL,
-    "double": _INT | _BIGINT | _DECIMAL | _DOUBLE,
+    "bigint": _INT | _BIGINT | _LONG_BIGINT,
+    "decimal": _INT | _BIGINT | _LONG_BIGINT | _DECIMAL,
+    "double": _INT | _BIGINT | _LONG_BIGINT | _DECIMAL | _DOUBLE,
     "boolean": _FLAG,
     "date": _DAY,
     "timestamp": _DAY | _INSTANT,
@@ -45,19 +48,6 @@ INFERRED_TYPES = {
     "string": T.StringType(),
 }
 
-# Patterns for the everyday spellings of each type but text. Whatever matches one is sure to fit its type.
-_SURE_DAY = r"\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
-SURE_SPELLINGS = {
-    "void": "",
-    "int": r"-?\d{1,9}+",
-    "bigint": r"-?\d{1,18}+",
-    "decimal": r"-?\d{1,38}+",
-    "double": r"-?\d++\.?+\d*+",
-    "boolean": "(?i:true|false)",
-    "date": _SURE_DAY,
-    "timestamp": _SURE_DAY + r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9}+)?+Z?+",
-}
-
 
 def value_kind(text: str) -> str:
     """The bit of the narrowest type that the text fits; 0 if it is null or empty."""
@@ -65,7 +55,9 @@ def value_kind(text: str) -> str:
         CASE WHEN octet_length({text}) < 10 THEN {_INT}
              WHEN octet_length({text}) > 18 AND CAST({text} AS decimal(38,0)) NOT {_within(64)} THEN {_DECIMAL}
              WHEN CAST({text} AS bigint) {_within(32)} THEN {_INT}
-             ELSE {_BIGINT} END"""
+             WHEN CAST({text} AS bigint) BETWEEN -{EXACT_IN_A_DOUBLE} AND {EXACT_IN_A_DOUBLE} THEN {_BIGINT}
+             ELSE {_LONG_BIGINT} END"""
+    beyond_decimals = f"if(octet_length({text}) > 38 AND NOT contains({text}, '.'), {_DECIMAL}, 0)"
     time_kind = f"if(octet_length({text}) = 10, {_DAY}, {_INSTANT})"
     # Cheap looks at the text come first, so that most values meet one pattern or none.
     return f"""
@@ -74,7 +66,7 @@ def value_kind(text: str) -> str:
              WHEN substr({text}, 5, 1) = '-' AND {text} RLIKE r'{_TIMESTAMP}'
              THEN if(try_cast({text} AS timestamp_ntz) IS NULL, {_TEXT}, {time_kind})
              WHEN NOT contains({text}, '.') AND {text} RLIKE r'{_INTEGER}' THEN {integer_kind}
-             WHEN {text} RLIKE r'{_NUMBER}' THEN {_DOUBLE}
+             WHEN {text} RLIKE r'{_NUMBER}' THEN {_DOUBLE} | {beyond_decimals}
              WHEN {text} RLIKE r'{_BOOLEAN}' THEN {_FLAG}
              ELSE {_TEXT} END"""
 
@@ -85,6 +77,11 @@ def narrowest_type(kinds: str) -> str:
     return f"CASE {choices} ELSE 'string' END"
 
 
+def has_long_integers(kinds: str) -> str:
+    """Whether these kinds of value include integers that a double would round."""
+    return f"({kinds} & {_LONG_BIGINT | _DECIMAL}) != 0"
+
+
 def fits(text: Column, data_type: T.DataType) -> Column:
     """Whether the type holds the value without loss. For a nested type, every leaf of the value is text."""
     if isinstance(data_type, T.StructType):
@@ -108,9 +105,10 @@ def _spells(text: Column, data_type: T.DataType) -> Column:
             return text.rlike(_BOOLEAN)
         case T.DoubleType() | T.FloatType():
             return text.rlike(_NUMBER)
-        case T.DecimalType(precision=precision, scale=scale):
-            unrounded = text.try_cast(T.DecimalType(38, 38 - precision + scale))
-            return text.rlike(_NUMBER) & F.coalesce(text.try_cast(data_type) == unrounded, F.lit(False))
+        case T.DecimalType(scale=scale):
+            # Surplus places show in the text or, where it has an exponent, in the value.
+            unchanged = text.try_cast(data_type).cast("double").eqNullSafe(text.try_cast("double"))
+            return text.rlike(_NUMBER) & ~text.rlike(rf"\.\d{{{scale}}}0*[1-9]\d*\z") & unchanged
         case T.IntegralType():
             pattern = _INTEGER
         case T.DateType():

@@ -1,37 +1,45 @@
 """Schema evolution: how a table's columns take in the columns of new files.
 
 Names match in any case, at every depth. A new column gets a type that holds what all the new files
-bring. An existing column never turns into text because of a bad file:
+bring. What happens to an existing one depends on where its type came from:
 
-* a column whose type was inferred from earlier files widens with the data, so a table ends up the
-  same whether its files came in one run or in several;
+* an inferred column widens with the data, so a file loads whether it comes before, with or after the
+  others. Where no one type holds all values, it becomes text or, for JSON, a variant;
 * a declared column keeps its type, unless the caller allows widening and the stored Parquet files
-  can be read under the wider type as they are.
+  can be read under the wider type as they are. Exact numbers then stay exact.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wharfline.functions.json_lines import written_as
 from wharfline.functions.sql import quoted
 from wharfline.functions.values import fits
 
 INFERRED = "wharfline.inferred"
+VARIANT = T.VariantType()
 
 _VOID, _TEXT = T.NullType(), T.StringType()
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 _INSTANTS = (T.TimestampType, T.TimestampNTZType)
 # The decimal precision that Spark asks for to hold each integer type.
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 20}
+# The widest that a declared column of exact numbers gets for the sake of fractions or very long integers.
+_WIDEST_EXACT = T.DecimalType(38, 10)
+_KINDS = (T.IntegralType, T.DecimalType, (T.FloatType, T.DoubleType), _INSTANTS)
 
-Widening = Callable[[T.DataType, T.DataType], bool]
+# One step down into a type: the name of a field, or None for the elements of an array.
+Step = str | None
+# Gives a column's new type from its present one and one that arrives.
+Widening = Callable[[T.DataType, T.DataType], T.DataType]
 
 
 class TypeClash(ValueError):
@@ -52,15 +60,17 @@ class Binding(NamedTuple):
         return list(dict.fromkeys(source.name for source in self.sources))
 
 
-def evolve(stored: T.StructType, incoming: Sequence[T.StructType], widen_declared: bool = False) -> T.StructType:
-    """The table's schema once it has taken in the incoming schemas, in their order."""
+def evolve(
+    stored: T.StructType, incoming: Sequence[T.StructType], widen_declared: bool = False, mixed: T.DataType = _TEXT
+) -> T.StructType:
+    """The table's schema once it has taken in the incoming schemas. `mixed` is for values that share no type."""
     fields = []
     for field, arrivals in _align(stored, incoming):
-        if field.metadata.get(INFERRED) or field.dataType == _VOID:
-            widening, metadata = _unless_text, {**field.metadata, INFERRED: True}
+        if is_declared(field):
+            widening, metadata = (_widened_in_place if widen_declared else _unchanged), field.metadata
         else:
-            widening, metadata = (readable_as if widen_declared else _never), field.metadata
-        if (data_type := _merged(field.dataType, arrivals, widening)) is not None:
+            widening, metadata = partial(_common_type, mixed=mixed), {**field.metadata, INFERRED: True}
+        if (data_type := _merged(field.dataType, arrivals, widening, mixed)) is not None:
             fields.append(T.StructField(field.name, data_type, metadata=metadata))
         elif field.name in stored.names:
             fields.append(field)
@@ -97,7 +107,7 @@ def doubtful_part(stored: T.DataType, incoming: T.DataType, exact: bool, path: s
 
 def holds(wide: T.DataType, narrow: T.DataType) -> bool:
     """Whether a column of the first type takes any value of the second."""
-    if wide == _TEXT or narrow == _VOID or wide.simpleString() == narrow.simpleString():
+    if wide in (_TEXT, VARIANT) or narrow == _VOID or wide.simpleString() == narrow.simpleString():
         return True
     if isinstance(wide, T.DoubleType):
         return isinstance(narrow, T.NumericType)
@@ -135,6 +145,56 @@ def map_leaves(data_type: T.DataType, replace: Callable[[T.DataType], T.DataType
     return replace(data_type)
 
 
+def leaves(data_type: T.DataType, path: tuple[Step, ...] = ()) -> Iterator[tuple[tuple[Step, ...], T.DataType]]:
+    """The path to each leaf of a type, and that leaf."""
+    if isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from leaves(field.dataType, (*path, field.name))
+    elif isinstance(data_type, T.ArrayType):
+        yield from leaves(data_type.elementType, (*path, None))
+    else:
+        yield path, data_type
+
+
+def nested(path: Sequence[Step], leaf: T.DataType) -> T.DataType:
+    """The type that has nothing but this leaf at this path."""
+    for step in reversed(path):
+        leaf = T.ArrayType(leaf) if step is None else T.StructType([T.StructField(step, leaf)])
+    return leaf
+
+
+def type_at(data_type: T.DataType | None, path: Sequence[Step]) -> T.DataType | None:
+    """The part of a type that a path leads to, if it has one."""
+    for step in path:
+        if step is None:
+            data_type = data_type.elementType if isinstance(data_type, T.ArrayType) else None
+        else:
+            fields = data_type if isinstance(data_type, T.StructType) else ()
+            data_type = next((field.dataType for field in fields if field.name.lower() == step.lower()), None)
+    return data_type
+
+
+def overlaid(data_type: T.DataType, parts: Sequence[T.DataType]) -> T.DataType:
+    """The type, with what the parts have in place of its own wherever they have anything."""
+    if not parts:
+        return data_type
+    if all(isinstance(each, T.StructType) for each in (data_type, *parts)):
+        return T.StructType([T.StructField(f.name, overlaid(f.dataType, own)) for f, own in _align(data_type, parts)])
+    if all(isinstance(each, T.ArrayType) for each in (data_type, *parts)):
+        return T.ArrayType(overlaid(data_type.elementType, [part.elementType for part in parts]))
+    return _merged(_VOID, parts, _unchanged, _TEXT)
+
+
+def same_kind(one: T.DataType, other: T.DataType) -> bool:
+    """Whether two types differ at most in their width, precision or time zone."""
+    return one == other or any(isinstance(one, kind) and isinstance(other, kind) for kind in _KINDS)
+
+
+def is_declared(column: T.StructField) -> bool:
+    """Whether a column's type was given, and not inferred from files."""
+    return not column.metadata.get(INFERRED) and column.dataType != _VOID
+
+
 def nullable(data_type: T.DataType) -> T.DataType:
     """The type with nulls allowed at every depth."""
     return map_leaves(data_type, lambda leaf: leaf)
@@ -159,24 +219,33 @@ def spelled_like(data_type: T.DataType, model: T.DataType) -> T.DataType:
     return data_type
 
 
-def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
-    """The value in another type, matching fields by name. What is absent or does not fit is null."""
+def convert(value: Column, source: T.DataType, target: T.DataType, strict: bool = False) -> Column:
+    """The value in another type, matching fields by name. What is absent or does not fit is null.
+
+    If `strict`, as for the values of a variant, text fits nothing else and nothing else fits text.
+    """
     if source.simpleString() == target.simpleString():
         return value
     if isinstance(source, T.StructType) and isinstance(target, T.StructType):
         fields = [
-            convert(value[match.name], match.dataType, field.dataType) if match else F.lit(None).cast(field.dataType)
+            convert(value[match.name], match.dataType, field.dataType, strict) if match else _null(field.dataType)
             for field, match in _matches(target, source)
         ]
         return F.when(value.isNotNull(), F.struct(*fields).cast(nullable(target)))
     if isinstance(source, T.ArrayType) and isinstance(target, T.ArrayType):
-        return F.transform(value, lambda element: convert(element, source.elementType, target.elementType))
+        return F.transform(value, lambda element: convert(element, source.elementType, target.elementType, strict))
+    if source == VARIANT:
+        return _from_variant(value, target)
+    if target == VARIANT:
+        return F.parse_json(F.to_json(value)) if isinstance(source, _NESTED) else value.cast(target)
+    if strict and _TEXT in (source, target):
+        return _null(target)
     if isinstance(source, _NESTED) and target == _TEXT:
         return F.to_json(value)
     if isinstance(target, _NESTED) and source == _TEXT:
         return F.from_json(value, target)
     if isinstance(source, _NESTED) or isinstance(target, _NESTED) or target == _VOID:
-        return F.lit(None).cast(target)
+        return _null(target)
     if holds(target, source):
         return value.cast(target)
     if holds(source, target) and source != _TEXT:
@@ -186,10 +255,10 @@ def convert(value: Column, source: T.DataType, target: T.DataType) -> Column:
     return F.when(fits(text, target), text.try_cast(target))
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: T.StructType, strict: bool = False) -> DataFrame:
     """The rows with exactly the columns and types of the schema, by the rules of `convert`."""
     values = [
-        convert(rows[quoted(match.name)], match.dataType, field.dataType) if match else F.lit(None).cast(field.dataType)
+        convert(rows[quoted(match.name)], match.dataType, field.dataType, strict) if match else _null(field.dataType)
         for field, match in _matches(schema, rows.schema)
     ]
     return rows.select(*values).toDF(*schema.names).to(nullable(schema))
@@ -216,21 +285,38 @@ def bind(schema: T.StructType, arriving: Sequence[T.StructField]) -> list[Bindin
     """The columns of the schema for which values arrive, each with the distinct arriving columns of its name."""
     sources = defaultdict(list)
     for source in dict.fromkeys(arriving):
-        if source.dataType != _VOID:
-            sources[source.name.lower()].append(source)
+        sources[source.name.lower()].append(source)
     return [
         Binding(field.name, value_alias(position), field.dataType, sources[field.name.lower()])
         for position, field in enumerate(schema)
-        if field.name.lower() in sources
+        if any(source.dataType != _VOID for source in sources[field.name.lower()])
     ]
 
 
-def _never(stored: T.DataType, wider: T.DataType) -> bool:
-    return False
+def _null(data_type: T.DataType) -> Column:
+    return F.lit(None).cast(data_type)
 
 
-def _unless_text(stored: T.DataType, wider: T.DataType) -> bool:
-    return wider != _TEXT
+def _from_variant(value: Column, target: T.DataType) -> Column:
+    if isinstance(target, T.StructType):
+        fields = [convert(F.try_variant_get(value, f'$["{f.name}"]', "variant"), VARIANT, f.dataType) for f in target]
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.struct(*fields).cast(nullable(target)))
+    if isinstance(target, T.ArrayType):
+        return convert(F.try_variant_get(value, "$", "array<variant>"), T.ArrayType(VARIANT), target)
+    is_of_type = F.schema_of_variant(value).rlike(written_as(target))
+    return F.when(is_of_type, F.try_variant_get(value, "$", target.simpleString()))
+
+
+def _unchanged(stored: T.DataType, arrival: T.DataType) -> T.DataType:
+    return stored
+
+
+def _widened_in_place(stored: T.DataType, arrival: T.DataType) -> T.DataType:
+    """Every step leaves the next one open, so what a column can take does not depend on what it took before."""
+    wider = _common_type(stored, arrival, _TEXT)
+    if _digits(stored) and isinstance(arrival, T.NumericType) and wider in (_TEXT, T.DoubleType(), T.DecimalType(38, 0)):
+        wider = _WIDEST_EXACT
+    return wider if readable_as(stored, wider) else stored
 
 
 def _matches(left: T.StructType, right: T.StructType) -> list[tuple[T.StructField, T.StructField | None]]:
@@ -249,29 +335,26 @@ def _align(stored: T.StructType, incoming: Sequence[T.DataType]) -> list[tuple[T
     return list(aligned.values())
 
 
-def _merged(stored: T.DataType, arrivals: Sequence[T.DataType], widening: Widening) -> T.DataType | None:
+def _merged(
+    stored: T.DataType, arrivals: Sequence[T.DataType], widening: Widening, mixed: T.DataType
+) -> T.DataType | None:
     """The stored type after these arrivals; None for an object without fields, which Parquet cannot store."""
     arrivals = [arrival for arrival in arrivals if arrival != _VOID]
     if not arrivals:
         return stored
     if stored == _VOID:
-        if all(isinstance(arrival, T.StructType) for arrival in arrivals):
-            stored = T.StructType()
-        elif all(isinstance(arrival, T.ArrayType) for arrival in arrivals):
-            stored = T.ArrayType(_VOID)
-        else:
-            return reduce(_common_type, arrivals)
+        stored, widening = arrivals[0], partial(_common_type, mixed=mixed)
+    if not isinstance(stored, T.StructType | T.ArrayType):
+        return reduce(widening, arrivals, stored)
+    stored = reduce(widening, [arrival for arrival in arrivals if type(arrival) is not type(stored)], stored)
     if isinstance(stored, T.StructType):
-        merged = {field.name: _merged(field.dataType, types, widening) for field, types in _align(stored, arrivals)}
+        merged = {f.name: _merged(f.dataType, types, widening, mixed) for f, types in _align(stored, arrivals)}
         fields = [T.StructField(name, untyped_as_text(part)) for name, part in merged.items() if part is not None]
         return T.StructType(fields) if fields else None
     if isinstance(stored, T.ArrayType):
         elements = [arrival.elementType for arrival in arrivals if isinstance(arrival, T.ArrayType)]
-        element = _merged(stored.elementType, elements, widening)
+        element = _merged(stored.elementType, elements, widening, mixed)
         return None if element is None else T.ArrayType(untyped_as_text(element))
-    for arrival in arrivals:
-        if widening(stored, wider := _common_type(stored, arrival)):
-            stored = wider
     return stored
 
 
@@ -282,14 +365,18 @@ def _digits(data_type: T.DataType) -> tuple[int, int] | None:
     return (_INTEGER_DIGITS[data_type], 0) if isinstance(data_type, T.IntegralType) else None
 
 
-def _common_type(left: T.DataType, right: T.DataType) -> T.DataType:
+def _common_type(left: T.DataType, right: T.DataType, mixed: T.DataType) -> T.DataType:
     """A type for the values of both. Long decimals never become doubles, which would lose digits."""
+    if VARIANT in (left, right):
+        return VARIANT
+    if _TEXT in (left, right):
+        return _TEXT if left == right else mixed
     sizes = [size for size in (_digits(left), _digits(right)) if size is not None]
     if len(sizes) == 1 and any(isinstance(side, T.DecimalType) and side.precision > 15 for side in (left, right)):
-        return _TEXT
+        return mixed
     candidates = [left, right]
     if len(sizes) < 2:
         candidates.append(T.DoubleType())
     elif (whole := max(sizes[0][0], sizes[1][0])) + (scale := max(sizes[0][1], sizes[1][1])) <= 38:
         candidates.append(T.DecimalType(whole + scale, scale))
-    return next((wide for wide in candidates if holds(wide, left) and holds(wide, right)), _TEXT)
+    return next((wide for wide in candidates if holds(wide, left) and holds(wide, right)), mixed)

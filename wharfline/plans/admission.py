@@ -1,34 +1,30 @@
 """Deciding which described files their targets can take, and which columns the targets then have.
 
-The files stay a DataFrame throughout. Only their distinct columns are collected, which are about as
-many as the targets' schemas have, and what is decided about a column goes back as an expression.
+The files stay a DataFrame throughout. Only their distinct leaves are collected, which are about as
+many as the targets' schemas have, and what is decided about a leaf goes back as an expression.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, NullType, StructField, StructType
 
 from wharfline.functions.sql import aggregate, derive, literal, literals, lookup
 from wharfline.functions.values import fits
-from wharfline.model import APPEND, LINEAGE_SCHEMA, OVERWRITE, TEXT, payload_of
+from wharfline.model import APPEND, CSV, JSON, LINEAGE_SCHEMA, LONG, OVERWRITE, PARQUET, TEXT, payload_of
 from wharfline.operators import schemas
 from wharfline.runtime import materialize_counting, union_all
 from wharfline.site import Site
-from wharfline.sources.deliveries import Supply, parse_type
-from wharfline.sources.pieces import WEIGHT
-from wharfline.sources.tables import TABLE_ERRORS, Table
-
-# No table has this many columns, but a feed that takes data for its header brings new ones with every
-# file. The files of such a target wait, audited as failed, until the feed is repaired.
-MOST_ARRIVALS = 20_000
+from wharfline.sources import deliveries
+from wharfline.sources.deliveries import Supply
+from wharfline.sources.leaves import leaf_column
+from wharfline.sources.tables import PARTITION_COLUMNS, TABLE_ERRORS, Table
 
 # Files apply to their target in this order.
 _TURN = "struct(config_id, source_file, file_no)"
@@ -38,27 +34,47 @@ _IS_EXACT = "file_format = 'CSV' AND infer_schema_flag"
 _COLUMN_ID = f"md5(to_json(struct({', '.join(_GROUP)}, found.name AS name, found.type AS type)))"
 
 
+@dataclass(frozen=True)
+class TypeRules:
+    """What a run may do about types, beyond the rules of `operators.schemas`.
+
+    Attributes:
+        widen_declared: Let declared columns widen, where no stored value changes, instead of failing files.
+        same_kind: Fail a Parquet file that stores a declared column as another kind of type, such as text
+            for a decimal, even if its values would fit.
+        text_columns: CSV columns that stay as they are written, however much they look like numbers.
+    """
+
+    widen_declared: bool = False
+    same_kind: bool = False
+    text_columns: Collection[str] = ()
+
+
 class _Arrival(NamedTuple):
-    """A column as some files of a target bring it or, without a `column`, those files as a whole."""
+    """A leaf as some files of a target bring it or, without a `column`, those files as a whole."""
 
     id: str
     load_type: str
     file_format: str
     is_exact: bool
-    weight: int
+    files: int
     last_turn: tuple
     column: StructField | None
+    is_long: bool
 
 
 @dataclass
 class TargetPlan:
     """How one target takes its good files.
 
-    `schema` is its payload once the APPEND files among them are in, unless an `error` kept that from being found.
+    `stored` is its payload now, and `schema` that once the APPEND files among them are in, unless an `error` kept
+    those from being found.
     """
 
     table: Table
-    arrivals: list[_Arrival] = field(default_factory=list)
+    arrivals: list[_Arrival]
+    rules: TypeRules
+    stored: StructType = field(default_factory=StructType)
     schema: StructType = field(default_factory=StructType)
     error: Exception | None = None
 
@@ -72,7 +88,7 @@ class TargetPlan:
         if (turn := self.last_overwrite) is None:
             return _supplies(self.arrivals), self.schema
         lasting = [arrival for arrival in self.arrivals if arrival.last_turn >= turn]
-        return _supplies(lasting), schemas.evolve(StructType(), _as_schemas(lasting))
+        return _supplies(lasting), _taking_in(StructType(), lasting, self.rules)
 
     def appends(self) -> list[_Arrival]:
         """The arrivals that have to fit the stored table."""
@@ -82,13 +98,16 @@ class TargetPlan:
         """The part of the schema that may not hold all of an arrival's values. Raises TypeClash if it cannot."""
         if arrival.column is None:
             return None
-        schemas.check_names(arrival.column.dataType)
+        if arrival.column.name.lower() in PARTITION_COLUMNS.names:
+            raise schemas.TypeClash(f"Column '{arrival.column.name}' has a name that the target uses for itself.")
         if arrival.load_type == OVERWRITE:
             return None
+        if self.rules.same_kind and arrival.file_format == PARQUET:
+            _check_kind(StructType(list(filter(schemas.is_declared, self.stored))), arrival.column)
         return schemas.doubtful_part(self.schema, StructType([arrival.column]), arrival.is_exact)
 
 
-def admit(site: Site, described: DataFrame, widen_declared: bool) -> tuple[DataFrame, list[TargetPlan]]:
+def admit(site: Site, described: DataFrame, rules: TypeRules) -> tuple[DataFrame, list[TargetPlan]]:
     """Give a `fault` to each file that its target cannot hold, add `is_superseded`, and plan each target's write.
 
     Types are compared first, and values are read again only where the types leave doubt. A rejected
@@ -96,7 +115,7 @@ def admit(site: Site, described: DataFrame, widen_declared: bool) -> tuple[DataF
     """
     files, verified = derive(described, is_exact=_IS_EXACT), set()
     while True:
-        plans = _plan_targets(site, files.where("fault IS NULL"), widen_declared)
+        plans = _plan_targets(site, files.where("fault IS NULL"), rules)
         clashes, doubts = _compare_types(plans)
         doubts = dict(doubts.items() - verified)
         if clashes:
@@ -104,21 +123,21 @@ def admit(site: Site, described: DataFrame, widen_declared: bool) -> tuple[DataF
             continue
         if doubts:
             verified |= doubts.items()
-            files, misfits = _reject_values(site, files, plans, doubts)
+            files, misfits = _reject_values(files, plans, doubts)
             if misfits:
                 continue
         return derive(files, is_superseded=_superseded(plans)), plans
 
 
-def _plan_targets(site: Site, files: DataFrame, widen_declared: bool) -> list[TargetPlan]:
+def _plan_targets(site: Site, files: DataFrame, rules: TypeRules) -> list[TargetPlan]:
     plans = []
     for name, arrivals in _arrivals_by_target(files).items():
-        plan = TargetPlan(site.table(name), arrivals)
+        plan = TargetPlan(site.table(name), arrivals, rules)
         try:
-            if len(arrivals) > MOST_ARRIVALS:
-                plan.arrivals = [arrival for arrival in arrivals if arrival.column is None]
-                raise ValueError(f"The target's files bring over {MOST_ARRIVALS} different columns; check their feeds.")
-            plan.schema = _evolved_schema(plan.table, _as_schemas(plan.appends()), widen_declared)
+            plan.stored = payload_of(plan.table.schema())
+            plan.schema = _taking_in(plan.stored, plan.appends(), rules)
+            if rounded := _stored_long_integers(plan):
+                plan.schema = _taking_in(plan.stored, plan.appends(), rules, rounded)
         except TABLE_ERRORS as error:
             plan.error = error
         plans.append(plan)
@@ -128,49 +147,64 @@ def _plan_targets(site: Site, files: DataFrame, widen_declared: bool) -> list[Ta
 def _arrivals_by_target(files: DataFrame) -> dict[str, list[_Arrival]]:
     """In the order of the last OVERWRITE file's columns, and then as the APPEND files first bring them."""
     payload = f"filter(columns, found -> lower(found.name) NOT IN ({literals(LINEAGE_SCHEMA.names)}))"
-    mentions = files.selectExpr(
-        *_GROUP, f"{WEIGHT} AS weight", f"{_TURN} AS turn", f"posexplode(concat(array(NULL), {payload})) AS (i, found)"
-    )
+    mentions = files.selectExpr(*_GROUP, f"{_TURN} AS turn", f"posexplode(concat(array(NULL), {payload})) AS (i, found)")
     arrivals = aggregate(
         mentions,
         [*_GROUP, "found"],
-        weight="sum(weight)",
+        files="count(*)",
         last_turn="max(turn)",
         place="if(load_type = 'APPEND', min(struct(turn, i)), max(struct(turn, i)))",
-    ).selectExpr("*", f"{_COLUMN_ID} AS id")
-    if len(rows := arrivals.take(MOST_ARRIVALS + 1)) > MOST_ARRIVALS:
-        ranked = derive(arrivals, rank="row_number() OVER (PARTITION BY target_table ORDER BY found NULLS FIRST)")
-        rows = ranked.where(f"rank <= {MOST_ARRIVALS + 1}").collect()
+    ).selectExpr("*", f"{_COLUMN_ID} AS id", "found.is_long IS TRUE AS is_long")
 
     by_target = defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row.load_type == APPEND, row.place)):
-        column = row.found and _column(row.file_format, row.found.name, row.found.type)
-        arrival = _Arrival(row.id, row.load_type, row.file_format, row.is_exact, row.weight, row.last_turn, column)
-        by_target[row.target_table].append(arrival)
+    for row in sorted(arrivals.collect(), key=lambda row: (row.load_type == APPEND, row.place)):
+        values = row.asDict() | {"column": row.found and leaf_column(row.found.name, row.found.type)}
+        by_target[row.target_table].append(_Arrival(*(values[name] for name in _Arrival._fields)))
     return by_target
 
 
-@lru_cache(maxsize=4096)
-def _column(file_format: str, name: str, type_text: str) -> StructField:
-    return StructField(name, parse_type(file_format, type_text))
-
+def _taking_in(
+    stored: StructType, arrivals: Sequence[_Arrival], rules: TypeRules, long_paths: Sequence[tuple] = ()
+) -> StructType:
+    """The payload that changes no value of the arrivals, nor the long integers that are stored at these paths.
 
-def _evolved_schema(table: Table, incoming: Sequence[StructType], widen_declared: bool) -> StructType:
-    """A column that would have to be rewritten to widen keeps its type if that would change a stored value."""
-    stored = payload_of(table.schema())
-    schema = schemas.evolve(stored, incoming, widen_declared)
-    rewrites = [(old, new) for old, new in zip(stored, schema) if not schemas.readable_as(old.dataType, new.dataType)]
-    if not rewrites:
-        return schema
+    Whoever declared a table's types has not asked for guesses, so its new CSV columns are text.
+    """
+    mixed = schemas.VARIANT if any(arrival.file_format == JSON for arrival in arrivals) else TEXT
+    as_written = {name.lower() for name in rules.text_columns}
+    known, is_declared = {name.lower() for name in stored.names}, any(map(schemas.is_declared, stored))
+    incoming, long_paths = [], list(long_paths)
+    for arrival in arrivals:
+        if (column := arrival.column) is not None:
+            name = column.name.lower()
+            stays_text = arrival.file_format == CSV and (name in as_written or is_declared and name not in known)
+            incoming.append(StructType([StructField(column.name, TEXT) if stays_text else column]))
+            long_paths += [path for path, _ in schemas.leaves(incoming[-1]) if arrival.is_long]
+    schema = schemas.evolve(stored, incoming, rules.widen_declared, mixed)
+    rounded = [schemas.nested(path, mixed) for path in long_paths if schemas.type_at(schema, path) == DoubleType()]
+    return schemas.evolve(stored, incoming + rounded, rules.widen_declared, mixed)
+
+
+def _stored_long_integers(plan: TargetPlan) -> list[tuple]:
+    """The paths of the stored leaves that the plan would turn into doubles, although that changes a value."""
+    paths = [path for path, leaf in schemas.leaves(plan.stored) if leaf == LONG]
+    if not (paths := [path for path in paths if schemas.type_at(plan.schema, path) == DoubleType()]):
+        return []
     checks = []
-    for old, new in rewrites:
-        value = F.col("record")[old.name]
-        widened = schemas.convert(value, old.dataType, new.dataType)
-        checks.append(F.bool_or(~schemas.convert(widened, new.dataType, old.dataType).eqNullSafe(value)))
-    altered = table.read().select(F.struct("*").alias("record")).agg(*checks).first()
-    lossy = {old.name for (old, _), is_lossy in zip(rewrites, altered) if is_lossy}
-    declared = [StructField(old.name, old.dataType) if old.name in lossy else old for old in stored]
-    return schemas.evolve(StructType(declared), incoming, widen_declared)
+    for path in paths:
+        exact, double = schemas.nested(path, LONG), schemas.nested(path, DoubleType())
+        value = schemas.convert(F.col("record"), schemas.untyped_as_text(plan.table.schema()), exact)
+        checks.append(F.bool_or(~schemas.convert(value.cast(double), double, exact).eqNullSafe(value)))
+    altered = plan.table.read().select(F.struct("*").alias("record")).agg(*checks).first()
+    return [path for path, is_altered in zip(paths, altered) if is_altered]
+
+
+def _check_kind(declared: StructType, column: StructField) -> None:
+    for path, leaf in schemas.leaves(StructType([column])):
+        wanted = schemas.type_at(declared, path)
+        if wanted is not None and leaf != NullType() and not schemas.same_kind(wanted, leaf):
+            kinds = f"{wanted.simpleString()} in the target, but the file has {leaf.simpleString()} values"
+            raise schemas.TypeClash(f"Column '{'.'.join(filter(None, path))}' is {kinds}.")
 
 
 def _compare_types(plans: Iterable[TargetPlan]) -> tuple[dict[str, str], dict[str, StructType]]:
@@ -192,7 +226,7 @@ def _reject_columns(files: DataFrame, clashes: Mapping[str, str]) -> DataFrame:
 
 
 def _reject_values(
-    site: Site, files: DataFrame, plans: Iterable[TargetPlan], doubts: Mapping[str, StructType]
+    files: DataFrame, plans: Iterable[TargetPlan], doubts: Mapping[str, StructType]
 ) -> tuple[DataFrame, int]:
     """Read the doubtful columns as text and reject the files with a misfit value; also counts those."""
     in_doubt = files.where(f"fault IS NULL AND exists(columns, found -> {_COLUMN_ID} IN ({literals(doubts)}))")
@@ -202,15 +236,15 @@ def _reject_values(
             formats = {arrival.file_format for arrival in plan.arrivals if arrival.id in doubts}
             supplies = _supplies(arrival for arrival in plan.appends() if arrival.file_format in formats)
             own_files = in_doubt.where(f"target_table = {literal(plan.table.name)}")
-            offences.append(_misfit_values(site, own_files, supplies, schemas.evolve(StructType(), parts)))
+            offences.append(_misfit_values(own_files, supplies, schemas.evolve(StructType(), parts)))
     misfits = aggregate(union_all(offences), ["file_no"], misfit="min(misfit)")
     judged = derive(files.join(misfits, "file_no", "left"), fault="coalesce(fault, misfit)")
     judged, count = materialize_counting(judged, "misfit IS NOT NULL")
     return judged.drop("misfit"), count
 
 
-def _misfit_values(site: Site, files: DataFrame, supplies: Mapping[str, Supply], doubtful: StructType) -> DataFrame:
-    as_text = site.reader.read(files, supplies, schemas.map_leaves(doubtful, lambda leaf: TEXT), ["file_no"])
+def _misfit_values(files: DataFrame, supplies: Mapping[str, Supply], doubtful: StructType) -> DataFrame:
+    as_text = deliveries.read(files, supplies, schemas.map_leaves(doubtful, lambda leaf: TEXT), ["file_no"])
     messages = [
         F.when(
             ~F.bool_and(fits(F.col(schemas.value_alias(position)), column.dataType)),
@@ -232,14 +266,10 @@ def _superseded(plans: Iterable[TargetPlan]) -> str:
 
 
 def _supplies(arrivals: Iterable[_Arrival]) -> dict[str, Supply]:
-    weights, columns = defaultdict(int), defaultdict(list)
+    files, columns = defaultdict(int), defaultdict(list)
     for arrival in arrivals:
         if arrival.column is None:
-            weights[arrival.file_format] += arrival.weight
+            files[arrival.file_format] += arrival.files
         else:
             columns[arrival.file_format].append(arrival.column)
-    return {name: Supply(weight, columns[name]) for name, weight in weights.items()}
-
-
-def _as_schemas(arrivals: Iterable[_Arrival]) -> list[StructType]:
-    return [StructType([arrival.column]) for arrival in arrivals if arrival.column]
+    return {name: Supply(count, columns[name]) for name, count in files.items()}

@@ -13,10 +13,11 @@ from wharfline.site import Listing
 _PREFIX_STEP, _LONGEST_PREFIX = 4, 32
 
 # The audit messages for a feed that reaches no file, and for a file that is loaded already.
-_IDLE_FEED_MESSAGE = r"""
+UNLISTABLE_MESSAGE = "format_string('Source path does not exist or cannot be accessed: %s.', folder)"
+_IDLE_FEED_MESSAGE = rf"""
     CASE reach_problem
     WHEN 'BLANK_PATH' THEN 'Source path is missing in configuration.'
-    WHEN 'FOLDER_NOT_LISTABLE' THEN format_string('Source path does not exist or cannot be accessed: %s.', folder)
+    WHEN 'FOLDER_NOT_LISTABLE' THEN {UNLISTABLE_MESSAGE}
     WHEN 'BLANK_PATTERN' THEN 'file_name_pattern is missing in configuration.'
     ELSE format_string('No files matched pattern \'%s\' inside \'%s\'.', pattern_setting, path_setting) END"""
 _LOADED_FILE_MESSAGE = "'File was already processed successfully.'"

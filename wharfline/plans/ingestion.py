@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wharfline.functions.sql import aggregate, derive, literal
+from wharfline.functions.sql import literal
 from wharfline.model import MESSAGE_LENGTH, Run
-from wharfline.plans.admission import admit
+from wharfline.plans.admission import TypeRules, admit
 from wharfline.plans.discovery import claim_files, idle_feeds, loaded_files, with_history
 from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
-from wharfline.plans.loading import process_files, write_audit
-from wharfline.runtime import in_parallel, materialize, union_all
+from wharfline.plans.loading import write_audit
+from wharfline.plans.restarts import process_once
+from wharfline.runtime import in_parallel, materialize, passing_scratch
 from wharfline.site import Listing, Site
-from wharfline.sources import storage
-
-logger = logging.getLogger(__name__)
-
-# What the site's run marker says while targets may hold rows that the audit table lacks, and otherwise.
-_UNSETTLED, _SETTLED = "UNSETTLED", "SETTLED"
+from wharfline.sources.deliveries import describe
 
 
 class Manifest(NamedTuple):
@@ -37,7 +33,7 @@ class Manifest(NamedTuple):
 
 
 def ingest(
-    site: Site, run: Run, only: str = ALL_FEEDS, widen_declared: bool = False, resume: bool = False
+    site: Site, run: Run, only: str = ALL_FEEDS, rules: TypeRules = TypeRules(), resume: bool = False
 ) -> DataFrame:
     """Load every pending file, audit every outcome, and return one row per pending file.
 
@@ -45,30 +41,24 @@ def ingest(
 
     Args:
         only: A SQL condition on the resolved feeds that picks the ones to run.
-        widen_declared: Let declared columns widen, where no stored value changes, instead of failing files.
+        rules: What may be done about types that differ from the target's.
         resume: First look in the targets for rows that were written but not audited. That costs a scan of
             their lineage, so unless asked for it happens only after a run of this site has been stopped.
     """
-    was_stopped = storage.exists(site.run_marker) and storage.read_text(site.run_marker) != _SETTLED
-    if was_stopped:
-        logger.warning("An earlier run did not finish, so run %s first looks for the rows that it wrote.", run.id)
-    manifest = take_stock(site, only)
-    pending = with_rows_present(site, manifest.pending, run) if resume or was_stopped else manifest.pending
-
-    storage.write_text(site.run_marker, _UNSETTLED)
-    steps = [lambda: process_files(site, pending, run, widen_declared), lambda: audit_skips(site, manifest, run)]
-    outcomes, _ = in_parallel(site.spark, steps)
-    if only == ALL_FEEDS or not was_stopped:
-        storage.write_text(site.run_marker, _SETTLED)
+    with passing_scratch(site.spark):
+        manifest = take_stock(site, only)
+        load = partial(process_once, site, manifest.pending, run, "ingest", rules, resume, is_partial=only != ALL_FEEDS)
+        outcomes, _ = in_parallel(site.spark, [load, partial(audit_skips, site, manifest, run)])
     return outcomes
 
 
-def dry_run(site: Site, only: str = ALL_FEEDS, widen_declared: bool = False) -> DataFrame:
+def dry_run(site: Site, only: str = ALL_FEEDS, rules: TypeRules = TypeRules()) -> DataFrame:
     """Read and judge the pending files as `ingest` would, but write, audit and move nothing.
 
     Each file's `action` is LOAD, SUPERSEDE if a later file overwrites its target, or REJECT with a `reason`.
     """
-    judged, _ = admit(site, site.reader.describe(take_stock(site, only).pending), widen_declared)
+    with passing_scratch(site.spark):
+        judged, _ = admit(site, describe(take_stock(site, only).pending, site.locate), rules)
     action = "CASE WHEN fault IS NOT NULL THEN 'REJECT' WHEN is_superseded THEN 'SUPERSEDE' ELSE 'LOAD' END"
     reason = f"left(fault, {MESSAGE_LENGTH}) AS reason"
     return judged.selectExpr("config_id", "source_path", "target_table", "records", f"{action} AS action", reason)
@@ -91,39 +81,6 @@ def audit_skips(site: Site, manifest: Manifest, run: Run) -> DataFrame:
     return write_audit(site, idle_feeds(*manifest).union(loaded_files(manifest.claimed)), run)
 
 
-def with_rows_present(site: Site, files: DataFrame, run: Run, own_rows_only: bool = False) -> DataFrame:
-    """Add how many rows of each APPEND file its target has, and the `run_id` that wrote the latest.
-
-    With `own_rows_only`, just the rows written under this run's id count.
-    """
-    appended = files.where("load_type = 'APPEND'").select("target_table").distinct()
-    tables = [table for (name,) in appended.collect() if (table := site.table(name)).has_lineage()]
-    if not tables:
-        return files
-    lineage = union_all(
-        table.read().selectExpr(
-            f"{literal(table.name)} AS target_table",
-            "'APPEND' AS load_type",
-            "_config_id AS config_id",
-            "_source_file_path AS source_path",
-            "_run_id",
-            "_ingestion_timestamp",
-        )
-        for table in tables
-    )
-    if own_rows_only:
-        lineage = lineage.where(f"_run_id = {literal(run.id)}")
-    keys = ["target_table", "load_type", "config_id", "source_path"]
-    loads = aggregate(lineage, lineage.columns, row_count="count(*)")
-    present = aggregate(loads, keys, found="sum(row_count)", latest="max(struct(_ingestion_timestamp, _run_id))")
-    found = derive(
-        files.join(present, keys, "left"),
-        rows_present="zeroifnull(found)",
-        run_id=f"coalesce(latest._run_id, {literal(run.id)})",
-    )
-    return found.drop("found", "latest")
-
-
 def run_audit(site: Site, run: Run) -> DataFrame:
     """The stored audit rows of one run."""
     return site.audit.read().where(f"run_id = {literal(run.id)}")

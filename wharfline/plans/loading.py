@@ -14,8 +14,8 @@ stored: rows first, then their audit rows, then the moves. Each file ends with o
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
-from datetime import datetime
+from collections.abc import Iterable, Mapping
+from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -25,10 +25,12 @@ from pyspark.sql.types import StructType
 from wharfline.functions.paths import moved_path
 from wharfline.functions.sql import aggregate, derive, literal, literals, lookup, timestamp
 from wharfline.model import AUDIT_SCHEMA, LINEAGE_SCHEMA, LOAD_KEY, MESSAGE_LENGTH, Run
-from wharfline.plans.admission import TargetPlan, admit
-from wharfline.runtime import error_summary, in_parallel, materialize_counting, small_frame, union_all
+from wharfline.plans.admission import TargetPlan, TypeRules, admit
+from wharfline.runtime import error_summary, in_parallel, materialize_counting, passing_scratch, small_frame, union_all
 from wharfline.site import Site
-from wharfline.sources.deliveries import UNREADABLE
+from wharfline.sources import deliveries
+from wharfline.sources.probes import find_damage
+from wharfline.sources.scans import failed_file
 from wharfline.sources.storage import move_files
 from wharfline.sources.tables import TABLE_ERRORS
 
@@ -37,6 +39,7 @@ logger = logging.getLogger(__name__)
 # The columns of a file that become the first four lineage columns of its rows.
 _ORIGIN = ("source_file", "source_path", "config_id", "run_id")
 
+_IS_DUE = "fault IS NULL AND rows_present = 0 AND NOT is_superseded"
 _VERDICT = """
     CASE WHEN fault IS NOT NULL THEN 'REJECTED'
          WHEN rows_present > 0 THEN if(rows_present = records, 'RECOVERED', 'INCOMPLETE')
@@ -53,45 +56,32 @@ _MESSAGE = """
 
 
 class _Write(NamedTuple):
-    """The rows that a target stored, or else why it stored none."""
+    """When a target's files were read and written, and the rows that it stored or else why it stored none."""
 
+    started_at: datetime
+    ended_at: datetime
     rows: DataFrame | None = None
-    error: str | None = None
+    error: Exception | None = None
 
 
-def process_files(site: Site, files: DataFrame, run: Run, widen_declared: bool = False) -> DataFrame:
+def process_files(site: Site, files: DataFrame, run: Run, rules: TypeRules = TypeRules()) -> DataFrame:
     """Load, audit and move the files. Returns the rows of `load_files` with the columns of `route_files`."""
-    outcomes = load_files(site, files, run, widen_declared)
+    outcomes = load_files(site, files, run, rules)
     # A recovered file is audited under the run that wrote its rows, but a failure under the run that found it.
     write_audit(site, derive(outcomes, run_id=f"if(status = 'SUCCESS', run_id, {literal(run.id)})"), run)
     return route_files(site, outcomes, run)
 
 
-def load_files(site: Site, files: DataFrame, run: Run, widen_declared: bool = False) -> DataFrame:
+def load_files(site: Site, files: DataFrame, run: Run, rules: TypeRules = TypeRules()) -> DataFrame:
     """Write the files to their targets, as if one by one in order of feed and name, and return their outcomes.
 
     `files` has the columns of `claim_files`. It may also give a `run_id` other than the run's, and the
     `rows_present` in the target already. An outcome adds the `verdict`, and the counts, times, status
-    and message for the audit table.
+    and message for the audit table. The files of one target are read and written together, and have
+    the times of that write; a rejected file has those of the passes that judged it.
     """
-    started_at = run.clock()
-    files = _with_defaults(files, run_id=literal(run.id), rows_present="0L")
-    judged, stored = _write_targets(site, site.reader.describe(files), run, widen_declared)
-    recounted = judged.join(rows_per_load(site, stored), list(LOAD_KEY.values()), "left")
-    outcomes = derive(recounted, verdict=_VERDICT).selectExpr(
-        *files.columns,
-        "verdict",
-        "records AS records_read",
-        f"if(verdict = 'LOADED', coalesce(rows_stored, 0), if({_SUCCEEDED}, records, 0)) AS records_written",
-        f"if({_SUCCEEDED}, 'SUCCESS', 'FAILED') AS status",
-        f"left({_MESSAGE}, {MESSAGE_LENGTH}) AS error_message",
-        f"{timestamp(started_at)} AS start_timestamp",
-        f"{timestamp(run.clock())} AS end_timestamp",
-    )
-    outcomes, miscounted = materialize_counting(outcomes, "status = 'SUCCESS' AND records_read != records_written")
-    if miscounted:
-        logger.warning("For %d files of run %s the rows written differ from the records read.", miscounted, run.id)
-    return outcomes
+    with passing_scratch(site.spark):
+        return _load(site, _with_defaults(files, run_id=literal(run.id), rows_present="0L"), run, rules)
 
 
 def write_audit(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
@@ -113,7 +103,7 @@ def route_files(site: Site, outcomes: DataFrame, run: Run) -> DataFrame:
     """
     folder = "CASE WHEN status = 'SUCCESS' THEN archive_folder WHEN verdict != 'DEFERRED' THEN error_folder END"
     destination = moved_path(folder, timestamp(run.clock()), "source_file")
-    return move_files(derive(outcomes, destination=destination), site.root)
+    return move_files(derive(outcomes, destination=destination), site.locate)
 
 
 def rows_per_load(site: Site, tables: Iterable[DataFrame]) -> DataFrame:
@@ -128,52 +118,82 @@ def _with_defaults(rows: DataFrame, **defaults: str) -> DataFrame:
     return rows.selectExpr("*", *[f"{value} AS {name}" for name, value in defaults.items() if name not in present])
 
 
-def _write_targets(
-    site: Site, described: DataFrame, run: Run, widen_declared: bool
-) -> tuple[DataFrame, list[DataFrame]]:
-    """Write all targets side by side. Returns the files with any `write_error`, and the rows that were stored.
+def _load(site: Site, files: DataFrame, run: Run, rules: TypeRules) -> DataFrame:
+    started_at = run.clock()
+    judged, stored = _write_targets(site, deliveries.describe(files, site.locate), run, rules)
+    recounted = judged.join(rows_per_load(site, stored), list(LOAD_KEY.values()), "left")
+    outcomes = derive(recounted, verdict=_VERDICT).selectExpr(
+        *files.columns,
+        "verdict",
+        "records AS records_read",
+        f"if(verdict = 'LOADED', coalesce(rows_stored, 0), if({_SUCCEEDED}, records, 0)) AS records_written",
+        f"if({_SUCCEEDED}, 'SUCCESS', 'FAILED') AS status",
+        f"left({_MESSAGE}, {MESSAGE_LENGTH}) AS error_message",
+        f"if(fault IS NULL, write_started_at, {timestamp(started_at)}) AS start_timestamp",
+        "if(fault IS NULL, write_ended_at, judged_at) AS end_timestamp",
+    )
+    outcomes, miscounted = materialize_counting(outcomes, "status = 'SUCCESS' AND records_read != records_written")
+    if miscounted:
+        logger.warning("For %d files of run %s the rows written differ from the records read.", miscounted, run.id)
+    return outcomes
+
+
+def _write_targets(site: Site, described: DataFrame, run: Run, rules: TypeRules) -> tuple[DataFrame, list[DataFrame]]:
+    """Write all targets side by side. Returns the files with their times and any `write_error`, and the stored rows.
 
     If a write fails, one pass finds all its files that have turned out unreadable since they were
     described, and the target is tried again without them.
     """
-    judged, plans = admit(site, described, widen_declared)
-    writes = in_parallel(site.spark, [partial(_write, site, judged, plan, run.clock()) for plan in plans])
-    stored = [write.rows for write in writes if write.error is None]
-    errors = {plan.table.name: write.error for plan, write in zip(plans, writes) if write.error is not None}
+    judged, plans = admit(site, described, rules)
+    judged_at = run.clock()
+    results = in_parallel(site.spark, [partial(_write, judged, plan, run) for plan in plans])
+    writes = {plan.table.name: write for plan, write in zip(plans, results)}
+    stored = [write.rows for write in results if write.error is None]
+    errors = {name: write.error for name, write in writes.items() if write.error is not None}
+    judged = derive(
+        judged,
+        judged_at=timestamp(judged_at),
+        write_started_at=f"timestamp({_of_target({name: write.started_at for name, write in writes.items()})})",
+        write_ended_at=f"timestamp({_of_target({name: write.ended_at for name, write in writes.items()})})",
+        write_error=_of_target({name: error_summary(error) for name, error in errors.items()}),
+    )
     if not errors:
-        return derive(judged, write_error="string(NULL)"), stored
+        return judged, stored
 
     failed = f"target_table IN ({literals(errors)})"
-    damage = _find_damage(site, judged, [plan for plan in plans if plan.table.name in errors])
+    damage = _find_damage(judged.where(f"{failed} AND {_IS_DUE}"), errors.values())
     suspects, damaged = materialize_counting(judged.where(failed).join(damage, "file_no", "left"), "damage IS NOT NULL")
     if not damaged:
-        return derive(judged, write_error=lookup(errors, "target_table")), stored
+        return judged, stored
     sound = derive(suspects, fault="coalesce(fault, damage)").select(*described.columns)
-    retried, stored_on_retry = _write_targets(site, sound, run, widen_declared)
+    retried, stored_on_retry = _write_targets(site, sound, run, rules)
     return union_all([retried, judged.where(f"NOT {failed}")]), stored + stored_on_retry
 
 
-def _write(site: Site, judged: DataFrame, plan: TargetPlan, written_at: datetime) -> _Write:
+def _write(judged: DataFrame, plan: TargetPlan, run: Run) -> _Write:
+    table, started_at = plan.table, run.clock()
     try:
         if plan.error is not None:
             raise plan.error
         supplies, schema = plan.to_write()
-        records = site.reader.read(_due(judged, plan), supplies, schema, _ORIGIN)
-        stamp = f"if(read_error IS NULL, {timestamp(written_at)}, raise_error({UNREADABLE}))"
-        rows = records.selectExpr(*records.columns[len(_ORIGIN) + 1 :], *_ORIGIN, stamp)
+        due = judged.where(f"target_table = {literal(table.name)} AND {_IS_DUE}")
+        rows = deliveries.read(due, supplies, schema, _ORIGIN).selectExpr("*", timestamp(started_at))
         rows = rows.toDF(*schema.names, *LINEAGE_SCHEMA.names).to(StructType([*schema, *LINEAGE_SCHEMA]))
-        return _Write(rows=plan.table.append(rows) if plan.last_overwrite is None else plan.table.replace(rows))
+        day = (started_at.astimezone(UTC) if started_at.tzinfo else started_at).date()
+        written = table.append(rows, [day]) if plan.last_overwrite is None else table.replace(rows)
     except TABLE_ERRORS as error:
-        logger.warning("%s could not be written: %s", plan.table.name, error_summary(error))
-        return _Write(error=error_summary(error))
+        logger.warning("%s could not be written: %s", table.name, error_summary(error))
+        return _Write(started_at, run.clock(), error=error)
+    return _Write(started_at, run.clock(), written.where(f"_ingestion_timestamp = {timestamp(started_at)}"))
 
 
-def _find_damage(site: Site, judged: DataFrame, plans: Sequence[TargetPlan]) -> DataFrame:
-    reads = [site.reader.read(_due(judged, plan), plan.to_write()[0], StructType(), ["file_no"]) for plan in plans]
-    return aggregate(union_all(reads).where("read_error IS NOT NULL"), ["file_no"], damage=f"min({UNREADABLE})")
+def _find_damage(files: DataFrame, errors: Iterable[Exception]) -> DataFrame:
+    """Why each file cannot be read to its end, or else what Spark said of it."""
+    blamed = {failed_file(error) or "": error_summary(error) for error in errors}
+    damage = f"concat({deliveries.UNREADABLE}, coalesce(damage, {lookup(blamed, 'scan_path')})) AS damage"
+    return find_damage(files).selectExpr("file_no", damage)
 
 
-def _due(judged: DataFrame, plan: TargetPlan) -> DataFrame:
-    """The files whose rows a target is to get."""
-    unwritten = "fault IS NULL AND rows_present = 0 AND NOT is_superseded"
-    return judged.where(f"target_table = {literal(plan.table.name)} AND {unwritten}")
+def _of_target(values: Mapping[str, object]) -> str:
+    """The value of each file's target, as text."""
+    return lookup({name: str(value) for name, value in values.items()}, "target_table") if values else "string(NULL)"

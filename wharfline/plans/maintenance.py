@@ -1,9 +1,12 @@
-"""Repairs and rewrites of a target table. Readers keep the old table until the new one is complete."""
+"""Repairs and rewrites of a target table. Readers keep the old table until the new one is complete.
+
+A repair reads the lineage columns to find the load days that it affects, and rewrites only those.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -15,9 +18,7 @@ from wharfline.model import LOAD_KEY, LONG, columns
 from wharfline.operators.keys import look_up, upsert
 from wharfline.operators.validation import Rules
 from wharfline.runtime import in_parallel, materialize, measured, parallelism, small_frame
-from wharfline.sources.tables import Table
-
-LOAD_DAY = "load_day"
+from wharfline.sources.tables import LOAD_DAY, Table
 
 _FILE_KEY = ["_config_id", "_source_file_path"]
 _ROWS_KEPT_TOGETHER = 100
@@ -30,7 +31,8 @@ def roll_back(table: Table, run_id: str | None = None) -> DataFrame:
         runs = aggregate(before, ["_run_id"], written_at="max(_ingestion_timestamp)")
         run_id = runs.selectExpr("coalesce(max(struct(written_at, _run_id))._run_id, '')").first()[0]
     undone = f"_run_id <=> {literal(run_id)}"
-    after = table.replace(before.where(f"NOT {undone}"))
+    days = _distinct_days(before.where(undone), LOAD_DAY)
+    after = table.rewrite_days(days, lambda rows: rows.where(f"NOT {undone}"))
     removed = aggregate(
         before,
         ["_config_id"],
@@ -43,22 +45,24 @@ def roll_back(table: Table, run_id: str | None = None) -> DataFrame:
 
 def purge_repeated_loads(table: Table) -> DataFrame:
     """Keep only the latest load of each file; per file, its loads and the rows kept and removed."""
-    before = table.read()
-    loads = materialize(aggregate(before, LOAD_KEY, loaded_at="max(_ingestion_timestamp)", row_count="count(*)"))
+    counted = table.read().groupBy(*LOAD_KEY, "_ingestion_timestamp").count()
+    totals = {"loaded_at": "max(_ingestion_timestamp)", "row_count": "sum(count)", "days": f"collect_set({LOAD_DAY})"}
+    loads = materialize(aggregate(counted, LOAD_KEY, **totals))
     latest = "max(struct(loaded_at, _run_id))._run_id"
     files = aggregate(loads, _FILE_KEY, loads="count(*)", kept_run_id=latest, rows_before="sum(row_count)")
-    after = table.replace(_without_loads(before, look_up(loads, files, _FILE_KEY).where("_run_id != kept_run_id")))
+    repeats = measured(look_up(loads, files, _FILE_KEY).where("_run_id != kept_run_id").select(*LOAD_KEY, "days"))
+    after = table.rewrite_days(_distinct_days(repeats, "explode(days)"), lambda rows: _without_loads(rows, repeats))
     kept = files.join(aggregate(after, _FILE_KEY, rows_kept="count(*)"), _FILE_KEY)
     return kept.selectExpr("* EXCEPT (rows_before)", "rows_before - rows_kept AS rows_removed")
 
 
 def compact(table: Table, rows_per_file: int = 4_000_000) -> DataFrame:
-    """Rewrite the table as few large files in one folder per load day, and read it back.
+    """Rewrite the table as few large files for each load day, and read it back.
 
     A day is split over as many files as its rows need, so a huge day is written by many tasks.
     Readers are switched over only if every day has as many rows as before.
     """
-    before, day = table.read(), F.to_date("_ingestion_timestamp")
+    before, day = table.read(), F.expr(LOAD_DAY)
 
     def rows_by_day(rows: DataFrame) -> dict:
         return dict(rows.groupBy(day).count().collect())
@@ -70,8 +74,8 @@ def compact(table: Table, rows_per_file: int = 4_000_000) -> DataFrame:
     expected = rows_by_day(before)
     sizes = [(load_day, ceil(count / rows_per_file)) for load_day, count in expected.items()]
     files_by_day = small_frame(table.spark, sizes, columns(_day=DateType(), _files=LONG))
-    # A row's place in its old file spreads even identical rows, and is the same when a task is retried.
-    place = f"xxhash64(_metadata.file_name, _metadata.row_index DIV {_ROWS_KEPT_TOGETHER})"
+    # A row's place in the scan spreads even identical rows, and is the same when a task is retried.
+    place = f"xxhash64(monotonically_increasing_id() DIV {_ROWS_KEPT_TOGETHER})"
     tasks = max(parallelism(table.spark), ceil(sum(expected.values()) / rows_per_file))
     spread = (
         derive(before, _place=place)
@@ -79,12 +83,12 @@ def compact(table: Table, rows_per_file: int = 4_000_000) -> DataFrame:
         .repartition(tasks, day, F.pmod("_place", "_files"))
         .drop("_place", "_day", "_files")
     )
-    return table.replace(spread, {LOAD_DAY: day}, check_counts)
+    return table.replace(spread, check_counts)
 
 
 def files_by_day(stored: DataFrame, **totals: str) -> DataFrame:
     """Per load day of rows read straight from a table: their number, any further `totals`, and their `data_files`."""
-    day = f"date(_ingestion_timestamp) AS {LOAD_DAY}"
+    day = f"{LOAD_DAY} AS load_day"
     return aggregate(stored, [day], row_count="count(*)", **totals, data_files="count(DISTINCT _metadata.file_name)")
 
 
@@ -105,7 +109,7 @@ def validate_loads(rows: DataFrame, rules: Rules, validated: Table, offending: T
 
     def store_accepted() -> DataFrame:
         judged = materialize(loads)
-        validated.replace(_without_loads(rows, judged.where("NOT accepted")))
+        validated.replace(_without_loads(rows, measured(judged.where("NOT accepted").select(*LOAD_KEY))))
         return judged
 
     def store_offending() -> DataFrame:
@@ -121,5 +125,9 @@ def merge_into(table: Table, source: DataFrame, keys: Sequence[str], at: datetim
 
 
 def _without_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """The loads to leave out are usually few; if they measure small, the rows need no shuffle."""
-    return rows.join(measured(loads.select(*LOAD_KEY)), list(LOAD_KEY), "left_anti").to(rows.schema)
+    """The loads to leave out are usually few; if they have been measured small, the rows need no shuffle."""
+    return rows.join(loads, list(LOAD_KEY), "left_anti").to(rows.schema)
+
+
+def _distinct_days(rows: DataFrame, day: str) -> list[date]:
+    return [found for (found,) in rows.selectExpr(day).distinct().collect()]

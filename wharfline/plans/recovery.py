@@ -11,7 +11,8 @@ from wharfline.operators.keys import look_up
 from wharfline.plans.discovery import first_match, moved_copies
 from wharfline.plans.feeds import resolve_feeds
 from wharfline.plans.ingestion import take_stock
-from wharfline.plans.loading import load_files, process_files, rows_per_load
+from wharfline.plans.loading import load_files, rows_per_load
+from wharfline.plans.restarts import process_once
 from wharfline.runtime import materialize, union_all
 from wharfline.site import Site
 from wharfline.sources.storage import move_files
@@ -28,7 +29,7 @@ def finish_stalled_moves(site: Site) -> DataFrame:
              ELSE 'ARCHIVED' END"""
     destination = f"if({action} = 'ARCHIVED', {moved_path('archive_folder', 'loaded_at', 'source_file')}, NULL)"
     stalled = derive(take_stock(site).claimed.where("NOT is_pending"), action=action, destination=destination)
-    return move_files(stalled.select("file_path", "config_id", "loaded_at", "action", "destination"), site.root)
+    return move_files(stalled.select("file_path", "config_id", "loaded_at", "action", "destination"), site.locate)
 
 
 def reload_redelivered(site: Site, run: Run) -> DataFrame:
@@ -39,7 +40,7 @@ def reload_redelivered(site: Site, run: Run) -> DataFrame:
     keys = ["config_id", "source_path"]
     history = aggregate(site.audit.read().where("status = 'SUCCESS'"), keys, earlier_loads="count(DISTINCT run_id)")
     redelivered = take_stock(site).claimed.where("modified_at > loaded_at")
-    return process_files(site, redelivered, run).join(history, keys)
+    return process_once(site, redelivered, run, "reload").join(history, keys)
 
 
 def replay_quarantined(site: Site, run: Run, inventory: DataFrame | None = None) -> DataFrame:
@@ -60,7 +61,7 @@ def replay_quarantined(site: Site, run: Run, inventory: DataFrame | None = None)
         outcome="CASE WHEN is_loaded THEN 'ALREADY_LOADED' WHEN is_cold THEN 'COLD' END",
     )
     candidates = materialize(candidates)
-    tried = process_files(site, candidates.where("outcome IS NULL"), run)
+    tried = process_once(site, candidates.where("outcome IS NULL"), run, "replay")
     return union_all([tried, candidates.where("outcome IS NOT NULL")]).selectExpr(
         *keys,
         "file_path",

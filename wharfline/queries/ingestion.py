@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wharfline.functions.sql import aggregate, literal, literals
-from wharfline.model import APPEND, LINEAGE_SCHEMA, OVERWRITE
+from wharfline.model import APPEND, LINEAGE_SCHEMA, LOAD_KEY, OVERWRITE, Run
 from wharfline.operators.schemas import conform
+from wharfline.plans.admission import TypeRules
 from wharfline.plans.discovery import claim_files, with_history
 from wharfline.plans.feeds import ALL_FEEDS, feeds_into, resolve_feeds
 from wharfline.plans.ingestion import Manifest, audit_skips, dry_run, ingest, run_audit
@@ -15,7 +16,8 @@ from wharfline.plans.registration import parse_uploads, register_feeds
 from wharfline.queries.rehearsal import AUDIT, create_listed_targets, rehearse, scratch_site
 from wharfline.queries.snapshot import CUSTOMER, CUSTOMERS, ORDER, ORDERS, PRODUCT, PRODUCTS, SHIPMENT, Snapshot
 from wharfline.reports.audit import IS_FILE_ROW, successes
-from wharfline.reports.feeds import target_status
+from wharfline.reports.feeds import target_status, unlistable_folders
+from wharfline.reports.targets import rows_of_run
 
 
 def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +28,17 @@ def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return run_audit(site, run)
 
 
+def time_file_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all feeds on the real clock; per pending file, the audited times of its own work and of its rows."""
+    site, run = rehearse(Snapshot(spark, folder)), Run()
+    outcomes, file = ingest(site, run), ["config_id", "source_path"]
+    stored = rows_of_run(site, run).withColumnsRenamed(LOAD_KEY)
+    audited = run_audit(site, run).join(outcomes, file, "left_semi")
+    timed = audited.join(aggregate(stored, file, written_at="max(_ingestion_timestamp)"), file, "left")
+    times = ("start_timestamp", "written_at", "end_timestamp", "processed_timestamp")
+    return timed.select("source_path", "config_id", "target_table", "status", "records_written", *times)
+
+
 def dry_run_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     """What a run would do with each pending file, and why; the files are read, but nothing changes."""
     return dry_run(rehearse(Snapshot(spark, folder)))
@@ -48,7 +61,7 @@ def ingest_products_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the product list from full JSON snapshots, of which the last good one wins, and return it."""
     table = _load_target(Snapshot(spark, folder), PRODUCTS, OVERWRITE)
     product = f"{PRODUCT.toDDL()}, box struct<height_mm: bigint, width_mm: bigint>, tags array<string>"
-    return _view(table, product, flatten="box")
+    return _view(table, product, flatten="box", strict=True)
 
 
 def ingest_rates_overwrite(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +78,7 @@ def ingest_events_json(spark: SparkSession, folder: str) -> DataFrame:
         "device struct<serial: string, firmware: string, battery: bigint>, "
         "samples array<struct<name: string, unit: string, value: double>>, _corrupt_record string"
     )
-    return _view(table, event, flatten="device")
+    return _view(table, event, flatten="device", strict=True)
 
 
 def ingest_readings_headerless(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,10 +94,30 @@ def ingest_shipments_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return _view(table, SHIPMENT.toDDL())
 
 
+def merge_parquet_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    """Append Parquet shipments whose schemas drift to a declared table, and return it.
+
+    New columns and nested fields join the table and numbers widen. Only a broken file fails, or one that
+    has, say, text for a decimal.
+    """
+    snapshot, target = Snapshot(spark, folder).with_binary_files(), "lake.logistics.shipments"
+    feeds = f"{feeds_into(target, APPEND)} AND file_format = 'PARQUET'"
+    site = rehearse(snapshot, feeds)
+    site.table(target).create(StructType([*SHIPMENT, *LINEAGE_SCHEMA]))
+    ingest(site, snapshot.new_run(), feeds, TypeRules(widen_declared=True, same_kind=True))
+    shipment = (
+        "shipment_no string, carrier string, freight decimal(14,4), shipped_at timestamp, "
+        "destination struct<city: string, country: string, postcode: string>, parcel_grams array<bigint>, "
+        "insured boolean"
+    )
+    return _view(site.table(target).read(), shipment).drop("_source_file_name", "_run_id", "_ingestion_timestamp")
+
+
 def ingest_stock_new_target(spark: SparkSession, folder: str) -> DataFrame:
     """The first load of the stock feeds: infer the types, create the schema and the table, and return it."""
     inferred = "file_format = 'CSV' AND header_flag AND infer_schema_flag"
-    table = _load_target(Snapshot(spark, folder), "lake.inventory.stock_counts", APPEND, inferred)
+    rules = TypeRules(text_columns=["remark"])
+    table = _load_target(Snapshot(spark, folder), "lake.inventory.stock_counts", APPEND, inferred, rules)
     stock_count = (
         "sku int, pallet_code decimal(21,0), on_hand int, unit_cost double, "
         "damaged boolean, counted_on date, remark string"
@@ -95,17 +128,18 @@ def ingest_stock_new_target(spark: SparkSession, folder: str) -> DataFrame:
 def append_with_type_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Append the order files, widening the table's columns where no stored value changes.
 
-    Fractional quantities, say, turn an int column into a double one without rewriting a file, while a
+    Fractional quantities, say, turn an int column into a decimal one without rewriting a file, while a
     file with text in a number column still fails. One row per pending file gives its outcome; the
     `widened_columns` of the table are the same in each.
     """
-    snapshot, feeds = Snapshot(spark, folder), feeds_into(ORDERS, APPEND)
-    site = rehearse(snapshot, feeds)
-    outcomes = ingest(site, snapshot.new_run(), feeds, widen_declared=True)
-    after = dict(site.table(ORDERS).read().dtypes)
-    widened = [f"{name}: {old} -> {after[name]}" for name, old in snapshot[ORDERS].dtypes if old != after[name]]
-    reported = ("config_id", "source_path", "status", "records_read", "records_written", "error_message")
-    return outcomes.selectExpr(*reported, f"{literal(', '.join(widened))} AS widened_columns")
+    return _widen_orders(Snapshot(spark, folder))
+
+
+def append_retyped_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `append_with_type_changes`, with the files of senders whose numbers outgrow the table waiting too."""
+    snapshot = Snapshot(spark, folder)
+    retyped = snapshot["retyped_files"].join(snapshot["landing_files"], "file_path", "left_anti")
+    return _widen_orders(snapshot.with_waiting(snapshot["landing_files"].unionByName(retyped, allowMissingColumns=True)))
 
 
 def register_then_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,16 +204,68 @@ def audit_skips_and_feed_errors(spark: SparkSession, folder: str) -> DataFrame:
     return audited.select("config_id", "source_file", "source_path", "status", "error_message")
 
 
-def _load_target(snapshot: Snapshot, target: str, load_type: str, only: str = ALL_FEEDS) -> DataFrame:
+def explain_unlistable_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each active feed's landing folder cannot be listed, so that a missing one is not taken for a locked one."""
+    snapshot = Snapshot(spark, folder)
+    site = rehearse(snapshot.with_waiting(snapshot["landing_files"].limit(0)))
+    return unlistable_folders(snapshot.config, site.list_folders(resolve_feeds(snapshot.config).where("is_active")))
+
+
+def load_packed_deliveries(snapshot: Snapshot, config: DataFrame) -> DataFrame:
+    """Run the CSV and JSON feeds of a config over the snapshot's packed and plain files.
+
+    Each claimed file gives its audited outcome, and the rows and order quantity that its target has of it.
+    """
+    snapshot, feeds, file = snapshot.with_binary_files(), "file_format IN ('CSV', 'JSON')", ["config_id", "source_path"]
+    site, run = rehearse(snapshot), snapshot.new_run()
+    site.config.replace(config)
+    ingest(site, run, feeds)
+    stored = rows_of_run(site, run).withColumnsRenamed(LOAD_KEY)
+    orders = site.table(ORDERS).read().where(f"_run_id = {literal(run.id)}").withColumnsRenamed(LOAD_KEY)
+    counted = (
+        run_audit(site, run)
+        .where(IS_FILE_ROW)
+        .join(aggregate(stored, file, row_count="count(*)"), file, "left")
+        .join(aggregate(orders, file, quantity="sum(quantity)"), file, "left")
+    )
+    codec = "CASE WHEN source_path LIKE '%.gz' THEN 'GZIP' WHEN source_path LIKE '%.zst' THEN 'ZSTD' ELSE 'NONE' END"
+    return counted.selectExpr(
+        "source_path",
+        "config_id",
+        "target_table",
+        f"{codec} AS compression",
+        "status",
+        "records_written",
+        "zeroifnull(row_count) AS rows_in_target",
+        "zeroifnull(quantity) AS quantity",
+    )
+
+
+def _widen_orders(snapshot: Snapshot) -> DataFrame:
+    feeds = feeds_into(ORDERS, APPEND)
+    site = rehearse(snapshot, feeds)
+    outcomes = ingest(site, snapshot.new_run(), feeds, TypeRules(widen_declared=True))
+    after = dict(site.table(ORDERS).read().dtypes)
+    widened = [f"{name}: {old} -> {after[name]}" for name, old in snapshot[ORDERS].dtypes if old != after[name]]
+    reported = ("config_id", "source_path", "status", "records_read", "records_written", "error_message")
+    return outcomes.selectExpr(*reported, f"{literal(', '.join(widened))} AS widened_columns")
+
+
+def _load_target(
+    snapshot: Snapshot, target: str, load_type: str, only: str = ALL_FEEDS, rules: TypeRules = TypeRules()
+) -> DataFrame:
     """Run the feeds of one target and read it back; without any file to load, a new target has no rows."""
     feeds = f"{feeds_into(target, load_type)} AND {only}"
     site = rehearse(snapshot, feeds)
-    ingest(site, snapshot.new_run(), feeds)
+    ingest(site, snapshot.new_run(), feeds, rules)
     site.table(target).create(LINEAGE_SCHEMA)
     return site.table(target).read()
 
 
-def _view(table: DataFrame, payload: str, flatten: str | None = None) -> DataFrame:
-    """The table in the columns that its consumers expect, whatever has arrived, with one struct spread out."""
-    rows = conform(table, StructType([*StructType.fromDDL(payload), *LINEAGE_SCHEMA]))
+def _view(table: DataFrame, payload: str, flatten: str | None = None, strict: bool = False) -> DataFrame:
+    """The table in the columns that its consumers expect, whatever has arrived, with one struct spread out.
+
+    JSON says of each value whether it is text, so views of it are `strict`: the number 7 is no text, nor "7" a number.
+    """
+    rows = conform(table, StructType([*StructType.fromDDL(payload), *LINEAGE_SCHEMA]), strict)
     return rows.selectExpr(*[f"{name}.*" if name == flatten else name for name in rows.columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import errno
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from wharfline.functions.sql import literal
 from wharfline.model import LINEAGE_SCHEMA
 from wharfline.plans.discovery import named_files
 from wharfline.plans.feeds import resolve_feeds
@@ -20,6 +23,12 @@ from wharfline.sources.storage import create_file, locate, make_folder
 CONFIG, AUDIT = "control.feed_config", "control.load_audit"
 ALL_TABLES = (CONFIG, AUDIT, *BRONZE_TARGETS)
 
+# The cause and the error that storage gives for a folder which the snapshot lacks, or may not list.
+_REFUSAL = (
+    "if(listable IS NULL, 'NOT_FOUND', 'ACCESS_DENIED')",
+    f"if(listable IS NULL, {literal(os.strerror(errno.ENOENT))}, {literal(os.strerror(errno.EACCES))})",
+)
+
 
 @dataclass(frozen=True, kw_only=True)
 class Rehearsal(Site):
@@ -33,7 +42,13 @@ class Rehearsal(Site):
         original = self.snapshot.listing
         copies = super().list_folders(folders.join(original.folders, "folder", "left_semi"))
         times = original.files.select("file_path", "modified_at")
-        return copies._replace(files=copies.files.drop("modified_at").join(times, "file_path", "left"))
+        rights = self.snapshot["landing_folders"].withColumnRenamed("folder_path", "folder")
+        refused = folders.select("folder").dropna().distinct().join(rights, "folder", "left").where("listable IS NOT TRUE")
+        return Listing(
+            copies.folders,
+            copies.files.drop("modified_at").join(times, "file_path", "left"),
+            copies.failures.union(refused.selectExpr("folder", *_REFUSAL)),
+        )
 
 
 def scratch_site(snapshot: Snapshot, *tables: str) -> Rehearsal:
@@ -86,7 +101,7 @@ def _lay_out(files: DataFrame, root: str) -> None:
     bodies.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
-def _write_file(root: str, path: str, content: pa.StringScalar, parquet_rows: pa.ListScalar) -> None:
+def _write_file(root: str, path: str, content: pa.BinaryScalar, parquet_rows: pa.ListScalar) -> None:
     if path.endswith("/"):
         make_folder(locate(root, path))
         return

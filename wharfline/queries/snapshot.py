@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, DateType, DecimalType, DoubleType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DateType, DecimalType, DoubleType, IntegerType, StructType
 
 from wharfline.model import AUDIT_SCHEMA, CONFIG_SCHEMA, FLAG, LINEAGE_SCHEMA, LONG, TEXT, TIME, Run, columns
 from wharfline.plans.discovery import claim_files, with_history
 from wharfline.plans.feeds import ALL_FEEDS, resolve_feeds
-from wharfline.runtime import configure, measured, observed
+from wharfline.runtime import configure, measured, observed, union_all
 from wharfline.site import Listing
 from wharfline.sources.bodies import cut_into_chunks, deal_out
 
@@ -68,6 +68,8 @@ SCHEMAS = {
     "landing_folders": columns(folder_path=TEXT, listable=FLAG),
     "landing_files": _FILE,
     "moved_files": _FILE,
+    "binary_files": StructType([*_FILE[:4], *columns(body=BinaryType())]),
+    "retyped_files": _FILE[:5],
     "bronze_orders": StructType([*ORDER, *LINEAGE_SCHEMA]),
     "bronze_customers": StructType([*CUSTOMER, *LINEAGE_SCHEMA]),
     "bronze_products": StructType([*PRODUCT, *LINEAGE_SCHEMA]),
@@ -92,6 +94,16 @@ class Snapshot:
             self._tables[name] = self.spark.read.schema(self.schema(name)).parquet(self.path(name))
         return self._tables[name]
 
+    def with_waiting(self, files: DataFrame) -> Snapshot:
+        """The same snapshot, but with these rows as its `landing_files`. Their `content` may be binary."""
+        other = replace(self)
+        other._tables["landing_files"] = union_all([files, self["landing_files"].select("parquet_rows").limit(0)])
+        return other
+
+    def with_binary_files(self) -> Snapshot:
+        """The snapshot in which the waiting files are its packed texts and its Parquet files with drifting schemas."""
+        return self.with_waiting(self["binary_files"].withColumnRenamed("body", "content"))
+
     def path(self, name: str) -> str:
         """Where a table is stored."""
         return f"{self.folder}/{name.rpartition('.')[2]}.parquet"

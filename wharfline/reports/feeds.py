@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from wharfline.functions.sql import aggregate, derive, literal
-from wharfline.model import FEED_ATTRIBUTES, FLAG, LONG, TEXT, columns
+from wharfline.model import FEED_ATTRIBUTES, FLAG, LONG, MESSAGE_LENGTH, TEXT, columns
 from wharfline.operators.keys import look_up
 from wharfline.operators.ordering import with_neighbours
-from wharfline.plans.discovery import match_files, with_reach_problem
+from wharfline.plans.discovery import UNLISTABLE_MESSAGE, match_files, with_reach_problem
 from wharfline.plans.feeds import resolve_feeds
 from wharfline.runtime import small_frame, union_all
 from wharfline.site import Listing, Site
@@ -27,6 +27,13 @@ def check_feed_settings(config: DataFrame, listing: Listing) -> DataFrame:
     return feeds.selectExpr("config_id", "is_active", "target_table", "delimiter", problem)
 
 
+def unlistable_folders(config: DataFrame, listing: Listing) -> DataFrame:
+    """The active feeds whose landing folder could not be listed, with the `cause` and the storage's own words."""
+    message = f"left(concat({UNLISTABLE_MESSAGE}, ' Error: ', listing_error), {MESSAGE_LENGTH}) AS error_message"
+    failed = resolve_feeds(config).where("is_active").join(listing.failures, "folder")
+    return failed.selectExpr("config_id", "source_name", "folder", "cause", message)
+
+
 def feed_conflicts(config: DataFrame, listing: Listing) -> DataFrame:
     """Active feeds that lose files to another feed (SHADOWED) or whose rows another replaces (OVERWRITTEN)."""
     feeds, target = resolve_feeds(config).where("is_active"), ["target_table"]

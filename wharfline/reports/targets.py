@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from wharfline.functions.sql import aggregate, derive, literal, literals, quoted
-from wharfline.model import LOAD_KEY, payload_of
+from wharfline.model import LINEAGE_SCHEMA, LOAD_KEY, Run, payload_of
 from wharfline.operators.components import least_connected
 from wharfline.operators.keys import look_up
 from wharfline.reports.audit import events, successes
-from wharfline.runtime import union_all
+from wharfline.runtime import small_frame, union_all
+from wharfline.site import Site
+
+
+def rows_of_run(site: Site, run: Run) -> DataFrame:
+    """The lineage of every row that a run wrote and that its targets still have."""
+    names = successes(site.audit.read()).where(f"run_id = {literal(run.id)}").select("target_table").distinct()
+    tables = [site.table(name).read().select(LINEAGE_SCHEMA.names) for (name,) in names.collect()]
+    return union_all([small_frame(site.spark, [], LINEAGE_SCHEMA), *tables]).where(f"_run_id = {literal(run.id)}")
 
 
 def reconcile_counts(audit: DataFrame, targets: Mapping[str, DataFrame]) -> DataFrame:

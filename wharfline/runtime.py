@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 from uuid import uuid4
@@ -27,6 +28,8 @@ START_UP_SETTINGS = {
     # A run generates several hundred classes, and each micro-batch of a stream needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Checkpoints go once no DataFrame refers to them, so those of a long stream do not pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An unattended job serves no web page.
     "spark.ui.enabled": "false",
 }
@@ -42,6 +45,8 @@ _TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so filters on time skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load writes a single day, so its rows need no sorting by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streams drop no row as late, so their state grows; keep it on disk and store only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,13 +54,17 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _CONCURRENT_ACTIONS = 8
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SCRATCH_PROPERTY = "wharfline.scratch"
 
 Result = TypeVar("Result")
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session for the loader. Tuning that the session already carries is left alone."""
-    unset = {key: value for key, value in _TUNING.items() if spark.conf.get(key, None) is None}
+    # Spark would otherwise start a task for every single path that a scan is given.
+    tuning = _TUNING | {_LISTING_TASKS: str(parallelism(spark))}
+    unset = {key: value for key, value in tuning.items() if spark.conf.get(key, None) is None}
     for key, value in (unset | _REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     ship_helpers()
@@ -72,6 +81,11 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def default_file_system(spark: SparkSession) -> str:
+    """The URI of the file system in which Spark looks for a path without a scheme."""
+    return spark.conf.get("fs.defaultFS", None) or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if (folder := context.getCheckpointDir()) is not None:
@@ -85,7 +99,25 @@ def _checkpoint_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The URI of an unused folder below `spark.checkpoint.dir`."""
-    return f"{_checkpoint_folder(spark)}/{label}-{uuid4().hex[:12]}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _checkpoint_folder(spark)
+    return f"{parent}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders of a block, and of its parallel actions, in a new folder, and then remove that.
+
+    Only rows that were materialized can be used after the block.
+    """
+    context, folder = spark.sparkContext, scratch_folder(spark, "run")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        made = context._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(context._jsc.hadoopConfiguration()).delete(made, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,33 +3,38 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.model import TEXT, columns
-from wharfline.runtime import configure, small_frame
+from wharfline.runtime import configure, default_file_system, small_frame
 from wharfline.sources import storage
-from wharfline.sources.deliveries import Reader
 from wharfline.sources.tables import Table, table_names
 
 
 class Listing(NamedTuple):
-    """Each `folder` that could be listed, and files as `file_path`, `size_bytes` and `modified_at`."""
+    """Each `folder` that could be listed, and files as `file_path`, `size_bytes` and `modified_at`.
+
+    `failures`, where they are known, has each other `folder` with its `cause` and `listing_error`.
+    """
 
     folders: DataFrame
     files: DataFrame
+    failures: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class Site:
     """Where everything lies. A site keeps no state in memory, so a new one carries on where another stopped.
 
+    A path without a scheme lies in the session's default file system.
+
     Attributes:
         warehouse: The folder that holds the control tables and the targets.
         root: Put in front of every path from the config table; empty if those paths are complete.
         control_schema: The schema of the control tables.
-        bytes_per_task: How much of the delivered files one task reads at most, on average.
         in_catalog: Whether written tables also appear in Spark's session catalog.
     """
 
@@ -37,7 +42,6 @@ class Site:
     warehouse: str
     root: str = ""
     control_schema: str = "control"
-    bytes_per_task: int = 256 << 20
     in_catalog: bool = True
 
     def __post_init__(self) -> None:
@@ -45,7 +49,7 @@ class Site:
 
     def table(self, name: str) -> Table:
         """The table with this dotted name, whether or not it exists yet."""
-        return Table(self.spark, storage.locate("", self.warehouse), name, self.in_catalog)
+        return Table(self.spark, self._warehouse_uri, name, self.in_catalog)
 
     def control_table(self, name: str) -> Table:
         """A table of the control schema."""
@@ -67,29 +71,34 @@ class Site:
         return self.control_table("config_rejections")
 
     @property
-    def run_marker(self) -> str:
-        """The URI of a small file that tells whether the last run finished."""
-        return f"{self.audit.folder}.run"
+    def job_notes(self) -> str:
+        """The URI of a folder in which each job notes whether its last run finished."""
+        return f"{self.audit.folder}.jobs"
 
     def catalog(self) -> DataFrame:
         """One row per table of the warehouse: its `table_catalog`, if it has one, `table_schema` and `table_name`."""
-        names = [[None, *name.rsplit(".", 2)][-3:] for name in table_names(storage.locate("", self.warehouse))]
+        names = [[None, *name.rsplit(".", 2)][-3:] for name in table_names(self._warehouse_uri)]
         return small_frame(self.spark, names, columns(table_catalog=TEXT, table_schema=TEXT, table_name=TEXT))
 
     def register_tables(self) -> None:
         """Show all tables to Spark SQL. A session whose catalog lives in memory starts without them."""
-        for name in table_names(storage.locate("", self.warehouse)):
+        for name in table_names(self._warehouse_uri):
             self.table(name).register()
 
-    @property
-    def reader(self) -> Reader:
-        """The reader of the delivered files."""
-        return Reader(self.root, self.bytes_per_task)
+    @cached_property
+    def locate(self) -> storage.Locate:
+        """Turns a path from the config table into a URI. It holds only text, so tasks can carry it."""
+        return partial(storage.locate, self.root, default=default_file_system(self.spark))
 
     def list_folders(self, folders: DataFrame) -> Listing:
         """List every `folder` as it is now."""
-        entries = storage.list_folders(folders, self.root)
+        entries = storage.list_folders(folders, self.locate)
         return Listing(
             entries.where("file_path IS NULL AND listing_error IS NULL").select("folder"),
-            entries.where("file_path IS NOT NULL").drop("folder", "listing_error"),
+            entries.where("file_path IS NOT NULL").select("file_path", "size_bytes", "modified_at"),
+            entries.where("listing_error IS NOT NULL").select("folder", "cause", "listing_error"),
         )
+
+    @cached_property
+    def _warehouse_uri(self) -> str:
+        return storage.locate("", self.warehouse, default_file_system(self.spark))

@@ -12,27 +12,19 @@ columns a chunk has:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 
-from wharfline.functions.sql import derive
+from wharfline.functions.sql import aggregate, derive
 from wharfline.functions.text import LINE_PADDING, has_content
-from wharfline.model import LONG, TEXT, columns
-from wharfline.runtime import parallelism
-from wharfline.sources.parquet_files import is_parquet
-from wharfline.sources.pieces import read_pieces
-from wharfline.sources.storage import locate, open_file
-from wharfline.sources.text_files import is_blank, text_between
+from wharfline.runtime import materialize, materialize_counting, parallelism, union_all
+from wharfline.sources.probes import probe
+from wharfline.sources.scans import FileGroup, scan_files
+from wharfline.sources.storage import Locate
 
 _LINES_PER_CHUNK, _BYTES_PER_CHUNK = 2000, 1 << 18
 # No text is longer than Spark's longest string, so with this much text per core none can hold up the rest.
 _PLENTY_OF_BYTES_PER_CORE = 1 << 31
-_CHUNK = columns(content=TEXT, lines_before=LONG, first_line=TEXT, first_line_no=LONG, parquet_records=LONG)
 
 
 def cut_into_chunks(files: DataFrame) -> DataFrame:
@@ -50,12 +42,22 @@ def cut_into_chunks(files: DataFrame) -> DataFrame:
     return chunks.selectExpr("* EXCEPT (chunk_no)", f"chunk_no * {_LINES_PER_CHUNK}L AS lines_before")
 
 
-def read_chunks(files: DataFrame, root: str) -> DataFrame:
-    """The chunks of each `file_path` below a storage root. A file that cannot be read fails the job."""
-    spread = files.repartition(parallelism(files.sparkSession))
-    chunks = read_pieces(spread, partial(_read_chunks, root), ["file_path"], files.columns, _CHUNK)
-    checked = chunks.where("read_error IS NULL OR raise_error(concat(file_path, ' cannot be read: ', read_error))")
-    return deal_out(checked.drop("read_error"))
+def read_chunks(files: DataFrame, locate: Locate) -> DataFrame:
+    """The chunks of claimed files in real folders. A file that fails its probe has no text."""
+    is_text = "scan_path IS NOT NULL AND stated_records IS NULL"
+    probed, count = materialize_counting(probe(files, locate), is_text)
+    every = probed.selectExpr(*files.columns, "stated_records AS parquet_records")
+    if not count:
+        return cut_into_chunks(derive(every, content="string(NULL)"))
+    chunks = materialize(union_all(scan_files(probed.where(is_text), count, ["file_path"], "''", _scan_chunks)))
+    # The chunks of a file are numbered in one task, but without their content.
+    keys, earlier = ["file_path", "split", "chunk_no"], "OVER (PARTITION BY file_path ORDER BY split, chunk_no)"
+    first = "struct(lines_before + filled.place - first_place + 1 AS first_line_no, filled.value AS first_line)"
+    numbered = derive(chunks, lines_before=f"sum(line_count) {earlier} - line_count").selectExpr(
+        *keys, "lines_before", f"min(if(filled IS NULL, NULL, {first})) OVER (PARTITION BY file_path) AS first"
+    )
+    texts = numbered.join(chunks, keys).select("file_path", "content", "lines_before", "first.*")
+    return deal_out(every.join(texts, "file_path", "left").fillna({"lines_before": 0}))
 
 
 def deal_out(chunks: DataFrame, total_bytes: int = 0) -> DataFrame:
@@ -81,18 +83,14 @@ def lines_of(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def _read_chunks(root: str, file_path: str) -> Iterator[pa.RecordBatch]:
-    schema, chunk = to_arrow_schema(_CHUNK), {"lines_before": 0}
-    with open_file(locate(root, file_path)) as file:
-        if is_parquet(file):
-            chunk["parquet_records"] = pq.read_metadata(file).num_rows
-        else:
-            text = text_between(file, 0, file.size(), file_path)
-            while lines := text.readlines(_BYTES_PER_CHUNK):
-                numbered = enumerate(lines, chunk["lines_before"] + 1)
-                if "first_line" not in chunk and (first := next((n for n in numbered if not is_blank(n[1])), None)):
-                    chunk |= {"first_line_no": first[0], "first_line": first[1].removesuffix("\n")}
-                yield pa.RecordBatch.from_pylist([chunk | {"content": "".join(lines)}], schema)
-                chunk["lines_before"] += len(lines)
-    if chunk["lines_before"] == 0:
-        yield pa.RecordBatch.from_pylist([chunk], schema)
+def _scan_chunks(group: FileGroup) -> DataFrame:
+    """Consecutive lines of each split, with their number and the first that is not blank and its `place`."""
+    split, place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")
+    return aggregate(
+        group.load(group.spark.read.format("text"), [split, place, F.col("value")], ["file_path"]),
+        ["file_path", "split", f"place DIV {_LINES_PER_CHUNK} AS chunk_no"],
+        content=r"array_join(sort_array(collect_list(struct(place, value))).value, '\n')",
+        line_count="count(*)",
+        first_place="min(place)",
+        filled=f"min(struct(place, value)) FILTER (WHERE {has_content('value')})",
+    )

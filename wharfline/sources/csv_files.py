@@ -1,7 +1,8 @@
-"""Delimited files, of any mix of delimiters and headers in one pass.
+"""Delimited files, of any mix of headers.
 
 Spark's CSV reader binds the fields of all its files by position, so two files with swapped headers
-would silently swap values. Here each file's own first line names its fields and sets its width.
+would silently swap values. It is therefore only asked for text by position, one scan per delimiter, and
+each file's own first line says which position is which column.
 """
 
 from __future__ import annotations
@@ -9,80 +10,67 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql import functions as F
 
-from wharfline.functions.delimited import ANY_FIELD, column_names, line_pattern, raw_fields, split_fields, unquoted
-from wharfline.functions.sql import aggregate, derive, literal, literals, lookup
-from wharfline.functions.text import has_content
-from wharfline.functions.values import INFERRED_TYPES, SURE_SPELLINGS, narrowest_type, value_kind
+from wharfline.functions.delimited import column_names
+from wharfline.functions.sql import aggregate, derive, literals, lookup
+from wharfline.functions.values import INFERRED_TYPES, has_long_integers, narrowest_type, value_kind
 from wharfline.operators.schemas import Binding
-from wharfline.sources.text_files import each_line, read_blocks
-
-_LEADING_LINES, _LINES_WORTH_A_PATTERN = 8, 100
-_SETTINGS = ("delimiter", "header_flag", "infer_schema_flag")
+from wharfline.runtime import union_all
+from wharfline.sources.leaves import leaf_entry
+from wharfline.sources.scans import FileGroup, scan_files
 
+_NAMES = column_names("first_line", "delimiter", "header_flag")
 # As in Spark's reader, an empty or repeated name gets its position.
 _UNIQUE_NAME = """
     CASE WHEN name = '' THEN concat('_c', i)
          WHEN size(filter(names, other -> lower(other) = lower(name))) > 1 THEN concat(name, i)
          ELSE name END"""
+_LEAF_TYPES = {name: leaf_entry([""], leaf)["type"] for name, leaf in INFERRED_TYPES.items()}
+# A scan is as wide as its widest file, so files of very different widths do not share one.
+_LAYOUT = "concat(delimiter, header_flag, ceil(log(4, greatest(width, 15))))"
 
 
-def describe(pieces: DataFrame, root: str) -> DataFrame:
-    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit.
-
-    Judging value by value is slow. So the types seen in the leading lines of a block become one
-    pattern, and a later line is taken apart only if it does not match, as only then can it widen a type.
-    """
-    file = ["file_no", *_SETTINGS]
-    lines = each_line(derive(read_blocks(pieces, root, file, "header_flag"), familiar=_pattern_of_leading_lines()))
-    is_familiar = f"place >= {_LEADING_LINES} AND regexp_instr(line, familiar) = 1"
-    fields = f"if(NOT infer_schema_flag OR {is_familiar}, NULL, {raw_fields('line', 'delimiter')})"
-    cells = lines.selectExpr("*", f"posexplode_outer({fields}) AS (i, field)")
-    by_position = aggregate(
-        cells.selectExpr("*", f"{unquoted('field')} AS text"),
-        [*file, "first_line", "read_error", "i"],
-        records="count(line)",
-        kinds=f"bit_or({value_kind('text')})",
-    )
+def describe(files: DataFrame, count: int) -> DataFrame:
+    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit."""
+    named = derive(files, names=_NAMES, width=f"if(infer_schema_flag, greatest(size({_NAMES}), 1), 1)")
+    records = union_all(_scan(named, count, ["file_no", "width"]))
+    cells = records.selectExpr("file_no", "width", "posexplode(fields) AS (i, text)").where("i < width")
+    by_position = aggregate(cells, ["file_no", "i"], records="count(*)", kinds=f"bit_or({value_kind('text')})")
     by_file = aggregate(
-        by_position,
-        file,
-        records="sum(records) FILTER (WHERE coalesce(i, 0) = 0)",
-        read_error="min(read_error)",
-        names=column_names("max(first_line)", "delimiter", "header_flag"),
+        union_all([by_position, named.select("file_no", "names", "infer_schema_flag")]),
+        ["file_no"],
+        records="max(records)",
+        names="any_value(names, true)",
+        is_inferred="bool_or(infer_schema_flag)",
         kinds="sort_array(collect_list(struct(i, kinds)) FILTER (WHERE i IS NOT NULL)).kinds",
     )
-    column_type = f"if(infer_schema_flag, {narrowest_type('coalesce(get(kinds, i), 0)')}, 'string')"
-    columns = f"transform(names, (name, i) -> struct({_UNIQUE_NAME} AS name, {column_type} AS type))"
-    return by_file.selectExpr("file_no", "records", "read_error", f"{columns} AS columns")
-
+    kinds = "coalesce(get(kinds, i), 0)"
+    leaf_type = lookup(_LEAF_TYPES, f"if(is_inferred, {narrowest_type(kinds)}, 'string')")
+    entry = f"struct({_UNIQUE_NAME} AS name, {leaf_type} AS type, {has_long_integers(kinds)} AS is_long)"
+    return by_file.selectExpr("file_no", "records", f"transform(names, (name, i) -> {entry}) AS columns")
 
-def parse_type(text: str) -> DataType:
-    """The type that `describe` gave a column."""
-    return INFERRED_TYPES[text]
 
-
-def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
+def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequence[Binding]) -> list[DataFrame]:
     """One row per record, with the bound columns. Short records are filled with nulls and long ones cut."""
     spellings = ", ".join(f"array({literals(binding.spellings)})" for binding in bindings) or "array('')"
     position = "int(array_max(transform(spelled, name -> array_position(columns.name, name)))) - 1"
-    placed = derive(pieces, positions=f"transform(array({spellings}), spelled -> {position})")
-    lines = each_line(read_blocks(placed, root, [*carried, "delimiter", "positions"], "header_flag"))
-    records = derive(lines.where("first_line IS NULL"), fields=split_fields("line", "delimiter"))
-    values = []
-    for i, binding in enumerate(bindings):
-        text = f"get(fields, get(positions, {i}))"
-        values.append(f"CAST(if({text} != '', {text}, NULL) AS {binding.type.simpleString()}) AS {binding.alias}")
-    return records.selectExpr(*carried, "read_error", *values)
+    placed = derive(files, positions=f"transform(array({spellings}), spelled -> {position})", width="size(columns)")
+    values = [
+        f"CAST(get(fields, get(positions, {i})) AS {binding.type.simpleString()}) AS {binding.alias}"
+        for i, binding in enumerate(bindings)
+    ]
+    return [records.selectExpr(*carried, *values) for records in _scan(placed, count, [*carried, "positions"])]
+
+
+def _scan(files: DataFrame, count: int, carried: Sequence[str]) -> list[DataFrame]:
+    """At least the first `width` of the `fields` of each record. An empty field is null."""
 
+    def read_group(group: FileGroup) -> DataFrame:
+        names = [f"_c{position}" for position in range(group.greatest("width"))]
+        # With a column left unread, the parser picks fields by position and takes no ragged record for an error.
+        reader = group.spark.read.format("csv").schema(", ".join(f"{name} string" for name in (*names, "unread")))
+        reader = reader.options(sep=group.greatest("delimiter"), header=group.greatest("header_flag"))
+        return group.load(reader, [F.expr(f"array({', '.join(names)}) AS fields")], carried)
 
-def _pattern_of_leading_lines() -> str:
-    """A pattern for the lines that fit the types of a block's leading lines; null where it would not pay."""
-    leading = f"filter(slice(lines, 1, {_LEADING_LINES}), line -> {has_content('line')})"
-    widen = f"(kinds, text) -> coalesce(kinds, 0) | ({value_kind('text')})"
-    fields = split_fields("line", "delimiter")
-    seen = f"aggregate({leading}, CAST(array() AS array<int>), (known, line) -> zip_with(known, {fields}, {widen}))"
-    spelling = f"coalesce({lookup(SURE_SPELLINGS, narrowest_type('kinds'))}, {literal(ANY_FIELD)})"
-    pattern = line_pattern(f"transform({seen}, kinds -> {spelling})", "delimiter")
-    return f"if(infer_schema_flag AND size(lines) >= {_LINES_WORTH_A_PATTERN}, {pattern}, NULL)"
+    return scan_files(files, count, sorted({"delimiter", "header_flag", "width", *carried}), _LAYOUT, read_group)

@@ -7,86 +7,82 @@ and one pass per target reads the good ones. The number of jobs does not grow wi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from wharfline.model import CSV, FORMATS, JSON, PARQUET
+from wharfline.functions.sql import derive, literal
+from wharfline.model import CSV, JSON, PARQUET
 from wharfline.operators.schemas import bind, value_alias
-from wharfline.runtime import materialize, observed, union_all
+from wharfline.runtime import JOB_ERRORS, error_summary, in_parallel, materialize, observed, union_all
 from wharfline.sources import csv_files, json_files, parquet_files
-from wharfline.sources.pieces import WEIGHT, cut_into_pieces
+from wharfline.sources.probes import probe
+from wharfline.sources.scans import failed_file
+from wharfline.sources.storage import Locate
 
-UNREADABLE = "concat('The file cannot be read: ', read_error)"
+UNREADABLE = "'The file cannot be read: '"
 
 _FORMATS = {CSV: csv_files, JSON: json_files, PARQUET: parquet_files}
 _FAULT = f"""
     CASE WHEN settings_fault IS NOT NULL THEN settings_fault
-         WHEN read_error IS NOT NULL THEN {UNREADABLE}
-         WHEN coalesce(records, 0) = 0 THEN 'The source file is empty.'
-         WHEN size(array_distinct(transform(columns, found -> lower(found.name)))) < size(columns)
-         THEN 'The file has several columns whose names differ at most in case.' END"""
-_NOTHING_FOUND = (
-    "0L AS records",
-    "CAST(NULL AS array<struct<name: string, type: string>>) AS columns",
-    "settings_fault AS fault",
-)
+         WHEN read_error IS NOT NULL THEN concat({UNREADABLE}, read_error)
+         WHEN records = 0 THEN 'The source file is empty.' END"""
 
 
 class Supply(NamedTuple):
-    """What some files of one format bring: their total weight, and each distinct column among them."""
+    """What some files of one format bring: how many they are, and each distinct leaf among them as a column."""
 
-    weight: int
+    files: int
     columns: Sequence[StructField]
 
 
-def parse_type(file_format: str, text: str) -> DataType:
-    """The type of one of the `columns` of a described file."""
-    return _FORMATS[file_format].parse_type(text)
-
-
-@dataclass(frozen=True)
-class Reader:
-    """Reads files below a storage root. They come with `file_path`, `size_bytes` and their feed's settings."""
-
-    root: str
-    bytes_per_task: int
-
-    def describe(self, files: DataFrame) -> DataFrame:
-        """Add a `file_no`, the `records` and `columns` of each file, and store the result.
-
-        A file that is empty or unreadable, or whose feed has a `settings_fault`, has a `fault`.
-        """
-        to_open = {name: f"settings_fault IS NULL AND file_format = '{name}'" for name in FORMATS}
-        numbered, weights = observed(
-            files.selectExpr("*", "monotonically_increasing_id() AS file_no"),
-            **{name: f"sum(if({condition}, {WEIGHT}, 0))" for name, condition in to_open.items()},
-        )
-        numbered, findings = materialize(numbered), []
-        for name, weight in weights.get.items():
-            if weight:
-                pieces = cut_into_pieces(numbered.where(to_open[name]), weight, self.bytes_per_task)
-                findings.append(_FORMATS[name].describe(pieces, self.root))
-        if not findings:
-            return numbered.selectExpr("*", *_NOTHING_FOUND)
-        records = "if(read_error IS NULL, coalesce(records, 0), 0) AS records"
-        described = numbered.join(union_all(findings), "file_no", "left")
-        return materialize(described.selectExpr(*numbered.columns, records, "columns", f"{_FAULT} AS fault"))
-
-    def read(
-        self, described: DataFrame, supplies: Mapping[str, Supply], schema: StructType, carried: Sequence[str]
-    ) -> DataFrame:
-        """Every record of the described files, unshuffled: the `carried` columns, any `read_error`, then the values.
-
-        The values have the types of the schema, which they must be known to fit. They are named by
-        `value_alias`, since a delivered name may be anything.
-        """
-        parts = []
-        for name, supply in supplies.items():
-            pieces = cut_into_pieces(described.where(f"file_format = '{name}'"), supply.weight, self.bytes_per_task)
-            parts.append(_FORMATS[name].read(pieces, self.root, carried, bind(schema, supply.columns)))
-        records = union_all(parts)
-        aliases, found = map(value_alias, range(len(schema))), set(records.columns)
-        return records.selectExpr(*carried, "read_error", *[a if a in found else f"NULL AS {a}" for a in aliases])
+def describe(files: DataFrame, locate: Locate) -> DataFrame:
+    """Add a `file_no`, the `scan_path`, `records` and `columns` (see `leaves`) of each file, and store the result.
+
+    Files come with `file_path`, `size_bytes` and their feed's settings. One that is empty or unreadable, or
+    whose feed has a `settings_fault`, gets a `fault`. Should a file pass its probe and still break the scan,
+    it is unreadable too, and the others are scanned again.
+    """
+    probed, blamed = derive(probe(files, locate), file_no="monotonically_increasing_id()"), set()
+    while True:
+        try:
+            return _describe_probed(probed, files.columns)
+        except JOB_ERRORS as error:
+            if (path := failed_file(error)) is None or path in blamed:
+                raise
+            blamed.add(path)
+            cause = f"if(scan_path = {literal(path)}, {literal(error_summary(error))}, probe_error)"
+            probed = derive(probed, probe_error=cause)
+
+
+def read(described: DataFrame, supplies: Mapping[str, Supply], schema: StructType, carried: Sequence[str]) -> DataFrame:
+    """Every record of the described files, unshuffled: the values, then the `carried` columns of its file.
+
+    The values have the types of the schema, which they must be known to fit. They are named by
+    `value_alias`, since a delivered name may be anything.
+    """
+    parts = []
+    for name, supply in supplies.items():
+        files = described.where(f"file_format = '{name}'")
+        parts += _FORMATS[name].read(files, supply.files, carried, bind(schema, supply.columns))
+    records = union_all(parts or [described.limit(0)])
+    aliases, found = map(value_alias, range(len(schema))), set(records.columns)
+    return records.selectExpr(*[alias if alias in found else f"NULL AS {alias}" for alias in aliases], *carried)
+
+
+def _describe_probed(probed: DataFrame, kept: Sequence[str]) -> DataFrame:
+    to_scan = {name: f"scan_path IS NOT NULL AND probe_error IS NULL AND file_format = '{name}'" for name in (CSV, JSON)}
+    probed, counts = observed(probed, **{name: f"count_if({condition})" for name, condition in to_scan.items()})
+    probed = materialize(probed)
+    scans = [partial(_FORMATS[name].describe, probed.where(to_scan[name]), n) for name, n in counts.get.items() if n]
+    footers = probed.where(f"file_format = '{PARQUET}'").selectExpr(
+        "file_no", "stated_records AS records", "stated_columns AS columns", "string(NULL) AS read_error"
+    )
+    found = derive(
+        probed.join(union_all([footers, *in_parallel(probed.sparkSession, scans)]), "file_no", "left"),
+        read_error="coalesce(probe_error, read_error)",
+        records="if(coalesce(probe_error, read_error) IS NULL, coalesce(records, 0), 0)",
+    )
+    return materialize(found.selectExpr(*kept, "file_no", "scan_path", "records", "columns", f"{_FAULT} AS fault"))

@@ -2,64 +2,112 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wharfline.functions.json_lines import CORRUPT_RECORD, columns_of, json_records, nested_deeper_than, with_objects
+from wharfline.functions.json_lines import CORRUPT_RECORD, with_objects, with_shape
 from wharfline.functions.sql import aggregate, derive
-from wharfline.model import TEXT
-from wharfline.operators.schemas import Binding, bind, value_alias
-from wharfline.sources.text_files import each_line, read_blocks
+from wharfline.functions.text import has_content
+from wharfline.model import TEXT, columns
+from wharfline.operators.schemas import VARIANT, Binding, Step, bind, value_alias
+from wharfline.runtime import union_all
+from wharfline.sources.leaves import LEAVES, leaf_entry
+from wharfline.sources.scans import FileGroup, scan_files
+from wharfline.sources.storage import for_each_file
+
+# Spark handles nested types recursively, so what lies deeper than this is stored whole, as a variant.
+_DEEPEST_STRUCT = 24
+_REMEMBERED_SHAPES = 10_000
+_LEAF_TYPES = {
+    "BIGINT": T.LongType(),
+    "BOOLEAN": T.BooleanType(),
+    "STRING": TEXT,
+    "VARIANT": VARIANT,
+    "VOID": T.NullType(),
+    "OBJECT<>": T.StructType(),
+}
+_SHAPE_PART = re.compile(r"(?:`((?:[^`]|``)*)`: |(\w+): )?(OBJECT<>|\w+<|\w+(?:\(\d+,\d+\))?|>)")
+# The shape of a line in which a flag stands for each integer that a double might round.
+_MARKED_SHAPE = r"""
+    if(line RLIKE '[^.0-9][0-9]{16}',
+       schema_of_variant(try_parse_json(regexp_replace(line, r'(?<=[\[:,\s])-?\d{16,}+(?=\s*[,\]}])', 'true'))), NULL)"""
+
+
+def describe(files: DataFrame, count: int) -> DataFrame:
+    """Each file's `records` and `columns`. A file whose records are all corrupt has a `read_error`.
+
+    Spark reduces the lines to their different shapes, and only those are taken apart into leaves.
+    """
+    lines = with_shape(union_all(_scan(files, count, ["file_no"])))
+    shapes = aggregate(lines, ["file_no", "shape", f"{_MARKED_SHAPE} AS marked"], records="sum(records)")
+    with_leaves = for_each_file(shapes, partial(_entries, {}), ["shape", "marked"], columns(leaves=LEAVES))
+    return aggregate(
+        with_leaves.selectExpr("* EXCEPT (leaves)", "posexplode_outer(leaves) AS (i, leaf)").where("records > 0"),
+        ["file_no"],
+        records="sum(records) FILTER (WHERE coalesce(i, 0) = 0)",
+        read_error="if(bool_and(shape IS NULL), 'no line of it is a JSON object', NULL)",
+        columns="sort_array(collect_set(leaf))",
+    )
 
-# Nested types are handled recursively all through Spark, so one bottomless line could stop a whole run.
-_DEEPEST_NESTING = 100
 
+def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequence[Binding]) -> list[DataFrame]:
+    """One row per record, with the bound columns. Lines are checked again only in files that had a corrupt one."""
+    wanted = T.StructType([T.StructField(binding.name, binding.type) for binding in bindings])
+    aliased = T.StructType([T.StructField(binding.alias, binding.type) for binding in bindings])
+    parsed = _parsed_type(wanted, [T.StructType(binding.sources) for binding in bindings])
+    text = F.expr(f"if(has_corrupt AND objects IS NULL, to_json(struct(line AS {CORRUPT_RECORD})), line)")
+    typed = _merge_spellings(F.col("record"), parsed, wanted).cast(aliased)
 
-def describe(pieces: DataFrame, root: str) -> DataFrame:
-    """Each file's `records` and `columns`. A file whose records are all corrupt is unreadable."""
-    lines = derive(
-        _lines(pieces, root, ["file_no"]),
-        too_deep=nested_deeper_than("line", _DEEPEST_NESTING),
-        has_long_number="line RLIKE '[0-9]{19}'",
-    )
-    unreadable = f"""
-        CASE WHEN bool_or(too_deep) THEN 'it is nested more than {_DEEPEST_NESTING} levels deep'
-             WHEN bool_and(is_corrupt) THEN 'no line of it is a JSON object' END"""
-    by_file = aggregate(
-        json_records(derive(lines, line="if(too_deep, NULL, line)")),
-        ["file_no"],
-        records="count(*)",
-        read_error=f"coalesce(min(read_error), {unreadable})",
-        shape="schema_of_variant_agg(record)",
-        has_long_number="bool_or(has_long_number)",
-    )
-    return derive(by_file, columns=columns_of("shape", "has_long_number")).drop("shape", "has_long_number")
+    def records_of(lines: DataFrame) -> DataFrame:
+        records = derive(with_objects(lines, "has_corrupt"), record=F.explode(F.from_json(text, T.ArrayType(parsed))))
+        return derive(records, record=typed).selectExpr(*carried, "record.*")
 
+    marked = derive(files, has_corrupt=f"array_contains(columns.name, '{CORRUPT_RECORD}')")
+    return list(map(records_of, _scan(marked, count, [*carried, "has_corrupt"])))
 
-def parse_type(text: str) -> T.DataType:
-    """The type that `describe` gave a column."""
-    return T.StructType.fromDDL(f"value {text}")[0].dataType
 
+def _scan(files: DataFrame, count: int, carried: Sequence[str]) -> list[DataFrame]:
+    """Each non-blank `line`. Spark's JSON source would accept text after a record, and match keys by case."""
 
-def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
-    """One row per record, with the bound columns. Lines are checked again only in files that had a corrupt one."""
-    pieces = derive(pieces, has_corrupt=f"array_contains(columns.name, '{CORRUPT_RECORD}')")
-    lines = with_objects(_lines(pieces, root, [*carried, "has_corrupt"]), "has_corrupt")
-    text = f"if(line IS NULL OR has_corrupt AND objects IS NULL, to_json(struct(line AS {CORRUPT_RECORD})), line)"
+    def read_group(group: FileGroup) -> DataFrame:
+        lines = group.load(group.spark.read.format("text"), [F.col("value").alias("line")], carried)
+        return lines.where(has_content("line"))
 
-    wanted = T.StructType([T.StructField(binding.name, binding.type) for binding in bindings])
-    parsed = _parsed_type(wanted, [T.StructType(binding.sources) for binding in bindings])
-    records = derive(lines, record=F.explode(F.from_json(F.expr(text), T.ArrayType(parsed))))
-    aliased = T.StructType([T.StructField(binding.alias, binding.type) for binding in bindings])
-    typed = derive(records, record=_merge_spellings(F.col("record"), parsed, wanted).cast(aliased))
-    return typed.selectExpr(*carried, "read_error", "record.*")
+    return scan_files(files, count, carried, "''", read_group)
+
+
+def _entries(known: dict, shape: str | None, marked: str | None) -> dict:
+    if (shape, marked) not in known:
+        if len(known) >= _REMEMBERED_SHAPES:
+            known.clear()
+        long = {path for path, leaf in _shape_leaves(marked or "") if leaf in (T.BooleanType(), VARIANT)}
+        found = _shape_leaves(shape) if shape else [((CORRUPT_RECORD,), TEXT)]
+        known[shape, marked] = {"leaves": [leaf_entry(path, leaf, path in long) for path, leaf in found if path]}
+    return known[shape, marked]
 
 
-def _lines(pieces: DataFrame, root: str, carried: Sequence[str]) -> DataFrame:
-    return each_line(read_blocks(pieces, root, carried)).where("first_line IS NULL")
+def _shape_leaves(shape: str) -> Iterator[tuple[tuple[Step, ...], T.DataType]]:
+    """The leaves of a line's shape, such as `OBJECT<a: ARRAY<BIGINT>>`. Integers beyond 64 bits stay exact."""
+    path: list[Step] = []
+    for part in _SHAPE_PART.finditer(shape[len("ARRAY<") : -1] if shape.startswith("ARRAY<") else shape):
+        step, kind = part[2] if part[1] is None else part[1].replace("``", "`"), part[3]
+        if kind == ">":
+            path.pop()
+            continue
+        path.append(step)
+        if kind.endswith("<"):
+            if len(path) == _DEEPEST_STRUCT + 1:
+                yield tuple(path[1:]), VARIANT
+            continue
+        if len(path) <= _DEEPEST_STRUCT + 1:
+            number = T.DecimalType(38, 0) if re.fullmatch(r"DECIMAL\((19|[23]\d),0\)", kind) else T.DoubleType()
+            yield tuple(path[1:]), _LEAF_TYPES.get(kind, number)
+        path.pop()
 
 
 def _parsed_type(wanted: T.DataType, arriving: Sequence[T.DataType]) -> T.DataType:
@@ -81,7 +129,7 @@ def _parsed_type(wanted: T.DataType, arriving: Sequence[T.DataType]) -> T.DataTy
     if isinstance(wanted, T.NumericType):
         readable = T.IntegralType if isinstance(wanted, T.IntegralType) else T.NumericType
         return wanted if all(isinstance(written, readable) for written in arriving) else TEXT
-    return wanted if all(written == wanted for written in arriving) else TEXT
+    return wanted if wanted == VARIANT or all(written == wanted for written in arriving) else TEXT
 
 
 def _merge_spellings(value: Column, parsed: T.DataType, wanted: T.DataType) -> Column:

@@ -1,10 +1,13 @@
-"""Parquet files. Their footers give the row count and the schema, so the rows are read only once."""
+"""Parquet files. Their footers give the row count and the schema, so the rows are read only once.
+
+Spark's reader binds columns by name, fills in absent ones and widens numbers, so most files are read
+straight into their target's types, in one scan. Only files with other types need scans of their own.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,82 +15,86 @@ from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
-from wharfline.model import LONG, TEXT, columns
-from wharfline.operators.schemas import Binding, convert
-from wharfline.sources.pieces import read_pieces
-from wharfline.sources.storage import locate, open_file
+from wharfline.functions.sql import literals, quoted
+from wharfline.functions.values import EXACT_IN_A_DOUBLE
+from wharfline.operators import schemas
+from wharfline.sources.leaves import leaf_column, leaf_entry
+from wharfline.sources.scans import FileGroup, scan_files
 
 # The bytes with which every Parquet file starts and ends.
 _MAGIC = b"PAR1"
 # The types that Spark gives to unsigned integers, by their number of bits.
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
-_FOOTER = columns(records=LONG, columns=T.ArrayType(columns(name=TEXT, type=TEXT)))
-_ROWS_PER_BATCH = 4096
 
 
 def is_parquet(file: pa.NativeFile) -> bool:
-    """Whether an open file is Parquet, whatever its name says."""
+    """Whether an open file is Parquet, whatever its name says. One that was cut off still goes on with a page."""
     length = len(_MAGIC)
-    return file.size() > 2 * length and file.read_at(length, 0) == _MAGIC == file.read_at(length, file.size() - length)
-
-
-def describe(pieces: DataFrame, root: str) -> DataFrame:
-    """Each file's `records` and `columns`, as its footer states them."""
-    files = pieces.where("piece_start = 0")
-    return read_pieces(files, partial(_read_footer, root), ["file_path"], ["file_no"], _FOOTER)
-
-
-def parse_type(text: str) -> T.DataType:
-    """The type that `describe` gave a column."""
-    return T.StructField.fromJson({"name": "value", "type": json.loads(text)}).dataType
-
-
-def read(pieces: DataFrame, root: str, carried: Sequence[str], bindings: Sequence[Binding]) -> DataFrame:
-    """One row per stored row, with the bound columns. Files of any mix of schemas share the pass."""
-    sources = [source for binding in bindings for source in binding.sources]
-    stored_as = {source: f"stored_{position}" for position, source in enumerate(sources)}
-    outputs = columns(**{name: source.dataType for source, name in stored_as.items()})
-    reader = partial(_read_rows, root, sources)
-    rows = read_pieces(pieces, reader, ["file_path", "piece_start", "piece_end"], carried, outputs)
-    values = []
-    for binding in bindings:
-        converted = [convert(F.col(stored_as[source]), source.dataType, binding.type) for source in binding.sources]
-        values.append(F.coalesce(*converted).alias(binding.alias))
-    return rows.select(*carried, "read_error", *values)
-
-
-def _read_footer(root: str, file_path: str) -> Iterator[pa.RecordBatch]:
-    with open_file(locate(root, file_path)) as file:
-        parquet = _open(file)
-        found = [{"name": field.name, "type": field.dataType.json()} for field in _schema_of(parquet)]
-        footer = {"records": parquet.metadata.num_rows, "columns": found}
-        yield pa.RecordBatch.from_struct_array(pa.array([footer], to_arrow_type(_FOOTER)))
-
-
-def _read_rows(
-    root: str, sources: Sequence[T.StructField], file_path: str, start: int, end: int | None
-) -> Iterator[pa.RecordBatch]:
-    """The row groups that start within a piece, with one column per source; those of other files are null."""
-    with open_file(locate(root, file_path)) as file:
-        parquet = _open(file)
-        offsets = [parquet.metadata.row_group(i).column(0).data_page_offset for i in range(parquet.num_row_groups)]
-        groups = [i for i, offset in enumerate(offsets) if start <= offset and (end is None or offset < end)]
-        positions = {field: position for position, field in enumerate(_schema_of(parquet))}
-        wanted = [(positions.get(source), to_arrow_type(source.dataType)) for source in sources]
-        for batch in parquet.iter_batches(_ROWS_PER_BATCH, groups, use_threads=False):
-            part = batch.select([])
-            for position, arrow_type in wanted:
-                values = pa.nulls(len(batch), arrow_type) if position is None else batch.column(position)
-                part = part.append_column("", values.cast(arrow_type, safe=False))
-            yield part
-
-
-def _open(file: pa.NativeFile) -> pq.ParquetFile:
-    if not is_parquet(file):
-        raise ValueError("it is not Parquet")
-    return pq.ParquetFile(file, coerce_int96_timestamp_unit="us", page_checksum_verification=True)
+    if file.size() <= 2 * length or file.read_at(length, 0) != _MAGIC:
+        return False
+    return file.read_at(length, file.size() - length) == _MAGIC or file.read_at(1, length) == b"\x15"
+
+
+def read_footer(file: pa.NativeFile) -> tuple[int, list[dict]]:
+    """The number of rows, and the leaves in the types that Spark gives them."""
+    parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
+    schema = _schema_of(parquet)
+    schemas.check_names(schema)
+    entries = [
+        leaf_entry(path, leaf, leaf == T.LongType() and _may_be_long(parquet.metadata, path[0]))
+        for path, leaf in schemas.leaves(schema)
+    ]
+    return parquet.metadata.num_rows, entries
+
+
+def check_pages(file: pa.NativeFile) -> None:
+    """Raise unless every page can be decoded."""
+    for _ in pq.ParquetFile(file, page_checksum_verification=True).iter_batches(use_threads=False):
+        pass
+
+
+def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequence[schemas.Binding]) -> list[DataFrame]:
+    """One row per stored row, with the bound columns."""
+    wanted = T.StructType([T.StructField(binding.name, binding.type) for binding in bindings])
+    unlike = [
+        "{name}{type}".format(**leaf_entry(path, leaf))
+        for binding in bindings
+        for path, leaf in schemas.leaves(T.StructType(list(binding.sources)))
+        if not schemas.readable_as(schemas.nested(path, _physical(leaf)), wanted)
+    ]
+    layout = f"to_json(sort_array(filter(columns, leaf -> concat(leaf.name, leaf.type) IN ({literals(['', *unlike])}))))"
+
+    def read_group(group: FileGroup) -> DataFrame:
+        own = [T.StructType([leaf_column(leaf["name"], leaf["type"])]) for leaf in json.loads(group.greatest("layout"))]
+        stored = schemas.overlaid(wanted, [schemas.map_leaves(part, _physical) for part in own])
+        values = [
+            schemas.convert(F.col(quoted(column.name)), column.dataType, binding.type).alias(binding.alias)
+            for column, binding in zip(stored, bindings)
+        ]
+        reader = group.spark.read.format("parquet").schema(stored).option("parquet.page.verify-checksum.enabled", True)
+        return group.load(reader, values, carried)
+
+    return scan_files(files, count, carried, layout, read_group)
+
+
+def _physical(leaf: T.DataType) -> T.DataType:
+    """Parquet stores a column without a type as 32-bit integers that are all null."""
+    return T.IntegerType() if leaf == T.NullType() else leaf
+
+
+def _may_be_long(footer: pq.FileMetaData, name: str) -> bool:
+    """Whether the statistics leave room for an integer within a column that a double would round."""
+    numbers = [
+        number
+        for number, column in enumerate(footer.schema)
+        if f"{column.path}.".startswith(f"{name}.") and column.physical_type == "INT64"
+    ]
+    ranges = (footer.row_group(group).column(n).statistics for group in range(footer.num_row_groups) for n in numbers)
+    return any(
+        known is None or known.has_min_max and max(-known.min_raw, known.max_raw) > EXACT_IN_A_DOUBLE for known in ranges
+    )
 
 
 def _schema_of(parquet: pq.ParquetFile) -> T.StructType:
@@ -109,7 +116,9 @@ def _spark_type(stored: pa.DataType, is_instant: bool) -> T.DataType:
         return T.ArrayType(_spark_type(stored.value_type, is_instant))
     if pa.types.is_unsigned_integer(stored):
         return _UNSIGNED[stored.bit_width]
-    if pa.types.is_time(stored):
+    if pa.types.is_duration(stored):
+        return T.LongType()
+    if pa.types.is_time(stored) or pa.types.is_timestamp(stored) and stored.unit == "ns":
         raise ValueError(f"Spark has no type for {stored}")
     try:
         return from_arrow_type(stored, prefer_timestamp_ntz=not is_instant)

@@ -28,24 +28,31 @@ logger = logging.getLogger(__name__)
 # What pyarrow raises for a path that is missing, forbidden or malformed, or for bytes it cannot decode.
 STORAGE_ERRORS = (OSError, ValueError, pa.ArrowException)
 
-LISTING_SCHEMA = columns(folder=TEXT, listing_error=TEXT, file_path=TEXT, size_bytes=LONG, modified_at=TIME)
+LISTING_SCHEMA = columns(folder=TEXT, cause=TEXT, listing_error=TEXT, file_path=TEXT, size_bytes=LONG, modified_at=TIME)
 
 _URI = re.compile(r"(?:([A-Za-z][\w+.-]*):(?://([^/]*))?)?(.*)", re.DOTALL)
 # Hadoop schemes that pyarrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _ROWS_PER_BATCH = 10_000
 _connections: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
+_CAUSES = {FileNotFoundError: "NOT_FOUND", NotADirectoryError: "NOT_FOUND", PermissionError: "ACCESS_DENIED"}
 
+# Gives the URI of a path from the control tables.
+Locate = Callable[[str], str]
 
-def locate(root: str, path: str) -> str:
+
+def locate(root: str, path: str, default: str = "file:") -> str:
     """The URI of a path from the control tables, spelled as Spark reports it.
 
-    With a root, all paths lie below it and cannot climb out. Without a scheme, the result is a
-    `file:` URI, which on a cluster has to be a mount that all machines share.
+    With a root, all paths lie below it and cannot climb out. Without a scheme, the result lies in the
+    `default` file system.
     """
     if root and ".." in path.split("/"):
         raise ValueError(f"The path '{path}' leaves the storage root.")
     scheme, authority, rest = _URI.fullmatch(f"{root}/{path}" if root else path).groups()
+    default_scheme, default_authority, _ = _URI.fullmatch(default).groups()
+    if scheme in (None, default_scheme):
+        scheme, authority = default_scheme, authority or default_authority
     if not authority and not rest.startswith("/"):
         raise ValueError(f"The path '{rest}' is not absolute.")
     rest = posixpath.normpath("/" + rest.lstrip("/"))
@@ -142,16 +149,17 @@ def for_each_file(
     return files.mapInArrow(apply, StructType([*files.schema, *outputs]))
 
 
-def list_folders(folders: DataFrame, root: str) -> DataFrame:
+def list_folders(folders: DataFrame, locate: Locate) -> DataFrame:
     """List each distinct `folder` once, without its subfolders, and store the listing.
 
-    Each folder gives one row with a null `file_path`, whose `listing_error` says why it could not be
-    listed, and one row per file. Unlike Spark's own listing, this shows empty and hidden files too.
+    Each folder gives one row with a null `file_path`, and one row per file. If it could not be listed,
+    the first has a `listing_error` and its `cause`: NOT_FOUND, ACCESS_DENIED or OTHER. Unlike Spark's own
+    listing, this shows empty and hidden files too.
     """
     arrow_schema = to_arrow_schema(LISTING_SCHEMA)
 
     def list_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for folder in batch["folder"].to_pylist() for row in _list(root, folder))
+        rows = (row for batch in batches for folder in batch["folder"].to_pylist() for row in _list(locate, folder))
         while some_rows := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some_rows, arrow_schema)
 
@@ -160,7 +168,7 @@ def list_folders(folders: DataFrame, root: str) -> DataFrame:
     return measured(spread.mapInArrow(list_batches, LISTING_SCHEMA))
 
 
-def move_files(files: DataFrame, root: str) -> DataFrame:
+def move_files(files: DataFrame, locate: Locate) -> DataFrame:
     """Move each `file_path` that has a `destination`, and add where it now lies and any `move_error`.
 
     Nothing is replaced: if the destination is taken, `stored_path` has a further suffix. Moving again,
@@ -169,19 +177,19 @@ def move_files(files: DataFrame, root: str) -> DataFrame:
     # Files bound for the same name meet in one task, so two of them never both find it free.
     spread = files.repartition(parallelism(files.sparkSession), F.expr("coalesce(destination, file_path)"))
     outputs = columns(stored_path=TEXT, move_error=TEXT)
-    moves = for_each_file(spread, partial(_move, root), ["file_path", "destination"], outputs)
+    moves = for_each_file(spread, partial(_move, locate), ["file_path", "destination"], outputs)
     moved, failures = materialize_counting(moves, "move_error IS NOT NULL")
     if failures:
         logger.warning("%d files could not be moved and stay where they are.", failures)
     return moved
 
 
-def _list(root: str, folder: str) -> Iterator[dict]:
+def _list(locate: Locate, folder: str) -> Iterator[dict]:
     try:
-        filesystem, path = connect(locate(root, folder))
+        filesystem, path = connect(locate(folder))
         entries = filesystem.get_file_info(fs.FileSelector(path))
     except STORAGE_ERRORS as error:
-        yield {"folder": folder, "listing_error": str(error)}
+        yield {"folder": folder, "cause": _CAUSES.get(type(error), "OTHER"), "listing_error": str(error)}
         return
     yield {"folder": folder}
     for entry in entries:
@@ -190,18 +198,18 @@ def _list(root: str, folder: str) -> Iterator[dict]:
             yield {"folder": folder, "file_path": file_path, "size_bytes": entry.size, "modified_at": entry.mtime}
 
 
-def _move(root: str, file_path: str, destination: str | None) -> dict:
+def _move(locate: Locate, file_path: str, destination: str | None) -> dict:
     if destination is None:
         return {"stored_path": file_path}
     tag = hashlib.sha256(file_path.encode()).hexdigest()[:8]
     names = itertools.chain([destination], (f"{destination}.{tag}-{copy}" for copy in itertools.count(1)))
     try:
         last_taken, free = None, next(names)
-        while exists(locate(root, free)):
+        while exists(locate(free)):
             last_taken, free = free, next(names)
-        if last_taken is not None and not exists(locate(root, file_path)):
+        if last_taken is not None and not exists(locate(file_path)):
             return {"stored_path": last_taken}
-        _rename(locate(root, file_path), locate(root, free))
+        _rename(locate(file_path), locate(free))
     except STORAGE_ERRORS as error:
         return {"stored_path": file_path, "move_error": str(error)}
     return {"stored_path": free}

@@ -1,12 +1,14 @@
 """Parquet tables that can grow new columns and be overwritten without risk to their readers.
 
 Spark's own overwrite deletes the old files before it writes, and its append rejects new columns.
-So every write here goes to a fresh folder, and a small definition file does a metastore's job of
-naming the table's current location and schema:
+So a small definition file does a metastore's job of naming the table's current location and schema:
 
     <table>/definitions/00000002.json     the highest number counts
     <table>/<location>/<write>/*.parquet  an overwrite starts a new location
 
+A table with lineage is partitioned by load day instead, as `<location>/_load_day=D/_day_version=V`. A day
+that is rewritten gets a new version, which the definition then names; all other days stay where they are.
+
 Nothing is ever deleted. A table takes one writer at a time.
 """
 
@@ -15,20 +17,21 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection
+from datetime import date
 from threading import Lock
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import DateType, NullType, StructType
 
-from wharfline.functions.sql import literal
-from wharfline.model import LINEAGE_SCHEMA
+from wharfline.functions.sql import derive, literal, lookup
+from wharfline.model import LINEAGE_SCHEMA, TEXT, columns
 from wharfline.operators.schemas import conform, doubtful_part, nullable, readable_as, untyped_as_text
-from wharfline.runtime import JOB_ERRORS
+from wharfline.runtime import JOB_ERRORS, small_frame, union_all
 from wharfline.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -36,6 +39,10 @@ logger = logging.getLogger(__name__)
 # What reading or writing a table raises when its storage or its Spark job fails.
 TABLE_ERRORS = (*storage.STORAGE_ERRORS, *JOB_ERRORS)
 
+PARTITION_COLUMNS = columns(_load_day=DateType(), _day_version=TEXT)
+LOAD_DAY = "date(_ingestion_timestamp)"
+
+_FIRST_VERSION = "0"
 _DEFINITIONS = "definitions"
 _CATALOG_COMMENT = "Loaded by wharfline, version"
 # The steps of a run append to the audit table side by side.
@@ -43,10 +50,23 @@ _catalog_lock = Lock()
 
 
 class _Definition(NamedTuple):
-    number: int
+    """`day_versions` has the days that were rewritten; it is None unless the table is partitioned by day."""
+
     location: str
     schema: StructType
-    borrowed: str | None
+    borrowed: str | None = None
+    day_versions: dict[str, str] | None = None
+    number: int = 0
+
+    @classmethod
+    def fresh(cls, schema: StructType, borrowed: str | None = None) -> _Definition:
+        return cls(_fresh_name(), schema, borrowed, {} if _has_lineage(schema) else None)
+
+    @property
+    def version_of_day(self) -> str:
+        """An expression for the current version of each `_load_day`."""
+        rewritten = lookup(self.day_versions, "string(_load_day)") if self.day_versions else "NULL"
+        return f"coalesce({rewritten}, '{_FIRST_VERSION}')"
 
 
 class Table:
@@ -69,29 +89,24 @@ class Table:
 
     def has_lineage(self) -> bool:
         """Whether the table exists and has the lineage columns."""
-        return set(LINEAGE_SCHEMA.names) <= set(self.schema().names)
+        return _has_lineage(self.schema())
 
     def stored_bytes(self) -> int:
-        """The size of the files that the table has written and still uses."""
+        """The size of the files in the table's current location."""
         current = self._definition()
         return storage.bytes_below(f"{self.folder}/{current.location}") if current else 0
 
-    def read(self) -> DataFrame:
-        """The rows stored now. Later writes neither show in this DataFrame nor break it."""
-        current = self._definition()
-        if current is None:
-            raise LookupError(f"The table {self.name} does not exist.")
-        return self._scan(current.schema, f"{self.folder}/{current.location}", *filter(None, [current.borrowed]))
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows stored now, or those of some load days; no other day's folder is listed then.
 
-    def read_partition(self, name: str, value: object) -> DataFrame:
-        """The rows that `replace` laid out under one partition value; no other file is opened."""
-        return self.read().where(F.col("_metadata.file_path").contains(f"/{name}={value}/"))
+        Later writes neither show in this DataFrame nor break it.
+        """
+        return self._scan(self._existing(), days)
 
     def create(self, schema: StructType, reset: bool = False) -> None:
         """Create the table empty if it is absent. With `reset`, an existing one starts over."""
-        current = self._definition()
-        if current is None or reset:
-            self._publish(current, self._empty_location(), schema)
+        if reset or not self.exists():
+            self._start_over(_Definition.fresh(schema))
 
     def borrow(self, path: str, schema: StructType) -> None:
         """Start over with the rows of Parquet files that lie elsewhere, as a copy that costs nothing.
@@ -100,12 +115,13 @@ class Table:
         """
         if self.in_catalog:
             raise ValueError("A table in Spark's catalog has a single location, so it cannot borrow files.")
-        self._publish(self._definition(), self._empty_location(), schema, path)
+        self._start_over(_Definition.fresh(schema, path))
 
-    def append(self, rows: DataFrame) -> DataFrame:
+    def append(self, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """Add rows that have all of the table's columns, and perhaps more or wider ones; read them back.
 
-        Stored files stay as they are, unless Spark could not read them under the wider types.
+        Stored files stay as they are, unless Spark could not read them under the wider types. From a table
+        that is partitioned by day, all rows of the given `days` are read back.
         """
         current = self._definition()
         if current is None:
@@ -118,68 +134,82 @@ class Table:
             logger.warning("Rewriting %s to widen its columns.", self.name)
             self.replace(conform(self.read(), rows.schema))
             current = self._definition()
-        # The wider schema comes first: it reads the old files, whereas the old one may not read the new.
-        grows, folder = current.schema.simpleString() != rows.schema.simpleString(), self._new_write(current.location)
-        if grows:
-            self._publish(current, current.location, rows.schema, current.borrowed)
-        try:
-            written = self._write(rows, folder, {})
-        except JOB_ERRORS:
-            if grows and not any(name.endswith(".parquet") for name in storage.names_in(folder)):
-                self._publish(self._definition(), current.location, current.schema, current.borrowed)
-            raise
+        if current.schema.simpleString() == rows.schema.simpleString():
+            written = self._write(rows, current, days)
+        else:
+            written = self._write_wider(rows, current, days)
         if self.in_catalog:
             self.register()
         return written
 
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Mapping[str, Column] | None = None,
-        check: Callable[[DataFrame], None] | None = None,
-    ) -> DataFrame:
+    def replace(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Replace all rows and columns, and read them back. The rows may come from this very table.
 
         Readers see the old table until the write is complete and `check` has passed the written rows.
-        `partitions` lays the files out in folders by these expressions, which do not become columns.
         """
-        current, location = self._definition(), _fresh_name()
-        written = self._write(rows, self._new_write(location), partitions or {})
+        current, new = self._definition(), _Definition.fresh(rows.schema)
+        written = self._write(rows, new)
         if check is not None:
             check(written)
-        self._publish(current, location, rows.schema)
+        self._publish(current, new)
         return written
 
+    def rewrite_days(self, days: Collection[date], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what `change` leaves of the rows of some load days, and read the whole table back.
+
+        The files of other days are not touched, and readers see all the days change at once.
+        """
+        current = self._existing()
+        if days and current.day_versions is None:
+            return self.replace(change(self.read()))
+        if days:
+            new = current._replace(day_versions=current.day_versions | dict.fromkeys(map(str, days), _fresh_name()))
+            self._write(change(self.read(days)), new, days=())
+            self._publish(current, new)
+        return self.read()
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced versions and stopped writes, which the owner of the storage may remove."""
         current = self._definition()
-        in_use = {_DEFINITIONS, current.location if current else None}
-        return [f"{self.folder}/{name}" for name in storage.names_in(self.folder) if name not in in_use]
+        days = self._day_folders(current) if current else {}
+        in_use = {self.folder: {_DEFINITIONS, current and current.location}}
+        in_use |= {folder: {_version_folder(current, day)} for day, folder in days.items()}
+        return [f"{folder}/{name}" for folder, used in in_use.items() for name in storage.names_in(folder) if name not in used]
 
     def register(self) -> str | None:
         """Show the table in Spark's session catalog, as `<catalog>__<schema>.<table>`, and return that name.
 
-        A table of that name that the loader did not register is left alone, and the result is None.
+        There a table with lineage also has the partition column `_load_day`. A table of that name that the
+        loader did not register is left alone, and the result is None.
         """
         namespace, _, table = self.name.removeprefix("spark_catalog.").rpartition(".")
         database, table = (re.sub(r"\W", "__", part, flags=re.ASCII) or "_" for part in (namespace, table))
         name, catalog, current = f"`{database}`.`{table}`", self.spark.catalog, self._definition()
-        location, schema = f"{self.folder}/{current.location}", untyped_as_text(current.schema)
         comment = f"{_CATALOG_COMMENT} {current.location}/{current.number}"
         with _catalog_lock:
-            if catalog.tableExists(name):
-                entry = catalog.getTable(name)
-                if entry.description == comment:
-                    catalog.refreshTable(name)
-                    return name
-                if entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_CATALOG_COMMENT):
-                    logger.warning("%s is not registered, because the name %s is taken.", self.name, name)
-                    return None
-                self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {literal(self._namespace_folder)}")
-            catalog.createTable(name, location, "parquet", schema, comment, recursiveFileLookup="true")
+            entry = catalog.getTable(name) if catalog.tableExists(name) else None
+            if entry and (entry.tableType != "EXTERNAL" or not (entry.description or "").startswith(_CATALOG_COMMENT)):
+                logger.warning("%s is not registered, because the name %s is taken.", self.name, name)
+                return None
+            if entry is None or entry.description != comment:
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{database}` LOCATION {literal(self._namespace_folder)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+                self._create_entry(name, current, comment)
+            partitions = [
+                f"PARTITION (_load_day = '{day}') LOCATION {literal(f'{folder}/{_version_folder(current, day)}')}"
+                for day, folder in self._day_folders(current).items()
+            ]
+            if partitions:
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            catalog.refreshTable(name)
         return name
 
+    def _create_entry(self, name: str, current: _Definition, comment: str) -> None:
+        flat = current.day_versions is None
+        layout = "OPTIONS (recursiveFileLookup true)" if flat else "PARTITIONED BY (_load_day date)"
+        place = f"LOCATION {literal(f'{self.folder}/{current.location}')} COMMENT {literal(comment)}"
+        self.spark.sql(f"CREATE TABLE {name} ({untyped_as_text(current.schema).toDDL()}) USING parquet {layout} {place}")
+
     def _definition(self) -> _Definition | None:
         folder = f"{self.folder}/{_DEFINITIONS}"
         names = [name for name in storage.names_in(folder) if name.endswith(".json")]
@@ -187,37 +217,66 @@ class Table:
             return None
         stored = json.loads(storage.read_text(f"{folder}/{names[-1]}"))
         number = int(names[-1].removesuffix(".json"))
-        return _Definition(number, stored["location"], StructType.fromJson(stored["schema"]), stored["borrowed"])
+        return _Definition(**stored | {"schema": StructType.fromJson(stored["schema"]), "number": number})
 
-    def _empty_location(self) -> str:
-        location = _fresh_name()
-        storage.make_folder(f"{self.folder}/{location}")
-        return location
+    def _existing(self) -> _Definition:
+        if (current := self._definition()) is None:
+            raise LookupError(f"The table {self.name} does not exist.")
+        return current
 
-    def _publish(
-        self, previous: _Definition | None, location: str, schema: StructType, borrowed: str | None = None
-    ) -> None:
+    def _start_over(self, new: _Definition) -> None:
+        storage.make_folder(f"{self.folder}/{new.location}")
+        self._publish(self._definition(), new)
+
+    def _publish(self, previous: _Definition | None, new: _Definition) -> None:
         """Make a definition current. This fails if another writer has published since `previous` was read."""
-        number = previous.number + 1 if previous else 1
-        stored = {"location": location, "schema": nullable(schema).jsonValue(), "borrowed": borrowed}
-        storage.publish_text(f"{self.folder}/{_DEFINITIONS}/{number:08d}.json", json.dumps(stored))
+        stored = new._replace(number=previous.number + 1 if previous else 1, schema=nullable(new.schema).jsonValue())
+        storage.publish_text(f"{self.folder}/{_DEFINITIONS}/{stored.number:08d}.json", json.dumps(stored._asdict()))
         if self.in_catalog:
             self.register()
 
-    def _new_write(self, location: str) -> str:
-        return f"{self.folder}/{location}/{_fresh_name()}"
+    def _write_wider(self, rows: DataFrame, current: _Definition, days: Collection[date] | None) -> DataFrame:
+        """The wider schema comes first: it reads the old files, whereas the old one may not read the new."""
+        wider, files_before = current._replace(schema=rows.schema), self._scan(current, days).inputFiles()
+        self._publish(current, wider)
+        try:
+            return self._write(rows, wider, days)
+        except JOB_ERRORS:
+            if set(self._scan(wider, days).inputFiles()) == set(files_before):
+                self._publish(self._definition(), current)
+            raise
 
-    def _write(self, rows: DataFrame, folder: str, partitions: Mapping[str, Column]) -> DataFrame:
-        schema = rows.schema
+    def _write(self, rows: DataFrame, definition: _Definition, days: Collection[date] | None = None) -> DataFrame:
         # Void columns stay out of the files, so that the first value to arrive can still give them any type.
-        if untyped := [column.name for column in schema if isinstance(column.dataType, NullType)]:
+        if untyped := [column.name for column in rows.schema if isinstance(column.dataType, NullType)]:
             rows = rows.drop(*untyped)
-        writer = rows.withColumns(dict(partitions)).write.partitionBy(*partitions) if partitions else rows.write
-        writer.parquet(folder)
-        return self._scan(schema, folder)
-
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(untyped_as_text(schema)).parquet(*folders, recursiveFileLookup=True)
+        if definition.day_versions is None:
+            definition = definition._replace(location=f"{definition.location}/{_fresh_name()}", borrowed=None)
+            writer = rows.write
+        else:
+            dated = derive(derive(rows, _load_day=LOAD_DAY), _day_version=definition.version_of_day)
+            writer = dated.write.partitionBy(*PARTITION_COLUMNS.names)
+        writer.parquet(f"{self.folder}/{definition.location}", mode="append")
+        return self._scan(definition, days)
+
+    def _day_folders(self, definition: _Definition) -> dict[str, str]:
+        folder, prefix = f"{self.folder}/{definition.location}", "_load_day="
+        names = [] if definition.day_versions is None else storage.names_in(folder)
+        return {name.removeprefix(prefix): f"{folder}/{name}" for name in names if name.startswith(prefix)}
+
+    def _scan(self, definition: _Definition, days: Collection[date] | None) -> DataFrame:
+        folder, schema = f"{self.folder}/{definition.location}", untyped_as_text(definition.schema)
+        parts, by_day = [], self._day_folders(definition)
+        if wanted := [by_day[day] for day in map(str, by_day if days is None else days) if day in by_day]:
+            reader = self.spark.read.schema(StructType([*schema, *PARTITION_COLUMNS])).option("basePath", folder)
+            current = reader.parquet(*wanted).where(f"_day_version = {definition.version_of_day}")
+            parts.append(current.drop(*PARTITION_COLUMNS.names))
+        if flat := [path for path in (definition.day_versions is None and folder, definition.borrowed) if path]:
+            rows = self.spark.read.schema(schema).parquet(*flat, recursiveFileLookup=True)
+            if definition.day_versions:
+                rows = rows.where(~F.expr(LOAD_DAY).isin(list(map(date.fromisoformat, definition.day_versions))))
+            parts.append(rows if days is None else rows.where(F.expr(LOAD_DAY).isin(list(days))))
+        return union_all(parts or [small_frame(self.spark, [], schema)])
 
 
 def table_names(warehouse: str) -> list[str]:
@@ -231,5 +290,13 @@ def table_names(warehouse: str) -> list[str]:
     ]
 
 
+def _has_lineage(schema: StructType) -> bool:
+    return set(LINEAGE_SCHEMA.names) <= set(schema.names)
+
+
+def _version_folder(definition: _Definition, day: str) -> str:
+    return f"_day_version={definition.day_versions.get(day, _FIRST_VERSION)}"
+
+
 def _fresh_name() -> str:
     return uuid4().hex[:16]

@@ -12,9 +12,10 @@ from wharfline.functions.sql import aggregate, derive, literal
 from wharfline.model import AUDIT_SCHEMA, Run, utc_now
 from wharfline.plans.discovery import claim_files, loaded_files, with_history
 from wharfline.plans.feeds import resolve_feeds
-from wharfline.plans.ingestion import run_audit, with_rows_present
+from wharfline.plans.ingestion import run_audit
 from wharfline.plans.loading import process_files, route_files, write_audit
-from wharfline.runtime import in_parallel, materialize
+from wharfline.plans.restarts import with_rows_present
+from wharfline.runtime import in_parallel, materialize, passing_scratch
 from wharfline.site import Listing, Site
 from wharfline.sources import storage
 
@@ -24,7 +25,7 @@ def watch_folder(site: Site, folder: str) -> Listing:
 
     Spark's file source passes over empty and hidden files and reused names; the batch jobs take those.
     """
-    uri = storage.locate(site.root, folder)
+    uri = site.locate(folder)
     columns = "path string, modificationTime timestamp, length long, content binary"
     seen = site.spark.readStream.load(uri, "binaryFile", columns, recursiveFileLookup=True, ignoreMissingFiles=True)
     file_path = f"concat({literal(folder.rstrip('/'))}, substr(path, {len(uri) + 1})) AS file_path"
@@ -39,9 +40,11 @@ def ingest_arrivals(
 
     OVERWRITE feeds are left to the batch job, since their result depends on the order of the files.
     Each micro-batch is a run whose id is noted beside the checkpoint. If Spark replays one, the files
-    that the run has audited are passed over, and rows that it has written are not written again.
+    that the run has audited are passed over, and rows that it has written are not written again. A
+    micro-batch leaves no scratch folder behind.
     """
 
+    @passing_scratch(site.spark)
     def load(files: DataFrame, batch_id: int) -> None:
         note = f"{checkpoint}/runs/{batch_id}"
         is_replay = storage.exists(note)
