@@ -94,7 +94,8 @@ def test_parts_join_to_whole_conversations(spark, turns_per_part):
     rows = [(key, *turn, "x", "y") for key, turns in (in_order | {None: [(0, "user", "z")]}).items() for turn in turns]
     turns, chat_format = small_frame(spark, reversed(rows), TURNS).repartition(3), chat.instruction_format(True)
     formatted = chat.format_conversations(turns, chat_format, turns_per_part)
-    parts, digests = sorted(formatted.collect()), {row[0]: row[1:] for row in chat.audit_instructions(formatted).collect()}
+    parts = sorted(formatted.collect())
+    digests = {row[0]: row[1:] for row in chat.audit_instructions(formatted).collect()}
     assert digests.keys() == in_order.keys()
     for key, own in in_order.items():
         messages = [{"role": role or "", "content": text or ""} for _, role, text in own]

@@ -74,7 +74,8 @@ def test_verbatim_and_paraphrased_items_are_found_and_nothing_else(spark, block_
     ]
     rows += [*((n, prose(400, n)) for n in range(200, 400)), *odd_rows(1000)]
     items = benchmark(spark, [*ITEMS.items(), (0, ITEMS[0]), (50, None), (51, ""), (52, "ka")])
-    found = [(row.doc_id, row.item_id) for row in find_leaks(frame(spark, rows), items, Retrieval(block_bytes=block_bytes)).collect()]
+    leaks = find_leaks(frame(spark, rows), items, Retrieval(block_bytes=block_bytes))
+    found = [(row.doc_id, row.item_id) for row in leaks.collect()]
     assert len(found) == len(set(found)) and set(found) <= set(planted.items())
     assert {pair for pair in planted.items() if pair[0] % 5 < 2} <= set(found)
     assert len(found) >= 0.97 * len(planted)
@@ -97,7 +98,8 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer(spark):
     question = "Which narrow river runs through the old mining town of Velmora before it reaches the northern sea"
     loose = "a narrow river that runs past the old mining town called Velmora, far from any northern coast"
     items = small_frame(spark, [(1, question, "Tarnwick")], columns(item_id=LONG, text=TEXT, answer=TEXT))
-    rows = [(1, f"There is {loose}: the Tarnwick."), (2, f"There is {loose}."), *((n, prose(99, n)) for n in range(3, 400))]
+    rows = [(1, f"There is {loose}: the Tarnwick."), (2, f"There is {loose}.")]
+    rows += [(n, prose(99, n)) for n in range(3, 400)]
     assert [row.doc_id for row in find_leaks(frame(spark, rows), items).collect()] == [1]
 
 

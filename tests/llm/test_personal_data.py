@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
 
 from tests.llm.corpora import frame, odd_rows, prose
+from tests.llm.plain import plain_search
 from wharfline.llm import personal_data
 from wharfline.llm.personal_data import Detector
 
@@ -36,23 +35,6 @@ HARMLESS = [
 ]
 
 
-def plain_search(text: str) -> list[tuple[str, int, int]]:
-    def digits(found: str) -> list[int]:
-        return [int(character) for character in found if character.isdigit()]
-
-    def is_card(found: str) -> bool:
-        doubled = [2 * digit - 9 * (digit > 4) for digit in digits(found)[-2::-2]]
-        return 16 <= len(digits(found)) <= 19 and (sum(doubled) + sum(digits(found)[::-2])) % 10 == 0
-
-    rules = [
-        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: max(map(int, found.split("."))) <= 255),
-        ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
-        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 8 <= len(digits(found)) <= 15),
-    ]
-    return [(kind, *match.span()) for kind, rule, valid in rules for match in re.finditer(rule, text) if valid(match[0])]
-
-
 @settings(max_examples=1500, deadline=None, database=None)
 @given(some.lists(some.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
@@ -80,6 +62,7 @@ def test_personal_data_is_redacted_and_look_alikes_stay(spark):
 
 def test_odd_rows_each_have_their_own_spans(spark):
     rows = [(None, "é x@y.z"), (1, "x@y.z"), (1, "x@y.z"), *odd_rows(10)]
-    found = [(row.doc_id, [span[:3] for span in row.spans]) for row in personal_data.find_personal_data(frame(spark, rows)).collect()]
+    results = personal_data.find_personal_data(frame(spark, rows)).collect()
+    found = [(row.doc_id, [span[:3] for span in row.spans]) for row in results]
     assert sorted(found, key=repr) == sorted(((key, plain_search(text or "")) for key, text in rows), key=repr)
     assert personal_data.find_personal_data(frame(spark, [])).isEmpty()

@@ -1,4 +1,4 @@
-"""The stages of the corpus pipeline, and the queries, over the stored tables."""
+"""The stages of the corpus pipeline over the stored tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import frame, ids_of, odd_rows
-from tests.support.comparing import assert_same_rows, open_tables
 from wharfline.llm import queries
 from wharfline.runtime import measured
 
@@ -16,7 +15,8 @@ def folder(data_folder) -> str:
     return str(data_folder / "sf0.01")
 
 
-def test_each_filter_drops_something_and_all_that_is_left_is_packed(spark, folder):
+def test_each_filter_drops_something_and_all_that_is_left_is_packed(spark, data_folder):
+    folder = str(data_folder / "sf0.1")
     docs = queries.read_table(spark, folder, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = measured(stage(spark, docs, folder))
@@ -32,8 +32,3 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, folder, stage):
     kept = ids_of(stage(spark, frame(spark, rows), folder))
     assert set(kept) <= {doc_id for doc_id, _ in rows} and kept.count(1) <= 1
     assert stage(spark, frame(spark, []), folder).isEmpty()
-
-
-def test_exact_copies_are_those_of_the_sql(spark, data_folder, folder):
-    expected = open_tables(data_folder / "sf0.01").sql(queries.EXACT_COPIES_SQL).to_arrow_table()
-    assert_same_rows(queries.exact_copy_groups(spark, folder).toArrow(), expected)

@@ -56,7 +56,8 @@ def test_odd_rows_and_labels_have_a_defined_result(spark):
     scores = {row.doc_id: row for row in score_quality(documents, labels).collect()}
     assert scores.keys() == by_id(rows).keys()
     assert [scores[n].keep for n in range(60)] == [n % 3 > 0 for n in range(60)]
-    assert [scores[n].score for n in (100, 101, 102)] == [0, 0, 0] and {row.toxic_risk for row in scores.values()} == {0}
+    assert [scores[n].score for n in (100, 101, 102)] == [0, 0, 0]
+    assert {row.toxic_risk for row in scores.values()} == {0}
     kept = drop_low_quality(documents, labels)
     assert kept.columns == documents.columns and ids_of(kept) == sorted(n for n, row in scores.items() if row.keep)
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import random
-import re
 from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from tests.llm.corpora import by_id, frame, ids_of, odd_rows, prose
+from tests.llm.plain import least_reachable, spelled_out_fingerprint
 from wharfline.llm import simhash
 from wharfline.model import LONG, columns
 from wharfline.runtime import small_frame
@@ -17,21 +16,6 @@ from wharfline.runtime import small_frame
 ALL_BITS = (1 << 64) - 1
 
 
-def spelled_out_fingerprint(text: str) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text))
-    shingles = [words[start : start + 3] for start in range(max(1, len(words) - 2))] if words else []
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
-def least_reachable(nodes, links) -> dict:
-    group_of = {node: {node} for node in nodes}
-    for one, other in links:
-        merged = group_of[one] | group_of[other]
-        group_of.update(dict.fromkeys(merged, merged))
-    return {node: min(group) for node, group in group_of.items()}
-
-
 def make_rows() -> list:
     """Chains of texts that each differ a little from the one before, copies, and awkward rows."""
     chance, texts = random.Random(1), ["One", "ONE\ttwo", "É é\xa0x\x0by\x1cz"]
@@ -50,7 +34,7 @@ def test_groups_are_those_of_all_close_pairs(spark):
     least = least_reachable(prints, close)
     assert len(set(least.values())) < len(set(prints.values()))
     documents = frame(spark, make_rows())
-    found = [(row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in simhash.near_copies(documents).collect()]
+    found = [(doc_id, value & ALL_BITS, group) for doc_id, value, group in simhash.near_copies(documents).collect()]
     assert sorted(found) == [(doc_id, prints[doc_id], least[doc_id]) for doc_id in prints]
     kept = simhash.drop_near_copies(documents)
     assert kept.columns == documents.columns and ids_of(kept) == sorted(set(least.values()))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 import numpy as np
 import pytest
@@ -11,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as some
 
 from tests.llm.corpora import by_id, frame, odd_rows, prose
+from tests.llm.plain import removed_by_search
 from wharfline.llm.substring_dedup import RUNS_PER_BUCKET, remove_repeats
 from wharfline.llm.suffix_array import COVER, PERIOD, SuffixSorter
 
@@ -27,20 +27,6 @@ def test_blocks_join_to_the_suffix_array(repeats):
     assert [start for block in blocks for start in block] == sorted(range(len(text)), key=lambda start: text[start:])
 
 
-def removed_by_search(texts: dict[int, str], min_bytes: int) -> list[tuple]:
-    seen, results = set(), []
-    for doc_id, text in texts.items():
-        data = text.encode()
-        gone = bytearray(len(data))
-        for start in range(len(data) - min_bytes + 1):
-            if (passage := data[start : start + min_bytes]) in seen:
-                gone[start : start + min_bytes] = b"x" * min_bytes
-            seen.add(passage)
-        kept = bytes(byte for byte, flag in zip(data, gone) if not flag)
-        results.append((doc_id, len(data), [run.span() for run in re.finditer(b"x+", gone)], kept))
-    return results
-
-
 def make_rows() -> list:
     """Copies, shared passages around the least length, periodic texts, and a passage that spans two documents."""
     chance, source = random.Random(2), prose(3000, seed=0).encode("ascii", "ignore").decode()
@@ -48,7 +34,8 @@ def make_rows() -> list:
     for number in range(120):
         start = chance.choice([500, chance.randrange(10_000)])
         shared = source[start : start + chance.choice([60, 98, 99, 100, 101, 400])]
-        texts.append(f"{prose(chance.randrange(40), 100 + number)}#{shared}#{prose(chance.randrange(40), 300 + number)}")
+        before, after = (prose(chance.randrange(40), seed + number) for seed in (100, 300))
+        texts.append(f"{before}#{shared}#{after}")
     for period in (1, 2, 7, 31, 33, 64, 68, 69, 70, 99, 100, 150):
         for spare in (-1, 0, 1, 700):
             unit = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=period))

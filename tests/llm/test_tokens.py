@@ -11,34 +11,24 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
-from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id, frame, odd_rows, prose
+from tests.llm.plain import BYTE_TOKENIZER, WORD_TOKENIZER, ids_of_text, tokenizer
 from tests.support.sessions import settings as spark_settings
 from wharfline.llm import packing, tokenizing
 from wharfline.llm.perfect_hash import find_pilots, slots_of
 from wharfline.llm.token_store import TokenStore, write_store
 from wharfline.llm.tokenizing import Encoder, tokenizer_path
 
-WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0'sAΣİé日1.!😀\x00", "'ll", "<|endoftext|>", "word"]
 ROWS = [*((3 * number, prose(number**2 % 311, number)) for number in range(200)), *odd_rows(1000)]
 
 
-@cache
-def tokenizer(name: str = WORD_TOKENIZER) -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_path(name))
-
-
 @cache
 def encoder(name: str) -> Encoder:
     return Encoder(tokenizer(name).to_str(), end_id=1)
 
 
-def ids_of_text(text: str, name: str = WORD_TOKENIZER) -> list[int]:
-    return [*tokenizer(name).encode(text, add_special_tokens=False).ids, 1]
-
-
 def encoded(texts: list[str], name: str) -> list[list[int]]:
     ids, borders = encoder(name).encode(pa.array(texts, pa.string()))
     return [ids[start:end].tolist() for start, end in zip(borders, borders[1:])]
@@ -101,7 +91,7 @@ def test_a_store_holds_the_ids_in_order_and_finds_each_document(spark, tmp_path)
     assert {key: ids.tolist() for key in range(-10, 1100) if (ids := store.get(key)) is not None} == expected
     keys = [None, 6, *range(-10, 1100, 2)]
     fetched = store.fetch(frame(spark, [(key, None) for key in keys])).collect()
-    assert sorted(row.doc_id for row in fetched) == sorted(key for key in keys if key in expected)
+    assert sorted(row.doc_id for row in fetched) == sorted(expected.keys() & keys)
     for row in fetched:
         assert np.frombuffer(row.ids, "<u4").tolist() == payload[row.start :][: row.n_tokens] == expected[row.doc_id]
     with pytest.raises(FileExistsError):

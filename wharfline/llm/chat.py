@@ -102,10 +102,8 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, turns_per_pa
     out, other columns are ignored, and no rows give no rows.
     """
     rows = pick(turns, conv_id="bigint", turn="bigint", role="string", text="string").where("conv_id IS NOT NULL")
-    messages = rows.selectExpr(
-        "conv_id",
-        "struct(turn IS NULL AS unnumbered, turn, coalesce(role, '') AS role, coalesce(text, '') AS content) AS message",
-    )
+    message = "struct(turn IS NULL AS unnumbered, turn, role, text AS content) AS message"
+    messages = rows.fillna("").selectExpr("conv_id", message)
     parts = aggregate(
         _with_parts(messages, turns_per_part),
         ["conv_id", "part"],

@@ -76,12 +76,20 @@ def _wordings(family: texts.Family) -> list[str]:
     return [statement.format(name) for statement, name in product(texts.STATEMENTS, family.names)] + [*family.notices]
 
 
+def _fragments(families: Mapping[str, texts.Family]) -> list[str]:
+    """Single words and word pairs from the families' names that name no licence by themselves."""
+    names = [grams_of(name) for family in families.values() for name in family.names]
+    fragments = [" ".join(gram) for gram in sorted(set().union(*names)) if "license" not in gram]
+    return [fragment for fragment in fragments if not any(name <= grams_of(fragment) for name in names)]
+
+
 def _examples(
     families: Mapping[str, texts.Family], other_licences: Sequence[str], chance: random.Random
 ) -> Iterator[tuple[str, str]]:
     """Pairs of class and paragraph."""
     everyday_words = " ".join(texts.ORDINARY_SENTENCES).split()
     legal_words = " ".join(notice for family in families.values() for notice in family.notices).split()
+    legal_pairs = [pair for pair in map(" ".join, pairwise(legal_words)) if pair.islower()]
 
     def strays(words: list[str], most: int) -> str:
         return f" {_NOVEL} ".join(["", *chance.choices(words, k=chance.randint(0, most)), ""])
@@ -95,10 +103,12 @@ def _examples(
             else:
                 text = chance.choice(texts.STATEMENTS).format(chance.choice(family.names))
             yield name, f"{chance.choice(['', '', *texts.COPYRIGHT_LINES])} {text} {strays(everyday_words, 4)}"
+    yield from ((NONE, f"{fragment} {strays(everyday_words, 2)}") for fragment in _fragments(families))
     for _ in range(_EXAMPLES_PER_CLASS):
         yield NONE, " ".join(chance.sample(texts.ORDINARY_SENTENCES, chance.randint(1, 3)))
         yield NONE, strays(everyday_words + legal_words, 60)
         yield NONE, strays(everyday_words + legal_words, 3)
+        yield NONE, strays(legal_words + legal_pairs, 12)
 
 
 def _calibrated(coefficients: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:

@@ -121,7 +121,8 @@ def redact_personal_data(documents: DataFrame, detector: Detector | None = None)
     detector = detector or fit_detector(documents)
 
     def redact(piece: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": piece["doc_id"], "text": list(map(detector.redact, piece["text"].to_pylist()))})
+        texts = list(map(detector.redact, piece["text"].to_pylist()))
+        return pa.record_batch({"doc_id": piece["doc_id"], "text": texts})
 
     return map_pieces(texts_of(documents), redact, "doc_id bigint, text string")
 

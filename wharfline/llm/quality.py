@@ -143,9 +143,8 @@ def _surest(pool: DataFrame, models: dict[str, DefectModel], training: CoTrainin
             for teacher, logits in zip(VIEWS, model.view_logits(views))
         )
 
-    rows = map_pieces(
-        pool.where("has_words"), opinions, "doc_id bigint, defect string, teacher string, logit double", "content_tokens"
-    )
+    schema = "doc_id bigint, defect string, teacher string, logit double"
+    rows = map_pieces(pool.where("has_words"), opinions, schema, "content_tokens")
     # Spark applies the limit on the rank within each task too, so few rows reach the shuffle.
     ranked = rows.where(f"abs(logit) >= ln({training.confidence} / (1 - {training.confidence}))").selectExpr(
         "*", "row_number() OVER (PARTITION BY defect, teacher, logit > 0 ORDER BY abs(logit) DESC, doc_id) AS rank"

@@ -123,7 +123,8 @@ def _content_view(texts: pa.Array) -> View:
 def _page_view(piece: pa.RecordBatch) -> View:
     pages, codec = piece["text"].cast(pa.binary()).to_pylist(), pa.Codec("zstd", compression_level=1)
     measures, tags = [], []
-    for page, source, lang, declared in zip(pages, *[piece[name].to_pylist() for name in ("source", "lang", "n_chars")]):
+    metadata = [piece[name].to_pylist() for name in ("source", "lang", "n_chars")]
+    for page, source, lang, declared in zip(pages, *metadata):
         lines, size = page.split(b"\n"), len(page) + 1
         packed = len(codec.compress(page)) / (size + 20)
         sizes = [size, size if declared is None else max(declared, 0) + 1, len(lines), max(map(len, lines)) + 1, packed]

@@ -73,7 +73,7 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store in scratch space, and fetch each back through its index."""
     documents, store_folder = read_table(spark, folder, "documents"), scratch_folder(spark, "tokens")
     token_store.write_store(documents, store_folder, tokenizer_path(TOKENIZER), end_id=1)
-    fetched = token_store.TokenStore.open(store_folder).fetch(documents.select("doc_id").distinct())
+    fetched = token_store.TokenStore.open(store_folder).fetch(documents)
     return fetched.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

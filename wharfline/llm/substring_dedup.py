@@ -215,12 +215,14 @@ def _send_excerpts(min_bytes: int, buckets: int, batches: Batches) -> Iterator[p
 def _excerpt_rows(
     keys: np.ndarray, buckets: int, doc_ids: np.ndarray, starts: np.ndarray, excerpts: pa.Array
 ) -> pa.RecordBatch:
-    return pa.record_batch({"bucket": hash_into(keys, buckets), "doc_id": doc_ids, "start": starts, "excerpt": excerpts})
+    columns = {"bucket": hash_into(keys, buckets), "doc_id": doc_ids, "start": starts, "excerpt": excerpts}
+    return pa.record_batch(columns)
 
 
 def _original_runs(min_bytes: int, bucket: pa.Table) -> pa.Table:
     """Sort the suffixes of a bucket, and give the runs of those whose passage starts nowhere earlier."""
-    excerpts, doc_ids, starts = bucket["excerpt"].combine_chunks(), bucket["doc_id"].to_numpy(), bucket["start"].to_numpy()
+    excerpts = bucket["excerpt"].combine_chunks()
+    doc_ids, starts = bucket["doc_id"].to_numpy(), bucket["start"].to_numpy()
     # With the excerpts in corpus order, the least position in their joined text is the earliest.
     order = _earliest(excerpts, doc_ids, starts)
     text, borders = flat_bytes(excerpts.take(order))

@@ -82,11 +82,11 @@ class TokenStore:
             return self._read_ids(file, int(entry["offset"]), int(entry["n_tokens"]))
 
     def fetch(self, keys: DataFrame) -> DataFrame:
-        """For each row whose `doc_id` is stored: `doc_id`, `start` among all ids, `n_tokens` and `ids`.
+        """For each stored `doc_id` among the keys: `doc_id`, `start` among all ids, `n_tokens` and `ids`.
 
-        `ids` holds little-endian 32-bit integers. Null and unknown keys give no row, repeated ones a row each.
+        `ids` holds little-endian 32-bit integers. Null and unknown keys give no row, repeated ones a single row.
         """
-        wanted = pick(keys, doc_id="bigint").where("doc_id IS NOT NULL")
+        wanted = pick(keys, doc_id="bigint").dropna().distinct()
         places = measured(per_bucket(_by_part(wanted, len(self.parts)), self._locate, _PLACES))
         in_file_order = places.repartitionByRange(max(1, len(self.shard_starts)), "shard", "offset")
         return map_tasks(
