@@ -42,7 +42,8 @@ def test_drifting_parquet_files_give_the_rows_that_arrow_reads_from_them(spark,
         except (pa.ArrowException, OSError):
             continue
         if {column.name.lower() for column in file.schema if column.type == pa.string()} <= {"shipment_no", "carrier"}:
-            expected += [lower_case(row) | {"_source_file_path": path, "_config_id": config_id} for row in file.to_pylist()]
+            origin = {"_source_file_path": path, "_config_id": config_id}
+            expected += [lower_case(row) | origin for row in file.to_pylist()]
 
     merged = ingestion.merge_parquet_schemas(spark, str(snapshot_folder)).toArrow()
 

@@ -167,7 +167,9 @@ def test_feeds_conflict_only_over_files_or_with_another_that_overwrites(spark):
         feed(1, file_name_pattern="a*"),
         feed(2),
         feed(3, file_name_pattern="z*"),
-        *[feed(number, "rates", load_type=mode) for number, mode in enumerate(["APPEND", " overwrite", "OVERWRITE"], 4)],
+        feed(4, "rates"),
+        feed(5, "rates", load_type=" overwrite"),
+        feed(6, "rates", load_type="OVERWRITE"),
         feed(7, "alone", load_type="OVERWRITE"),
     )
     listing = Listing(spark.sql("SELECT '/in/items' AS folder"), paths(spark, *map("/in/items/{}".format, "aAb")))
@@ -180,8 +182,8 @@ def test_feeds_conflict_only_over_files_or_with_another_that_overwrites(spark):
 
 
 def test_case_and_line_ends_are_no_drift_but_order_and_padding_are(spark):
-    deliveries = [("z", 0, "a,b"), ("m", 1, "\ufeff\r\nA,B\r\n"), ("n", 1, "b,a"), ("blank", 2, " "), ("a", 3, "b, a,c")]
-    rows = [(name, at(day), content) for name, day, content in deliveries]
+    sent = [("z", 0, "a,b"), ("m", 1, "\ufeff\r\nA,B\r\n"), ("n", 1, "b,a"), ("blank", 2, " "), ("a", 3, "b, a,c")]
+    rows = [(name, at(day), content) for name, day, content in sent]
     files = small_frame(spark, rows, columns(file_path=TEXT, modified_at=TIME, content=TEXT))
     settings = {"config_id": "1", "file_format": "'CSV'", "delimiter": "','", "header_flag": "true"}
     assert rows_of(contents.header_drift(cut_into_chunks(derive(files, **settings)))) == [

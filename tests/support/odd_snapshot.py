@@ -140,7 +140,8 @@ _WAITING = [
     (
         "/in/products/p2.json",
         '{"product_id":1,"price":1.5,"tags":[]}\nbroken\n{"product_id":2,"in_stock":true}\n'
-        '{"product_id":3,"title":5,"price":"9.5","in_stock":"true","tags":["a",1],"box":{"height_mm":"1","width_mm":2}}',
+        '{"product_id":3,"title":5,"price":"9.5","in_stock":"true",'
+        '"tags":["a",1],"box":{"height_mm":"1","width_mm":2}}',
     ),
     ("/in/products/p3.json", ""),
     ("/in/mixed/a1.csv", "x\n1\n"),

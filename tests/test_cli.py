@@ -45,7 +45,7 @@ def test_the_example_loads_and_can_be_queried(command):
 
 @pytest.mark.parametrize("name", cli.REPORTS)
 def test_every_report_runs_on_a_real_site(command, name):
-    empty = ("conflicts", "unlistable", "unclaimed", "json-schemas", "header-drift", "outages", "missing", "anomalies", "moves")
+    empty = "conflicts unlistable unclaimed json-schemas header-drift outages missing anomalies moves".split()
     assert command("report", name).isEmpty() == (name in empty)
 
 

@@ -314,7 +314,8 @@ def _unchanged(stored: T.DataType, arrival: T.DataType) -> T.DataType:
 def _widened_in_place(stored: T.DataType, arrival: T.DataType) -> T.DataType:
     """Every step leaves the next one open, so what a column can take does not depend on what it took before."""
     wider = _common_type(stored, arrival, _TEXT)
-    if _digits(stored) and isinstance(arrival, T.NumericType) and wider in (_TEXT, T.DoubleType(), T.DecimalType(38, 0)):
+    is_dead_end = wider in (_TEXT, T.DoubleType(), T.DecimalType(38, 0))
+    if is_dead_end and _digits(stored) and isinstance(arrival, T.NumericType):
         wider = _WIDEST_EXACT
     return wider if readable_as(stored, wider) else stored
 

@@ -147,7 +147,8 @@ def _plan_targets(site: Site, files: DataFrame, rules: TypeRules) -> list[Target
 def _arrivals_by_target(files: DataFrame) -> dict[str, list[_Arrival]]:
     """In the order of the last OVERWRITE file's columns, and then as the APPEND files first bring them."""
     payload = f"filter(columns, found -> lower(found.name) NOT IN ({literals(LINEAGE_SCHEMA.names)}))"
-    mentions = files.selectExpr(*_GROUP, f"{_TURN} AS turn", f"posexplode(concat(array(NULL), {payload})) AS (i, found)")
+    each_leaf = f"posexplode(concat(array(NULL), {payload})) AS (i, found)"
+    mentions = files.selectExpr(*_GROUP, f"{_TURN} AS turn", each_leaf)
     arrivals = aggregate(
         mentions,
         [*_GROUP, "found"],

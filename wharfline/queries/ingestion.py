@@ -18,6 +18,7 @@ from wharfline.queries.snapshot import CUSTOMER, CUSTOMERS, ORDER, ORDERS, PRODU
 from wharfline.reports.audit import IS_FILE_ROW, successes
 from wharfline.reports.feeds import target_status, unlistable_folders
 from wharfline.reports.targets import rows_of_run
+from wharfline.runtime import union_all
 
 
 def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +140,7 @@ def append_retyped_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Like `append_with_type_changes`, with the files of senders whose numbers outgrow the table waiting too."""
     snapshot = Snapshot(spark, folder)
     retyped = snapshot["retyped_files"].join(snapshot["landing_files"], "file_path", "left_anti")
-    return _widen_orders(snapshot.with_waiting(snapshot["landing_files"].unionByName(retyped, allowMissingColumns=True)))
+    return _widen_orders(snapshot.with_waiting(union_all([snapshot["landing_files"], retyped])))
 
 
 def register_then_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,7 +43,8 @@ class Rehearsal(Site):
         copies = super().list_folders(folders.join(original.folders, "folder", "left_semi"))
         times = original.files.select("file_path", "modified_at")
         rights = self.snapshot["landing_folders"].withColumnRenamed("folder_path", "folder")
-        refused = folders.select("folder").dropna().distinct().join(rights, "folder", "left").where("listable IS NOT TRUE")
+        wanted = folders.select("folder").dropna().distinct()
+        refused = wanted.join(rights, "folder", "left").where("listable IS NOT TRUE")
         return Listing(
             copies.folders,
             copies.files.drop("modified_at").join(times, "file_path", "left"),

@@ -73,7 +73,8 @@ def read(described: DataFrame, supplies: Mapping[str, Supply], schema: StructTyp
 
 
 def _describe_probed(probed: DataFrame, kept: Sequence[str]) -> DataFrame:
-    to_scan = {name: f"scan_path IS NOT NULL AND probe_error IS NULL AND file_format = '{name}'" for name in (CSV, JSON)}
+    is_sound = "scan_path IS NOT NULL AND probe_error IS NULL"
+    to_scan = {name: f"{is_sound} AND file_format = '{name}'" for name in (CSV, JSON)}
     probed, counts = observed(probed, **{name: f"count_if({condition})" for name, condition in to_scan.items()})
     probed = materialize(probed)
     scans = [partial(_FORMATS[name].describe, probed.where(to_scan[name]), n) for name, n in counts.get.items() if n]

@@ -34,8 +34,9 @@ _LEAF_TYPES = {
 _SHAPE_PART = re.compile(r"(?:`((?:[^`]|``)*)`: |(\w+): )?(OBJECT<>|\w+<|\w+(?:\(\d+,\d+\))?|>)")
 # The shape of a line in which a flag stands for each integer that a double might round.
 _MARKED_SHAPE = r"""
-    if(line RLIKE '[^.0-9][0-9]{16}',
-       schema_of_variant(try_parse_json(regexp_replace(line, r'(?<=[\[:,\s])-?\d{16,}+(?=\s*[,\]}])', 'true'))), NULL)"""
+    CASE WHEN line RLIKE '[^.0-9][0-9]{16}'
+    THEN schema_of_variant(try_parse_json(regexp_replace(line, r'(?<=[\[:,\s])-?\d{16,}+(?=\s*[,\]}])', 'true')))
+    END"""
 
 
 def describe(files: DataFrame, count: int) -> DataFrame:

@@ -64,7 +64,8 @@ def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequenc
         for path, leaf in schemas.leaves(T.StructType(list(binding.sources)))
         if not schemas.readable_as(schemas.nested(path, _physical(leaf)), wanted)
     ]
-    layout = f"to_json(sort_array(filter(columns, leaf -> concat(leaf.name, leaf.type) IN ({literals(['', *unlike])}))))"
+    is_unlike = f"concat(leaf.name, leaf.type) IN ({literals(unlike)})" if unlike else "false"
+    layout = f"to_json(sort_array(filter(columns, leaf -> {is_unlike})))"
 
     def read_group(group: FileGroup) -> DataFrame:
         own = [T.StructType([leaf_column(leaf["name"], leaf["type"])]) for leaf in json.loads(group.greatest("layout"))]
@@ -93,7 +94,8 @@ def _may_be_long(footer: pq.FileMetaData, name: str) -> bool:
     ]
     ranges = (footer.row_group(group).column(n).statistics for group in range(footer.num_row_groups) for n in numbers)
     return any(
-        known is None or known.has_min_max and max(-known.min_raw, known.max_raw) > EXACT_IN_A_DOUBLE for known in ranges
+        known is None or known.has_min_max and max(-known.min_raw, known.max_raw) > EXACT_IN_A_DOUBLE
+        for known in ranges
     )
 
 

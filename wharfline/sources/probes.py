@@ -27,9 +27,13 @@ from wharfline.sources.storage import STORAGE_ERRORS, Locate, create_file, for_e
 CODECS = {"gz": "gzip", "bz2": "bz2", "lz4": "lz4", "zst": "zstd"}
 
 _FINDINGS = columns(scan_path=TEXT, first_line=TEXT, stated_records=LONG, stated_columns=LEAVES, probe_error=TEXT)
-# Spark hides the first two kinds of name, and takes the extensions for codecs that they are not here. Its
-# local file system refuses a colon, and depends on the locale for anything beyond ASCII.
-_NEEDS_A_COPY = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z|(?i:\.(?:lz4|deflate|snappy|gzip|zstd))\Z|^file:.*[^ -9;-~]", re.S)
+_NEEDS_A_COPY = re.compile(
+    r"""(?xs)
+    /[_.][^/]*\Z | \._COPYING_\Z                     # Spark hides these names.
+    | (?i: \.(?:lz4|deflate|snappy|gzip|zstd) )\Z    # It has its own idea of how these are packed.
+    | ^file: .* [^\x20-9;-~]                         # Locally it refuses colons, and reads non-ASCII by the locale.
+    """
+)
 _CONTENT = re.compile(f"[^{LINE_PADDING}]")
 _BYTES_PER_READ = 1 << 20
 

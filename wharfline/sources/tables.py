@@ -174,7 +174,7 @@ class Table:
         days = self._day_folders(current) if current else {}
         in_use = {self.folder: {_DEFINITIONS, current and current.location}}
         in_use |= {folder: {_version_folder(current, day)} for day, folder in days.items()}
-        return [f"{folder}/{name}" for folder, used in in_use.items() for name in storage.names_in(folder) if name not in used]
+        return [f"{path}/{name}" for path in in_use for name in storage.names_in(path) if name not in in_use[path]]
 
     def register(self) -> str | None:
         """Show the table in Spark's session catalog, as `<catalog>__<schema>.<table>`, and return that name.
@@ -208,7 +208,8 @@ class Table:
         flat = current.day_versions is None
         layout = "OPTIONS (recursiveFileLookup true)" if flat else "PARTITIONED BY (_load_day date)"
         place = f"LOCATION {literal(f'{self.folder}/{current.location}')} COMMENT {literal(comment)}"
-        self.spark.sql(f"CREATE TABLE {name} ({untyped_as_text(current.schema).toDDL()}) USING parquet {layout} {place}")
+        schema = untyped_as_text(current.schema).toDDL()
+        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} {place}")
 
     def _definition(self) -> _Definition | None:
         folder = f"{self.folder}/{_DEFINITIONS}"
