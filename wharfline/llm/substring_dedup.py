@@ -1,9 +1,8 @@
 """Removing repeated passages with a suffix array that is built and read one bucket at a time.
 
 A passage of `min_bytes` is repeated exactly if its suffix shares that many bytes with a neighbour in the
-suffix array. Such suffixes must meet in one bucket, so a suffix's bucket follows from its anchor: the
-least hash of the short strings within its passage. Consecutive suffixes mostly have the same anchor and
-travel together, as one run and one excerpt of text.
+suffix array. Such suffixes must meet in one bucket, so a suffix's bucket follows from the anchor of its
+passage (`anchors`). Consecutive suffixes with the same anchor travel together, as one excerpt of text.
 
 1. The anchors are counted. The suffixes of an anchor that occurs once have no equal, and need no sorting.
 2. The excerpts of all other runs are shuffled to their buckets, equal ones only once. The suffixes of a
@@ -17,51 +16,23 @@ Hashes only route suffixes; whether two passages are equal is always decided by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from wharfline.functions.sql import aggregate
-from wharfline.llm.arrays import (
-    binary_array,
-    borders_of,
-    flat_bytes,
-    hash_into,
-    in_company,
-    ranges,
-    run_heads,
-    scramble,
-)
+from wharfline.functions.sql import aggregate, derive
+from wharfline.llm.anchors import runs_with_shared_anchors
+from wharfline.llm.arrays import binary_array, borders_of, flat_bytes, ranges, run_heads
 from wharfline.llm.corpus import one_per_id, texts_of
 from wharfline.llm.suffix_array import SuffixSorter
-from wharfline.llm.tasks import (
-    PACKETS,
-    Batches,
-    bucket_count,
-    from_packets,
-    map_pieces,
-    map_tasks,
-    per_bucket,
-    pieces,
-    to_packets,
-)
+from wharfline.llm.tasks import bucket_count, map_pieces, per_bucket
 from wharfline.operators.keys import look_up
 from wharfline.runtime import measured
 
 RUNS_PER_BUCKET = 1 << 15
 
-_LONGEST_RUN = 128
-_BYTES_AT_ONCE = 1 << 15
-_TEXT_BYTES_PER_ANCHOR_BUCKET = 8 << 20
-_HOT_RUNS_AT_ONCE = 512
-# `size` consecutive suffixes with one anchor. `seen` counts that anchor's runs in the sender's piece: one of
-# them carries the number to the anchor's bucket, and the others, known to be shared, go anywhere with zero.
-_RUN = np.dtype([("anchor", "<i8"), ("start", "<i4"), ("size", "<i2"), ("seen", "<i4"), ("doc_id", "<i8")])
-
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 100, runs_per_bucket: int = RUNS_PER_BUCKET) -> DataFrame:
     """Remove every byte that lies in a passage of `min_bytes` which also starts earlier in the corpus.
@@ -74,108 +45,44 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100, runs_per_bucket:
     """
     if min_bytes < 8:
         raise ValueError("A passage must have at least 8 bytes.")
-    spark = documents.sparkSession
     texts = texts_of(one_per_id(documents)).selectExpr("doc_id", "binary(text) AS text")
-    (total_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
-    anchor_buckets = bucket_count(spark, total_bytes, _TEXT_BYTES_PER_ANCHOR_BUCKET)
-    shared = measured(
-        per_bucket(
-            map_pieces(texts, partial(_send_runs, min_bytes, anchor_buckets), PACKETS),
-            partial(_shared_runs, runs_per_bucket),
-            "doc_id bigint, start int, size smallint, anchor bigint, hot boolean",
-        )
-    )
-    runs = look_up(shared.drop("hot"), measured(shared.where("hot").select("anchor", "hot")), ["anchor"])
-    with_runs = texts.join(
-        aggregate(runs, ["doc_id"], runs="collect_list(struct(start, size, anchor, hot IS NOT NULL AS hot))"),
-        "doc_id",
-        "left",
-    )
-    excerpts = map_tasks(
-        with_runs,
-        partial(_send_excerpts, min_bytes, bucket_count(spark, shared.count(), runs_per_bucket)),
-        "bucket bigint, doc_id bigint, start bigint, excerpt binary",
-    )
-    originals = per_bucket(excerpts, partial(_original_runs, min_bytes), "doc_id bigint, start bigint, size bigint")
-    judged = with_runs.join(
-        aggregate(originals, ["doc_id"], originals="collect_list(struct(start, size))"), "doc_id", "left"
-    )
+    shared = measured(runs_with_shared_anchors(texts, min_bytes, hot_above=runs_per_bucket))
+    hot_anchors = measured(shared.where("hot").select("anchor", "hot"))
+    runs = look_up(shared.drop("hot"), hot_anchors, ["anchor"]).fillna({"hot": False})
+    with_runs = _with_lists(texts, runs, "runs")
+
+    excerpts = _excerpts(with_runs, min_bytes, hot=False)
+    if not hot_anchors.isEmpty():
+        excerpts = excerpts.unionByName(_as_single_passages(_excerpts(with_runs, min_bytes, hot=True), min_bytes))
+    buckets = bucket_count(texts.sparkSession, shared.count(), runs_per_bucket)
+    dealt = excerpts.selectExpr(f"pmod(xxhash64(anchor), {buckets}) AS bucket", "* EXCEPT (anchor)")
+    originals = per_bucket(dealt, partial(_original_runs, min_bytes), "doc_id bigint, start bigint, size bigint")
+
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
-    return map_pieces(judged, partial(_cut, min_bytes), schema)
-
-
-def _anchor_bytes(min_bytes: int) -> int:
-    """How long the hashed strings are: about a third of a passage, and a power of two."""
-    return max(8, 1 << (min_bytes // 3).bit_length() - 1)
-
-
-def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the `length` bytes at each position; each step joins the hashes of two halves."""
-    hashes, covered = np.ndarray(len(data) - 7, "<u8", data, strides=1) * np.uint64(0x9E3779B97F4A7C15), 8
-    while covered < length:
-        hashes ^= hashes >> 29
-        hashes = hashes[:-covered] * np.uint64(0xBF58476D1CE4E5B9) + hashes[covered:]
-        covered *= 2
-    return hashes
-
-
-def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while step := min(covered, width - covered):
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _find_runs(data: np.ndarray, borders: np.ndarray, min_bytes: int) -> Iterator[np.ndarray]:
-    """Rows of start, size, anchor, and whether the run holds its anchor twice and so may repeat itself."""
-    length = _anchor_bytes(min_bytes)
-    width = min_bytes - length + 1
-    cuts = np.sort(np.concatenate([borders, borders - min_bytes + 1]))
-    for first in range(0, len(data) - min_bytes + 1, _BYTES_AT_ONCE):
-        hashes = _string_hashes(data[first : first + _BYTES_AT_ONCE + min_bytes - 1], length)
-        anchors = _sliding_minima(hashes, width)
-        heads = run_heads(anchors)
-        heads[cuts[slice(*np.searchsorted(cuts, [first, first + len(heads)]))] - first] = True
-        starts = np.flatnonzero(heads)
-        sizes = np.diff(starts, append=len(heads))
-        # A run has its anchor twice only if that hash recurs nearby. Few places qualify to be an anchor at all.
-        ceilings = ~_sliding_minima(np.pad(~anchors, width - 1, "edge"), width)
-        chosen = np.sort(hashes[hashes == ceilings])
-        twice = np.isin(anchors[starts], chosen[~run_heads(chosen)])
-        yield np.stack([first + starts, sizes, anchors[starts].view(np.int64), twice])
-
-
-def _send_runs(min_bytes: int, buckets: int, piece: pa.RecordBatch) -> pa.RecordBatch:
-    data, borders = flat_bytes(piece["text"])
-    found = np.hstack([np.empty((4, 0), np.int64), *_find_runs(data, borders, min_bytes)])
-    rows = np.searchsorted(borders, found[0], "right") - 1
-    inside = found[0] + min_bytes <= borders[rows + 1]
-    (starts, sizes, anchors, twice), rows = found[:, inside], rows[inside]
-    order = np.argsort(anchors, kind="stable")
-    parts = -(-sizes[order] // _LONGEST_RUN)
-    source, skipped = np.repeat(order, parts), ranges(np.zeros_like(parts), parts) * _LONGEST_RUN
-    runs = np.zeros(len(source), _RUN)
-    runs["anchor"], runs["doc_id"] = anchors[source], piece["doc_id"].to_numpy()[rows[source]]
-    runs["start"] = (starts - borders[rows])[source] + skipped
-    runs["size"] = np.minimum(sizes[source] - skipped, _LONGEST_RUN)
-    firsts = np.flatnonzero(run_heads(runs["anchor"]))
-    runs["seen"][firsts] = np.diff(firsts, append=len(runs)) + twice[source[firsts]]
-    runs = runs.take(np.argsort(source, kind="stable"))
-    salt = np.where(runs["seen"] > 0, 0, scramble(runs["doc_id"], runs["start"]))
-    return to_packets(runs, hash_into(runs["anchor"], buckets, salt))
-
-
-def _shared_runs(hot_above: int, packets: pa.Table) -> pa.Table:
-    """The runs whose anchor occurs more than once. One run of each very frequent anchor is marked `hot`."""
-    runs = from_packets(packets, _RUN)
-    carriers = np.flatnonzero(runs["seen"])
-    carriers = carriers[np.argsort(runs["anchor"][carriers])]
-    heads = run_heads(runs["anchor"][carriers])
-    shared, hot = runs["seen"] != 1, np.zeros(len(runs), bool)
-    shared[carriers[in_company(heads)]] = True
-    hot[carriers[heads]] = np.bincount(np.cumsum(heads) - 1, runs["seen"][carriers]) > hot_above
-    return pa.table({name: runs[name][shared] for name in ("doc_id", "start", "size", "anchor")} | {"hot": hot[shared]})
+    return map_pieces(_with_lists(with_runs, originals, "originals"), partial(_cut, min_bytes), schema)
+
+
+def _with_lists(texts: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Give each text the list of the rows with its `doc_id`; null if there are none."""
+    fields = ", ".join(rows.drop("doc_id").columns)
+    return texts.join(aggregate(rows, ["doc_id"], **{name: f"collect_list(struct({fields}))"}), "doc_id", "left")
+
+
+def _excerpts(with_runs: DataFrame, min_bytes: int, hot: bool) -> DataFrame:
+    chosen = derive(with_runs, runs=f"filter(runs, run -> run.hot = {hot})").where("array_size(runs) > 0")
+    schema = "anchor bigint, doc_id bigint, start bigint, excerpt binary"
+    return map_pieces(chosen, partial(_take_excerpts, min_bytes), schema)
+
+
+def _as_single_passages(excerpts: DataFrame, min_bytes: int) -> DataFrame:
+    """An excerpt for each different passage within these, with its own hash for an anchor."""
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, ["excerpt"], place="min(struct(doc_id, start))").select("place.*", "excerpt")
+
+    passages = derive(earliest(excerpts), skipped=f"explode(sequence(0, octet_length(excerpt) - {min_bytes}))")
+    passages = derive(passages, start="start + skipped", excerpt=f"substr(excerpt, skipped + 1, {min_bytes})")
+    return derive(earliest(passages), anchor="xxhash64(excerpt)")
 
 
 def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -192,31 +99,14 @@ def _earliest(excerpts: pa.Array, doc_ids: np.ndarray, starts: np.ndarray) -> np
     return order[np.sort(firsts)]
 
 
-def _send_excerpts(min_bytes: int, buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
-        data, borders = flat_bytes(piece["text"])
-        rows, runs = _unnest(piece["runs"])
-        doc_ids, starts, sizes = piece["doc_id"].to_numpy()[rows], runs["start"].astype(np.int64), runs["size"]
-        lengths = sizes.astype(np.int64) + min_bytes - 1
-        excerpts = binary_array(data[ranges(borders[rows] + starts, lengths)], borders_of(lengths))
-        sent = _earliest(excerpts, doc_ids, starts)
-        plain, hot = sent[~runs["hot"][sent]], sent[runs["hot"][sent]]
-        yield _excerpt_rows(runs["anchor"][plain], buckets, doc_ids[plain], starts[plain], excerpts.take(plain))
-        for first in range(0, len(hot), _HOT_RUNS_AT_ONCE):
-            some = hot[first : first + _HOT_RUNS_AT_ONCE]
-            of_run, own_starts = np.repeat(some, sizes[some]), ranges(starts[some], sizes[some])
-            passages = sliding_window_view(data, min_bytes)[borders[rows[of_run]] + own_starts]
-            single = binary_array(passages.ravel(), np.arange(len(passages) + 1) * min_bytes)
-            kept = _earliest(single, doc_ids[of_run], own_starts)
-            keys = passages[kept] @ scramble(np.arange(min_bytes))
-            yield _excerpt_rows(keys, buckets, doc_ids[of_run[kept]], own_starts[kept], single.take(kept))
-
-
-def _excerpt_rows(
-    keys: np.ndarray, buckets: int, doc_ids: np.ndarray, starts: np.ndarray, excerpts: pa.Array
-) -> pa.RecordBatch:
-    columns = {"bucket": hash_into(keys, buckets), "doc_id": doc_ids, "start": starts, "excerpt": excerpts}
-    return pa.record_batch(columns)
+def _take_excerpts(min_bytes: int, piece: pa.RecordBatch) -> pa.RecordBatch:
+    data, borders = flat_bytes(piece["text"])
+    rows, runs = _unnest(piece["runs"])
+    doc_ids, starts = piece["doc_id"].to_numpy()[rows], runs["start"].astype(np.int64)
+    lengths = runs["size"].astype(np.int64) + min_bytes - 1
+    excerpts = binary_array(data[ranges(borders[rows] + starts, lengths)], borders_of(lengths))
+    every = pa.record_batch({"anchor": runs["anchor"], "doc_id": doc_ids, "start": starts, "excerpt": excerpts})
+    return every.take(_earliest(excerpts, doc_ids, starts))
 
 
 def _original_runs(min_bytes: int, bucket: pa.Table) -> pa.Table:
