@@ -28,6 +28,12 @@ def test_ids_are_broadcast_only_if_they_are_few(spark, monkeypatch, limit, broad
         assert ids_of(kept) == [0, 4] and ("Broadcast" in plan_of(kept)) == broadcast
 
 
+def test_the_first_rows_of_each_group_are_cut_down_before_each_shuffle(spark):
+    first = corpus.first_of_each_group(spark.range(1000, numPartitions=7), ["id % 2"], "id DESC", 2)
+    assert plan_of(first).count("Partial") == 2
+    assert sorted(map(tuple, first.collect())) == [(996, 2), (997, 2), (998, 1), (999, 1)]
+
+
 def test_a_missing_column_is_named(spark):
     with pytest.raises(ValueError, match="text"):
         corpus.texts_of(spark.range(1).toDF("doc_id"))

@@ -1,15 +1,18 @@
-"""Taking documents from a DataFrame that may hold anything else, and dropping documents by id."""
+"""Taking documents from a DataFrame that may hold anything else, and choosing or dropping some of them."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.functions.sql import aggregate
+from wharfline.functions.sql import aggregate, derive
 from wharfline.runtime import measured
 
 # A hash table of so many ids takes about 100 MB.
 BROADCAST_IDS = 2_000_000
+_SALTS = 256
 
 
 def by_position(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -62,5 +65,18 @@ def without_ids(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return rows.join(ids, F.expr(f"{names['doc_id']} = doc_id"), "left_anti").toDF(*documents.columns)
 
 
+def first_of_each_group(rows: DataFrame, keys: Sequence[str], order: str, count: int) -> DataFrame:
+    """The first rows of each of a few huge groups, with their `rank` in a total order.
+
+    Spark limits the rank within every task. What is left is limited once more per salt, so that the rows that
+    meet in a group's last task do not grow with the number of tasks.
+    """
+    rows = derive(rows, salt=f"spark_partition_id() % {_SALTS}")
+    for group in ([*keys, "salt"], keys):
+        rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
+        rows = derive(rows, rank=rank).where(f"rank <= {count}")
+    return rows.drop("salt")
+
+
 def _broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if count <= BROADCAST_IDS else ids

@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wharfline.llm.corpus import texts_of
+from wharfline.llm.corpus import first_of_each_group, texts_of
 from wharfline.llm.logistic import fit_binary, sigmoid
 from wharfline.llm.span_labelers import BASE_PATTERNS, KINDS, LABELERS, Candidate, candidates, votes, well_formed
 from wharfline.llm.tasks import map_pieces
@@ -93,10 +93,8 @@ def fit_detector(documents: DataFrame, training_spans: int = TRAINING_SPANS) ->
     voted = measured(map_pieces(texts_of(documents), _vote, from_arrow_schema(_VOTED).toDDL()))
     combinations = voted.groupBy("votes").count().orderBy("votes").collect()
     reliabilities = estimate_reliabilities(_votes_of(combinations), np.array([row["count"] for row in combinations]))
-    ranked = voted.distinct().selectExpr(
-        "*", "row_number() OVER (PARTITION BY kind, votes ORDER BY xxhash64(features)) AS rank"
-    )
-    sample = ranked.where(f"rank <= {_SPANS_PER_COMBINATION}").orderBy("rank", "kind", "votes").take(training_spans)
+    ranked = first_of_each_group(voted.distinct(), ["kind", "votes"], "xxhash64(features)", _SPANS_PER_COMBINATION)
+    sample = ranked.orderBy("rank", "kind", "votes").take(training_spans)
     weights = _fit_classifier([row.features for row in sample], _posteriors(_votes_of(sample), reliabilities))
     names = [*(labeler.__name__ for labeler in LABELERS), "unsupported"]
     return Detector(weights, dict(zip(names, reliabilities.tolist())))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wharfline.functions.sql import aggregate
-from wharfline.llm.corpus import one_per_id, pick, without_ids
+from wharfline.llm.corpus import first_of_each_group, one_per_id, pick, without_ids
 from wharfline.llm.logistic import fit_binary, sigmoid
 from wharfline.llm.quality_views import DESCRIPTION_SCHEMA, VIEWS, View, ViewClassifier, describe
 from wharfline.llm.tasks import map_pieces
@@ -145,11 +145,9 @@ def _surest(pool: DataFrame, models: dict[str, DefectModel], training: CoTrainin
 
     schema = "doc_id bigint, defect string, teacher string, logit double"
     rows = map_pieces(pool.where("has_words"), opinions, schema, "content_tokens")
-    # Spark applies the limit on the rank within each task too, so few rows reach the shuffle.
-    ranked = rows.where(f"abs(logit) >= ln({training.confidence} / (1 - {training.confidence}))").selectExpr(
-        "*", "row_number() OVER (PARTITION BY defect, teacher, logit > 0 ORDER BY abs(logit) DESC, doc_id) AS rank"
-    )
-    return ranked.where(f"rank <= {training.examples_per_exchange}")
+    sure = rows.where(f"abs(logit) >= ln({training.confidence} / (1 - {training.confidence}))")
+    order = "abs(logit) DESC, doc_id"
+    return first_of_each_group(sure, ["defect", "teacher", "logit > 0"], order, training.examples_per_exchange)
 
 
 def _collect_with_views(few: DataFrame, described: DataFrame) -> pa.RecordBatch:
