@@ -104,34 +104,57 @@ def common_subsequence_length(one: Sequence, other: Sequence) -> int:
     return len(one) - unmatched.bit_count()
 
 
+class _Item:
+    """One benchmark item, and the checks that confirm a candidate for it."""
+
+    def __init__(self, item_id: int | None, terms: list[int], answer_words: int, idf: np.ndarray) -> None:
+        self.id, self._terms = item_id, terms
+        self._shares, self._answer_shares = _idf_shares(terms, idf), _idf_shares(terms[-answer_words:], idf)
+
+    def confirm(self, words: list[int], limits: Retrieval) -> tuple[float, float] | None:
+        """The shares of the item in order and of its answer among the words, if they make a leak."""
+        present = self._shares.keys() & words
+        if sum(map(self._shares.get, present)) < limits.min_words_share:
+            return None
+        in_order = common_subsequence_length(self._terms, words) / len(self._terms)
+        answer = sum(self._answer_shares.get(term, 0.0) for term in present)
+        paraphrased = in_order >= limits.paraphrase_share and answer >= limits.answer_share
+        return (in_order, answer) if paraphrased or in_order >= limits.verbatim_share else None
+
+
 class _Searcher:
     """One block of items in their latent space, ready to be looked for in pieces of the corpus."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, retrieval: Retrieval) -> None:
         terms, borders = flat_values(items["terms"].combine_chunks(), TERM)
-        self._retrieval, self._term_vectors, self._idf = retrieval, space.term_vectors, space.idf.tolist()
-        self._ids, self._answer_words = items["item_id"].to_pylist(), items["answer_words"].to_pylist()
-        self._terms = [terms[start:end].tolist() for start, end in pairwise(borders)]
-        vectors = np.stack([space.term_vectors[own].sum(axis=0) for own in self._terms])
+        term_lists = [terms[start:end].tolist() for start, end in pairwise(borders)]
+        ids, answer_words = items["item_id"].to_pylist(), items["answer_words"].to_pylist()
+        self._items = [_Item(*item, space.idf) for item in zip(ids, term_lists, answer_words)]
+        self._retrieval, self._term_vectors, self._schema = retrieval, space.term_vectors, to_arrow_schema(LEAK_SCHEMA)
+        vectors = np.stack([space.term_vectors[own].sum(axis=0) for own in term_lists])
         self._vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         # An item meets the windows whose number of strides, a power of two, comes closest to its length.
         self._strides = 2 ** np.maximum(np.rint(np.log2(np.diff(borders) / _STRIDE_WORDS)), 1).astype(int)
-        self._schema = to_arrow_schema(LEAK_SCHEMA)
 
     def search(self, piece: pa.RecordBatch) -> pa.RecordBatch:
-        """The leaks in some documents. A pair's candidates are tried from the best down until one holds."""
+        """The leaks in some documents. Candidates are tried from the best down, with half a window on either side."""
         strides, borders = in_rows(*flat_values(piece["terms"], TERM), _STRIDE_WORDS)
-        row_of, doc_ids, leaks = owners(borders), piece["doc_id"].to_pylist(), {}
-        for cosine, start, item in sorted(self._candidates(strides, row_of), reverse=True):
-            row, size = row_of[start], self._strides[item]
-            if (pair := (doc_ids[row], self._ids[item])) not in leaks:
-                around = strides[max(start - size // 2, borders[row]) : min(start + size * 3 // 2, borders[row + 1])]
-                if shares := self._confirm(item, around.ravel().tolist()):
-                    leaks[pair] = dict(zip(self._schema.names, (*pair, cosine, *shares)))
+        row_of, words, doc_ids, leaks = owners(borders), strides.ravel(), piece["doc_id"].to_numpy(), {}
+        for cosines, starts, numbers in self._candidates(strides, row_of):
+            rows, sizes, best_first = row_of[starts], self._strides[numbers], np.argsort(-cosines)
+            lows = np.maximum(starts - sizes // 2, borders[rows]) * _STRIDE_WORDS
+            highs = np.minimum(starts + sizes * 3 // 2, borders[rows + 1]) * _STRIDE_WORDS
+            found = [values[best_first].tolist() for values in (doc_ids[rows], numbers, cosines, lows, highs)]
+            for doc_id, number, cosine, low, high in zip(*found):
+                item = self._items[number]
+                if (doc_id, item.id) in leaks:
+                    continue
+                if shares := item.confirm(words[low:high].tolist(), self._retrieval):
+                    leaks[doc_id, item.id] = dict(zip(self._schema.names, (doc_id, item.id, cosine, *shares)))
         return pa.RecordBatch.from_pylist(list(leaks.values()), self._schema)
 
-    def _candidates(self, strides: np.ndarray, row_of: np.ndarray) -> Iterator[tuple[float, int, int]]:
-        """The cosine, the window's first stride and the item. Two windows add up to one of twice the size."""
+    def _candidates(self, strides: np.ndarray, row_of: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Cosines, first strides of windows, and items. Two windows add up to one of twice the size."""
         longest = self._strides.max()
         for first in range(0, len(strides), _WINDOWS_AT_ONCE):
             reach = slice(first, first + _WINDOWS_AT_ONCE + longest)
@@ -143,27 +166,17 @@ class _Searcher:
                 size *= 2
                 yield from self._similar(windows[:_WINDOWS_AT_ONCE], first, np.flatnonzero(self._strides == size))
 
-    def _similar(self, windows: np.ndarray, first: int, items: np.ndarray) -> Iterator[tuple[float, int, int]]:
+    def _similar(self, windows: np.ndarray, first: int, items: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-12)
         for some in np.split(items, range(_ITEMS_AT_ONCE, len(items), _ITEMS_AT_ONCE)):
             products = self._vectors[some] @ windows.T
             item, window = np.divmod(np.flatnonzero(products >= self._retrieval.min_cosine * norms), len(windows))
-            cosines = products[item, window] / norms[window]
-            yield from zip(cosines.tolist(), (first + window).tolist(), some[item].tolist())
+            yield products[item, window] / norms[window], first + window, some[item]
 
-    def _confirm(self, item: int, words: list[int]) -> tuple[float, float] | None:
-        """The shares of the item in order and of its answer among the words, if they make a leak."""
-        wanted, present, limits = self._terms[item], set(words), self._retrieval
-        if self._share_present(wanted, present) < limits.min_words_share:
-            return None
-        in_order = common_subsequence_length(wanted, words) / len(wanted)
-        answer = self._share_present(wanted[-self._answer_words[item] :], present)
-        paraphrased = in_order >= limits.paraphrase_share and answer >= limits.answer_share
-        return (in_order, answer) if paraphrased or in_order >= limits.verbatim_share else None
 
-    def _share_present(self, terms: list[int], present: set[int]) -> float:
-        weight = self._idf.__getitem__
-        return sum(map(weight, present.intersection(terms))) / sum(map(weight, set(terms)))
+def _idf_shares(terms: list[int], idf: np.ndarray) -> dict[int, float]:
+    different = np.unique(terms)
+    return dict(zip(different.tolist(), (idf[different] / idf[different].sum(dtype=float)).tolist()))
 
 
 def _leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval) -> DataFrame:
