@@ -105,14 +105,14 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capaci
 def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
     """Add to each piece of `cut_documents` its `sequence_id` and its `offset` in that sequence.
 
-    Only `doc_id`, `piece` and `length` are needed; other columns travel along. Pieces of equal length
-    are placed in the order of their ids, so the result does not depend on how the input is laid out.
+    Only `doc_id`, `piece` and `length` go to the packing tasks; other columns are joined back. Pieces of equal
+    length are placed in the order of their ids, so the result does not depend on how the input is laid out.
     """
     pieces = measured(pieces)
     shards = max(1, ceil(pieces.count() / pieces_per_shard))
-    dealt = pieces.selectExpr(f"pmod(xxhash64(doc_id, piece), {shards}) AS bucket", "struct(*) AS row")
-    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return per_bucket(dealt, partial(_pack_shard, capacity, shards), schema)
+    dealt = pieces.selectExpr(f"pmod(xxhash64(doc_id, piece), {shards}) AS bucket", "doc_id", "piece", "length")
+    schema = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
+    return pieces.join(per_bucket(dealt, partial(_pack_shard, capacity, shards), schema), ["doc_id", "piece"])
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -127,8 +127,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_shard(capacity: int, shards: int, shard: pa.Table) -> pa.Table:
-    rows = pa.Table.from_struct_array(shard["row"])
-    rows = rows.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    rows = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
     numbers, offsets = np.array(best_fit(rows["length"].to_pylist(), capacity), np.int64).T
     sequence_ids = numbers * shards + shard["bucket"][0].as_py()
-    return rows.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+    return pa.table({"doc_id": rows["doc_id"], "piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
