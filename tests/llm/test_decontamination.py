@@ -46,9 +46,9 @@ def test_the_latent_space_captures_nearly_as_much_as_an_exact_svd(spark):
     passages = (1 + 20 * chance.integers(6, size=(600, 1)) + chance.integers(20, size=(600, 32))).astype(TERM)
     terms = pa.array([passage.tobytes() for passage in passages])
     space = fit_latent_space(spark.createDataFrame(pa.table({"terms": terms})).repartition(3), terms, 120, rank=6)
-    matrix = np.stack([np.bincount(passage, minlength=121)[1:] for passage in passages]) * space.idf[1:]
+    matrix = np.stack([np.bincount(passage, minlength=121)[1:] for passage in passages]) * space.weights[1:]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    captured = np.linalg.norm(matrix @ (space.term_vectors[1:] / space.idf[1:, None]), axis=0)
+    captured = np.linalg.norm(matrix @ (space.term_vectors[1:] / space.weights[1:, None]), axis=0)
     assert captured == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:6], rel=0.03)
 
 

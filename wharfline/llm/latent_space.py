@@ -27,13 +27,17 @@ PIECE_BYTES = 1 << 20
 
 _PASSAGE_WORDS = 32
 _OVERSAMPLING = 8
+# Terms in a greater share of the passages are damped. They would otherwise take up the whole space, and in it
+# all texts of one language would look alike.
+_COMMON_SHARE = 0.001
 _ROWS_IN_CACHE = 512
 
 
 class LatentSpace(NamedTuple):
-    """For each term, its inverse document frequency and what one occurrence adds to a text's latent vector."""
+    """For each term, its inverse document frequency, its weight in A, and what it adds to a latent vector."""
 
     idf: np.ndarray
+    weights: np.ndarray
     term_vectors: np.ndarray
 
 
@@ -49,15 +53,16 @@ def fit_latent_space(corpus: DataFrame, focus: pa.Array, vocabulary_size: int, r
     frequencies += _passage_counts(size, focus_passages)[:, 0]
     idf = np.log((frequencies[0] + 1) / np.maximum(frequencies, 1)).astype(np.float32)
     idf[0] = 0
+    weights = idf * np.sqrt(np.minimum(_COMMON_SHARE * np.exp(idf), 1))
 
     def times_gram(thin: np.ndarray) -> np.ndarray:
-        product = partial(_gram_product, idf, (idf[:, None] * thin).astype(np.float32))
+        product = partial(_gram_product, weights, (weights[:, None] * thin).astype(np.float32))
         return _sum_over_passages(corpus, product, thin.shape) + focus_weight * product(focus_passages)
 
     probe = np.random.default_rng(0).standard_normal((size, min(rank + _OVERSAMPLING, size)))
     basis, _ = np.linalg.qr(times_gram(probe))
     _, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
-    return LatentSpace(idf, (idf[:, None] * (basis @ rotation[:, ::-1][:, :rank])).astype(np.float32))
+    return LatentSpace(idf, weights, (weights[:, None] * (basis @ rotation[:, ::-1][:, :rank])).astype(np.float32))
 
 
 def in_rows(items: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,10 +103,10 @@ def _passage_counts(size: int, passages: np.ndarray) -> np.ndarray:
     return counts[:, None]
 
 
-def _gram_product(idf: np.ndarray, weighted: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """AᵀAX for the unit-length TF-IDF rows A of these passages, given X with its rows times their `idf`."""
+def _gram_product(weights: np.ndarray, weighted: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """AᵀAX for the unit-length TF-IDF rows A of these passages, given X with its rows times their `weights`."""
     rows, terms, counts = _term_frequencies(passages)
-    squared_norms = np.bincount(rows, (counts * idf[terms]) ** 2, len(passages))
+    squared_norms = np.bincount(rows, (counts * weights[terms]) ** 2, len(passages))
     # Row zero stays empty, for `in_rows` to fill up with.
     projected = np.zeros((len(passages) + 1, weighted.shape[1]), np.float32)
     projected[1:] = row_sums(weighted, passages) / np.maximum(squared_norms, 1e-12).astype(np.float32)[:, None]
@@ -111,7 +116,7 @@ def _gram_product(idf: np.ndarray, weighted: np.ndarray, passages: np.ndarray) -
     bundles, bundle_borders = in_rows(by_term & 0xFFFFFFFF, np.append(firsts, len(by_term)), 16)
     product = np.zeros_like(weighted)
     product[by_term[firsts] >> 32] = np.add.reduceat(row_sums(projected, bundles), bundle_borders[:-1])
-    return idf[:, None] * product
+    return weights[:, None] * product
 
 
 def _sum_over_passages(
