@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
+from pyspark import TaskContext
 
 from tests.llm.corpora import by_id, frame, odd_rows, prose
 from tests.llm.plain import BYTE_TOKENIZER, WORD_TOKENIZER, ids_of_text, tokenizer
@@ -98,6 +99,23 @@ def test_a_store_holds_the_ids_in_order_and_finds_each_document(spark, tmp_path)
         write_store(frame(spark, ROWS), str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=1)
 
 
+def test_a_store_survives_the_loss_of_every_task_after_its_work(spark, tmp_path, monkeypatch):
+    def map_and_die_once(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("The executor is lost.")
+
+        return map_in_arrow(rows, run, schema)
+
+    documents = frame(spark, ROWS[:50])
+    map_in_arrow = type(documents).mapInArrow
+    monkeypatch.setattr(type(documents), "mapInArrow", map_and_die_once)
+    fetched = write_store(documents, str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=1).fetch(documents)
+    stored = sorted((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in fetched.collect())
+    assert stored == [(doc_id, ids_of_text(text)) for doc_id, text in ROWS[:50]]
+
+
 def test_wide_ids_are_stored_whole(spark, tmp_path):
     store = write_store(frame(spark, [(4, None)]), str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=70_000)
     assert store.get(4).tolist() == [70_000]
