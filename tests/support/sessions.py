@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import chdir, contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
 from uuid import uuid4
@@ -24,7 +24,9 @@ def local_session(scratch: Path) -> SparkSession:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }
     builder = SparkSession.builder.master("local[*,2]").config(map=settings)
-    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    # Workers that start elsewhere cannot import the library, just like those of a cluster.
+    with chdir(scratch):
+        spark = SparkSession.getActiveSession() or builder.getOrCreate()
     spark.sparkContext.setLogLevel("OFF")
     return configure(spark)
 

@@ -1,0 +1,47 @@
+"""Regular expressions that recognise JSON lines like some known ones, several times faster than a parser."""
+
+from __future__ import annotations
+
+import json
+import re
+from collections.abc import Sequence
+
+_LONGEST_PATTERN = 4000
+_WHOLE = r"-?(?:0|[1-9]\d{0,14}+)"
+_SCALARS = {str: r'"[^"\\\x00-\x1f]*+"', float: rf"{_WHOLE}\.\d{{1,20}}+", int: _WHOLE, bool: "true|false"}
+
+
+def familiar_pattern(lines: Sequence[str]) -> str | None:
+    """A pattern that only matches sound objects with no field or type that these lines lack; None if none pays.
+
+    It need not match them all: long numbers, escapes and unusual spacing are left to the parser.
+    """
+    try:
+        records = [json.loads(line, parse_constant=_refuse) for line in lines]
+        pattern = rf"^{_pattern(records)}\z"
+    except (ValueError, RecursionError):
+        return None
+    if not records or not all(isinstance(record, dict) for record in records) or len(pattern) > _LONGEST_PATTERN:
+        return None
+    return pattern
+
+
+def _pattern(values: Sequence[object]) -> str:
+    seen = {type(value) for value in values if not isinstance(value, int | float) or abs(value) < 1e15}
+    choices = [pattern for kind, pattern in _SCALARS.items() if kind in seen]
+    if dict in seen:
+        objects = [value for value in values if isinstance(value, dict)]
+        fields = [
+            rf"""(?:{re.escape(json.dumps(key))}: ?(?:{_pattern([each.get(key) for each in objects])}|null)"""
+            r"""(?:, ?(?=")|(?=\})))?+"""
+            for key in dict.fromkeys(key for each in sorted(objects, key=len, reverse=True) for key in each)
+        ]
+        choices.append(rf"\{{{''.join(fields)}\}}")
+    if list in seen:
+        element = _pattern([item for value in values if isinstance(value, list) for item in value])
+        choices.append(rf"\[(?:(?:{element}|null)(?:, ?+(?!\])|(?=\])))*+\]")
+    return "|".join(choices) or "null"
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON.")

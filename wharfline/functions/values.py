@@ -48,6 +48,20 @@ INFERRED_TYPES = {
     "string": T.StringType(),
 }
 
+# Patterns for the everyday spellings of each type. A value that matches one cannot widen a column of that type.
+_SURE_DAY = r"\d{4}-(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
+SURE_SPELLINGS = {
+    "void": "",
+    "int": r"-?\d{1,9}+",
+    "bigint": r"-?\d{1,15}+",
+    "decimal": r"-?\d{1,38}+",
+    "double": r"-?\d{1,15}+(?:\.\d*+)?+",
+    "boolean": "(?i:true|false)",
+    "date": _SURE_DAY,
+    "timestamp": _SURE_DAY + r"[ T](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,9}+)?+Z?+",
+    "string": r"[^\n]*+",
+}
+
 
 def value_kind(text: str) -> str:
     """The bit of the narrowest type that the text fits; 0 if it is null or empty."""

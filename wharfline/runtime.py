@@ -68,6 +68,9 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in (unset | _REQUIRED_SETTINGS).items():
         spark.conf.set(key, value)
     ship_helpers()
+    # Headers are bound by the loader, so Spark's warning that they differ from its schema would come for every file.
+    log4j = spark.sparkContext._jvm.org.apache.logging.log4j
+    log4j.core.config.Configurator.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", log4j.Level.ERROR)
     return spark
 
 

@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.functions.delimited import column_names
+from wharfline.functions.delimited import column_names, split_fields
 from wharfline.functions.sql import aggregate, derive, literals, lookup
-from wharfline.functions.values import INFERRED_TYPES, has_long_integers, narrowest_type, value_kind
+from wharfline.functions.values import INFERRED_TYPES, SURE_SPELLINGS, has_long_integers, narrowest_type, value_kind
 from wharfline.operators.schemas import Binding
 from wharfline.runtime import union_all
 from wharfline.sources.leaves import leaf_entry
@@ -32,20 +32,31 @@ _LAYOUT = "concat(delimiter, header_flag, ceil(log(4, greatest(width, 15))))"
 
 
 def describe(files: DataFrame, count: int) -> DataFrame:
-    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit."""
-    named = derive(files, names=_NAMES, width=f"if(infer_schema_flag, greatest(size({_NAMES}), 1), 1)")
-    records = union_all(_scan(named, count, ["file_no", "width"]))
-    cells = records.selectExpr("file_no", "width", "posexplode(fields) AS (i, text)").where("i < width")
+    """Each file's `records` and `columns`. With inference, a column's type is the narrowest that all values fit.
+
+    Judging value by value is slow. So the types in a file's sample become one pattern, and a record is
+    taken apart only if it does not match, as only then can it widen a type.
+    """
+    named = derive(
+        derive(files, names=_NAMES, sampled=_kinds_in_sample()),
+        width="if(infer_schema_flag, greatest(size(names), 1), 1)",
+        familiar=_pattern_for("slice(sampled, 1, size(names))"),
+    )
+    is_familiar = r"regexp_instr(array_join(fields, '\n', ''), familiar) = 1"
+    cells = union_all(_scan(named, count, ["file_no", "familiar"])).selectExpr(
+        "file_no", f"posexplode_outer(if({is_familiar}, NULL, fields)) AS (i, text)"
+    )
     by_position = aggregate(cells, ["file_no", "i"], records="count(*)", kinds=f"bit_or({value_kind('text')})")
     by_file = aggregate(
-        union_all([by_position, named.select("file_no", "names", "infer_schema_flag")]),
+        union_all([by_position, named.select("file_no", "names", "sampled", "infer_schema_flag")]),
         ["file_no"],
-        records="max(records)",
+        records="sum(records) FILTER (WHERE coalesce(i, 0) = 0)",
         names="any_value(names, true)",
+        sampled="any_value(sampled, true)",
         is_inferred="bool_or(infer_schema_flag)",
         kinds="sort_array(collect_list(struct(i, kinds)) FILTER (WHERE i IS NOT NULL)).kinds",
     )
-    kinds = "coalesce(get(kinds, i), 0)"
+    kinds = "(coalesce(get(kinds, i), 0) | coalesce(get(sampled, i), 0))"
     leaf_type = lookup(_LEAF_TYPES, f"if(is_inferred, {narrowest_type(kinds)}, 'string')")
     entry = f"struct({_UNIQUE_NAME} AS name, {leaf_type} AS type, {has_long_integers(kinds)} AS is_long)"
     return by_file.selectExpr("file_no", "records", f"transform(names, (name, i) -> {entry}) AS columns")
@@ -63,6 +74,18 @@ def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequenc
     return [records.selectExpr(*carried, *values) for records in _scan(placed, count, [*carried, "positions"])]
 
 
+def _kinds_in_sample() -> str:
+    fields, widen = split_fields("line", "delimiter"), f"(seen, text) -> coalesce(seen, 0) | ({value_kind('text')})"
+    kinds = f"aggregate(sample, CAST(array() AS array<int>), (known, line) -> zip_with(known, {fields}, {widen}))"
+    return f"if(infer_schema_flag, {kinds}, NULL)"
+
+
+def _pattern_for(kinds: str) -> str:
+    """A pattern for fields, one to a line, that are empty or fit these kinds of value."""
+    spellings = f"transform({kinds}, seen -> {lookup(SURE_SPELLINGS, narrowest_type('seen'))})"
+    return rf"concat('^(?:', array_join({spellings}, r')?+\n(?:'), r')?+\n*+\z')"
+
+
 def _scan(files: DataFrame, count: int, carried: Sequence[str]) -> list[DataFrame]:
     """At least the first `width` of the `fields` of each record. An empty field is null."""
 

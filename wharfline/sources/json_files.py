@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharfline.functions.json_lines import CORRUPT_RECORD, with_objects, with_shape
+from wharfline.functions.json_patterns import familiar_pattern
 from wharfline.functions.sql import aggregate, derive
 from wharfline.functions.text import has_content
 from wharfline.model import TEXT, columns
@@ -23,6 +24,7 @@ from wharfline.sources.storage import for_each_file
 # Spark handles nested types recursively, so what lies deeper than this is stored whole, as a variant.
 _DEEPEST_STRUCT = 24
 _REMEMBERED_SHAPES = 10_000
+_FAMILIAR = columns(familiar=TEXT)
 _LEAF_TYPES = {
     "BIGINT": T.LongType(),
     "BOOLEAN": T.BooleanType(),
@@ -42,44 +44,58 @@ _MARKED_SHAPE = r"""
 def describe(files: DataFrame, count: int) -> DataFrame:
     """Each file's `records` and `columns`. A file whose records are all corrupt has a `read_error`.
 
-    Spark reduces the lines to their different shapes, and only those are taken apart into leaves.
+    A line that looks like its file's sample is only counted. Spark reduces the sample and all other lines
+    to their different shapes, and only those are taken apart into leaves.
     """
-    lines = with_shape(union_all(_scan(files, count, ["file_no"])))
-    shapes = aggregate(lines, ["file_no", "shape", f"{_MARKED_SHAPE} AS marked"], records="sum(records)")
+    known = for_each_file(files, lambda sample: {"familiar": familiar_pattern(sample or [])}, ["sample"], _FAMILIAR)
+    carried = ["file_no", "familiar"]
+    scanned = union_all(scan_files(known, count, carried, "''", partial(_lines, carried=carried)))
+    lines = scanned.selectExpr("file_no", "if(regexp_instr(line, familiar) = 1, NULL, line) AS line", "1 AS times")
+    shapes = aggregate(
+        with_shape(lines.union(files.selectExpr("file_no", "explode(sample)", "0"))),
+        ["file_no", "if(line IS NULL, 'OBJECT<>', shape) AS shape", f"{_MARKED_SHAPE} AS marked"],
+        records="sum(records * times)",
+    )
     with_leaves = for_each_file(shapes, partial(_entries, {}), ["shape", "marked"], columns(leaves=LEAVES))
     return aggregate(
-        with_leaves.selectExpr("* EXCEPT (leaves)", "posexplode_outer(leaves) AS (i, leaf)").where("records > 0"),
+        with_leaves.selectExpr("* EXCEPT (leaves)", "posexplode_outer(leaves) AS (i, leaf)"),
         ["file_no"],
         records="sum(records) FILTER (WHERE coalesce(i, 0) = 0)",
-        read_error="if(bool_and(shape IS NULL), 'no line of it is a JSON object', NULL)",
+        read_error="if(bool_and(shape IS NULL) FILTER (WHERE records > 0), 'no line of it is a JSON object', NULL)",
         columns="sort_array(collect_set(leaf))",
     )
 
 
 def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequence[Binding]) -> list[DataFrame]:
-    """One row per record, with the bound columns. Lines are checked again only in files that had a corrupt one."""
+    """One row per record, with the bound columns.
+
+    Spark's JSON source accepts text after a record, and takes no two keys that differ only in case. So
+    files with a corrupt line, or with such keys, are read as lines of text.
+    """
     wanted = T.StructType([T.StructField(binding.name, binding.type) for binding in bindings])
     aliased = T.StructType([T.StructField(binding.alias, binding.type) for binding in bindings])
     parsed = _parsed_type(wanted, [T.StructType(binding.sources) for binding in bindings])
-    text = F.expr(f"if(has_corrupt AND objects IS NULL, to_json(struct(line AS {CORRUPT_RECORD})), line)")
     typed = _merge_spellings(F.col("record"), parsed, wanted).cast(aliased)
+    has_corrupt = f"array_contains(columns.name, '{CORRUPT_RECORD}')"
+    layout = f"if({has_corrupt}, 'text', 'json')" if 0 < _leaves(parsed) == _leaves(wanted) else "'text'"
 
-    def records_of(lines: DataFrame) -> DataFrame:
-        records = derive(with_objects(lines, "has_corrupt"), record=F.explode(F.from_json(text, T.ArrayType(parsed))))
+    def read_group(group: FileGroup) -> DataFrame:
+        if group.greatest("layout") == "json":
+            # In these files, only a line of control characters is malformed, and that counts as blank.
+            reader = group.spark.read.format("json").options(mode="DROPMALFORMED", columnNameOfCorruptRecord="\0")
+            records = group.load(reader.schema(parsed), [F.struct("*").alias("record")], carried)
+        else:
+            text = F.expr(f"if(objects IS NULL, to_json(struct(line AS {CORRUPT_RECORD})), line)")
+            each_record = F.explode(F.from_json(text, T.ArrayType(parsed)))
+            records = derive(with_objects(_lines(group, carried)), record=each_record)
         return derive(records, record=typed).selectExpr(*carried, "record.*")
 
-    marked = derive(files, has_corrupt=f"array_contains(columns.name, '{CORRUPT_RECORD}')")
-    return list(map(records_of, _scan(marked, count, [*carried, "has_corrupt"])))
+    return scan_files(files, count, carried, layout, read_group)
 
 
-def _scan(files: DataFrame, count: int, carried: Sequence[str]) -> list[DataFrame]:
-    """Each non-blank `line`. Spark's JSON source would accept text after a record, and match keys by case."""
-
-    def read_group(group: FileGroup) -> DataFrame:
-        lines = group.load(group.spark.read.format("text"), [F.col("value").alias("line")], carried)
-        return lines.where(has_content("line"))
-
-    return scan_files(files, count, carried, "''", read_group)
+def _lines(group: FileGroup, carried: Sequence[str]) -> DataFrame:
+    lines = group.load(group.spark.read.format("text"), [F.col("value").alias("line")], carried)
+    return lines.where(has_content("line"))
 
 
 def _entries(known: dict, shape: str | None, marked: str | None) -> dict:

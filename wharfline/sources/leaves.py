@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql.types import ArrayType, DataType, StructField
 
@@ -24,7 +23,6 @@ def leaf_entry(path: Sequence[Step], leaf: DataType, is_long: bool = False) -> d
     return {"name": path[0], "type": json.dumps([*path[1:], leaf.jsonValue()], ensure_ascii=False), "is_long": is_long}
 
 
-@lru_cache(maxsize=4096)
 def leaf_column(name: str, type_text: str) -> StructField:
     """A column that has nothing but the leaf of an entry."""
     *path, leaf = json.loads(type_text)

@@ -1,7 +1,7 @@
 """A first look at each delivered file, so that Spark's readers are only given files that they can read.
 
 Those readers fail a whole scan for one bad file, and pass over files whose names mark them as hidden. A
-probe reads a Parquet file's footer or a text file's first line, proves that a packed file is complete, and
+probe reads a Parquet file's footer or a text file's first lines, proves that a packed file is complete, and
 copies a file that Spark would not open under its own name to scratch space.
 """
 
@@ -15,18 +15,26 @@ from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType
 
 from wharfline.functions.text import LINE_PADDING
 from wharfline.model import CSV, LONG, PARQUET, TEXT, columns
 from wharfline.runtime import parallelism, scratch_folder
-from wharfline.sources import parquet_files
 from wharfline.sources.leaves import LEAVES
+from wharfline.sources.parquet_files import check_pages, is_parquet, read_footer
 from wharfline.sources.storage import STORAGE_ERRORS, Locate, create_file, for_each_file, open_file
 
 # File name extensions of packed text, and their codecs.
 CODECS = {"gz": "gzip", "bz2": "bz2", "lz4": "lz4", "zst": "zstd"}
 
-_FINDINGS = columns(scan_path=TEXT, first_line=TEXT, stated_records=LONG, stated_columns=LEAVES, probe_error=TEXT)
+_FINDINGS = columns(
+    scan_path=TEXT,
+    first_line=TEXT,
+    sample=ArrayType(TEXT),
+    stated_records=LONG,
+    stated_columns=LEAVES,
+    probe_error=TEXT,
+)
 _NEEDS_A_COPY = re.compile(
     r"""(?xs)
     /[_.][^/]*\Z | \._COPYING_\Z                     # Spark hides these names.
@@ -36,12 +44,14 @@ _NEEDS_A_COPY = re.compile(
 )
 _CONTENT = re.compile(f"[^{LINE_PADDING}]")
 _BYTES_PER_READ = 1 << 20
+_SAMPLE_CHARACTERS, _SAMPLE_LINES = 1 << 15, 32
 
 
 def probe(files: DataFrame, locate: Locate) -> DataFrame:
     """Add to each file without a `settings_fault` the `scan_path` to read it from, or else a `probe_error`.
 
     A CSV file also gets its `first_line`, and a Parquet file its `stated_records` and `stated_columns`.
+    A text file of some size gets a `sample` of the lines that follow.
     """
     look = partial(_probe, locate, scratch_folder(files.sparkSession, "copies"))
     spread = files.repartition(parallelism(files.sparkSession), "file_path")
@@ -60,16 +70,15 @@ def _probe(locate: Locate, copies: str, file_path: str, file_format: str, settin
     found = {}
     try:
         with open_file(uri := locate(file_path)) as file:
-            if parquet_files.is_parquet(file):
-                found["stated_records"], found["stated_columns"] = parquet_files.read_footer(file)
+            if is_parquet(file):
+                found["stated_records"], found["stated_columns"] = read_footer(file)
             if bool(found) != (file_format == PARQUET):
                 raise ValueError("it is Parquet, not text" if found else "it is not Parquet")
             codec = None if found else _codec_of(uri)
             if codec:
                 _exhaust(_unpacked(file, codec))
-            if file_format == CSV:
-                lines = io.TextIOWrapper(_unpacked(file, codec), "utf-8-sig", "replace")
-                found["first_line"] = next((line.removesuffix("\n") for line in lines if _CONTENT.search(line)), None)
+            if file_format != PARQUET:
+                found |= _leading_lines(io.TextIOWrapper(_unpacked(file, codec), "utf-8-sig", "replace"), file_format)
             if _NEEDS_A_COPY.search(uri) or _codec_of(uri.lower()) != _codec_of(uri):
                 with create_file(uri := f"{copies}/{sha256(uri.encode()).hexdigest()}") as copy:
                     shutil.copyfileobj(_unpacked(file, codec), copy)
@@ -78,11 +87,20 @@ def _probe(locate: Locate, copies: str, file_path: str, file_format: str, settin
     return found | {"scan_path": uri}
 
 
+def _leading_lines(text: io.TextIOWrapper, file_format: str) -> dict:
+    found = {}
+    if file_format == CSV:
+        found["first_line"] = next((line.removesuffix("\n") for line in text if _CONTENT.search(line)), None)
+    if len(start := text.read(_SAMPLE_CHARACTERS)) == _SAMPLE_CHARACTERS:
+        found["sample"] = list(filter(_CONTENT.search, start.split("\n")[:-1]))[:_SAMPLE_LINES]
+    return found
+
+
 def _read_through(scan_path: str, file_format: str) -> dict:
     try:
         with open_file(scan_path) as file:
             if file_format == PARQUET:
-                parquet_files.check_pages(file)
+                check_pages(file)
             else:
                 _exhaust(_unpacked(file, _codec_of(scan_path)))
     except STORAGE_ERRORS as error:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from wharfline.runtime import measured, union_all
 
 # The most files whose paths are collected, and whose columns are broadcast, at one time.
-FILES_PER_BATCH = 200_000
+FILES_PER_BATCH = 100_000
 
 # Opening a file takes about as long as parsing this many bytes.
 _OPENING_BYTES = 16 << 10
