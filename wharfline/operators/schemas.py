@@ -205,20 +205,6 @@ def untyped_as_text(data_type: T.DataType) -> T.DataType:
     return map_leaves(data_type, lambda leaf: _TEXT if leaf == _VOID else leaf)
 
 
-def spelled_like(data_type: T.DataType, model: T.DataType) -> T.DataType:
-    """The type with its field names cased as in the model."""
-    if isinstance(data_type, T.StructType) and isinstance(model, T.StructType):
-        return T.StructType(
-            [
-                T.StructField((match or field).name, spelled_like(field.dataType, (match or field).dataType))
-                for field, match in _matches(data_type, model)
-            ]
-        )
-    if isinstance(data_type, T.ArrayType) and isinstance(model, T.ArrayType):
-        return T.ArrayType(spelled_like(data_type.elementType, model.elementType))
-    return data_type
-
-
 def convert(value: Column, source: T.DataType, target: T.DataType, strict: bool = False) -> Column:
     """The value in another type, matching fields by name. What is absent or does not fit is null.
 
