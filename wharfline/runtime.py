@@ -28,6 +28,8 @@ START_UP_SETTINGS = {
     # A run generates several hundred classes, and each micro-batch of a stream needs the same ones again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every Column costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Checkpoints go once no DataFrame refers to them, so those of a long stream do not pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # An unattended job serves no web page.
