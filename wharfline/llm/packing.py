@@ -108,7 +108,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PI
     Only `doc_id`, `piece` and `length` go to the packing tasks; other columns are joined back. Pieces of equal
     length are placed in the order of their ids, so the result does not depend on how the input is laid out.
     """
-    pieces = measured(pieces)
+    pieces = measured(pieces.drop("sequence_id", "offset"))
     shards = max(1, ceil(pieces.count() / pieces_per_shard))
     dealt = pieces.selectExpr(f"pmod(xxhash64(doc_id, piece), {shards}) AS bucket", "doc_id", "piece", "length")
     schema = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
