@@ -16,7 +16,7 @@ def test_scratch_space_lies_in_the_sessions_checkpoint_folder(spark):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, getLocalProperty=lambda key: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
 
