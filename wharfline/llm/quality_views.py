@@ -35,23 +35,24 @@ _CAPITALS, _DIGITS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"!
 
 
 class View(NamedTuple):
-    """One view of some documents: a row of measurements each, and tokens with the row they belong to."""
+    """One view of some documents: a row of measurements each, and their tokens between `borders`."""
 
     measures: np.ndarray
     tokens: np.ndarray
-    rows: np.ndarray
+    borders: np.ndarray
 
     @classmethod
     def of(cls, described: pa.RecordBatch, name: str) -> View:
         """Unpack the named view from rows of `describe`."""
         measures, _ = flat_values(described[f"{name}_measures"], np.float32)
         tokens, borders = flat_values(described[f"{name}_tokens"], np.uint32)
-        return cls(measures.reshape(-1, _MEASURES), tokens, owners(borders))
+        return cls(measures.reshape(-1, _MEASURES), tokens, borders)
 
     def occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each occurrence of a chosen token, its row and its place among the chosen."""
-        places = pc.index_in(self.tokens, pa.array(chosen)).fill_null(-1).to_numpy()
-        return self.rows[places >= 0], places[places >= 0]
+        places = pc.index_in(self.tokens, pa.array(chosen))
+        found = pc.indices_nonzero(places.is_valid()).to_numpy().view(np.int64)
+        return owners(np.searchsorted(found, self.borders)), places.drop_null().to_numpy()
 
 
 @dataclass(frozen=True)
@@ -84,11 +85,11 @@ class ViewClassifier:
 def describe(piece: pa.RecordBatch) -> pa.RecordBatch:
     """Both views of each whole document, as `DESCRIPTION_SCHEMA`."""
     content, page = _content_view(piece["text"]), _page_view(piece)
-    columns = {"doc_id": piece["doc_id"], "has_words": np.bincount(content.rows, minlength=piece.num_rows) > 0}
+    columns = {"doc_id": piece["doc_id"], "has_words": np.diff(content.borders) > 0}
     every_row = np.arange(piece.num_rows + 1)
     for name, view in zip(VIEWS, (content, page)):
         columns[f"{name}_measures"] = binary_array(view.measures.astype(np.float32).ravel(), every_row * _MEASURES)
-        columns[f"{name}_tokens"] = binary_array(view.tokens, np.searchsorted(view.rows, every_row))
+        columns[f"{name}_tokens"] = binary_array(view.tokens, view.borders)
     return pa.record_batch(columns)
 
 
@@ -117,7 +118,8 @@ def _content_view(texts: pa.Array) -> View:
     forms = [_hashes(numbered.dictionary), _hashes(pc.utf8_slice_codeunits(numbered.dictionary, 0, _STEM_LETTERS))]
     tokens = np.sort(different >> 32 << 32 | np.stack(forms)[:, different & 0xFFFFFFFF], axis=None)
     tokens = tokens[run_heads(tokens)]
-    return View(np.column_stack(measures), tokens.astype(np.uint32), tokens >> 32)
+    token_borders = np.searchsorted(tokens >> 32, np.arange(len(texts) + 1))
+    return View(np.column_stack(measures), tokens.astype(np.uint32), token_borders)
 
 
 def _page_view(piece: pa.RecordBatch) -> View:
@@ -130,7 +132,7 @@ def _page_view(piece: pa.RecordBatch) -> View:
         sizes = [size, size if declared is None else max(declared, 0) + 1, len(lines), max(map(len, lines)) + 1, packed]
         measures.append([*np.log(np.array(sizes, float)), packed, size**-0.5, len(set(lines)) / len(lines)])
         tags += [f"source {source!r}", f"lang {lang!r}", f"both {source!r} {lang!r}"]
-    return View(np.array(measures), _hashes(pa.array(tags)), np.repeat(np.arange(len(pages)), 3))
+    return View(np.array(measures), _hashes(pa.array(tags)), 3 * np.arange(len(pages) + 1))
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
@@ -139,9 +141,10 @@ def _hashes(texts: pa.Array) -> np.ndarray:
 
 def _telling_tokens(view: View, defective: np.ndarray) -> np.ndarray:
     """The tokens whose rows are most clearly defective more often, or less often, than others."""
-    tokens, number, total = np.unique(view.tokens, return_inverse=True, return_counts=True)
-    rate = np.clip(np.bincount(number, defective[view.rows], len(tokens)) / total, 1e-9, 1 - 1e-9)
-    usual = defective.mean()
+    tokens, total = np.unique(view.tokens, return_counts=True)
+    of_defective = np.sort(view.tokens[np.repeat(defective > 0, np.diff(view.borders))])
+    hits = np.diff(np.searchsorted(of_defective, tokens, "right"), prepend=0)
+    rate, usual = np.clip(hits / total, 1e-9, 1 - 1e-9), defective.mean()
     evidence = 2 * total * (rate * np.log(rate / usual) + (1 - rate) * np.log((1 - rate) / (1 - usual)))
     best = np.argsort(-evidence, kind="stable")[:_MOST_TOKENS]
     return tokens[best[evidence[best] >= _LEAST_EVIDENCE]]
