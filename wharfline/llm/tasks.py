@@ -43,8 +43,13 @@ class Shared[Value]:
 
 def map_tasks(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """`mapInArrow`, with batches that stay small however long the texts are, unless the session says otherwise."""
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        _use_one_allocator()
+        yield from task(batches)
+
     _prepare(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_pieces(
@@ -68,8 +73,13 @@ def pieces(batches: Batches, column: str = "text", size: int = _PIECE_BYTES) ->
 
 def per_bucket(rows: DataFrame, convert: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Shuffle the rows on their `bucket` and convert one bucket at a time."""
+
+    def run(bucket: pa.Table) -> pa.Table:
+        _use_one_allocator()
+        return convert(bucket)
+
     _prepare(rows.sparkSession)
-    return rows.groupBy("bucket").applyInArrow(lambda bucket: convert(bucket), schema)
+    return rows.groupBy("bucket").applyInArrow(run, schema)
 
 
 def bucket_count(spark: SparkSession, items: int, per_bucket: int) -> int:
@@ -91,6 +101,11 @@ def from_packets(packets: pa.Table, dtype: np.dtype) -> np.ndarray:
     return flat_values(packets["records"].combine_chunks(), dtype)[0]
 
 
+def _use_one_allocator() -> None:
+    """Let Arrow and NumPy reuse each other's freed memory; with a pool each, a worker holds both their peaks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+
+
 def _prepare(spark: SparkSession) -> None:
     ship_helpers()
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:

@@ -6,10 +6,12 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -19,9 +21,7 @@ from wharfline.llm.words import split_at_spaces
 
 TOKEN_ID = np.dtype("<u4")
 
-# About 150 MB, since only short words are remembered.
-_REMEMBERED_WORDS = 1 << 20
-_LONGEST_REMEMBERED = 40
+_REMEMBERED_BYTES = 28 << 20
 
 # The steps of a tokenizer file that lower-cases, drops white space and never looks across it.
 _WORD_NORMALIZERS = [
@@ -39,8 +39,9 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 # Those steps change Latin-1 letters one by one, and cut a word of them only before its closing punctuation.
-_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
-_PLAIN_WORD = re.compile(f"({_LETTER}*)([!-&(-/:;?]*)")
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_CLOSING = '!"#$%&()*+,-./:;?'
+_PLAIN_WORD = f"^[{_LETTERS}]*[{re.escape(_CLOSING)}]*$"
 
 
 class Encoder:
@@ -53,52 +54,66 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._ids_of_word = _WordIds(self._tokenizer) if _works_word_by_word(json.loads(definition)) else None
+        self._memory = _WordMemory(self._tokenizer) if _works_word_by_word(json.loads(definition)) else None
         self._end_id = end_id
         self.greatest_id = max(end_id, *self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the borders of the texts among them."""
-        if self._ids_of_word is None:
+        if self._memory is None:
             encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
             ids, borders = flat_values(pa.array([_packed(each.ids) for each in encodings], pa.binary()), TOKEN_ID)
         else:
             words = split_at_spaces(texts)
             numbered = words.values.dictionary_encode()
-            different = pa.array(map(self._ids_of_word.__getitem__, numbered.dictionary.to_numpy(False)), pa.binary())
-            ids, word_borders = flat_values(different.take(numbered.indices), TOKEN_ID)
+            ids, word_borders = flat_values(self._memory.ids_of(numbered.dictionary).take(numbered.indices), TOKEN_ID)
             borders = word_borders[words.borders]
         return np.insert(ids, borders[1:], self._end_id), borders + np.arange(len(borders))
 
 
-class _WordIds(dict[str, bytes]):
-    """The packed ids of any word, encoded when it is first asked for."""
+class _WordMemory:
+    """The packed ids of the words met so far, in two Arrow arrays of bounded size."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        self._tokenizer = tokenizer
+        self._tokenizer, self._words, self._ids = tokenizer, pa.array([], pa.string()), pa.array([], pa.binary())
         self._spelling = {
             ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))[0][0]
-            for letter in re.findall(_LETTER, bytes(range(256)).decode("latin-1"))
+            for letter in _LETTERS
         }
 
-    def __missing__(self, word: str) -> bytes:
-        if (plain := _PLAIN_WORD.fullmatch(word)) is None:
-            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        elif plain[1] and (letters := plain[1].lower()) != word:
-            return self[letters] + self[plain[2]]
-        else:
-            ids = _packed([token.id for token in self._tokenizer.model.tokenize(word.translate(self._spelling))])
-        if len(word) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_WORDS:
-                self._forget_newest()
-            self[word] = ids
-        return ids
-
-    def _forget_newest(self) -> None:
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. `Word`, `word` and `word.` share what is remembered."""
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.utf8_rtrim(words, _CLOSING)), words)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(words, _LETTERS), "")
+        numbered = pa.concat_arrays([stems, endings]).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _look_up(self, different: pa.Array) -> pa.Array:
+        self._make_room()
+        wanted_as, places = pc.index_in(self._words, different), np.full(len(different), -1)
+        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = different.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(new), pa.binary())])
+        return self._ids.take(places)
+
+    def _encode(self, words: pa.Array) -> Iterator[bytes]:
+        """Plain letters, and plain punctuation, go straight to the tokenizer's model."""
+        tokenize = self._tokenizer.model.tokenize
+        for word, is_plain in zip(words.to_pylist(), pc.match_substring_regex(words, _PLAIN_WORD).to_pylist()):
+            if is_plain:
+                yield _packed([token.id for token in tokenize(word.translate(self._spelling))])
+            else:
+                yield _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+
+    def _make_room(self) -> None:
         """The words that were met first are mostly the frequent ones, so those stay."""
-        for _ in range(len(self) // 4):
-            self.popitem()
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            kept = len(self._words) * 7 // 8
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
 
 
 def tokenizer_path(name: str) -> str:
@@ -120,5 +135,5 @@ def _works_word_by_word(definition: dict) -> bool:
     return (
         definition.get("normalizer") == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
         and definition.get("pre_tokenizer") == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
-        and all(token.split() == [token] and not _PLAIN_WORD.fullmatch(token) for token in added)
+        and all(token.split() == [token] and not re.match(_PLAIN_WORD, token) for token in added)
     )
