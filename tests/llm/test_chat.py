@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from hashlib import sha256
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -34,6 +35,12 @@ def in_loop(body: str) -> str:
         (in_loop("{% if m.role not in ['user', 'x'] %}a{% elif false or loop.first %}b{% else %}c{% endif %}"), "ba"),
         (in_loop("{% set x = m.role %}{% if true %}{% set x = x ~ '?' %}{{ x[4] }}{% endif %}{{ x[3] }}"), "?rsi"),
         ("{% set m = 'a' %}{{ m }} {#- note -#} " + in_loop("{{ m.role[0] }}") + " {{- '}}\\n' ~ m }}", "aua}}\na"),
+        (in_loop("{{ m.role[-1] or '?' }}{{ loop.index0 or 'first' }}{{ loop.index0 and m.content }}"), "rfirst0t1né"),
+        (in_loop("{{ '' or 'a' }}{{ 'b' or absent }}{{ 0 and absent }}"), "ab0ab0"),
+        (in_loop("{% if loop.last %}{% set r = 'bot' %}{% else %}{% set r = m.role %}{% endif %}{{ r }}"), "userbot"),
+        ("{% set x = 1 %}" + in_loop("{% if loop.first %}{% set x = 2 %}{% endif %}{{ x }}") + "{{ x }}", "211"),
+        (in_loop("{% if loop.first %}{% set x = 'a' %}{% endif %}{{ x }}."), "a.."),
+        (in_loop("{% set x = loop.index %}{% generation %}{% set x = -x %}{% endgeneration %}{{ x }}"), "12"),
     ],
 )
 def test_the_language(template, expected):
@@ -46,6 +53,28 @@ def test_constants_are_folded_away():
     assert folded == (Emit(Constant("<B3>!")), EachMessage("m", (Emit(Variable("m")),)))
 
 
+def programs() -> some.SearchStrategy[str]:
+    """Nested statements that set, test and write the names `a` and `b`."""
+    values = some.sampled_from(["a", "b", "0", "'x'", "loop.index0", "a or b", "a and b", "not a", "a ~ b"])
+    assignments = some.builds("{{% set {} = {} %}}".format, some.sampled_from("ab"), values)
+
+    def nest(inner: some.SearchStrategy[str]) -> some.SearchStrategy[str]:
+        branch = some.builds("{{% if {} %}}{}{{% else %}}{}{{% endif %}}".format, values, inner, inner)
+        masked = inner.map("{{% generation %}}{}{{% endgeneration %}}".format)
+        return branch | masked | some.lists(inner, max_size=4).map("".join)
+
+    return some.recursive(assignments | values.map("{{{{ {} }}}}".format), nest, max_leaves=12)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(programs())
+def test_folding_changes_no_output(program):
+    template = in_loop("{% set a = 0 %}{% set b = 'y' %}" + program + "{{ a }},{{ b }};")
+    with patch("wharfline.llm.template_compiler.fold", lambda block, constants: block):
+        unfolded = chat.ChatFormat(template, [])
+    assert chat.ChatFormat(template, []).render(MESSAGES) == unfolded.render(MESSAGES)
+
+
 @pytest.mark.parametrize(
     "body",
     [
@@ -61,9 +90,10 @@ def test_constants_are_folded_away():
         "{% if m %}",
         "{{ m.role",
         "{{ " + "(" * 2000 + " }}",
+        "{{ " + "m.role ~ " * 5000 + "1 }}",
         in_loop(""),
     ],
-    ids=range(13),
+    ids=range(14),
 )
 def test_a_template_reaches_nothing_but_its_values(body):
     with pytest.raises(TemplateError):

@@ -8,7 +8,7 @@ compiling, operations come from a fixed table, and fields are dictionary keys, n
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from wharfline.llm.template_parser import (
@@ -22,6 +22,7 @@ from wharfline.llm.template_parser import (
     Expression,
     Generation,
     Operation,
+    ShortCircuit,
     Statement,
     TemplateError,
     Variable,
@@ -39,15 +40,15 @@ class Rendering:
     messages: Sequence[Mapping[str, str]]
     first: int
     total: int
-    variables: dict[object, object] = field(default_factory=dict)
+    variables: dict[str, object] = field(default_factory=dict)
     chunks: list[str] = field(default_factory=list)
     length: int = 0
     loss_spans: list[tuple[int, int]] = field(default_factory=list)
 
 
 Step = Callable[[Rendering], None]
-# For each name that is visible, the key of its value among the variables of a rendering.
-Scope = dict[str, object]
+# The names that may have a value at some place in a template. One whose assignment did not run is none.
+Scope = set[str]
 
 
 def _as_text(value: object) -> str:
@@ -92,15 +93,10 @@ def compile_template(source: str, constants: Mapping[str, str | int | None]) ->
     What stands before the loop is written only if the messages begin their conversation, and what
     follows it only if they end it. So the parts of a conversation can be rendered apart and joined.
     """
-    scope: Scope = {}
-    steps, after_loop = [], False
-    for statement in fold(parse(source), constants):
-        step = _compile_statement(statement, scope)
-        if isinstance(statement, EachMessage):
-            after_loop = True
-        elif not isinstance(statement, Assign):
-            step = _only_if(_ends_conversation if after_loop else _begins_conversation, step)
-        steps.append(step)
+    try:
+        steps = list(_compile_top_level(fold(parse(source), constants)))
+    except RecursionError:
+        raise TemplateError("An expression is too long.") from None
 
     def render(state: Rendering) -> None:
         try:
@@ -114,8 +110,12 @@ def compile_template(source: str, constants: Mapping[str, str | int | None]) ->
 
 def fold(block: Block, constants: Mapping[str, object]) -> Block:
     """Substitute and evaluate constants, drop branches that cannot run, and join neighbouring fixed texts."""
+    return _join_texts(_fold_each(block, dict(constants)))
+
+
+def _join_texts(statements: Iterable[Statement]) -> Block:
     folded: list[Statement] = []
-    for statement in _fold_each(block, dict(constants)):
+    for statement in statements:
         match folded[-1:], statement:
             case [Emit(Constant(before))], Emit(Constant(value)):
                 folded[-1] = Emit(Constant(_OPERATIONS["~"](before, value)))
@@ -144,11 +144,16 @@ def _fold_each(block: Block, known: dict[str, object]) -> Iterator[Statement]:
 
 
 def _fold_branch(condition: Expression, then: Block, otherwise: Block, known: dict[str, object]) -> Block:
-    if not isinstance(condition, Constant):
-        return (Branch(condition, fold(then, known), fold(otherwise, known)),)
-    taken = fold(then if condition.value else otherwise, known)
-    # A block that names values has to stay one, or its names would reach beyond it.
-    return (Branch(Constant(True), taken, ()),) if any(isinstance(step, Assign) for step in taken) else taken
+    """A constant stays one if both sides leave it the same. Otherwise each side ends by assigning its own."""
+    if isinstance(condition, Constant):
+        return tuple(_fold_each(then if condition.value else otherwise, known))
+    after_then, after_otherwise = outcomes = dict(known), dict(known)
+    sides = [list(_fold_each(side, after)) for side, after in zip((then, otherwise), outcomes)]
+    known.clear()
+    known.update({name: value for name, value in after_then.items() if after_otherwise.get(name, ...) is value})
+    for side, after in zip(sides, outcomes):
+        side += [Assign(name, Constant(value)) for name, value in after.items() if name not in known]
+    return (Branch(condition, *map(_join_texts, sides)),)
 
 
 def _fold_expression(expression: Expression, known: dict[str, object]) -> Expression:
@@ -159,6 +164,10 @@ def _fold_expression(expression: Expression, known: dict[str, object]) -> Expres
             if isinstance(condition := _fold_expression(condition, known), Constant):
                 return _fold_expression(then if condition.value else otherwise, known)
             return Choice(condition, _fold_expression(then, known), _fold_expression(otherwise, known))
+        case ShortCircuit(decisive, left, right):
+            if isinstance(left := _fold_expression(left, known), Constant):
+                return left if bool(left.value) == decisive else _fold_expression(right, known)
+            return ShortCircuit(decisive, left, _fold_expression(right, known))
         case Operation(name, operands):
             if name not in _OPERATIONS:
                 raise TemplateError(f"There is no filter '{name[1:]}'.")
@@ -177,20 +186,31 @@ def _compile_expression(expression: Expression, scope: Scope) -> Callable[[Rende
         case Constant(value):
             return lambda state: value
         case Variable(name):
-            if (key := scope.get(name)) is None:
+            if name not in scope:
                 raise TemplateError(f"'{name}' is not defined.")
-            return lambda state: state.variables[key]
+            return lambda state: state.variables.get(name)
         case Choice(condition, then, otherwise):
             holds, first, second = (_compile_expression(part, scope) for part in (condition, then, otherwise))
             return lambda state: first(state) if holds(state) else second(state)
+        case ShortCircuit(decisive, left, right):
+            first, second = _compile_expression(left, scope), _compile_expression(right, scope)
+            return lambda state: own if bool(own := first(state)) == decisive else second(state)
         case Operation(name, operands):
             function, arguments = _OPERATIONS[name], [_compile_expression(operand, scope) for operand in operands]
             return lambda state: function(*[argument(state) for argument in arguments])
 
 
+def _compile_top_level(block: Block) -> Iterator[Step]:
+    scope, is_due = Scope(), _begins_conversation
+    for statement in block:
+        step = _compile_statement(statement, scope)
+        if isinstance(statement, EachMessage):
+            is_due = _ends_conversation
+        yield step if isinstance(statement, EachMessage | Assign) else _only_if(is_due, step)
+
+
 def _compile_block(block: Block, scope: Scope) -> Step:
-    own_scope = dict(scope)
-    steps = [_compile_statement(statement, own_scope) for statement in block]
+    steps = [_compile_statement(statement, scope) for statement in block]
 
     def run(state: Rendering) -> None:
         for step in steps:
@@ -206,16 +226,16 @@ def _compile_statement(statement: Statement, scope: Scope) -> Step:
             return _emitter(_compile_expression(value, scope))
         case Assign(name, value):
             evaluate = _compile_expression(value, scope)
-            key = scope[name] = object()
-            return lambda state: operator.setitem(state.variables, key, evaluate(state))
+            scope.add(name)
+            return lambda state: operator.setitem(state.variables, name, evaluate(state))
         case Branch(condition, then, otherwise):
             holds = _compile_expression(condition, scope)
             first, second = _compile_block(then, scope), _compile_block(otherwise, scope)
             return lambda state: first(state) if holds(state) else second(state)
         case Generation(body):
-            return _masked(_compile_block(body, scope))
+            return _masked(_compile_block(body, scope.copy()))
         case EachMessage(name, body):
-            return _for_each_message(_compile_block(body, scope | {"loop": "loop", name: "message"}))
+            return _for_each_message(name, _compile_block(body, scope | {"loop", name}))
 
 
 def _emitter(evaluate: Callable[[Rendering], object]) -> Step:
@@ -228,19 +248,21 @@ def _emitter(evaluate: Callable[[Rendering], object]) -> Step:
 
 def _masked(body: Step) -> Step:
     def mask(state: Rendering) -> None:
-        start, earlier = state.length, len(state.loss_spans)
+        start, earlier, outside = state.length, len(state.loss_spans), state.variables.copy()
         body(state)
-        state.loss_spans[earlier:] = [(start, state.length)]
+        state.loss_spans[earlier:], state.variables = [(start, state.length)], outside
 
     return mask
 
 
-def _for_each_message(body: Step) -> Step:
+def _for_each_message(name: str, body: Step) -> Step:
     def loop(state: Rendering) -> None:
+        outside = state.variables
         for index, message in enumerate(state.messages, state.first):
             position = {"index0": index, "index": index + 1, "first": index == 0, "last": index + 1 == state.total}
-            state.variables.update(message=message, loop=position | {"length": state.total})
+            state.variables = outside | {"loop": position | {"length": state.total}, name: message}
             body(state)
+        state.variables = outside
 
     return loop
 

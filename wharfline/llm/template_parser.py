@@ -7,6 +7,8 @@ Statements are `{{ value }}`, `{% if %}` with `elif` and `else`, `{% set name =
 Expressions have texts, integers, `true`, `false`, `none`, lists, `name.field` and `name['field']`, the
 operators `+ - % ~ == != < <= > >= in not and or`, `a if condition else b`, and filters such as `| trim`.
 There are no calls, so a template can reach nothing but the values that it is given.
+
+As in Jinja, `and` and `or` give one of their operands, and a name that is set within an `if` lasts beyond it.
 """
 
 from __future__ import annotations
@@ -52,6 +54,15 @@ class Choice:
     otherwise: Expression
 
 
+@dataclass(frozen=True)
+class ShortCircuit:
+    """The left value if its truth is the `decisive` one, which is true for `or`; only otherwise the right one."""
+
+    decisive: bool
+    left: Expression
+    right: Expression
+
+
 @dataclass(frozen=True)
 class Emit:
     """Write a value."""
@@ -61,7 +72,7 @@ class Emit:
 
 @dataclass(frozen=True)
 class Assign:
-    """Name a value for the rest of the block."""
+    """Name a value for the rest of the generation block, the message or the template."""
 
     name: str
     value: Expression
@@ -91,7 +102,7 @@ class EachMessage:
     body: Block
 
 
-Expression = Constant | Variable | Operation | Choice
+Expression = Constant | Variable | Operation | Choice | ShortCircuit
 Statement = Emit | Assign | Branch | Generation | EachMessage
 Block = tuple[Statement, ...]
 
@@ -164,10 +175,8 @@ class _Tag:
                 self.expect("in")
             right = self._infix(_BINDING[operator])
             match operator:
-                case "and":
-                    left = Choice(left, right, Constant(False))
-                case "or":
-                    left = Choice(left, Constant(True), right)
+                case "and" | "or":
+                    left = ShortCircuit(operator == "or", left, right)
                 case "not":
                     left = Operation("not", (Operation("in", (left, right)),))
                 case _:
@@ -189,6 +198,8 @@ class _Tag:
 
     def _atom(self) -> Expression:
         token = self.take()
+        if token == "-":
+            return Operation("-", (Constant(0), self._postfix()))
         if token == "(":
             value = self._expression()
             self.expect(")")
