@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
@@ -20,6 +20,8 @@ from wharfline.llm import packing, tokenizing
 from wharfline.llm.perfect_hash import find_pilots, slots_of
 from wharfline.llm.token_store import TokenStore, write_store
 from wharfline.llm.tokenizing import Encoder, tokenizer_path
+from wharfline.model import LONG, columns
+from wharfline.runtime import small_frame
 
 FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0'sAΣİé日1.!😀\x00", "'ll", "<|endoftext|>", "word"]
 ROWS = [*((3 * number, prose(number**2 % 311, number)) for number in range(200)), *odd_rows(1000)]
@@ -74,6 +76,18 @@ def test_sequences_are_full_and_hold_every_document_once(spark, pieces_per_shard
     assert max(sizes) == 256 and sum(sizes) == sum(map(len, rebuilt.values())) > 0.98 * 256 * len(sizes)
 
 
+def test_repeated_and_null_pieces_each_get_a_place_of_their_own(spark):
+    given = [*[(1, 0, 6)] * 3, *[(None, None, 4)] * 3, (2, 0, None)]
+    pieces = small_frame(spark, given, columns(doc_id=LONG, piece=LONG, length=LONG)).repartition(3)
+    pieces = pieces.selectExpr("*", "'x' AS row", "'x' AS bucket", "'y' AS bucket", "'x' AS LENGTH")
+    packed = packing.pack(pieces.selectExpr("*", "'stale' AS offset"), capacity=10)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    rows = packed.collect()
+    assert Counter(row[:3] for row in rows) == Counter(given)
+    places = sorted((row.sequence_id, row.offset, row.length) for row in rows if row.length)
+    assert places == [(number, *place) for number in range(3) for place in ((0, 6), (6, 4))]
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 10, 50_000])
 def test_the_hash_function_is_perfect_and_minimal(size):
     for keys in (np.arange(size), np.array(random.Random(size).sample(range(-(2**62), 2**62 - 1), size), np.int64)):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from wharfline.functions.sql import aggregate
 from wharfline.llm.arrays import binary_array, ranges
-from wharfline.llm.corpus import one_per_id, texts_of
+from wharfline.llm.corpus import by_position, one_per_id, texts_of
 from wharfline.llm.tasks import map_pieces, per_bucket
 from wharfline.llm.tokenizing import share_encoder
 from wharfline.runtime import measured
@@ -107,12 +107,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_shard: int = PI
 
     Only `doc_id`, `piece` and `length` go to the packing tasks; other columns are joined back. Pieces of equal
     length are placed in the order of their ids, so the result does not depend on how the input is laid out.
+    Every row gets a place of its own, even if it is repeated or lacks an id. A null length takes no room, and no
+    rows give no rows.
     """
-    pieces = measured(pieces.drop("sequence_id", "offset"))
-    shards = max(1, ceil(pieces.count() / pieces_per_shard))
-    dealt = pieces.selectExpr(f"pmod(xxhash64(doc_id, piece), {shards}) AS bucket", "doc_id", "piece", "length")
-    schema = "doc_id bigint, piece int, sequence_id bigint, offset bigint"
-    return pieces.join(per_bucket(dealt, partial(_pack_shard, capacity, shards), schema), ["doc_id", "piece"])
+    pieces = pieces.drop("sequence_id", "offset")
+    renamed, names = by_position(pieces)
+    rows = measured(renamed.selectExpr("*", "monotonically_increasing_id() AS row"))
+    shards = max(1, ceil(rows.count() / pieces_per_shard))
+    dealt = rows.selectExpr(
+        "row", f"{names['doc_id']} AS doc_id", f"{names['piece']} AS piece", f"coalesce({names['length']}, 0) AS length"
+    ).selectExpr(f"pmod(xxhash64(coalesce(doc_id, row), piece), {shards}) AS bucket", "*")
+    places = per_bucket(dealt, partial(_pack_shard, capacity, shards), "row bigint, sequence_id bigint, offset bigint")
+    return rows.join(places, "row").drop("row").toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -127,7 +133,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack_shard(capacity: int, shards: int, shard: pa.Table) -> pa.Table:
-    rows = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+    rows = shard.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "row"))])
     numbers, offsets = np.array(best_fit(rows["length"].to_pylist(), capacity), np.int64).T
     sequence_ids = numbers * shards + shard["bucket"][0].as_py()
-    return pa.table({"doc_id": rows["doc_id"], "piece": rows["piece"], "sequence_id": sequence_ids, "offset": offsets})
+    return pa.table({"row": rows["row"], "sequence_id": sequence_ids, "offset": offsets})
