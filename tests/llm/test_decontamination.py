@@ -81,6 +81,18 @@ def test_verbatim_and_paraphrased_items_are_found_and_nothing_else(spark, block_
     assert len(found) >= 0.97 * len(planted)
 
 
+def test_a_paragraph_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark):
+    chance, items = random.Random(0), {number: prose(600, seed=7000 + number) for number in range(5)}
+
+    def quoting(doc_id: int, words: int) -> tuple[int, str]:
+        quoted = items[doc_id % 5].split()[chance.randint(0, 600 - words) :][:words]
+        return doc_id, " ".join([prose(chance.randrange(200), doc_id), *quoted, prose(100, 900 + doc_id)])
+
+    rows = [quoting(doc_id, words) for doc_id, words in enumerate([50] * 100 + [600] * 5 + [8] * 200)]
+    found = [row[:2] for row in find_leaks(frame(spark, rows), benchmark(spark, items.items())).collect()]
+    assert sorted(found) == [(doc_id, doc_id % 5) for doc_id in range(105)]
+
+
 def test_every_item_that_a_plain_search_finds_in_real_tables_is_found(spark, data_folder):
     folder = str(data_folder / "sf0.1")
     texts, items = (

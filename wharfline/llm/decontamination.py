@@ -8,6 +8,7 @@
 4. A candidate is confirmed by the longest common subsequence of its words and the item's: either most
    of the item is there in order, or a good part of it is, and so is its answer.
 
+A long item is also searched for excerpt by excerpt, so that quoting one of its paragraphs is a leak too.
 The items are the queries, and go to the executors in blocks of bounded size. No text is shuffled.
 """
 
@@ -54,6 +55,7 @@ class Retrieval:
         paraphrase_share: With this share in order, it is one if it also has the answer.
         answer_share: The share of the answer's words that counts as having it.
         min_item_words: Shorter items occur by chance, and are not searched for.
+        excerpt_words: The length of the half-overlapping excerpts of an item that is over twice as long.
         block_bytes: About how much of the benchmark is collected and broadcast at a time.
     """
 
@@ -64,6 +66,7 @@ class Retrieval:
     paraphrase_share: float = 0.35
     answer_share: float = 0.6
     min_item_words: int = 5
+    excerpt_words: int = 32
     block_bytes: int = 4 << 20
 
 
@@ -73,7 +76,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval
     The benchmark has `item_id`, `text` and perhaps `answer`; without one, the last quarter of the text is
     taken as the answer. Case and punctuation do not count. Null and empty texts match nothing, repeated
     items count once, and an item without an id is reported with a null one. Documents without an id are
-    left out, and rows that share one count once (`one_per_id`). An empty table gives no leaks.
+    left out, and rows that share one count once (`one_per_id`). An empty table gives no leaks. Where an
+    excerpt gave the leak away, the figures are that excerpt's and `answer` is null.
     """
     return _leaks(one_per_id(documents), benchmark, retrieval)
 
@@ -105,20 +109,20 @@ def common_subsequence_length(one: Sequence, other: Sequence) -> int:
 
 
 class _Item:
-    """One benchmark item, and the checks that confirm a candidate for it."""
+    """One benchmark item, or an excerpt of it without an answer, and the checks that confirm a candidate."""
 
     def __init__(self, item_id: int | None, terms: list[int], answer_words: int, idf: np.ndarray) -> None:
-        self.id, self._terms = item_id, terms
-        self._shares, self._answer_shares = _idf_shares(terms, idf), _idf_shares(terms[-answer_words:], idf)
+        self.id, self.terms, self._shares = item_id, terms, _idf_shares(terms, idf)
+        self._answer_shares = _idf_shares(terms[-answer_words:], idf) if answer_words else {}
 
-    def confirm(self, words: list[int], limits: Retrieval) -> tuple[float, float] | None:
+    def confirm(self, words: list[int], limits: Retrieval) -> tuple[float, float | None] | None:
         """The shares of the item in order and of its answer among the words, if they make a leak."""
         present = self._shares.keys() & words
         if sum(map(self._shares.get, present)) < limits.min_words_share:
             return None
-        in_order = common_subsequence_length(self._terms, words) / len(self._terms)
-        answer = sum(self._answer_shares.get(term, 0.0) for term in present)
-        paraphrased = in_order >= limits.paraphrase_share and answer >= limits.answer_share
+        in_order = common_subsequence_length(self.terms, words) / len(self.terms)
+        answer = sum(self._answer_shares.get(term, 0.0) for term in present) if self._answer_shares else None
+        paraphrased = answer is not None and in_order >= limits.paraphrase_share and answer >= limits.answer_share
         return (in_order, answer) if paraphrased or in_order >= limits.verbatim_share else None
 
 
@@ -130,11 +134,14 @@ class _Searcher:
         term_lists = [terms[start:end].tolist() for start, end in pairwise(borders)]
         ids, answer_words = items["item_id"].to_pylist(), items["answer_words"].to_pylist()
         self._items = [_Item(*item, space.idf) for item in zip(ids, term_lists, answer_words)]
+        for item_id, own in zip(ids, term_lists):
+            self._items += [_Item(item_id, part, 0, space.idf) for part in _excerpts(own, retrieval.excerpt_words)]
         self._retrieval, self._term_vectors, self._schema = retrieval, space.term_vectors, to_arrow_schema(LEAK_SCHEMA)
-        vectors = np.stack([space.term_vectors[own].sum(axis=0) for own in term_lists])
+        vectors = np.stack([space.term_vectors[item.terms].sum(axis=0) for item in self._items])
         self._vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         # An item meets the windows whose number of strides, a power of two, comes closest to its length.
-        self._strides = 2 ** np.maximum(np.rint(np.log2(np.diff(borders) / _STRIDE_WORDS)), 1).astype(int)
+        lengths = np.array([len(item.terms) for item in self._items])
+        self._strides = 2 ** np.maximum(np.rint(np.log2(lengths / _STRIDE_WORDS)), 1).astype(int)
 
     def search(self, piece: pa.RecordBatch) -> pa.RecordBatch:
         """The leaks in some documents. Candidates are tried from the best down, with half a window on either side."""
@@ -174,6 +181,12 @@ class _Searcher:
             yield products[item, window] / norms[window], first + window, some[item]
 
 
+def _excerpts(terms: list[int], size: int) -> list[list[int]]:
+    if len(terms) <= 2 * size:
+        return []
+    return [*(terms[start : start + size] for start in range(0, len(terms) - size, ceil(size / 2))), terms[-size:]]
+
+
 def _idf_shares(terms: list[int], idf: np.ndarray) -> dict[int, float]:
     different = np.unique(terms)
     return dict(zip(different.tolist(), (idf[different] / idf[different].sum(dtype=float)).tolist()))
