@@ -62,6 +62,11 @@ def test_odd_rows_and_labels_have_a_defined_result(spark):
     assert kept.columns == documents.columns and ids_of(kept) == sorted(n for n, row in scores.items() if row.keep)
 
 
+def test_metadata_of_other_types_does_no_harm(spark):
+    documents = frame(spark, [(1, "a b"), (2, "")]).selectExpr("*", "'many' AS n_chars", "array(1, 2) AS source")
+    assert ids_of(drop_low_quality(documents, small_frame(spark, [], LABELS))) == [1]
+
+
 def test_without_labels_all_texts_stay_and_without_documents_none(spark):
     no_labels = small_frame(spark, [], LABELS)
     assert ids_of(drop_low_quality(frame(spark, [(1, "a b"), (2, None)]), no_labels)) == [1]

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wharfline.functions.sql import aggregate
+from wharfline.functions.sql import aggregate, derive
 from wharfline.llm.corpus import first_of_each_group, one_per_id, pick, without_ids
 from wharfline.llm.logistic import fit_binary, sigmoid
 from wharfline.llm.quality_views import DESCRIPTION_SCHEMA, VIEWS, View, ViewClassifier, describe
@@ -28,7 +28,7 @@ from wharfline.runtime import measured
 # Each defect, with the column of the labels and the value there that shows it.
 DEFECTS = {"junk": ("quality", 0), "toxic": ("toxic", 1)}
 
-_METADATA = {"source": "string", "lang": "string", "n_chars": "bigint"}
+_METADATA = ("source", "lang", "n_chars")
 _HELD_OUT_EVERY = 4
 _PSEUDO_LABEL_WEIGHT = 0.25
 
@@ -77,9 +77,9 @@ def score_quality(documents: DataFrame, labels: DataFrame, training: CoTraining
 
     `score` is the probability of having no defect, and a document is kept from one half upward. A text
     without words, a null one too, scores zero. `source`, `lang` and `n_chars` are used where present, and
-    null is a value like any other. Null labels teach nothing; of contradicting ones the defect wins. A
-    defect whose labels do not show both classes has risk zero. Rows without an id are left out, and rows
-    that share one count once (`one_per_id`).
+    null is a value like any other; an `n_chars` that is no integer counts as null. Null labels teach nothing;
+    of contradicting ones the defect wins. A defect whose labels do not show both classes has risk zero. Rows
+    without an id are left out, rows that share one count once (`one_per_id`), and no rows give no rows.
     """
     return _score(one_per_id(documents), labels, training)
 
@@ -106,9 +106,10 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> d
 
 
 def _score(documents: DataFrame, labels: DataFrame, training: CoTraining) -> DataFrame:
-    present = {name: kind for name, kind in _METADATA.items() if name in documents.columns}
+    present = {name: "string" for name in _METADATA if name in documents.columns}
     rows = pick(documents, doc_id="bigint", text="string", **present).fillna({"text": ""})
-    rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in _METADATA.items() if name not in present})
+    rows = rows.selectExpr("*", *[f"string(NULL) AS {name}" for name in _METADATA if name not in present])
+    rows = derive(rows, n_chars="try_cast(n_chars AS bigint)")
     described = measured(map_pieces(rows, describe, DESCRIPTION_SCHEMA))
     judge = partial(_judge, co_train(described, labels, training), list(training.defects))
     risks = "".join(f"{defect}_risk double, " for defect in training.defects)
