@@ -21,8 +21,8 @@ from wharfline.llm.logistic import fit_sparse_multiclass, softmax
 
 NONE, UNKNOWN = "none", "unknown"
 WORD = r"[\p{L}\p{N}]+"
+EXAMPLES_PER_CLASS = 90
 
-_EXAMPLES_PER_CLASS = 90
 _LASSO = 0.02
 # Stands for any word outside the vocabulary.
 _NOVEL = "novelword"
@@ -49,11 +49,17 @@ def grams_of(text: str) -> set[Gram]:
     return {gram for gram in (*zip(words), *pairwise(words)) if not texts.FUNCTION_WORDS.issuperset(gram)}
 
 
-def train(families: Mapping[str, texts.Family] = texts.FAMILIES) -> LicenceModel:
-    """Fit and calibrate a classifier for the families. The result is the same every time."""
+def train(
+    families: Mapping[str, texts.Family] = texts.FAMILIES, examples_per_class: int = EXAMPLES_PER_CLASS
+) -> LicenceModel:
+    """Fit and calibrate a classifier for the families. The result is the same every time.
+
+    `examples_per_class` bounds the sample: so many labelled paragraphs are drawn for each family and for
+    `UNKNOWN`, and four times as many of ordinary text, beside the fragments of the families' names.
+    """
     classes, chance = [NONE, UNKNOWN, *families], random.Random(0)
-    training = list(_examples(families, texts.OTHER_LICENCES[0::2], chance))
-    held_out = list(_examples(families, texts.OTHER_LICENCES[1::2], chance))
+    training = list(_examples(families, texts.OTHER_LICENCES[0::2], examples_per_class, chance))
+    held_out = list(_examples(families, texts.OTHER_LICENCES[1::2], examples_per_class, chance))
     templates = [[], [], *[[grams_of(text) for text in (*own.names, *own.notices)] for own in families.values()]]
     wordings = [*texts.ORDINARY_SENTENCES, *_wordings(texts.Family(texts.OTHER_LICENCES[0::2]))]
     wordings += [wording for family in families.values() for wording in _wordings(family)]
@@ -84,7 +90,7 @@ def _fragments(families: Mapping[str, texts.Family]) -> list[str]:
 
 
 def _examples(
-    families: Mapping[str, texts.Family], other_licences: Sequence[str], chance: random.Random
+    families: Mapping[str, texts.Family], other_licences: Sequence[str], per_class: int, chance: random.Random
 ) -> Iterator[tuple[str, str]]:
     """Pairs of class and paragraph."""
     everyday_words = " ".join(texts.ORDINARY_SENTENCES).split()
@@ -96,7 +102,7 @@ def _examples(
 
     unknown = texts.Family((*other_licences, *[f"{_NOVEL} License"] * len(other_licences)))
     for name, family in {UNKNOWN: unknown, **families}.items():
-        for _ in range(_EXAMPLES_PER_CLASS):
+        for _ in range(per_class):
             if family.notices and (not family.names or chance.random() < 0.3):
                 words = chance.choice(family.notices).split()
                 text = " ".join(word for word in words if len(words) < 8 or word[0].isupper() or chance.random() > 0.15)
@@ -104,7 +110,7 @@ def _examples(
                 text = chance.choice(texts.STATEMENTS).format(chance.choice(family.names))
             yield name, f"{chance.choice(['', '', *texts.COPYRIGHT_LINES])} {text} {strays(everyday_words, 4)}"
     yield from ((NONE, f"{fragment} {strays(everyday_words, 2)}") for fragment in _fragments(families))
-    for _ in range(_EXAMPLES_PER_CLASS):
+    for _ in range(per_class):
         yield NONE, " ".join(chance.sample(texts.ORDINARY_SENTENCES, chance.randint(1, 3)))
         yield NONE, strays(everyday_words + legal_words, 60)
         yield NONE, strays(everyday_words + legal_words, 3)
