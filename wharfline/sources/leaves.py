@@ -2,7 +2,7 @@
 
 Files with different mixes of optional nested fields have countless different schemas, but few different
 leaves. An entry has the top-level `name`, a `type` that spells the way down to the leaf, and `is_long` if
-the leaf has integers that a double would round.
+the leaf is stored as integers that a double would round. Of timestamps, those in nanoseconds are.
 """
 
 from __future__ import annotations

@@ -2,17 +2,21 @@
 
 Spark's reader binds columns by name, fills in absent ones and widens numbers, so most files are read
 straight into their target's types, in one scan. Only files with other types need scans of their own.
+
+Spark has no type for nanosecond timestamps, which pandas writes by default. They are read as integers and
+stored in microseconds; a file fails if that would change one of its values.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
@@ -27,6 +31,7 @@ from wharfline.sources.scans import FileGroup, scan_files
 _MAGIC = b"PAR1"
 # The types that Spark gives to unsigned integers, by their number of bits.
 _UNSIGNED = {8: T.ShortType(), 16: T.IntegerType(), 32: T.LongType(), 64: T.DecimalType(20, 0)}
+_IN_NANOSECONDS = """leaf.is_long AND leaf.type RLIKE '"timestamp(_ntz)?"]$'"""
 
 
 def is_parquet(file: pa.NativeFile) -> bool:
@@ -42,10 +47,12 @@ def read_footer(file: pa.NativeFile) -> tuple[int, list[dict]]:
     parquet = pq.ParquetFile(file, coerce_int96_timestamp_unit="us")
     schema = _schema_of(parquet)
     schemas.check_names(schema)
-    entries = [
-        leaf_entry(path, leaf, leaf == T.LongType() and _may_be_long(parquet.metadata, path[0]))
-        for path, leaf in schemas.leaves(schema)
-    ]
+    entries, stored = [], pa.struct(parquet.schema_arrow)
+    for path, leaf in schemas.leaves(schema):
+        if in_nanoseconds := _in_nanoseconds(stored, path):
+            _check_whole_microseconds(parquet, path)
+        is_long = in_nanoseconds or leaf == T.LongType() and _may_be_long(parquet.metadata, path[0])
+        entries.append(leaf_entry(path, leaf, is_long))
     return parquet.metadata.num_rows, entries
 
 
@@ -65,21 +72,54 @@ def read(files: DataFrame, count: int, carried: Sequence[str], bindings: Sequenc
         if not schemas.readable_as(schemas.nested(path, _physical(leaf)), wanted)
     ]
     is_unlike = f"concat(leaf.name, leaf.type) IN ({literals(unlike)})" if unlike else "false"
-    layout = f"to_json(sort_array(filter(columns, leaf -> {is_unlike})))"
+    layout = f"to_json(sort_array(filter(columns, leaf -> {is_unlike} OR {_IN_NANOSECONDS})))"
 
     def read_group(group: FileGroup) -> DataFrame:
-        own = [T.StructType([leaf_column(leaf["name"], leaf["type"])]) for leaf in json.loads(group.greatest("layout"))]
-        stored = schemas.overlaid(wanted, [schemas.map_leaves(part, _physical) for part in own])
-        values = [
-            schemas.convert(F.col(quoted(column.name)), column.dataType, binding.type).alias(binding.alias)
-            for column, binding in zip(stored, bindings)
-        ]
+        entries = json.loads(group.greatest("layout"))
+        meant = _with_leaves(wanted, entries, _physical)
+        stored = _with_leaves(meant, [entry for entry in entries if entry["is_long"]], lambda leaf: T.LongType())
+        values = []
+        for raw, column, binding in zip(stored, meant, bindings):
+            value = _with_timestamps(F.col(quoted(column.name)), raw.dataType, column.dataType)
+            values.append(schemas.convert(value, column.dataType, binding.type).alias(binding.alias))
         reader = group.spark.read.format("parquet").schema(stored).option("parquet.page.verify-checksum.enabled", True)
         return group.load(reader, values, carried)
 
     return scan_files(files, count, carried, layout, read_group)
 
 
+def _with_leaves(schema: T.StructType, entries: list[dict], retype: Callable[[T.DataType], T.DataType]) -> T.StructType:
+    parts = [T.StructType([leaf_column(entry["name"], entry["type"])]) for entry in entries]
+    return schemas.overlaid(schema, [schemas.map_leaves(part, retype) for part in parts])
+
+
+def _with_timestamps(value: Column, stored: T.DataType, meant: T.DataType) -> Column:
+    """Where the two types differ, turn nanoseconds into the timestamps that they stand for."""
+    if stored.simpleString() == meant.simpleString():
+        return value
+    if isinstance(meant, T.StructType):
+        fields = [_with_timestamps(value[own.name], own.dataType, field.dataType) for own, field in zip(stored, meant)]
+        return F.when(value.isNotNull(), F.struct(*fields).cast(schemas.nullable(meant)))
+    if isinstance(meant, T.ArrayType):
+        return F.transform(value, lambda element: _with_timestamps(element, stored.elementType, meant.elementType))
+    return F.timestamp_micros(F.call_function("div", value, F.lit(1000))).cast(meant)
+
+
+def _in_nanoseconds(stored: pa.DataType, path: Sequence[schemas.Step]) -> bool:
+    for step in path:
+        stored = stored.value_type if step is None else stored.field(step).type
+    return pa.types.is_timestamp(stored) and stored.unit == "ns"
+
+
+def _check_whole_microseconds(parquet: pq.ParquetFile, path: Sequence[schemas.Step]) -> None:
+    for batch in parquet.iter_batches(columns=[path[0]], use_threads=False):
+        values = batch.to_struct_array()
+        for step in path:
+            values = values.flatten() if step is None else pc.struct_field(values, [step])
+        if (values.drop_null().view(pa.int64()).to_numpy() % 1000).any():
+            raise ValueError(f"'{path[0]}' has a time finer than the microseconds that Spark can store")
+
+
 def _physical(leaf: T.DataType) -> T.DataType:
     """Parquet stores a column without a type as 32-bit integers that are all null."""
     return T.IntegerType() if leaf == T.NullType() else leaf
@@ -112,6 +152,8 @@ def _schema_of(parquet: pq.ParquetFile) -> T.StructType:
 def _spark_type(stored: pa.DataType, is_instant: bool) -> T.DataType:
     if pa.types.is_struct(stored):
         return T.StructType([T.StructField(field.name, _spark_type(field.type, is_instant)) for field in stored])
+    if pa.types.is_time(stored) or pa.types.is_map(stored) and "timestamp[ns" in str(stored):
+        raise ValueError(f"Spark has no type for {stored}")
     if pa.types.is_map(stored):
         return T.MapType(_spark_type(stored.key_type, is_instant), _spark_type(stored.item_type, is_instant))
     if pa.types.is_nested(stored):
@@ -120,8 +162,6 @@ def _spark_type(stored: pa.DataType, is_instant: bool) -> T.DataType:
         return _UNSIGNED[stored.bit_width]
     if pa.types.is_duration(stored):
         return T.LongType()
-    if pa.types.is_time(stored) or pa.types.is_timestamp(stored) and stored.unit == "ns":
-        raise ValueError(f"Spark has no type for {stored}")
     try:
         return from_arrow_type(stored, prefer_timestamp_ntz=not is_instant)
     except PySparkTypeError as error:
