@@ -8,7 +8,7 @@ from fnmatch import fnmatchcase
 from tests.support.comparing import evaluate, sorted_rows
 from wharfline.functions import paths
 from wharfline.functions.sql import literal
-from wharfline.plans.discovery import match_patterns
+from wharfline.plans.discovery import candidate_matches, match_patterns
 
 
 def test_patterns_match_as_pythons_shell_patterns_do(spark):
@@ -29,6 +29,27 @@ def test_patterns_match_as_pythons_shell_patterns_do(spark):
     assert sorted_rows(pairs.select("pattern", "source_file")) == expected
 
 
+def test_patterns_with_literal_ends_match_as_pythons_shell_patterns_do(spark):
+    ends = ["", ".csv", "_eu.csv", "b[c.csv", "]_ab.csv", "[ab]_é.csv", "?_north.csv", "y" * 40]
+    patterns = {start + end for start in ("", "*", "a*", "?", "[a]", "[", "abcd*") for end in ends}
+    names = {start + end.replace("[ab]", "a") for start in ("", "a", "[", "ABCDE") for end in ends}
+
+    pairs = match_patterns(
+        spark.createDataFrame([("/f", pattern) for pattern in patterns], "folder string, pattern string"),
+        spark.createDataFrame([("/f", name) for name in names], "folder string, source_file string"),
+    )
+
+    expected = sorted((pattern, name) for pattern in patterns for name in names if fnmatchcase(name.lower(), pattern))
+    assert sorted_rows(pairs.select("pattern", "source_file")) == expected
+
+
+def test_patterns_that_start_with_a_star_do_not_meet_every_file_of_their_folder(spark):
+    shops = spark.range(1000, 2000).selectExpr("'/f' AS folder", "concat('_', id, '.csv') AS ending")
+    patterns = shops.selectExpr("folder", "concat('*', ending) AS pattern")
+    files = shops.selectExpr("folder", "concat('monday', ending) AS source_file")
+    assert candidate_matches(patterns, files).count() == 1000
+
+
 def test_many_stars_do_not_make_matching_run_away(spark):
     assert evaluate(spark, f"repeat('a', 200) RLIKE {paths.pattern_regex('text')}", ["*a" * 30 + "b"]) == [False]
 

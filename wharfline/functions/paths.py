@@ -44,6 +44,11 @@ def literal_prefix(pattern: str) -> str:
     return rf"regexp_extract({pattern}, r'^[^*?\[]*', 0)"
 
 
+def literal_suffix(pattern: str) -> str:
+    """A text that every name fitting a shell pattern must end with."""
+    return rf"reverse(regexp_extract(reverse({pattern}), r'^[^*?\]]*', 0))"
+
+
 def pattern_regex(pattern: str) -> str:
     """A regular expression for the whole names that fit a shell pattern.
 

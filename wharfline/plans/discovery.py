@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wharfline.functions.paths import file_name, literal_prefix, original_name, parent_folder, pattern_regex
+from wharfline.functions.paths import (
+    file_name,
+    literal_prefix,
+    literal_suffix,
+    original_name,
+    parent_folder,
+    pattern_regex,
+)
 from wharfline.functions.sql import aggregate, derive, quoted
 from wharfline.operators.keys import look_up
 from wharfline.site import Listing
 
-# Patterns and names are joined on their first 0, 4, 8, ... characters.
-_PREFIX_STEP, _LONGEST_PREFIX = 4, 32
+# Patterns and names are joined on their first, or their last, 0, 4, 8, ... characters.
+_KEY_STEP, _LONGEST_KEY = 4, 32
 
 # The audit messages for a feed that reaches no file, and for a file that is loaded already.
 UNLISTABLE_MESSAGE = "format_string('Source path does not exist or cannot be accessed: %s.', folder)"
@@ -26,21 +33,21 @@ _LOADED_FILE_MESSAGE = "'File was already processed successfully.'"
 def match_patterns(patterns: DataFrame, files: DataFrame) -> DataFrame:
     """Pair each row of `patterns` with the files in its `folder` whose `source_file` fits its `pattern`.
 
-    The literal start of a pattern is part of the join key. Thousands of feeds can therefore share a
-    folder, and each name is still tested only against the few patterns that start as it does.
+    The longer of a pattern's literal start and literal end is part of the join key. Thousands of feeds can
+    therefore share a folder, and each name is still tested only against the few that start or end as it does.
     """
-    known = f"least(length({literal_prefix('pattern')}), {_LONGEST_PREFIX})"
-    keyed_patterns = patterns.selectExpr(
-        "*", f"left(pattern, {known} - {known} % {_PREFIX_STEP}) AS prefix", f"{pattern_regex('pattern')} AS regex"
-    )
-    lengths = f"sequence(0, least(length(lower_name), {_LONGEST_PREFIX}), {_PREFIX_STEP})"
-    keyed_files = (
-        files.selectExpr("*", "lower(source_file) AS lower_name")
-        .selectExpr("*", f"explode({lengths}) AS prefix_length")
-        .selectExpr("*", "left(lower_name, prefix_length) AS prefix")
-    )
-    pairs = keyed_files.join(keyed_patterns, ["folder", "prefix"]).where("lower_name RLIKE regex")
-    return pairs.drop("prefix", "prefix_length", "regex", "lower_name")
+    return candidate_matches(patterns, files).where("lower(source_file) RLIKE regex").drop("regex")
+
+
+def candidate_matches(patterns: DataFrame, files: DataFrame) -> DataFrame:
+    """The pairs that `match_patterns` has to test against their `regex`."""
+    start, end = (_key_length(literal_part("pattern")) for literal_part in (literal_prefix, literal_suffix))
+    key = f"if({end} > {start}, concat('$', right(pattern, {end})), concat('^', left(pattern, {start})))"
+    keyed_patterns = derive(patterns, literal_key=key, regex=pattern_regex("pattern"))
+    both_ends = "array(concat('^', left(lower_name, size)), concat('$', right(lower_name, size)))"
+    keys = f"flatten(transform(sequence(0, {_key_length('lower_name')}, {_KEY_STEP}), size -> {both_ends}))"
+    keyed_files = derive(derive(files, lower_name="lower(source_file)"), literal_key=f"explode({keys})")
+    return keyed_files.drop("lower_name").join(keyed_patterns, ["folder", "literal_key"]).drop("literal_key")
 
 
 def first_match(feeds: DataFrame, files: DataFrame) -> DataFrame:
@@ -120,6 +127,10 @@ def loaded_files(claimed: DataFrame) -> DataFrame:
     return _decided(claimed.where("NOT is_pending"), "'SKIPPED'", _LOADED_FILE_MESSAGE)
 
 
+def _key_length(text: str) -> str:
+    return f"int(least(length({text}), {_LONGEST_KEY}) DIV {_KEY_STEP} * {_KEY_STEP})"
+
+
 def _decided(rows: DataFrame, status: str, message: str) -> DataFrame:
     return rows.selectExpr(
         "config_id",
