@@ -22,6 +22,7 @@ from wharfline.llm.token_store import TokenStore, write_store
 from wharfline.llm.tokenizing import Encoder, tokenizer_path
 from wharfline.model import LONG, columns
 from wharfline.runtime import small_frame
+from wharfline.sources import storage
 
 FRAGMENTS = [*" \t\n\x0b\x1c\x85\xa0'sAΣİé日1.!😀\x00", "'ll", "<|endoftext|>", "word"]
 ROWS = [*((3 * number, prose(number**2 % 311, number)) for number in range(200)), *odd_rows(1000)]
@@ -130,6 +131,18 @@ def test_a_store_survives_the_loss_of_every_task_after_its_work(spark, tmp_path,
     assert stored == [(doc_id, ids_of_text(text)) for doc_id, text in ROWS[:50]]
 
 
+def test_a_store_without_a_scheme_lies_in_the_default_file_system(spark, monkeypatch):
+    def refuse(uri: str) -> None:
+        raise ConnectionError(uri)
+
+    monkeypatch.setattr(storage, "connect", refuse)
+    with spark_settings(spark, {"fs.defaultFS": "hdfs://name:8020"}):
+        with pytest.raises(ConnectionError, match="^hdfs://name:8020/tokens$"):
+            write_store(frame(spark, []), "/tokens", tokenizer_path(WORD_TOKENIZER), end_id=1)
+        with pytest.raises(ConnectionError, match="^hdfs://name:8020/tokens/"):
+            TokenStore.open("/tokens")
+
+
 def test_wide_ids_are_stored_whole(spark, tmp_path):
     store = write_store(frame(spark, [(4, None)]), str(tmp_path), tokenizer_path(WORD_TOKENIZER), end_id=70_000)
     assert store.get(4).tolist() == [70_000]

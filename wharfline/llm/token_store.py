@@ -25,7 +25,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wharfline.functions.sql import aggregate
 from wharfline.llm.arrays import binary_array, borders_of, hash_into, run_heads, scramble
@@ -33,7 +33,7 @@ from wharfline.llm.corpus import one_per_id, pick, texts_of
 from wharfline.llm.perfect_hash import PILOT, find_pilots, slots_of
 from wharfline.llm.tasks import Batches, Shared, bucket_count, map_tasks, per_bucket, pieces
 from wharfline.llm.tokenizing import TOKEN_ID, Encoder, share_encoder
-from wharfline.runtime import measured
+from wharfline.runtime import default_file_system, measured
 from wharfline.sources import storage
 
 KEYS_PER_PART = 1 << 20
@@ -63,7 +63,8 @@ class TokenStore:
 
     @classmethod
     def open(cls, folder: str) -> TokenStore:
-        """The store in a folder."""
+        """The store in a folder. Reading single documents needs no Spark session."""
+        folder = _uri_of(folder, SparkSession.getActiveSession())
         return cls(**json.loads(storage.read_text(f"{folder}/manifest.json")) | {"folder": folder})
 
     def get(self, doc_id: int) -> np.ndarray | None:
@@ -140,6 +141,7 @@ def write_store(
     end id alone. Rows without an id are left out, and rows that share one count once (`one_per_id`). No
     rows give a store that knows no key.
     """
+    folder = _uri_of(folder, documents.sparkSession)
     if storage.names_in(folder):
         raise FileExistsError(f"{folder} is not empty.")
     encoder = share_encoder(documents.sparkSession, tokenizer_file, end_id)
@@ -180,6 +182,11 @@ class _FileArray:
         return np.frombuffer(b"".join(items), self.dtype)
 
 
+def _uri_of(folder: str, spark: SparkSession | None) -> str:
+    """A folder without a scheme lies in the session's default file system, not on each executor's own disk."""
+    return storage.locate("", folder, default_file_system(spark) if spark else "file:")
+
+
 def _shard_file(folder: str, shard: int) -> str:
     return f"{folder}/tokens-{shard:07d}.bin"
 
