@@ -93,6 +93,37 @@ def test_a_paragraph_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark):
     assert sorted(found) == [(doc_id, doc_id % 5) for doc_id in range(105)]
 
 
+@pytest.mark.parametrize(("words", "way"), [(20, 0), (28, 2)])
+def test_part_of_an_item_is_a_leak_whatever_the_items_length(spark, words, way):
+    chance, items = random.Random(0), {length: prose(length, seed=8000 + length) for length in range(30, 66)}
+    rows, planted = [(n, prose(300, n)) for n in range(200)], []
+    for length, item in items.items():
+        for start, size in [(0, words), ((length - words) // 2, words), (length - words, words), (3, 8)]:
+            doc_id, quote = len(rows), disguise(" ".join(item.split()[start : start + size]), way, chance)
+            rows.append((doc_id, f"{prose(chance.randrange(200), doc_id)} {quote} {prose(100, 900 + doc_id)}"))
+            planted += [(doc_id, length)] * (size == words)
+    leaks = find_leaks(frame(spark, rows), benchmark(spark, items.items()))
+    assert sorted(row[:2] for row in leaks.collect()) == planted
+
+
+def test_a_question_leaks_without_its_answer_and_a_whole_item_keeps_its_own_figures(spark):
+    items = [(n, prose(8 + n, seed=6000 + n), prose(20, seed=6500 + n)) for n in range(12)]
+    rows = [(n, f"{prose(50 + n, n)} {question} {prose(50, 900 + n)}") for n, question, _ in items]
+    rows += [(100 + n, f"{prose(50 + n, 100 + n)} {question} {answer}") for n, question, answer in items]
+    rows += [(n, prose(200, n)) for n in range(200, 400)]
+    leaks = find_leaks(frame(spark, rows), small_frame(spark, items, columns(item_id=LONG, text=TEXT, answer=TEXT)))
+    found = {row[:2]: row.answer for row in leaks.collect()}
+    assert found == {(n, n): None for n in range(12)} | {(100 + n, n): pytest.approx(1) for n in range(12)}
+
+
+@settings(deadline=None, database=None)
+@given(some.lists(some.integers(1, 600), min_size=1, max_size=20), some.lists(some.integers(0, 600), max_size=20))
+def test_the_ceiling_is_never_below_the_share_of_an_items_words(terms, others):
+    shares, words = decontamination._idf_shares(terms, np.linspace(0, 9, 601)), [*others, *terms[::2]]
+    ceilings, first = decontamination._ShareCeilings([shares], np.array([16])), np.array([0])
+    assert ceilings.of(first, np.array(words), first, len(words))[0] >= sum(shares.get(term, 0) for term in set(words))
+
+
 def test_every_item_that_a_plain_search_finds_in_real_tables_is_found(spark, data_folder):
     folder = str(data_folder / "sf0.1")
     texts, items = (

@@ -8,15 +8,15 @@
 4. A candidate is confirmed by the longest common subsequence of its words and the item's: either most
    of the item is there in order, or a good part of it is, and so is its answer.
 
-A long item is also searched for excerpt by excerpt, so that quoting one of its paragraphs is a leak too.
+Items are also searched for excerpt by excerpt, and questions without their answers: quoting a part is a leak too.
 The items are the queries, and go to the executors in blocks of bounded size. No text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 from math import ceil
 
@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType
 
 from wharfline.functions.sql import aggregate
-from wharfline.llm.arrays import binary_array, flat_values, owners
+from wharfline.llm.arrays import binary_array, borders_of, flat_values, owners
 from wharfline.llm.corpus import one_per_id, pick, texts_of, without_ids
 from wharfline.llm.latent_space import PIECE_BYTES, TERM, LatentSpace, fit_latent_space, in_rows, row_sums
 from wharfline.llm.tasks import Shared, map_pieces
@@ -40,7 +40,12 @@ LEAK_SCHEMA = columns(doc_id=LONG, item_id=LONG, cosine=DoubleType(), in_order=D
 
 _STRIDE_WORDS = 8
 _WINDOWS_AT_ONCE = 2048
-_ITEMS_AT_ONCE = 1024
+_ITEMS_AT_ONCE = 256
+_WORDS_AT_ONCE = 1 << 16
+_SLOTS_PER_WORD = 16
+
+# The number of words in a window, and for each candidate its cosine, its window's first word and its item.
+_Candidates = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -55,7 +60,7 @@ class Retrieval:
         paraphrase_share: With this share in order, it is one if it also has the answer.
         answer_share: The share of the answer's words that counts as having it.
         min_item_words: Shorter items occur by chance, and are not searched for.
-        excerpt_words: The length of the half-overlapping excerpts of an item that is over twice as long.
+        excerpt_words: The length of the half-overlapping excerpts that every longer item is cut into.
         block_bytes: About how much of the benchmark is collected and broadcast at a time.
     """
 
@@ -66,7 +71,7 @@ class Retrieval:
     paraphrase_share: float = 0.35
     answer_share: float = 0.6
     min_item_words: int = 5
-    excerpt_words: int = 32
+    excerpt_words: int = 16
     block_bytes: int = 4 << 20
 
 
@@ -76,8 +81,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval
     The benchmark has `item_id`, `text` and perhaps `answer`; without one, the last quarter of the text is
     taken as the answer. Case and punctuation do not count. Null and empty texts match nothing, repeated
     items count once, and an item without an id is reported with a null one. Documents without an id are
-    left out, and rows that share one count once (`one_per_id`). An empty table gives no leaks. Where an
-    excerpt gave the leak away, the figures are that excerpt's and `answer` is null.
+    left out, and rows that share one count once (`one_per_id`). An empty table gives no leaks. Where only
+    an excerpt or the question gave the leak away, the figures are that part's and `answer` is null.
     """
     return _leaks(one_per_id(documents), benchmark, retrieval)
 
@@ -109,11 +114,18 @@ def common_subsequence_length(one: Sequence, other: Sequence) -> int:
 
 
 class _Item:
-    """One benchmark item, or an excerpt of it without an answer, and the checks that confirm a candidate."""
+    """One benchmark item, or a part of it without an answer, and the checks that confirm a candidate."""
 
     def __init__(self, item_id: int | None, terms: list[int], answer_words: int, idf: np.ndarray) -> None:
-        self.id, self.terms, self._shares = item_id, terms, _idf_shares(terms, idf)
-        self._answer_shares = _idf_shares(terms[-answer_words:], idf) if answer_words else {}
+        self.id, self.terms, self.answer_words, self._idf = item_id, terms, answer_words, idf
+
+    @cached_property
+    def _shares(self) -> dict[int, float]:
+        return _idf_shares(self.terms, self._idf)
+
+    @cached_property
+    def _answer_shares(self) -> dict[int, float]:
+        return _idf_shares(self.terms[-self.answer_words :], self._idf) if self.answer_words else {}
 
     def confirm(self, words: list[int], limits: Retrieval) -> tuple[float, float | None] | None:
         """The shares of the item in order and of its answer among the words, if they make a leak."""
@@ -126,42 +138,67 @@ class _Item:
         return (in_order, answer) if paraphrased or in_order >= limits.verbatim_share else None
 
 
+class _ShareCeilings:
+    """Upper bounds on the share of an item's words in a stretch of text, for many candidates at once.
+
+    Each item has a small hash table of its terms' shares. Rounding, collisions and repeated words can only
+    raise a sum, so a candidate whose bound is too low could never be confirmed.
+    """
+
+    def __init__(self, shares: Iterable[dict[int, float]], sizes: np.ndarray) -> None:
+        self._masks, self._firsts = sizes * _SLOTS_PER_WORD - 1, borders_of(sizes * _SLOTS_PER_WORD)
+        self._table = np.zeros(self._firsts[-1], np.uint8)
+        for own, mask, first in zip(shares, self._masks, self._firsts):
+            rounded_up = np.array([int(share * 254) + 1 for share in own.values()], np.uint8)
+            np.maximum.at(self._table, first + (np.array(list(own)) & mask), rounded_up)
+
+    def of(self, items: np.ndarray, words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """The bound for each item among so many words from its start."""
+        sums, step = np.zeros(len(items)), ceil(_WORDS_AT_ONCE / length)
+        for first in range(0, len(items), step):
+            some = slice(first, first + step)
+            seen, own = words.take(starts[some, None] + np.arange(length), mode="clip"), items[some, None]
+            sums[some] = (self._table.take(self._firsts[own] + (seen & self._masks[own])) * (seen > 0)).sum(axis=1)
+        return sums / 254
+
+
 class _Searcher:
     """One block of items in their latent space, ready to be looked for in pieces of the corpus."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, retrieval: Retrieval) -> None:
-        terms, borders = flat_values(items["terms"].combine_chunks(), TERM)
-        term_lists = [terms[start:end].tolist() for start, end in pairwise(borders)]
-        ids, answer_words = items["item_id"].to_pylist(), items["answer_words"].to_pylist()
-        self._items = [_Item(*item, space.idf) for item in zip(ids, term_lists, answer_words)]
-        for item_id, own in zip(ids, term_lists):
-            self._items += [_Item(item_id, part, 0, space.idf) for part in _excerpts(own, retrieval.excerpt_words)]
+        self._items = list(_items_and_parts(items, space, retrieval))
         self._retrieval, self._term_vectors, self._schema = retrieval, space.term_vectors, to_arrow_schema(LEAK_SCHEMA)
         vectors = np.stack([space.term_vectors[item.terms].sum(axis=0) for item in self._items])
         self._vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         # An item meets the windows whose number of strides, a power of two, comes closest to its length.
         lengths = np.array([len(item.terms) for item in self._items])
         self._strides = 2 ** np.maximum(np.rint(np.log2(lengths / _STRIDE_WORDS)), 1).astype(int)
+        shares = (_idf_shares(item.terms, space.idf) for item in self._items)
+        self._ceilings = _ShareCeilings(shares, self._strides * _STRIDE_WORDS)
 
     def search(self, piece: pa.RecordBatch) -> pa.RecordBatch:
         """The leaks in some documents. Candidates are tried from the best down, with half a window on either side."""
         strides, borders = in_rows(*flat_values(piece["terms"], TERM), _STRIDE_WORDS)
         row_of, words, doc_ids, leaks = owners(borders), strides.ravel(), piece["doc_id"].to_numpy(), {}
-        for cosines, starts, numbers in self._candidates(strides, row_of):
-            rows, sizes, best_first = row_of[starts], self._strides[numbers], np.argsort(-cosines)
-            lows = np.maximum(starts - sizes // 2, borders[rows]) * _STRIDE_WORDS
-            highs = np.minimum(starts + sizes * 3 // 2, borders[rows + 1]) * _STRIDE_WORDS
+        for size, cosines, starts, numbers in self._candidates(strides, row_of):
+            rows = row_of[starts // _STRIDE_WORDS]
+            lows = np.maximum(starts - size // 2, borders[rows] * _STRIDE_WORDS)
+            highs = np.minimum(starts + size * 3 // 2, borders[rows + 1] * _STRIDE_WORDS)
+            ceilings = self._ceilings.of(numbers, words, lows, 2 * size)
+            possible = np.flatnonzero(ceilings >= self._retrieval.min_words_share)
+            best_first = possible[np.argsort(-cosines[possible])]
             found = [values[best_first].tolist() for values in (doc_ids[rows], numbers, cosines, lows, highs)]
             for doc_id, number, cosine, low, high in zip(*found):
                 item = self._items[number]
-                if (doc_id, item.id) in leaks:
+                # The figures of the whole item replace those of a part, which has no answer.
+                if (known := leaks.get((doc_id, item.id))) and (known["answer"] is not None or not item.answer_words):
                     continue
                 if shares := item.confirm(words[low:high].tolist(), self._retrieval):
                     leaks[doc_id, item.id] = dict(zip(self._schema.names, (doc_id, item.id, cosine, *shares)))
         return pa.RecordBatch.from_pylist(list(leaks.values()), self._schema)
 
-    def _candidates(self, strides: np.ndarray, row_of: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Cosines, first strides of windows, and items. Two windows add up to one of twice the size."""
+    def _candidates(self, strides: np.ndarray, row_of: np.ndarray) -> Iterator[_Candidates]:
+        """The candidates among windows of whole strides. Two windows add up to one of twice the size."""
         longest = self._strides.max()
         for first in range(0, len(strides), _WINDOWS_AT_ONCE):
             reach = slice(first, first + _WINDOWS_AT_ONCE + longest)
@@ -171,18 +208,33 @@ class _Searcher:
                 following[rows[size:] != rows[:-size]] = 0
                 windows[:-size] += following
                 size *= 2
-                yield from self._similar(windows[:_WINDOWS_AT_ONCE], first, np.flatnonzero(self._strides == size))
-
-    def _similar(self, windows: np.ndarray, first: int, items: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        norms = np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-12)
-        for some in np.split(items, range(_ITEMS_AT_ONCE, len(items), _ITEMS_AT_ONCE)):
-            products = self._vectors[some] @ windows.T
-            item, window = np.divmod(np.flatnonzero(products >= self._retrieval.min_cosine * norms), len(windows))
-            yield products[item, window] / norms[window], first + window, some[item]
+                for cosines, places, items in self._similar(windows[:_WINDOWS_AT_ONCE], self._strides == size):
+                    yield size * _STRIDE_WORDS, cosines, (first + places) * _STRIDE_WORDS, items
+
+    def _similar(self, windows: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        items = np.flatnonzero(wanted)
+        units = windows / np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-12)[:, None]
+        for first in range(0, len(items), _ITEMS_AT_ONCE):
+            some = items[first : first + _ITEMS_AT_ONCE]
+            cosines = self._vectors[some] @ units.T
+            item, window = np.divmod(np.flatnonzero(cosines >= self._retrieval.min_cosine), len(windows))
+            yield cosines[item, window], window, some[item]
+
+
+def _items_and_parts(items: pa.Table, space: LatentSpace, retrieval: Retrieval) -> Iterator[_Item]:
+    """Each item as a whole, its question if it was given an answer, and its excerpts."""
+    terms, borders = flat_values(items["terms"].combine_chunks(), TERM)
+    details = zip(*(items[name].to_pylist() for name in ("item_id", "question_words", "answer_words")))
+    for (item_id, question_words, answer_words), (start, end) in zip(details, pairwise(borders)):
+        own = terms[start:end].tolist()
+        yield _Item(item_id, own, answer_words, space.idf)
+        if max(retrieval.min_item_words, 1) <= question_words < len(own):
+            yield _Item(item_id, own[:question_words], 0, space.idf)
+        yield from (_Item(item_id, part, 0, space.idf) for part in _excerpts(own, retrieval.excerpt_words))
 
 
 def _excerpts(terms: list[int], size: int) -> list[list[int]]:
-    if len(terms) <= 2 * size:
+    if len(terms) <= size:
         return []
     return [*(terms[start : start + size] for start in range(0, len(terms) - size, ceil(size / 2))), terms[-size:]]
 
@@ -198,7 +250,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval) ->
 
 
 def _item_blocks(benchmark: DataFrame, retrieval: Retrieval) -> Iterator[pa.Table]:
-    """Tables of `item_id`, `text` with the answer at its end, and the number of `answer_words`."""
+    """Tables of `item_id`, `text` with the answer at its end, and the counts `question_words` and `answer_words`."""
     answer = {"answer": "string"} if "answer" in benchmark.columns else {}
     items = pick(benchmark, item_id="bigint", text="string", **answer)
     items = items.selectExpr("item_id", "text", "coalesce(answer, '') AS answer" if answer else "'' AS answer")
@@ -209,6 +261,7 @@ def _item_blocks(benchmark: DataFrame, retrieval: Retrieval) -> Iterator[pa.Tabl
         block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").distinct().toArrow()
         block = block.sort_by([("item_id", "ascending"), ("text", "ascending")])
         words, given = (np.diff(plain_words(block[name].combine_chunks()).borders) for name in ("text", "answer"))
+        block = block.append_column("question_words", pa.array(words - given))
         block = block.append_column("answer_words", pa.array(np.where(given > 0, given, -(-words // 4))))
         if searchable := block.filter(pa.array(words >= max(retrieval.min_item_words, 1))):
             yield searchable
