@@ -124,6 +124,22 @@ def test_the_ceiling_is_never_below_the_share_of_an_items_words(terms, others):
     assert ceilings.of(first, np.array(words), first, len(words))[0] >= sum(shares.get(term, 0) for term in set(words))
 
 
+def test_every_verbatim_short_item_is_found_among_many_thousand(spark):
+    items = {number: prose(5 + number % 7, seed=20_000 + number) for number in range(6000)}
+    rows = [(n, f"{prose(n % 23, n)} {items[n]} {prose(n % 5 * 4, 9000 + n)}") for n in range(1500)]
+    found = {row[:2] for row in find_leaks(frame(spark, rows), benchmark(spark, items.items())).collect()}
+    assert sum((n, n) in found for n, _ in rows) == len(rows)
+
+
+def test_an_item_of_a_few_words_leaks_word_for_word_unless_chance_explains_it(spark):
+    # Made-up quiz items.
+    items = benchmark(spark, [(1, "Who founded Velmora?"), (2, "ka")])
+    texts = [f"{prose(13, 1)} who founded Velmora {prose(9, 2)}", "Velmora founded who", "who never founded Velmora"]
+    documents = frame(spark, enumerate([*texts, *(prose(99, n) for n in range(100))]))
+    assert [row[:2] for row in find_leaks(documents, items).collect()] == [(0, 1)]
+    assert find_leaks(documents, items.where("item_id = 2")).collect() == []
+
+
 def test_every_item_that_a_plain_search_finds_in_real_tables_is_found(spark, data_folder):
     folder = str(data_folder / "sf0.1")
     texts, items = (

@@ -5,6 +5,7 @@
 2. A randomised SVD of the TF-IDF matrix of all passages gives a latent space (`latent_space`).
 3. Windows of about an item's length slide over every document. A window whose latent vector has a high
    cosine with the item's is a candidate. That ignores word order and survives replaced words.
+   A short item also meets windows of its own length at every word, where no neighbour can outweigh it.
 4. A candidate is confirmed by the longest common subsequence of its words and the item's: either most
    of the item is there in order, or a good part of it is, and so is its answer.
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from math import ceil
 
 import numpy as np
@@ -39,6 +40,7 @@ from wharfline.runtime import measured, small_frame, union_all
 LEAK_SCHEMA = columns(doc_id=LONG, item_id=LONG, cosine=DoubleType(), in_order=DoubleType(), answer=DoubleType())
 
 _STRIDE_WORDS = 8
+_SHORT_WORDS = 12
 _WINDOWS_AT_ONCE = 2048
 _ITEMS_AT_ONCE = 256
 _WORDS_AT_ONCE = 1 << 16
@@ -59,7 +61,8 @@ class Retrieval:
         verbatim_share: With this share of the item in order, a candidate is a leak.
         paraphrase_share: With this share in order, it is one if it also has the answer.
         answer_share: The share of the answer's words that counts as having it.
-        min_item_words: Shorter items occur by chance, and are not searched for.
+        min_item_words: Shorter items and questions count only word for word, and only if chance is no explanation.
+        max_chance_copies: Chance explains them if it would put more copies than this into the corpus.
         excerpt_words: The length of the half-overlapping excerpts that every longer item is cut into.
         block_bytes: About how much of the benchmark is collected and broadcast at a time.
     """
@@ -73,6 +76,7 @@ class Retrieval:
     min_item_words: int = 5
     excerpt_words: int = 16
     block_bytes: int = 4 << 20
+    max_chance_copies: float = 0.001
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, retrieval: Retrieval = Retrieval()) -> DataFrame:
@@ -127,15 +131,18 @@ class _Item:
     def _answer_shares(self) -> dict[int, float]:
         return _idf_shares(self.terms[-self.answer_words :], self._idf) if self.answer_words else {}
 
-    def confirm(self, words: list[int], limits: Retrieval) -> tuple[float, float | None] | None:
-        """The shares of the item in order and of its answer among the words, if they make a leak."""
+    def confirm(self, words: list[int], limits: Retrieval, loosely: bool) -> tuple[float, float | None] | None:
+        """The shares of the item in order and of its answer, if the words quote it or, `loosely`, paraphrase it."""
+        size = len(self.terms)
+        if size < limits.min_item_words and all(words[at : at + size] != self.terms for at in range(len(words))):
+            return None
         present = self._shares.keys() & words
         if sum(map(self._shares.get, present)) < limits.min_words_share:
             return None
-        in_order = common_subsequence_length(self.terms, words) / len(self.terms)
+        in_order = common_subsequence_length(self.terms, words) / size
         answer = sum(self._answer_shares.get(term, 0.0) for term in present) if self._answer_shares else None
         paraphrased = answer is not None and in_order >= limits.paraphrase_share and answer >= limits.answer_share
-        return (in_order, answer) if paraphrased or in_order >= limits.verbatim_share else None
+        return (in_order, answer) if (loosely and paraphrased) or in_order >= limits.verbatim_share else None
 
 
 class _ShareCeilings:
@@ -168,11 +175,11 @@ class _Searcher:
     def __init__(self, items: pa.Table, space: LatentSpace, retrieval: Retrieval) -> None:
         self._items = list(_items_and_parts(items, space, retrieval))
         self._retrieval, self._term_vectors, self._schema = retrieval, space.term_vectors, to_arrow_schema(LEAK_SCHEMA)
-        vectors = np.stack([space.term_vectors[item.terms].sum(axis=0) for item in self._items])
-        self._vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        vectors = np.array([space.term_vectors[item.terms].sum(axis=0) for item in self._items])
+        self._vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)
         # An item meets the windows whose number of strides, a power of two, comes closest to its length.
-        lengths = np.array([len(item.terms) for item in self._items])
-        self._strides = 2 ** np.maximum(np.rint(np.log2(lengths / _STRIDE_WORDS)), 1).astype(int)
+        self._lengths = np.array([len(item.terms) for item in self._items], int)
+        self._strides = 2 ** np.maximum(np.rint(np.log2(self._lengths / _STRIDE_WORDS)), 1).astype(int)
         shares = (_idf_shares(item.terms, space.idf) for item in self._items)
         self._ceilings = _ShareCeilings(shares, self._strides * _STRIDE_WORDS)
 
@@ -180,7 +187,8 @@ class _Searcher:
         """The leaks in some documents. Candidates are tried from the best down, with half a window on either side."""
         strides, borders = in_rows(*flat_values(piece["terms"], TERM), _STRIDE_WORDS)
         row_of, words, doc_ids, leaks = owners(borders), strides.ravel(), piece["doc_id"].to_numpy(), {}
-        for size, cosines, starts, numbers in self._candidates(strides, row_of):
+        candidates = chain(self._candidates(strides, row_of), self._short_candidates(words, row_of))
+        for size, cosines, starts, numbers in candidates:
             rows = row_of[starts // _STRIDE_WORDS]
             lows = np.maximum(starts - size // 2, borders[rows] * _STRIDE_WORDS)
             highs = np.minimum(starts + size * 3 // 2, borders[rows + 1] * _STRIDE_WORDS)
@@ -193,13 +201,14 @@ class _Searcher:
                 # The figures of the whole item replace those of a part, which has no answer.
                 if (known := leaks.get((doc_id, item.id))) and (known["answer"] is not None or not item.answer_words):
                     continue
-                if shares := item.confirm(words[low:high].tolist(), self._retrieval):
+                # Two stray words of a short item fill enough of a short window to pass for a paraphrase.
+                if shares := item.confirm(words[low:high].tolist(), self._retrieval, loosely=size >= _SHORT_WORDS):
                     leaks[doc_id, item.id] = dict(zip(self._schema.names, (doc_id, item.id, cosine, *shares)))
         return pa.RecordBatch.from_pylist(list(leaks.values()), self._schema)
 
     def _candidates(self, strides: np.ndarray, row_of: np.ndarray) -> Iterator[_Candidates]:
         """The candidates among windows of whole strides. Two windows add up to one of twice the size."""
-        longest = self._strides.max()
+        longest = self._strides.max(initial=0)
         for first in range(0, len(strides), _WINDOWS_AT_ONCE):
             reach = slice(first, first + _WINDOWS_AT_ONCE + longest)
             windows, rows, size = row_sums(self._term_vectors, strides[reach]), row_of[reach], 1
@@ -211,6 +220,23 @@ class _Searcher:
                 for cosines, places, items in self._similar(windows[:_WINDOWS_AT_ONCE], self._strides == size):
                     yield size * _STRIDE_WORDS, cosines, (first + places) * _STRIDE_WORDS, items
 
+    def _short_candidates(self, words: np.ndarray, row_of: np.ndarray) -> Iterator[_Candidates]:
+        """The candidates among windows that start at any word and are exactly as long as a short item."""
+        if not (sizes := set(self._lengths[self._lengths < _SHORT_WORDS].tolist())):
+            return
+        for first in range(0, len(words), _WINDOWS_AT_ONCE):
+            count = min(_WINDOWS_AT_ONCE, len(words) - first)
+            reach = np.arange(first, first + count + max(sizes))
+            vectors = self._term_vectors[words.take(reach, mode="clip")]
+            rows = np.where(reach < len(words), row_of.take(reach // _STRIDE_WORDS, mode="clip"), -1)
+            windows = np.zeros_like(vectors[:count])
+            for size in range(1, max(sizes) + 1):
+                windows += vectors[size - 1 :][:count]
+                if size in sizes:
+                    for cosines, places, items in self._similar(windows, self._lengths == size):
+                        inside = rows[places] == rows[places + size - 1]
+                        yield size, cosines[inside], first + places[inside], items[inside]
+
     def _similar(self, windows: np.ndarray, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         items = np.flatnonzero(wanted)
         units = windows / np.maximum(np.sqrt(np.einsum("ij,ij->i", windows, windows)), 1e-12)[:, None]
@@ -223,12 +249,17 @@ class _Searcher:
 
 def _items_and_parts(items: pa.Table, space: LatentSpace, retrieval: Retrieval) -> Iterator[_Item]:
     """Each item as a whole, its question if it was given an answer, and its excerpts."""
+
+    def is_telling(words: list[int]) -> bool:
+        return len(words) >= retrieval.min_item_words or space.chance_copies(words) <= retrieval.max_chance_copies
+
     terms, borders = flat_values(items["terms"].combine_chunks(), TERM)
     details = zip(*(items[name].to_pylist() for name in ("item_id", "question_words", "answer_words")))
     for (item_id, question_words, answer_words), (start, end) in zip(details, pairwise(borders)):
         own = terms[start:end].tolist()
-        yield _Item(item_id, own, answer_words, space.idf)
-        if max(retrieval.min_item_words, 1) <= question_words < len(own):
+        if is_telling(own):
+            yield _Item(item_id, own, answer_words, space.idf)
+        if 0 < question_words < len(own) and is_telling(own[:question_words]):
             yield _Item(item_id, own[:question_words], 0, space.idf)
         yield from (_Item(item_id, part, 0, space.idf) for part in _excerpts(own, retrieval.excerpt_words))
 
@@ -263,7 +294,7 @@ def _item_blocks(benchmark: DataFrame, retrieval: Retrieval) -> Iterator[pa.Tabl
         words, given = (np.diff(plain_words(block[name].combine_chunks()).borders) for name in ("text", "answer"))
         block = block.append_column("question_words", pa.array(words - given))
         block = block.append_column("answer_words", pa.array(np.where(given > 0, given, -(-words // 4))))
-        if searchable := block.filter(pa.array(words >= max(retrieval.min_item_words, 1))):
+        if searchable := block.filter(pa.array(words > 0)):
             yield searchable
 
 

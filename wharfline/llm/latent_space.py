@@ -39,6 +39,11 @@ class LatentSpace(NamedTuple):
     idf: np.ndarray
     weights: np.ndarray
     term_vectors: np.ndarray
+    passages: float
+
+    def chance_copies(self, terms: list[int]) -> float:
+        """About how often the corpus would have these terms in a row if its words stood in random order."""
+        return self.passages * _PASSAGE_WORDS * np.prod(np.exp(-self.idf[terms]) / _PASSAGE_WORDS, dtype=float)
 
 
 def fit_latent_space(corpus: DataFrame, focus: pa.Array, vocabulary_size: int, rank: int) -> LatentSpace:
@@ -62,7 +67,8 @@ def fit_latent_space(corpus: DataFrame, focus: pa.Array, vocabulary_size: int, r
     probe = np.random.default_rng(0).standard_normal((size, min(rank + _OVERSAMPLING, size)))
     basis, _ = np.linalg.qr(times_gram(probe))
     _, rotation = np.linalg.eigh(basis.T @ times_gram(basis))
-    return LatentSpace(idf, weights, (weights[:, None] * (basis @ rotation[:, ::-1][:, :rank])).astype(np.float32))
+    term_vectors = (weights[:, None] * (basis @ rotation[:, ::-1][:, :rank])).astype(np.float32)
+    return LatentSpace(idf, weights, term_vectors, frequencies[0])
 
 
 def in_rows(items: np.ndarray, borders: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
