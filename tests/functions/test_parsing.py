@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +11,6 @@ from pyspark.sql.types import DataType
 from tests.support.comparing import evaluate, sorted_rows
 from wharfline.functions.delimited import raw_fields, split_fields, unquoted
 from wharfline.functions.json_lines import with_shape
-from wharfline.functions.json_patterns import familiar_pattern
 from wharfline.functions.values import fits, narrowest_type, value_kind
 from wharfline.model import DELIMITERS
 from wharfline.plans.feeds import resolve_delimiter
@@ -54,25 +51,6 @@ def test_a_json_line_is_an_object_a_list_of_objects_or_corrupt(spark):
     assert counts == sorted([(line, False, n) for line, n in sound.items()] + [(line, True, 1) for line in corrupt])
 
 
-def test_a_familiar_line_is_sound_and_brings_nothing_new():
-    def leaves(value: object, path: str = "") -> set[tuple]:
-        if isinstance(value, dict | list):
-            parts = value.items() if isinstance(value, dict) else [("[]", item) for item in value]
-            return {(path, type(value))}.union(*(leaves(part, f"{path}.{key}") for key, part in parts))
-        return set() if value is None else {(path, type(value))}
-
-    known = '{"a": 10, "b.c": [{"x": -0.5, "y": "t"}, {"x": 1.25}], "d": {"e": true, "f": [[1, 2]]}, "g": null}'
-    chance, pattern, familiar = random.Random(0), re.compile(familiar_pattern([known]).replace(r"\z", "$")), set()
-    for _ in range(50_000):
-        start = chance.randrange(len(known))
-        added = "".join(chance.choices([*'{}[],: "\\.-019e', "null", "true"], k=chance.randrange(3)))
-        if pattern.match(line := known[:start] + added + known[start + chance.randrange(12) :]):
-            assert leaves(json.loads(line)) <= leaves(json.loads(known))
-            familiar.add(line)
-    assert known in familiar and len(familiar) > 100
-    assert [familiar_pattern(lines) for lines in ([], ["[{}]"], ["{"], ['{"a": NaN}'])] == [None] * 4
-
-
 def test_a_column_gets_the_narrowest_type_that_all_its_values_fit(spark):
     columns = {
         "|": "void",

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wharfline.functions.json_lines import CORRUPT_RECORD, with_objects, with_shape
-from wharfline.functions.json_patterns import familiar_pattern
 from wharfline.functions.sql import aggregate, derive
 from wharfline.functions.text import has_content
 from wharfline.model import TEXT, columns
@@ -24,7 +23,6 @@ from wharfline.sources.storage import for_each_file
 # Spark handles nested types recursively, so what lies deeper than this is stored whole, as a variant.
 _DEEPEST_STRUCT = 24
 _REMEMBERED_SHAPES = 10_000
-_FAMILIAR = columns(familiar=TEXT)
 _LEAF_TYPES = {
     "BIGINT": T.LongType(),
     "BOOLEAN": T.BooleanType(),
@@ -44,18 +42,11 @@ _MARKED_SHAPE = r"""
 def describe(files: DataFrame, count: int) -> DataFrame:
     """Each file's `records` and `columns`. A file whose records are all corrupt has a `read_error`.
 
-    A line that looks like its file's sample is only counted. Spark reduces the sample and all other lines
-    to their different shapes, and only those are taken apart into leaves.
+    Spark parses every line and reduces the lines to their different shapes. Only those are taken apart into leaves.
     """
-    known = for_each_file(files, lambda sample: {"familiar": familiar_pattern(sample or [])}, ["sample"], _FAMILIAR)
-    carried = ["file_no", "familiar"]
-    scanned = union_all(scan_files(known, count, carried, "''", partial(_lines, carried=carried)))
-    lines = scanned.selectExpr("file_no", "if(regexp_instr(line, familiar) = 1, NULL, line) AS line", "1 AS times")
-    shapes = aggregate(
-        with_shape(lines.union(files.selectExpr("file_no", "explode(sample)", "0"))),
-        ["file_no", "if(line IS NULL, 'OBJECT<>', shape) AS shape", f"{_MARKED_SHAPE} AS marked"],
-        records="sum(records * times)",
-    )
+    carried = ["file_no"]
+    lines = union_all(scan_files(files, count, carried, "''", partial(_lines, carried=carried)))
+    shapes = aggregate(with_shape(lines), ["file_no", "shape", f"{_MARKED_SHAPE} AS marked"], records="sum(records)")
     with_leaves = for_each_file(shapes, partial(_entries, {}), ["shape", "marked"], columns(leaves=LEAVES))
     return aggregate(
         with_leaves.selectExpr("* EXCEPT (leaves)", "posexplode_outer(leaves) AS (i, leaf)"),

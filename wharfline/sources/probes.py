@@ -1,7 +1,7 @@
 """A first look at each delivered file, so that Spark's readers are only given files that they can read.
 
 Those readers fail a whole scan for one bad file, and pass over files whose names mark them as hidden. A
-probe reads a Parquet file's footer or a text file's first lines, proves that a packed file is complete, and
+probe reads a Parquet file's footer or a CSV file's first lines, proves that a packed file is complete, and
 copies a file that Spark would not open under its own name to scratch space.
 """
 
@@ -51,7 +51,7 @@ def probe(files: DataFrame, locate: Locate) -> DataFrame:
     """Add to each file without a `settings_fault` the `scan_path` to read it from, or else a `probe_error`.
 
     A CSV file also gets its `first_line`, and a Parquet file its `stated_records` and `stated_columns`.
-    A text file of some size gets a `sample` of the lines that follow.
+    A CSV file of some size gets a `sample` of the lines that follow.
     """
     look = partial(_probe, locate, scratch_folder(files.sparkSession, "copies"))
     spread = files.repartition(parallelism(files.sparkSession), "file_path")
@@ -77,8 +77,8 @@ def _probe(locate: Locate, copies: str, file_path: str, file_format: str, settin
             codec = None if found else _codec_of(uri)
             if codec:
                 _exhaust(_unpacked(file, codec))
-            if file_format != PARQUET:
-                found |= _leading_lines(io.TextIOWrapper(_unpacked(file, codec), "utf-8-sig", "replace"), file_format)
+            if file_format == CSV:
+                found |= _leading_lines(io.TextIOWrapper(_unpacked(file, codec), "utf-8-sig", "replace"))
             if _NEEDS_A_COPY.search(uri) or _codec_of(uri.lower()) != _codec_of(uri):
                 with create_file(uri := f"{copies}/{sha256(uri.encode()).hexdigest()}") as copy:
                     shutil.copyfileobj(_unpacked(file, codec), copy)
@@ -87,10 +87,8 @@ def _probe(locate: Locate, copies: str, file_path: str, file_format: str, settin
     return found | {"scan_path": uri}
 
 
-def _leading_lines(text: io.TextIOWrapper, file_format: str) -> dict:
-    found = {}
-    if file_format == CSV:
-        found["first_line"] = next((line.removesuffix("\n") for line in text if _CONTENT.search(line)), None)
+def _leading_lines(text: io.TextIOWrapper) -> dict:
+    found = {"first_line": next((line.removesuffix("\n") for line in text if _CONTENT.search(line)), None)}
     if len(start := text.read(_SAMPLE_CHARACTERS)) == _SAMPLE_CHARACTERS:
         found["sample"] = list(filter(_CONTENT.search, start.split("\n")[:-1]))[:_SAMPLE_LINES]
     return found
