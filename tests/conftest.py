@@ -6,10 +6,11 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.dock import Dock
 from tests.support.sessions import local_session
+from wharfline.sources.scans import FileGroup
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +27,16 @@ def data_folder() -> Path:
 @pytest.fixture
 def dock(spark: SparkSession, tmp_path: Path) -> Dock:
     return Dock(spark, tmp_path)
+
+
+@pytest.fixture
+def listed_paths(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """Every path that is collected and handed to one of Spark's file sources during the test."""
+
+    def load(group: FileGroup, *arguments: object) -> DataFrame:
+        paths.extend(group.files["scan_path"].to_pylist())
+        return original(group, *arguments)
+
+    original, paths = FileGroup.load, []
+    monkeypatch.setattr(FileGroup, "load", load)
+    return paths
