@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -12,9 +13,12 @@ from wharfline.model import LINEAGE_SCHEMA, LOAD_KEY, Run, payload_of
 from wharfline.operators.components import least_connected
 from wharfline.operators.keys import look_up
 from wharfline.reports.audit import events, successes
-from wharfline.runtime import small_frame, union_all
+from wharfline.runtime import parallelism, small_frame, union_all
 from wharfline.site import Site
 
+# What a value takes in a task's hash table, apart from its text.
+_BYTES_PER_CELL = 128
+
 
 def rows_of_run(site: Site, run: Run) -> DataFrame:
     """The lineage of every row that a run wrote and that its targets still have."""
@@ -39,19 +43,18 @@ def reconcile_counts(audit: DataFrame, targets: Mapping[str, DataFrame]) -> Data
     return derive(compared, verdict=verdict)
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
+def profile_columns(rows: DataFrame, bytes_per_task: int = 128 << 20) -> DataFrame:
     """Per run and payload column: nulls, exact distinct values and, for text, padding and greatest length.
 
-    All columns are profiled in one scan. Equal values are counted before the shuffle, so neither a
-    huge run nor a frequent value weighs on one task.
+    The table is measured first and cut into slices of about `bytes_per_task`, so a larger one takes more tasks,
+    not larger ones. Equal values are counted within each slice before they meet, so neither a huge run nor a
+    frequent value weighs on one task.
     """
     payload = payload_of(rows.schema)
-    stacked = ", ".join(f"{position}, {_comparable(column)}" for position, column in enumerate(payload))
-    cells = rows.selectExpr("_run_id", f"stack({len(payload)}, {stacked}) AS (position, whole, fraction, text)")
     is_null = "(whole IS NULL AND fraction IS NULL AND text IS NULL)"
     is_text = f"array({literals(column.dataType.typeName() for column in payload)})[position] = 'string'"
     return aggregate(
-        aggregate(cells, cells.columns, n="count(*)"),
+        _value_counts(rows, payload, bytes_per_task),
         ["_run_id", "position"],
         column_name=f"array({literals(payload.names)})[position]",
         row_count="sum(n)",
@@ -89,7 +92,25 @@ def linked_files(rows: DataFrame, key: str) -> DataFrame:
     return look_up(files, sizes, ["group_path"]).fillna(1, "group_files")
 
 
-def _comparable(column: T.StructField) -> str:
+def _value_counts(rows: DataFrame, payload: T.StructType, bytes_per_task: int) -> DataFrame:
+    """How often, `n`, each run has each value in the column at each `position`."""
+    values = [_comparable(column) for column in payload]
+    sizes = [f"zeroifnull(sum({_BYTES_PER_CELL}L + zeroifnull(octet_length({text}))))" for *_, text in values]
+    tasks = max(ceil(sum(rows.selectExpr(*sizes).first()) / bytes_per_task), parallelism(rows.sparkSession))
+
+    def sliced(frame: DataFrame, keys: str) -> DataFrame:
+        """Grouping by keys that include the slice needs no further shuffle, so the tasks stay as many."""
+        numbered = derive(frame, _profile_slice=f"int(pmod(xxhash64(_run_id, {keys}), {tasks}))")
+        return numbered.repartitionById(tasks, "_profile_slice")
+
+    cell = "position, whole, fraction, text"
+    stacked = ", ".join(f"{position}, {', '.join(value)}" for position, value in enumerate(values))
+    each_cell = f"stack({len(values)}, {stacked}) AS ({cell})"
+    cells = sliced(rows, stacked).selectExpr("_profile_slice", "_run_id", each_cell)
+    return aggregate(sliced(aggregate(cells, cells.columns, n="count(*)"), cell), cells.columns, n="sum(n)")
+
+
+def _comparable(column: T.StructField) -> tuple[str, str, str]:
     """A value as an integer, a double or text, whichever tells it from others most cheaply; the others are null."""
     value, whole, fraction, text = quoted(column.name), "NULL", "NULL", "NULL"
     match column.dataType:
@@ -105,4 +126,4 @@ def _comparable(column: T.StructField) -> str:
             text = f"to_json({value})"
         case _:
             text = value
-    return f"bigint({whole}), double({fraction}), string({text})"
+    return f"bigint({whole})", f"double({fraction})", f"string({text})"
