@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tests.support.comparing import evaluate, sorted_rows
+from wharfline.functions import json_lines
 from wharfline.functions.delimited import raw_fields, split_fields, unquoted
-from wharfline.functions.json_lines import with_shape
+from wharfline.functions.json_lines import with_corrupt_flag, with_objects, with_shape
 from wharfline.functions.values import fits, narrowest_type, value_kind
 from wharfline.model import DELIMITERS
 from wharfline.plans.feeds import resolve_delimiter
@@ -51,6 +52,31 @@ def test_a_json_line_is_an_object_a_list_of_objects_or_corrupt(spark):
     assert counts == sorted([(line, False, n) for line, n in sound.items()] + [(line, True, 1) for line in corrupt])
 
 
+def test_the_shape_of_a_lone_object_needs_no_copy_from_a_frame(spark, monkeypatch):
+    monkeypatch.setattr(json_lines, "_FRAMED", "parse_json(string(raise_error(line)))")
+    lines = spark.createDataFrame([('{"b": [1], "é x": {"c": "d"}} ',), ("{}",)], "line string")
+
+    shapes = sorted_rows(with_shape(lines).select("shape", "records"))
+
+    assert shapes == [("OBJECT<>", 1), ("OBJECT<b: ARRAY<BIGINT>, `é x`: OBJECT<c: STRING>>", 1)]
+
+
+def test_shapes_and_corrupt_flags_agree_with_the_objects_of_a_line(spark):
+    # These lines are made up for the test; most of them try to break out of what they are wrapped in.
+    chance = random.Random(1)
+    starts = ["{}", ' {"a": 1}', '{"a": 1.50, "`": [1, "é"]}', r'{"\u0000b": null}', '{"a": 1', '{"a": "', "[{}, {}]"]
+    pieces = [*'{}[]," ', ',"":1', ',"z":{}', r',"\u0000a":{}', r',"\u0000b":null', ',"\0a":{}', ',"\0b":null']
+    texts = {chance.choice(starts) + "".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(8000)}
+    lines = spark.createDataFrame([(text,) for text in texts], "line string")
+    shape = "if(objects IS NULL, NULL, schema_of_variant(parse_json(line)))"
+    expected = with_objects(lines).selectExpr("line", "coalesce(array_size(objects), 1)", shape, "objects IS NULL")
+
+    found = with_corrupt_flag(with_shape(lines))
+
+    assert found.columns == ["line", "records", "shape", "is_corrupt"]
+    assert sorted_rows(found) == sorted_rows(expected)
+
+
 def test_a_column_gets_the_narrowest_type_that_all_its_values_fit(spark):
     columns = {
         "|": "void",
